@@ -13,6 +13,7 @@ from starmart import storage
 from starmart.operators.joins import join_nulls_equal
 from starmart.plans import dimensions as plan
 from starmart.plans.dimensions import ATTRIBUTE_DIMENSIONS, DATE, Dimension
+from starmart.session import concurrently
 from starmart.sinks import tables
 
 
@@ -37,11 +38,14 @@ def create_dimensions(
     """Create those attribute dimensions from ``logs`` that are absent, and leave the others."""
     spark = logs.sparkSession
     absent = [d for d in dimensions if not tables.table_exists(spark, f"{schema}.{d.name}")]
-    if absent:
-        members = plan.number_members(logs, absent)
-        for dimension in absent:
-            rows = plan.as_dimension_table(members, dimension)
-            tables.replace_table(rows, f"{schema}.{dimension.name}")
+    if not absent:
+        return
+    members = plan.number_members(logs, absent)
+
+    def store(dimension: Dimension) -> None:
+        tables.replace_table(plan.as_dimension_table(members, dimension), f"{schema}.{dimension.name}")
+
+    concurrently(spark, store, absent)
 
 
 def extend_date_dimension(logs: DataFrame, schema: str) -> None:
@@ -64,14 +68,16 @@ def extend_dimensions(logs: DataFrame, schema: str, load_no: int) -> None:
         tables.create_table(spark, f"{schema}.{dimension.name}", StructType.fromDDL(columns))
     unseen = storage.checkpoint(plan.number_unseen_members(logs, read_members(spark, schema)))
     growing = {name for (name,) in unseen.select("dim_name").distinct().collect()}
-    for dimension in ATTRIBUTE_DIMENSIONS:
-        if dimension.name in growing:
-            rows = plan.as_dimension_table(unseen, dimension).withColumn("load_no", F.lit(load_no))
-            tables.insert_rows(rows, f"{schema}.{dimension.name}")
 
+    def append(dimension: Dimension) -> None:
+        rows = plan.as_dimension_table(unseen, dimension).withColumn("load_no", F.lit(load_no))
+        tables.insert_rows(rows, f"{schema}.{dimension.name}")
 
-def audit_lookups(spark: SparkSession, schema: str) -> DataFrame:
-    """List the stored logs that the stored dimensions drop, and that so miss from the fact."""
+    concurrently(spark, append, [d for d in ATTRIBUTE_DIMENSIONS if d.name in growing])
+
+
+def audit_lookups(logs: DataFrame, schema: str) -> DataFrame:
+    """List the lookups of ``logs`` that fail in the stored dimensions and keep them from the fact."""
+    spark = logs.sparkSession
     dates = plan.dimension_values(tables.read_table(spark, f"{schema}.{DATE.name}"), [DATE])
-    known = read_members(spark, schema).select(*plan.MEMBER_KEY).unionByName(dates)
-    return plan.failed_lookups(tables.read_table(spark, f"{schema}.log_reviews"), known)
+    return plan.failed_lookups(logs, read_members(spark, schema).select(*dates.columns).union(dates))

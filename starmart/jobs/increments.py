@@ -13,13 +13,8 @@ from pyspark.sql import functions as F
 from starmart.plans.dimensions import ATTRIBUTES
 from starmart.plans.facts import FACT_MEASURES, join_spend, review_activity
 from starmart.plans.purchases import customer_spend
-from starmart.sinks.keyed import KeyedTable, bucketed_table
-
-
-def _accumulate(totals: KeyedTable, rows: DataFrame, increment_id: str, flag: str) -> DataFrame:
-    """Add ``rows`` to the running totals and give them all, flagged if this increment moved them."""
-    totals.add(rows, increment_id)
-    return totals.read().select(*rows.columns, (F.col("change_id") == increment_id).alias(flag))
+from starmart.session import concurrently
+from starmart.sinks.keyed import bucketed_table
 
 
 def merge_fact_increment(
@@ -31,18 +26,19 @@ def merge_fact_increment(
     the fact, with ``change_type`` saying what this increment did to each row.
     """
     spark = purchases.sparkSession
-    spend = _accumulate(
-        bucketed_table(spark, f"{table}_spend", ["customer_id"]),
-        customer_spend(purchases),
-        increment_id,
-        "spend_moved",
-    )
-    activity = _accumulate(
-        bucketed_table(spark, f"{table}_activity", ["customer_id", *ATTRIBUTES]),
-        review_activity(measured, logs),
-        increment_id,
-        "activity_moved",
-    )
+    gains = {
+        "spend": (["customer_id"], customer_spend(purchases)),
+        "activity": (["customer_id", *ATTRIBUTES], review_activity(measured, logs)),
+    }
+
+    def accumulate(factor: str) -> DataFrame:
+        keys, gain = gains[factor]
+        totals = bucketed_table(spark, f"{table}_{factor}", keys)
+        totals.add(gain, increment_id)
+        has_moved = F.col("change_id") == increment_id
+        return totals.read().select(*gain.columns, has_moved.alias(f"{factor}_moved"))
+
+    spend, activity = concurrently(spark, accumulate, gains)
     moved = join_spend(activity, spend).where(F.col("spend_moved") | F.col("activity_moved"))
     fact = bucketed_table(spark, table, ["customerid", *ATTRIBUTES])
     fact.upsert(moved.select(*fact.keys, *FACT_MEASURES), increment_id)

@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 
 from starmart.jobs.loading import quarantine_of, store_by_delivery
 from starmart.jobs.staging import read_log_files
-from starmart.plans.logs import latest_per_id, sort_log_lines
+from starmart.plans.logs import latest_per_id, log_month, sort_log_lines
 from starmart.schemas import LOGS
 from starmart.sinks.keyed import KeyedTable, Partitioning
 
 
 def log_table(spark: SparkSession, table: str) -> KeyedTable:
     """The stored logs. A correction may change a log's date and so move it to another month."""
-    by_month = Partitioning("log_month", F.trunc("log_date", "month"), follows_key=False)
+    by_month = Partitioning("log_month", log_month(), follows_key=False)
     return KeyedTable(spark, table, ["log_id"], by_month)
 
 
-def accept_logs(lines: DataFrame, table: str) -> DataFrame:
-    """The parsed lines that are logs with an id and a date. The rest go to the quarantine."""
-    valid, rejected = sort_log_lines(lines, "file_name", "line_no", "delivery_id")
+def _delivered_logs(spark: SparkSession, raw: str, table: str) -> DataFrame:
+    """The logs under ``raw`` that have an id and a date. Other lines go to the table's quarantine."""
+    valid, rejected = sort_log_lines(read_log_files(spark, raw), "file_name", "line_no", "delivery_id")
     store_by_delivery(rejected, quarantine_of(table))
     return valid
 
@@ -32,7 +32,7 @@ def upsert_logs(spark: SparkSession, raw: str, table: str) -> DataFrame:
 
     Returns the table, with ``change_type`` saying what this merge did to each row.
     """
-    delivered = accept_logs(read_log_files(spark, raw), table)
+    delivered = _delivered_logs(spark, raw, table)
     stored, change_id = log_table(spark, table), uuid.uuid4().hex
     stored.upsert(latest_per_id(delivered), change_id)
     return stored.read_after(change_id)
@@ -40,7 +40,7 @@ def upsert_logs(spark: SparkSession, raw: str, table: str) -> DataFrame:
 
 def backfill_logs(spark: SparkSession, raw: str, table: str) -> DataFrame:
     """Add delivered logs that the table lacks to the months of their dates, and count per month."""
-    delivered = accept_logs(read_log_files(spark, raw), table)
+    delivered = _delivered_logs(spark, raw, table)
     stored, change_id = log_table(spark, table), uuid.uuid4().hex
     stored.append_missing(delivered.select(*LOGS.names), change_id)
     is_new = F.col("change_id") == change_id

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.text import KEYWORD
 from starmart.jobs.loading import quarantine_of
-from starmart.plans.logs import parse_log_lines, sort_log_lines
+from starmart.plans.logs import LOG_ATTRIBUTES, log_columns, parse_log_lines, sort_log_lines
 from starmart.plans.ratings import extract_ratings
 from starmart.plans.reviews import keyword_occurrences
 from starmart.sinks.files import write_parquet
 from starmart.sources.csv import read_csv_by_header
 from starmart.sources.lines import number_lines, scan_lines
 from starmart.sources.staged import read_staged
+from starmart.sources.xml import read_xml_attributes
 
 
 def _read_stop_words(spark: SparkSession, path: str | None) -> DataFrame:
@@ -48,6 +49,13 @@ def stage_logs(spark: SparkSession, raw: str, stage: str) -> None:
     write_parquet(valid, stage)
 
 
+def stage_log_documents(spark: SparkSession, raw: str, stage: str) -> None:
+    """Stage the logs of well-formed XML files in any layout, such as indented over many lines."""
+    elements = read_xml_attributes(spark, raw, "log", LOG_ATTRIBUTES)
+    typed = elements.withColumns(log_columns([F.col(name) for name in LOG_ATTRIBUTES]))
+    write_parquet(typed.select(*schemas.LOGS.names), stage)
+
+
 def stage_ratings(spark: SparkSession, raw: str, stage: str) -> None:
     """Stage the CSV log export with its XML column replaced by the rating that it holds."""
     write_parquet(extract_ratings(read_csv_by_header(spark, raw, schemas.RAW_RATINGS)), stage)

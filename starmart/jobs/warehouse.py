@@ -8,6 +8,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from starmart.operators.validation import split_required
 from starmart.plans.dimensions import DATE, logs_on_known_days
 from starmart.plans.facts import customer_fact
 from starmart.plans.reviews import measure_staged
+from starmart.session import concurrently
 from starmart.sinks import tables
 from starmart.sources.lines import list_files
 from starmart.sources.staged import read_staged
@@ -49,10 +51,11 @@ def load_reviews_and_logs(
         checked[name] = split_required(staged, INPUT_TABLES[name])
         if strict:
             checked[name].require_clean(f"{schema}.{name}")
-    return {
-        name: refresh_table(rows, f"{schema}.{name}", INPUT_TABLES[name], strict=False)
-        for name, rows in checked.items()
-    }
+
+    def load(name: str) -> LoadReport:
+        return refresh_table(checked[name], f"{schema}.{name}", INPUT_TABLES[name], strict=False)
+
+    return dict(zip(checked, concurrently(spark, load, checked)))
 
 
 def load_warehouse(
@@ -68,10 +71,16 @@ def load_warehouse(
     table = f"{schema}.{PURCHASE_TABLE}"
     tables.create_table(spark, table, INPUT_TABLES[PURCHASE_TABLE])
     reports[PURCHASE_TABLE] = LoadReport(tables.insert_rows(purchases, table), rows_rejected=0)
-    return spark.createDataFrame(
-        [(name, loaded + rejected, rejected, loaded) for name, (loaded, rejected) in reports.items()],
-        "table_name string, rows_offered bigint, rows_rejected bigint, rows_loaded bigint",
-    )
+    counts = [
+        {
+            "table_name": name,
+            "rows_offered": report.rows_loaded + report.rows_rejected,
+            "rows_rejected": report.rows_rejected,
+            "rows_loaded": report.rows_loaded,
+        }
+        for name, report in reports.items()
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(counts))
 
 
 def fact_from_tables(spark: SparkSession, schema: str, run_date: date | None = None) -> DataFrame:
@@ -103,9 +112,12 @@ def build_warehouse(
     storage.require(spark, *(f"{stage}/{name}" for name in INPUT_TABLES))
     files, size = list_files(spark, stage).agg(F.count("*"), F.sum("size_bytes")).first()
     log.info("Loading %s staged files of %s bytes from %s", files, size, stage)
-    for name, columns in INPUT_TABLES.items():
-        staged = read_staged(spark, f"{stage}/{name}", columns, file_format)
-        refill_table(staged, f"{schema}.{name}", columns)
+
+    def load(name: str) -> None:
+        staged = read_staged(spark, f"{stage}/{name}", INPUT_TABLES[name], file_format)
+        refill_table(staged, f"{schema}.{name}", INPUT_TABLES[name])
+
+    concurrently(spark, load, INPUT_TABLES)
     logs = tables.read_table(spark, f"{schema}.{LOG_TABLE}")
     create_date_dimension(logs, schema)
     create_dimensions(logs, schema)

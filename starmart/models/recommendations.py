@@ -8,7 +8,6 @@ the purchases and no customer is ever scored against the whole catalogue.
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -18,14 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import utc_day
+from starmart.models.reporting import save_report
 from starmart.operators.joins import broadcast_if_small
 from starmart.operators.numbering import number_in_order, repeat_rows, top_per_group
 from starmart.operators.validation import all_present
 from starmart.sinks.files import write_parquet
 from starmart.storage import checkpoint
 
-log = logging.getLogger(__name__)
-
 OWNERSHIP = ["customer_id", "stock_code"]
 # Products are hashed to this many features, which bounds a basket however much it holds.
 BASKET_FEATURES = 1 << 14
@@ -118,12 +116,9 @@ def learn_and_suggest(purchases: DataFrame, train_before: date, folder: str, k:
     both = suggestions.withColumn("by_model", F.lit(True)).union(
         popular.withColumn("by_model", F.lit(False))
     )
-    successes = checkpoint(
-        both.join(bought_later, OWNERSHIP, "semi").agg(
-            F.count_if("by_model").alias("model_successes"),
-            F.count_if(~F.col("by_model")).alias("baseline_successes"),
-        )
+    successes = both.join(bought_later, OWNERSHIP, "semi").agg(
+        F.count_if("by_model").alias("model_successes"),
+        F.count_if(~F.col("by_model")).alias("baseline_successes"),
     )
-    write_parquet(successes, f"{folder}/report")
-    log.info("Recommendation model in %s: %s", folder, successes.first().asDict())
+    save_report(successes, folder)
     return suggestions

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import bare_words, has_keyword, with_word_pairs
+from starmart.models.reporting import save_report
 from starmart.plans.ratings import stars_per_review
-from starmart.sinks.files import write_parquet
 from starmart.storage import checkpoint
 
-log = logging.getLogger(__name__)
-
+FEATURES = 1 << 17
 # Reviews whose id is a multiple of this are kept out of training, to measure the model on.
 HOLD_OUT_EVERY = 5
 NEUTRAL_STARS = 3
@@ -40,54 +36,55 @@ def label_reviews(reviews: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def _with_terms(reviews: DataFrame) -> DataFrame:
-    """Words and pairs of neighbouring words, so that 'not good' can differ from 'good'."""
+def with_features(reviews: DataFrame) -> DataFrame:
+    """Add the hashed words and word pairs of ``review_str``; pairs tell 'not good' from 'good'."""
     single = reviews.withColumn("terms", bare_words(F.col("review_str")))
-    return single.withColumn("terms", with_word_pairs(F.col("terms")))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
+    return hashing.transform(single.withColumn("terms", with_word_pairs(F.col("terms")))).drop("terms")
 
 
-def train(labelled: DataFrame, features: int = 1 << 17, iterations: int = 15) -> PipelineModel:
-    """Fit a logistic regression over hashed terms on all labelled reviews that aren't held out."""
-    examples = labelled.where(F.isnotnull("label") & ~F.col("held_out")).select("review_str", "label")
+def train(examples: DataFrame, iterations: int = 15) -> LogisticRegressionModel:
+    """Fit a logistic regression on the ``features`` of all labelled reviews that aren't held out."""
+    usable = examples.where(F.isnotnull("label") & ~F.col("held_out")).select("label", "features")
     # One empty review of each kind is a weak prior that keeps the fit defined for any input.
-    prior = labelled.sparkSession.range(0, 2, numPartitions=1).select(F.lit(""), "id")
-    stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True),
-        LogisticRegression(maxIter=iterations, regParam=0.01, standardization=False),
-    ]
-    return Pipeline(stages=stages).fit(_with_terms(examples.union(prior)))
+    blanks = examples.sparkSession.range(0, 2, numPartitions=1).withColumn("review_str", F.lit(""))
+    prior = with_features(blanks).select("id", "features")
+    regression = LogisticRegression(maxIter=iterations, regParam=0.01, standardization=False)
+    return regression.fit(usable.union(prior))
 
 
-def score(model: PipelineModel, reviews: DataFrame) -> DataFrame:
-    """Add the ``probability`` that ``review_str`` is positive, and ``positive_review`` from it."""
+def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
+    """Replace ``features`` by the ``probability`` of a positive review, and ``positive_review``."""
     return (
-        model.transform(_with_terms(reviews))
-        .withColumn("probability", vector_to_array("probability")[1])
+        model.transform(examples)
+        .select(*examples.columns, vector_to_array("probability")[1].alias("probability"))
         .withColumn("positive_review", (F.col("probability") > 0.5).cast("int"))
-        .select(*reviews.columns, "probability", "positive_review")
+        .drop("features")
     )
 
 
 def held_out_accuracy(scored: DataFrame) -> DataFrame:
     """One row: the accuracy of the model, the keyword rule and always guessing the commoner label."""
 
-    def accuracy(guess):
+    def accuracy(guess: Column) -> Column:
         return F.avg((guess == F.col("label")).cast("int"))
 
     return scored.where(F.col("held_out") & F.isnotnull("label")).agg(
         F.count("*").alias("held_out_reviews"),
         accuracy(F.col("positive_review")).alias("model_accuracy"),
-        accuracy(has_keyword(F.col("review_str")).cast("int")).alias("keyword_accuracy"),
+        accuracy(F.col("has_keyword").cast("int")).alias("keyword_accuracy"),
         F.greatest(accuracy(F.lit(0)), accuracy(F.lit(1))).alias("majority_accuracy"),
     )
 
 
 def learn_and_score(reviews: DataFrame, ratings: DataFrame, folder: str) -> DataFrame:
     """Train, save the model and its held-out accuracy in ``folder``, and score every review."""
-    labelled = checkpoint(label_reviews(reviews, ratings))
-    train(labelled).write().overwrite().save(f"{folder}/model")
-    scored = score(PipelineModel.load(f"{folder}/model"), labelled)
-    accuracy = checkpoint(held_out_accuracy(scored))
-    write_parquet(accuracy, f"{folder}/report")
-    log.info("Sentiment model in %s: %s", folder, accuracy.first().asDict())
-    return scored.drop("review_str")
+    examples = checkpoint(
+        with_features(label_reviews(reviews, ratings))
+        .withColumn("has_keyword", has_keyword(F.col("review_str")))
+        .drop("review_str")
+    )
+    train(examples).write().overwrite().save(f"{folder}/model")
+    scored = score(LogisticRegressionModel.load(f"{folder}/model"), examples)
+    save_report(held_out_accuracy(scored), folder)
+    return scored.drop("has_keyword")

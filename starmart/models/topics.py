@@ -14,6 +14,10 @@ from starmart.plans.reviews import drop_stop_tokens
 from starmart.storage import checkpoint
 
 VOCABULARY_SIZE = 20_000
+# Words in a smaller share of the reviews are noise, and those in a greater share mere phrasing.
+RAREST_SHARE, COMMONEST_SHARE = 0.002, 0.1
+BATCHES = 20
+MIN_BATCH_REVIEWS = 1_000
 WORDS_PER_LABEL = 8
 
 
@@ -23,14 +27,23 @@ def review_terms(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     return drop_stop_tokens(terms, "terms", stop_words)
 
 
-def train(terms: DataFrame, topics: int = 8, iterations: int = 20, seed: int = 1) -> PipelineModel | None:
-    """Fit the vocabulary and the topics; None if the reviews share no word."""
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=0.002)
+def train(terms: DataFrame, topics: int = 10, seed: int = 1) -> PipelineModel | None:
+    """Fit the vocabulary and the topics; None if no word can tell the reviews apart."""
+    counter = CountVectorizer(
+        inputCol="terms",
+        outputCol="features",
+        vocabSize=VOCABULARY_SIZE,
+        minDF=RAREST_SHARE,
+        maxDF=COMMONEST_SHARE,
+    )
     vocabulary = counter.fit(terms)
     if not vocabulary.vocabulary:
         return None
-    allocation = LDA(k=topics, maxIter=iterations, seed=seed, subsamplingRate=0.2, learningOffset=1.0)
-    return PipelineModel([vocabulary, allocation.fit(vocabulary.transform(terms))])
+    counts = checkpoint(vocabulary.transform(terms).select("features"))
+    # The batches add up to one pass over the reviews, and to several over a small collection.
+    batch_share = min(1.0, max(1 / BATCHES, MIN_BATCH_REVIEWS / counts.count()))
+    lda = LDA(k=topics, maxIter=BATCHES, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
+    return PipelineModel([vocabulary, lda.fit(counts)])
 
 
 def topic_labels(model: PipelineModel) -> list[str]:

@@ -10,12 +10,16 @@ from operator import add, and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.sketches import frequent_items
 from starmart.session import shuffle_partitions
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 MIN_HOT_ROWS = 1_000
+MIN_HOT_SHARE = 0.001
+# A hot key is cut into shares this much smaller than a partition, since some land together.
+_SPREAD = 8
 
-# Each hot key with the number of tasks that its rows should be spread over.
+# Each hot key with the number of shares that its rows should be cut into.
 HotKeys = Mapping[object, int]
 
 
@@ -35,23 +39,19 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
 def hot_keys(key: str, *tables: DataFrame) -> list[HotKeys]:
     """For each table, the keys that alone would more than fill an average shuffle partition.
 
-    One job reads only the key columns into fixed-size sketches. A table cannot have more hot keys
-    than there are partitions. The estimates decide how rows are spread, never which rows match.
+    One job reads only the key columns into fixed-size sketches, and no table has more than a few
+    thousand such keys. The estimates decide how rows are spread, never which rows match.
     """
     partitions = shuffle_partitions(tables[0].sparkSession)
-    tracked = min(max(16 * partitions, 1_000), 1_000_000)
-    summaries = [
-        table.where(F.col(key).isNotNull()).agg(
-            F.lit(position).alias("position"),
-            F.count("*").alias("rows"),
-            F.call_function("approx_top_k", F.col(key), F.lit(partitions), F.lit(tracked)),
-        )
+    share = max(1 / partitions, MIN_HOT_SHARE)
+    commonest = (
+        frequent_items(table, key, share, error=share / 4).withColumn("position", F.lit(position))
         for position, table in enumerate(tables)
-    ]
-    found = []
-    for _, rows, commonest in sorted(reduce(DataFrame.union, summaries).collect()):
-        fair_share = max(rows / partitions, MIN_HOT_ROWS)
-        found.append({value: math.ceil(n / fair_share) for value, n in commonest if n > fair_share})
+    )
+    found = [{} for _ in tables]
+    for value, count, total, position in reduce(DataFrame.union, commonest).collect():
+        if count >= MIN_HOT_ROWS:
+            found[position][value] = math.ceil(_SPREAD * partitions * count / total)
     return found
 
 

@@ -9,26 +9,30 @@ from pyspark.sql import functions as F
 
 # A frequent-items sketch that tracks n values overcounts by at most this many rows in every n.
 _ERROR_FACTOR = 2.625
-_MAX_TRACKED = 1_000_000
 _SKETCHES_PER_MERGE = 512
 
 
-def frequent_items(rows: DataFrame, column: str, k: int, error: float) -> DataFrame:
-    """One row: the exact number of non-null ``rows``, and the ``k`` commonest ``items`` with counts.
+def frequent_items(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
+    """Each ``item`` of ``column`` that makes up ``share`` of its values, with an estimated ``count``.
 
-    A count is too high by at most ``error`` times the rows. Each task sketches its own rows and the
-    sketches are merged in two steps, so that no task has to take them all.
+    ``total`` is the exact number of non-null values. A count is never too low, and too high by at
+    most ``error`` times the total, which should be less than half of ``share``. Each task sketches
+    its own rows, and the sketches are merged in two steps so that no task has to take them all.
     """
-    tracked = F.lit(min(max(math.ceil(_ERROR_FACTOR / error), k), _MAX_TRACKED))
+    tracked, most = F.lit(math.ceil(_ERROR_FACTOR / error)), F.lit(math.ceil(1 / (share - error)))
     sketch = F.call_function("approx_top_k_accumulate", F.col(column), tracked)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
         rows.where(F.isnotnull(column))
         .select(column, F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("_merge_group"))
         .groupBy("_merge_group")
-        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .agg(F.count("*").alias("total"), sketch.alias("sketch"))
+        # With a constant key an empty input gives no row; merging no sketches at all would fail.
+        .groupBy(F.lit(True))
         .agg(
-            F.zeroifnull(F.sum("rows")).alias("rows"),
-            F.call_function("approx_top_k_estimate", merged, F.lit(k)).alias("items"),
+            F.sum("total").alias("total"),
+            F.call_function("approx_top_k_estimate", merged, most).alias("items"),
         )
+        .select(F.inline("items"), "total")
+        .where(F.col("count") >= share * F.col("total"))
     )

@@ -57,6 +57,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     misfits = [F.when(F.isnotnull(name) & F.isnull(typed[name]), name) for name in typed]
     return (
         _with_first_reason(parsed, misfits)
+        # A generator keeps filters on the reason from being pushed down and repeating the parsing.
+        .withColumn("reason", F.explode(F.array("reason")))
         .withColumns({name: F.col(typed[name]) for name in typed})
         .drop(*typed.values())
     )

@@ -73,6 +73,7 @@ def number_unseen_members(logs: DataFrame, known: DataFrame) -> DataFrame:
     """The values that the ``known`` members lack, numbered on from each dimension's greatest id."""
     unseen = join_nulls_equal(dimension_values(logs).distinct(), known, MEMBER_KEY, "anti")
     numbered = number_in_order(unseen, ["dim_value"], "dim_id", group="dim_name")
+    # One row per dimension, so it is always small enough to broadcast.
     last_ids = known.groupBy("dim_name").agg(F.max("dim_id").alias("last_id"))
     return numbered.join(F.broadcast(last_ids), "dim_name", "left").select(
         (F.col("dim_id") + F.zeroifnull("last_id")).alias("dim_id"), *MEMBER_KEY

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import parse_strictly
@@ -17,16 +19,23 @@ LOG_ATTRIBUTES = ("id", "date", "device", "os", "location", "browser", "ip", "ph
 _FRAME = r"\A\s*+(?:<\?xml\s[^<>]*\?>\s*+)?(?:</?logs(?:\s[^<>]*+|/)?>\s*+)*+\z"
 
 
+def log_columns(attributes: Sequence[Column]) -> dict[str, Column]:
+    """The typed log columns, by name, from the texts of the ``LOG_ATTRIBUTES``."""
+    return {field.name: parse_strictly(text, field.dataType) for field, text in zip(LOGS, attributes)}
+
+
+def log_month() -> Column:
+    """The first day of a log's month, by which stored logs are partitioned."""
+    return F.trunc("log_date", "month")
+
+
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Add the typed log columns, and ``reason`` where ``line_text`` isn't one ``log`` element.
 
     Every line keeps its row. An id or date that doesn't parse becomes null.
     """
     values = F.col("_values")
-    columns = {
-        field.name: parse_strictly(F.get(values, position), field.dataType)
-        for position, field in enumerate(LOGS)
-    }
+    columns = log_columns([F.get(values, position) for position in range(len(LOG_ATTRIBUTES))])
     return (
         lines.withColumn("_values", attribute_values(F.col("line_text"), "log", LOG_ATTRIBUTES))
         .withColumns({**columns, "reason": F.when(F.size(values) == 0, MALFORMED)})

@@ -39,8 +39,7 @@ def sort_purchase_lines(parsed: DataFrame, *origin: str) -> Checked:
 
 
 def _spend_measures() -> list[Column]:
-    amount = money.total(money.line_amount())
-    return [F.count("*").alias("purchase_rows"), amount.alias("amount_spent")]
+    return [F.count("*").alias("purchase_rows"), money.spent().alias("amount_spent")]
 
 
 def customer_spend(purchases: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def location_device_rollup(purchases: DataFrame, reviews: DataFrame, logs: DataF
         .agg(
             F.sum("review_count").alias("review_count"),
             F.count("*").alias("customers"),
-            money.total("amount_spent").alias("amount_spent"),
+            F.sum("amount_spent").alias("amount_spent"),
         )
     )
 
@@ -50,7 +50,7 @@ def profiles(purchases: DataFrame, reviews: DataFrame, logs: DataFrame) -> DataF
         .agg(
             F.count("*").alias("purchase_rows"),
             F.count_distinct("invoice_number").alias("invoices"),
-            money.total(money.line_amount()).alias("amount_spent"),
+            money.spent().alias("amount_spent"),
         )
     )
     last_log = F.max("log_date").alias("log_date")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from starmart.functions.text import words
 from starmart.operators.joins import join_nulls_equal
 from starmart.operators.sketches import frequent_items
 from starmart.operators.validation import all_present
+from starmart.plans.logs import log_month
 from starmart.plans.matching import review_log_totals
 from starmart.plans.reviews import measure_reviews, without_stop_words
 
@@ -24,7 +23,7 @@ QUANTILE_ACCURACY = 10_000
 def reviewer_sketches(reviews: DataFrame, logs: DataFrame) -> DataFrame:
     """Per location and month: the exact ``review_count`` and a ``sketch`` of the users behind it."""
     placed = logs.where(all_present("log_date", "location")).select(
-        "log_id", "location", F.trunc("log_date", "month").alias("log_month")
+        "log_id", "location", log_month().alias("log_month")
     )
     measured = measure_reviews(reviews.where(F.isnotnull("user_id")))
     return (
@@ -62,7 +61,7 @@ def invoice_quantiles(purchases: DataFrame) -> DataFrame:
     totals = (
         purchases.where(all_present("invoice_number", "quantity", "unit_price"))
         .groupBy("country", "invoice_number")
-        .agg(money.total(money.line_amount()).alias("total"))
+        .agg(money.spent().alias("total"))
         .select("country", "total", F.col("total").cast("double").alias("estimate"))
     )
     estimates = F.percentile_approx("estimate", list(QUANTILES.values()), QUANTILE_ACCURACY)
@@ -89,10 +88,5 @@ def frequent_words(reviews: DataFrame, stop_words: DataFrame, share: float = 0.0
     ``occurrences`` is off by at most an eighth of ``share`` times ``total_words``, which is exact.
     """
     used = reviews.select(F.explode(words(F.col("review_str"))).alias("word"))
-    summary = frequent_items(
-        without_stop_words(used, stop_words), "word", k=math.ceil(2 / share), error=share / 8
-    )
-    return (
-        summary.select(F.inline("items").alias("word", "occurrences"), F.col("rows").alias("total_words"))
-        .where(F.col("occurrences") >= 0.75 * share * F.col("total_words"))
-    )
+    found = frequent_items(without_stop_words(used, stop_words), "word", 0.75 * share, share / 8)
+    return found.toDF("word", "occurrences", "total_words")

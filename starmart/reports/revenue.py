@@ -14,13 +14,12 @@ from starmart.operators.validation import all_present
 def monthly_by_country(purchases: DataFrame) -> DataFrame:
     """Revenue, returns, invoices and buyers per month and country, beside the month before."""
     month = F.trunc(utc_day(F.col("invoice_date")), "month").alias("invoice_month")
-    returned = F.when(F.col("quantity") < 0, money.line_amount())
     in_time = Window.partitionBy("country").orderBy("invoice_month")
     follows_directly = F.lag("invoice_month").over(in_time) == F.add_months("invoice_month", -1)
     return (
         purchases.where(F.isnotnull("invoice_date"))
         .groupBy(month, "country", "invoice_number", "customer_id")
-        .agg(F.sum(money.line_amount()).alias("amount"), F.sum(returned).alias("returned"))
+        .agg(money.spent().alias("amount"), money.spent(F.col("quantity") < 0).alias("returned"))
         .groupBy("invoice_month", "country")
         .agg(
             money.or_zero(F.sum("amount")).alias("amount_spent"),
@@ -38,7 +37,7 @@ def top_products(purchases: DataFrame, k: int = 10) -> DataFrame:
         purchases.where(all_present("country", "stock_code", "quantity", "unit_price"))
         .groupBy("country", "stock_code")
         .agg(
-            money.total(money.line_amount()).alias("amount_spent"),
+            money.spent().alias("amount_spent"),
             F.sum("quantity").alias("units"),
             F.count_distinct("customer_id").alias("customers"),
         )

@@ -1,11 +1,18 @@
-"""The Spark settings that the jobs run best with. None of them changes a result."""
+"""The Spark session: its settings, and running several jobs in it at once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+R = TypeVar("R")
+
+# The jobs run best with these. None of them changes a result.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -29,3 +36,19 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a splittable file that the session gives to one task."""
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
+
+
+def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Apply ``action`` to a few independent ``items`` at once, so that their jobs share the cluster.
+
+    All of them run to their end before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor() as threads:
+        runs = [threads.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [run.result() for run in runs]

@@ -1,23 +1,41 @@
-"""Folders of files. Every task writes its own file, and earlier output is replaced."""
+"""Folders of files, to which every task writes its own."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from starmart import storage
+from starmart.operators.partitions import clustered, missing_rows
 from starmart.sources.csv import DIALECT
 
 _TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX"
+# Most readers cannot split a CSV file whose values span lines, so no file grows beyond this.
+ROWS_PER_CSV_FILE = 1_000_000
 
 
 def write_parquet(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` as Parquet."""
+    """Write ``rows`` as Parquet, replacing earlier output."""
     rows.write.mode("overwrite").parquet(folder)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` as UTF-8 CSV files, each with a header, so that they load without loss.
+    """Write ``rows`` as UTF-8 CSV files with header that load without loss, replacing earlier output.
 
     Null is an unquoted empty field and '' a quoted one. Times keep their microseconds and offset.
     """
-    writer = rows.write.mode("overwrite").options(**DIALECT, timestampFormat=_TIMESTAMP_FORMAT)
-    writer.csv(folder, lineSep="\n")
+    writer = rows.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=ROWS_PER_CSV_FILE)
+    writer.csv(folder, lineSep="\n", timestampFormat=_TIMESTAMP_FORMAT)
+
+
+def write_partitions(rows: DataFrame, folder: str, partition: str) -> None:
+    """Replace those partitions of a Parquet folder that ``rows`` fall into, and leave all others."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition).parquet(folder)
+
+
+def append_missing(rows: DataFrame, folder: str, partition: str) -> None:
+    """Add to a partitioned Parquet folder the distinct ``rows`` that it doesn't hold yet."""
+    spark = rows.sparkSession
+    storage.make_folder(spark, folder)
+    missing = missing_rows(rows, spark.read.schema(rows.schema).parquet(folder), partition)
+    clustered(missing, partition).write.mode("append").partitionBy(partition).parquet(folder)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart import storage
 from starmart.operators.joins import join_nulls_equal
+from starmart.operators.partitions import clustered, in_partitions, missing_rows, partitions_of
 from starmart.sinks import tables
 
 
@@ -54,20 +55,15 @@ class KeyedTable:
 
     def append(self, rows: DataFrame, change_id: str) -> int:
         """Add ``rows`` as they are, without looking at keys or at earlier changes."""
-        return tables.insert_rows(self._clustered(self._admit(rows, change_id)), self.name)
+        shaped = self._admit(rows, change_id)
+        return tables.insert_rows(clustered(shaped, self.partitioning.column), self.name)
 
-    def append_missing(self, rows: DataFrame, change_id: str) -> DataFrame:
-        """Add the distinct ``rows`` that equal no stored row, and return them.
-
-        Only the partitions that ``rows`` fall into are read, and no stored file is rewritten.
-        """
-        offered = storage.checkpoint(self._admit(rows.distinct(), change_id))
-        stored = self._read_partitions(self._partitions_of(offered))
-        missing = storage.checkpoint(
-            join_nulls_equal(offered, stored.select(*rows.columns).distinct(), rows.columns, "anti")
-        )
-        tables.insert_rows(self._clustered(missing), self.name)
-        return missing
+    def append_missing(self, rows: DataFrame, change_id: str) -> int:
+        """Add the distinct ``rows`` that equal no stored row. No stored file is rewritten."""
+        partition = self.partitioning.column
+        offered = self._admit(rows, change_id).select(*rows.columns, partition)
+        missing = missing_rows(offered, self.read(), partition)
+        return self.append(missing.drop(partition), change_id)
 
     def upsert(self, rows: DataFrame, change_id: str) -> None:
         """Let ``rows``, one per key, replace all stored rows of their keys or else be inserted."""
@@ -118,16 +114,15 @@ class KeyedTable:
         stored = self.read()
         if storage.exists(self.spark, self._receipt(change_id)):
             return
-        changes = storage.checkpoint(changes)
-        touched = self._partitions_of(changes)
-        left = set()
+        changes, partition = storage.checkpoint(changes), self.partitioning.column
+        entered, left = partitions_of(changes, partition), set()
         if not self.partitioning.follows_key:
             replaced = join_nulls_equal(stored, changes.select(*self.keys), self.keys, "semi")
-            left = self._partitions_of(replaced) - touched
-        merged = combine(self._read_partitions(touched | left), changes)
+            left = partitions_of(replaced, partition) - entered
+        merged = combine(in_partitions(stored, partition, entered | left), changes)
         with storage.working_folder(self.spark, f"{self._journal}/staged") as staged:
-            self._clustered(merged).write.parquet(f"{staged}/rows")
-            emptied = left and left - self._partitions_of(self._staged_rows(staged))
+            clustered(merged, partition).write.parquet(f"{staged}/rows")
+            emptied = left and left - partitions_of(self._staged_rows(staged), partition)
             change = {"id": change_id, "emptied": list(emptied)}
             storage.write_note(self.spark, f"{staged}/change.json", json.dumps(change))
             self._publish(staged, change)
@@ -152,18 +147,6 @@ class KeyedTable:
     def _staged_rows(self, staged: str) -> DataFrame:
         return self.spark.read.schema(self.spark.table(self.name).schema).parquet(f"{staged}/rows")
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition into few files; adaptive execution splits the large ones."""
-        return rows.hint("rebalance", self.partitioning.column)
-
-    def _partitions_of(self, rows: DataFrame) -> set[str | None]:
-        names = rows.select(F.col(self.partitioning.column).cast("string")).distinct()
-        return {name for (name,) in names.collect()}
-
-    def _read_partitions(self, names: set[str | None]) -> DataFrame:
-        name = F.col(self.partitioning.column).cast("string")
-        return self.read().where(name.isin(*(names - {None})) | (name.isNull() & (None in names)))
-
 
 def bucketed_table(spark: SparkSession, name: str, keys: Sequence[str]) -> KeyedTable:
     """A keyed table in hash buckets, one for each core that the cluster had at its first use."""

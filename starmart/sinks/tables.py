@@ -24,13 +24,19 @@ def _name_parts(table: str) -> list[str]:
     return table.lower().split(".")
 
 
+def _schema_folder(spark: SparkSession, schema: str) -> str:
+    return unquote(spark.catalog.getDatabase(schema).locationUri)
+
+
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
     """Create ``schema`` if absent, at ``location`` or else in Spark's warehouse folder."""
-    statement = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema)"
-    if location:
-        spark.sql(f"{statement} LOCATION :location", {"schema": schema, "location": location})
-    elif not spark.catalog.databaseExists(schema):
-        spark.sql(statement, {"schema": schema})
+    location = location and storage.qualified(spark, location)
+    if not spark.catalog.databaseExists(schema):
+        place = "LOCATION :location" if location else ""
+        statement = f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) {place}"
+        spark.sql(statement, {"schema": schema, "location": location})
+    elif location and location != storage.qualified(spark, _schema_folder(spark, schema)):
+        raise ValueError(f"Schema {schema} is at {_schema_folder(spark, schema)}, not {location}")
 
 
 def scratch_schema(spark: SparkSession) -> str:
@@ -44,7 +50,7 @@ def table_folder(spark: SparkSession, table: str) -> str:
     """Where the files of ``table`` belong. Its schema is created if absent."""
     schema, name = _name_parts(table)
     create_schema(spark, schema)
-    return f"{unquote(spark.catalog.getDatabase(schema).locationUri)}/{name}"
+    return f"{_schema_folder(spark, schema)}/{name}"
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:

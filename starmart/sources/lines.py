@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart import storage
 from starmart.operators.joins import broadcast_if_small
+from starmart.session import split_bytes
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _BYTE_ORDER_MARK_BYTES = 3
@@ -34,22 +35,26 @@ def _file_columns() -> dict[str, Column]:
     }
 
 
-def locate_lines(text: DataFrame) -> DataFrame:
+def without_return(line: Column) -> Column:
+    """``line`` without the carriage return of a CRLF ending."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def locate_lines(text: DataFrame, keep_returns: bool = False) -> DataFrame:
     """Give the rows of a batch or streaming text source ``line_text`` and their place of origin."""
     line = F.col("value")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return text.select(
         F.col("_metadata.file_path").alias("_url"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("_split"),
-        without_return.alias("line_text"),
+        (line if keep_returns else without_return(line)).alias("line_text"),
     )
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_lines(spark: SparkSession, path: str, keep_returns: bool = False) -> DataFrame:
     """The lines of a file, or of all files under a folder, ready for ``number_lines``."""
     storage.require(spark, path)
-    return locate_lines(spark.read.options(**TEXT_OPTIONS).text(path))
+    return locate_lines(spark.read.options(**TEXT_OPTIONS).text(path), keep_returns)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -92,6 +97,15 @@ def list_files(spark: SparkSession, prefix: str) -> DataFrame:
     )
 
 
+def has_file_over(spark: SparkSession, prefix: str, splits: int) -> bool:
+    """Whether any file under ``prefix`` is larger than that many of Spark's input splits."""
+    storage.require(spark, prefix)
+    limit = splits * split_bytes(spark)
+    if storage.size_bytes(spark, prefix) <= limit:
+        return False
+    return not list_files(spark, prefix).where(F.col("size_bytes") > limit).isEmpty()
+
+
 def file_manifest(spark: SparkSession, prefix: str) -> DataFrame:
     """Each file under ``prefix`` with its size and number of line feeds.
 

@@ -16,4 +16,5 @@ def read_staged(
     if file_format == "csv":
         return read_csv_typed(spark, path, schema)
     storage.require(spark, path)
-    return spark.read.schema(schemas.relaxed(schema)).format(file_format).load(path)
+    reader = spark.read.schema(schemas.relaxed(schema)).format(file_format)
+    return reader.load(path).select(*schema.names)

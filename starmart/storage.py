@@ -28,14 +28,15 @@ def require(spark: SparkSession, *paths: str) -> None:
         raise FileNotFoundError(f"Input does not exist: {', '.join(missing)}")
 
 
-def require_outside(spark: SparkSession, path: str, folder: str) -> None:
-    """Stop with an error if ``path`` is ``folder`` or lies inside it."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one absolute spelling of ``path``, with its scheme."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
 
-    def qualified(name: str) -> str:
-        system, located = _locate(spark, name)
-        return f"{system.makeQualified(located).toString()}/"
 
-    if qualified(path).startswith(qualified(folder)):
+def require_outside(spark: SparkSession, path: str, folder: str) -> None:
+    """Stop with an error if ``path`` is ``folder`` or lies inside it."""
+    if f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/"):
         raise ValueError(f"{path} must lie outside {folder}, or its files would be read as input")
 
 
@@ -44,6 +45,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder together."""
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it is missing."""
     system, located = _locate(spark, folder)

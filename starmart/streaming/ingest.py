@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart import storage
-from starmart.jobs.logs import accept_logs, log_table
+from starmart.jobs.loading import quarantine_of
 from starmart.jobs.purchases import append_purchase_lines, archive_files
-from starmart.plans.logs import parse_log_lines
+from starmart.plans.logs import log_month, parse_log_lines, sort_log_lines
 from starmart.plans.purchases import parse_purchase_lines
 from starmart.schemas import LOGS
+from starmart.sinks.files import append_missing, write_partitions
 from starmart.sources.lines import number_lines
 from starmart.streaming.watch import Watch
 
@@ -33,15 +34,16 @@ def ingest_purchase_files(
     return watch.start(watch.lines(spark, raw, files_may_leave=True), store)
 
 
-def flatten_log_files(spark: SparkSession, raw: str, table: str, watch: Watch) -> StreamingQuery:
-    """Append the logs of the XML files under ``raw`` to ``table``, dropping those sent again.
+def flatten_log_files(spark: SparkSession, raw: str, stage: str, watch: Watch) -> StreamingQuery:
+    """Append the logs of the XML files under ``raw`` to ``stage``, dropping those sent again.
 
-    A repeat may come at any time, so no watermark could bound a state store. Instead each batch is
-    compared with the months of the table that its own logs belong to.
+    A repeat may come at any time, so no watermark could bound a state store. Instead the stage
+    folder is kept by month, and each batch is compared with the months of its own logs.
     """
 
     def store(batch: DataFrame, name: str) -> None:
-        delivered = accept_logs(number_lines(parse_log_lines(batch)), table)
-        log_table(batch.sparkSession, table).append_missing(delivered.select(*LOGS.names), name)
+        valid, rejected = sort_log_lines(number_lines(parse_log_lines(batch)), "delivery_id")
+        write_partitions(rejected, quarantine_of(stage), "delivery_id")
+        append_missing(valid.select(*LOGS.names, log_month().alias("log_month")), stage, "log_month")
 
     return watch.start(watch.lines(spark, raw), store)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from starmart.jobs.warehouse import (
     fact_from_tables,
     load_reviews_and_logs,
 )
+from starmart.session import concurrently
 from starmart.sinks import tables
 
 log = logging.getLogger(__name__)
@@ -45,13 +47,14 @@ def run_day(
     """
     storage.require(spark, *(f"{raw}/{name}" for name in INPUT_TABLES))
     tables.create_schema(spark, schema, warehouse)
-    fact = f"{schema}.{FACT_TABLE}"
+    logs, fact = f"{schema}.{LOG_TABLE}", f"{schema}.{FACT_TABLE}"
 
     def load_purchases() -> None:
         refresh_purchases(spark, f"{raw}/{PURCHASE_TABLE}", f"{schema}.{PURCHASE_TABLE}")
 
     def stage_review_files() -> None:
-        stage_reviews(spark, f"{raw}/{REVIEW_TABLE}", f"{stage}/{REVIEW_TABLE}", keyword, stop_words)
+        folders = f"{raw}/{REVIEW_TABLE}", f"{stage}/{REVIEW_TABLE}"
+        stage_reviews(spark, *folders, keyword, stop_words)
 
     def stage_log_files() -> None:
         stage_logs(spark, f"{raw}/{LOG_TABLE}", f"{stage}/{LOG_TABLE}")
@@ -59,26 +62,25 @@ def run_day(
     def load_staged_files() -> None:
         load_reviews_and_logs(spark, stage, schema)
 
-    def store_dimensions() -> None:
-        logs = tables.read_table(spark, f"{schema}.{LOG_TABLE}")
-        extend_date_dimension(logs, schema)
-        extend_dimensions(logs, schema, load_no=int(f"{run_date:%Y%m%d}"))
+    def store_date_dimension() -> None:
+        extend_date_dimension(tables.read_table(spark, logs), schema)
+
+    def store_attribute_dimensions() -> None:
+        extend_dimensions(tables.read_table(spark, logs), schema, load_no=int(f"{run_date:%Y%m%d}"))
 
     def store_fact() -> None:
         tables.replace_table(fact_from_tables(spark, schema, run_date), fact)
 
-    for step in (
-        load_purchases,
-        stage_review_files,
-        stage_log_files,
-        load_staged_files,
-        store_dimensions,
-        store_fact,
-    ):
+    def run_once(step: Callable[[], None]) -> None:
         receipt = f"{warehouse}/_runs/{run_date}/{step.__name__}.done"
         if storage.exists(spark, receipt):
             log.info("%s is already done for %s", step.__name__, run_date)
         else:
             step()
             storage.write_note(spark, receipt)
+
+    concurrently(spark, run_once, [load_purchases, stage_review_files, stage_log_files])
+    run_once(load_staged_files)
+    concurrently(spark, run_once, [store_date_dimension, store_attribute_dimensions])
+    run_once(store_fact)
     return tables.read_table(spark, fact)

@@ -43,7 +43,8 @@ def create_dimensions(
     members = plan.number_members(logs, absent)
 
     def store(dimension: Dimension) -> None:
-        tables.replace_table(plan.as_dimension_table(members, dimension), f"{schema}.{dimension.name}")
+        rows = plan.as_dimension_table(members, dimension)
+        tables.replace_table(rows, f"{schema}.{dimension.name}")
 
     concurrently(spark, store, absent)
 
@@ -66,8 +67,9 @@ def extend_dimensions(logs: DataFrame, schema: str, load_no: int) -> None:
     for dimension in ATTRIBUTE_DIMENSIONS:
         columns = f"{dimension.id_column} bigint, {dimension.attribute} string, load_no int"
         tables.create_table(spark, f"{schema}.{dimension.name}", StructType.fromDDL(columns))
-    unseen = storage.checkpoint(plan.number_unseen_members(logs, read_members(spark, schema)))
-    growing = {name for (name,) in unseen.select("dim_name").distinct().collect()}
+    unseen, growing = storage.checkpoint_measuring(
+        plan.number_unseen_members(logs, read_members(spark, schema)), F.collect_set("dim_name")
+    )
 
     def append(dimension: Dimension) -> None:
         rows = plan.as_dimension_table(unseen, dimension).withColumn("load_no", F.lit(load_no))
@@ -77,7 +79,8 @@ def extend_dimensions(logs: DataFrame, schema: str, load_no: int) -> None:
 
 
 def audit_lookups(logs: DataFrame, schema: str) -> DataFrame:
-    """List the lookups of ``logs`` that fail in the stored dimensions and keep them from the fact."""
+    """List the lookups of ``logs`` that fail in the stored dimensions and so cost the fact rows."""
     spark = logs.sparkSession
     dates = plan.dimension_values(tables.read_table(spark, f"{schema}.{DATE.name}"), [DATE])
-    return plan.failed_lookups(logs, read_members(spark, schema).select(*dates.columns).union(dates))
+    known = read_members(spark, schema).select(*dates.columns).union(dates)
+    return plan.failed_lookups(logs, known)

@@ -1,22 +1,35 @@
 """A customer fact that is brought up to date from new rows alone.
 
 A new purchase combines with all of a customer's earlier reviews, and a new log with all their
-earlier purchases. So the two factors of the fact, spending and review activity, are stored beside
-it as running totals, and no increment has to read earlier purchases or logs again.
+earlier purchases. So each increment leaves its totals of the two factors of the fact, spending and
+review activity, in tables beside it, and no later one has to read earlier purchases or logs again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.plans.dimensions import ATTRIBUTES
 from starmart.plans.facts import FACT_MEASURES, join_spend, review_activity
 from starmart.plans.purchases import customer_spend
-from starmart.session import concurrently
+from starmart.session import at_once
+from starmart.sinks import tables
 from starmart.sinks.keyed import bucketed_table
 
 
+def _running_totals(
+    gain: DataFrame, keys: Sequence[str], table: str, increment_id: str, moved: str
+) -> DataFrame:
+    """Store an increment's ``gain`` and add up all so far. ``moved`` marks the keys it touched."""
+    tables.write_partition(gain, table, "increment_id", increment_id)
+    sums = [F.sum(name).alias(name) for name in gain.columns if name not in keys]
+    is_touched = F.bool_or(F.col("increment_id") == increment_id).alias(moved)
+    return tables.read_table(gain.sparkSession, table).groupBy(*keys).agg(*sums, is_touched)
+
+
 def merge_fact_increment(
     purchases: DataFrame, measured: DataFrame, logs: DataFrame, table: str, increment_id: str
 ) -> DataFrame:
@@ -26,20 +39,18 @@ def merge_fact_increment(
     the fact, with ``change_type`` saying what this increment did to each row.
     """
     spark = purchases.sparkSession
-    gains = {
-        "spend": (["customer_id"], customer_spend(purchases)),
-        "activity": (["customer_id", *ATTRIBUTES], review_activity(measured, logs)),
-    }
-
-    def accumulate(factor: str) -> DataFrame:
-        keys, gain = gains[factor]
-        totals = bucketed_table(spark, f"{table}_{factor}", keys)
-        totals.add(gain, increment_id)
-        has_moved = F.col("change_id") == increment_id
-        return totals.read().select(*gain.columns, has_moved.alias(f"{factor}_moved"))
-
-    spend, activity = concurrently(spark, accumulate, gains)
-    moved = join_spend(activity, spend).where(F.col("spend_moved") | F.col("activity_moved"))
     fact = bucketed_table(spark, table, ["customerid", *ATTRIBUTES])
-    fact.upsert(moved.select(*fact.keys, *FACT_MEASURES), increment_id)
+
+    def total_spend() -> DataFrame:
+        gain, keys = customer_spend(purchases), ["customer_id"]
+        return _running_totals(gain, keys, f"{table}_spend", increment_id, "has_bought")
+
+    def total_activity() -> DataFrame:
+        gain, keys = review_activity(measured, logs), ["customer_id", *ATTRIBUTES]
+        return _running_totals(gain, keys, f"{table}_activity", increment_id, "has_reviewed")
+
+    if not fact.has_applied(increment_id):
+        current = join_spend(*at_once(spark, total_activity, total_spend))
+        moved = current.where(F.col("has_bought") | F.col("has_reviewed"))
+        fact.upsert(moved.select(*fact.keys, *FACT_MEASURES), increment_id)
     return fact.read_after(increment_id)

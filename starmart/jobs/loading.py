@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from starmart.operators.validation import Checked
+from starmart.session import at_once
 from starmart.sinks import tables
 
 log = logging.getLogger(__name__)
@@ -41,16 +42,12 @@ def refresh_table(checked: Checked, table: str, columns: StructType, strict: boo
     """
     if strict:
         checked.require_clean(table)
-    rejected = refill_table(checked.rejected, quarantine_of(table))
-    report = LoadReport(refill_table(checked.valid, table, columns), rejected)
-    log.info("Refreshed %s: %s", table, report)
-    return report
-
-
-def store_by_delivery(rows: DataFrame, table: str) -> int:
-    """Add ``rows`` to a table that has one partition for each ``delivery_id``.
-
-    A delivery that is stored again replaces its own earlier rows, so no restart can double it.
-    """
-    tables.create_table(rows.sparkSession, table, rows.schema, "delivery_id")
-    return tables.replace_partitions(rows, table)
+    spark = checked.valid.sparkSession
+    tables.create_table(spark, table, columns)
+    loaded, rejected = at_once(
+        spark,
+        lambda: refill_table(checked.valid, table),
+        lambda: refill_table(checked.rejected, quarantine_of(table)),
+    )
+    log.info("Refreshed %s with %s rows and set %s aside", table, loaded, rejected)
+    return LoadReport(loaded, rejected)

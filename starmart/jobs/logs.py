@@ -7,10 +7,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.jobs.loading import quarantine_of, store_by_delivery
+from starmart.jobs.loading import quarantine_of
 from starmart.jobs.staging import read_log_files
 from starmart.plans.logs import latest_per_id, log_month, sort_log_lines
 from starmart.schemas import LOGS
+from starmart.sinks import tables
 from starmart.sinks.keyed import KeyedTable, Partitioning
 
 
@@ -21,9 +22,12 @@ def log_table(spark: SparkSession, table: str) -> KeyedTable:
 
 
 def _delivered_logs(spark: SparkSession, raw: str, table: str) -> DataFrame:
-    """The logs under ``raw`` that have an id and a date. Other lines go to the table's quarantine."""
-    valid, rejected = sort_log_lines(read_log_files(spark, raw), "file_name", "line_no", "delivery_id")
-    store_by_delivery(rejected, quarantine_of(table))
+    """The logs under ``raw`` that have an id and a date. Other lines are quarantined, once."""
+    place, quarantine = ["delivery_id", "line_no"], quarantine_of(table)
+    valid, rejected = sort_log_lines(read_log_files(spark, raw), "file_name", *place)
+    tables.create_table(spark, quarantine, rejected.schema)
+    unlisted = rejected.join(tables.read_table(spark, quarantine), place, "anti")
+    tables.insert_rows(unlisted, quarantine)
     return valid
 
 

@@ -9,14 +9,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.jobs import facts
 from starmart.jobs.dimensions import create_date_dimension, create_dimensions
 from starmart.jobs.loading import quarantine_of
 from starmart.jobs.warehouse import FACT_TABLE, INPUT_TABLES, PURCHASE_TABLE
 from starmart.operators.history import attribute_history
+from starmart.operators.partitions import spread
 from starmart.plans import dimensions
-from starmart.plans.facts import customer_fact, review_fact
 from starmart.plans.purchases import parse_purchase_lines, sort_purchase_lines
-from starmart.plans.reviews import flag_reviews, measure_hits, measure_reviews
 from starmart.sinks import tables
 from starmart.sources.datasets import read_dataset, read_datasets
 
@@ -24,8 +24,8 @@ from starmart.sources.datasets import read_dataset, read_datasets
 SNAPSHOT_DATE = date(2023, 5, 1)
 
 
-def _store(rows: DataFrame, schema: str | None, name: str) -> DataFrame:
-    return tables.replace_table(rows, f"{schema or tables.scratch_schema(rows.sparkSession)}.{name}")
+def _table(spark: SparkSession, schema: str | None, name: str) -> str:
+    return f"{schema or tables.scratch_schema(spark)}.{name}"
 
 
 def _attribute_dimension(
@@ -66,41 +66,32 @@ def fact_movie_analytics(
     spark: SparkSession, data_dir: str, schema: str | None = None, run_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """The customer fact over all combinations of purchases and keyword hits, created if absent."""
-    purchases, reviews, logs = read_datasets(spark, data_dir, *INPUT_TABLES)
-
-    def build() -> DataFrame:
-        members = dimensions.number_members(logs)
-        return customer_fact(purchases, measure_hits(reviews), logs, members, run_date)
-
-    table = f"{schema or tables.scratch_schema(spark)}.{FACT_TABLE}"
-    return tables.create_table_from(spark, table, build)
+    inputs = read_datasets(spark, data_dir, *INPUT_TABLES)
+    return facts.create_customer_fact(*inputs, _table(spark, schema, FACT_TABLE), run_date)
 
 
 def fact_movie_analytics_safe(
     spark: SparkSession, data_dir: str, schema: str | None = None, run_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """The customer fact in which each purchase and each keyword hit counts once."""
-    purchases, reviews, logs = read_datasets(spark, data_dir, *INPUT_TABLES)
-    members = dimensions.number_members(logs)
-    fact = customer_fact(purchases, measure_hits(reviews), logs, members, run_date, multiply=False)
-    return _store(fact, schema, f"{FACT_TABLE}_safe")
+    inputs = read_datasets(spark, data_dir, *INPUT_TABLES)
+    table = _table(spark, schema, f"{FACT_TABLE}_safe")
+    return facts.replace_uninflated_fact(*inputs, table, run_date)
 
 
 def fact_movie_analytics_all_reviews(
     spark: SparkSession, data_dir: str, schema: str | None = None, run_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """The customer fact over every review, in which score over count is the positive share."""
-    purchases, reviews, logs = read_datasets(spark, data_dir, *INPUT_TABLES)
-    members, measured = dimensions.number_members(logs), measure_reviews(reviews)
-    fact = customer_fact(purchases, measured, logs, members, run_date, multiply=False)
-    return _store(fact, schema, f"{FACT_TABLE}_all_reviews")
+    inputs = read_datasets(spark, data_dir, *INPUT_TABLES)
+    table = _table(spark, schema, f"{FACT_TABLE}_all_reviews")
+    return facts.replace_uninflated_fact(*inputs, table, run_date, every_review=True)
 
 
 def review_grain_fact(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
     """The fact with one row per logged review, which can be sliced by date."""
-    reviews, logs = read_datasets(spark, data_dir, "movie_review", "log_reviews")
-    fact = review_fact(flag_reviews(reviews), logs, dimensions.number_members(logs))
-    return _store(fact, schema, "fact_review")
+    inputs = read_datasets(spark, data_dir, "movie_review", "log_reviews")
+    return facts.replace_review_fact(*inputs, _table(spark, schema, "fact_review"))
 
 
 def customer_country_history(
@@ -109,12 +100,13 @@ def customer_country_history(
     """The customer dimension with one version for each stay in a country."""
     purchases = read_dataset(spark, data_dir, "user_purchase")
     history = attribute_history(purchases, "customer_id", "invoice_date", "country")
-    return _store(history, schema, "dim_customer")
+    return tables.replace_table(history, _table(spark, schema, "dim_customer"))
 
 
 def purchase_load_rejects(
     spark: SparkSession, data_dir: str, schema: str | None = None
 ) -> DataFrame:
     """The quarantine of the delivered purchase lines, each with the reason why it doesn't fit."""
-    checked = sort_purchase_lines(parse_purchase_lines(read_dataset(spark, data_dir, "purchase_csv")))
-    return _store(checked.rejected, schema, quarantine_of(PURCHASE_TABLE))
+    lines = parse_purchase_lines(spread(read_dataset(spark, data_dir, "purchase_csv")))
+    table = _table(spark, schema, quarantine_of(PURCHASE_TABLE))
+    return tables.replace_table(sort_purchase_lines(lines).rejected, table)

@@ -20,7 +20,7 @@ from starmart.operators.validation import split_required
 from starmart.plans.dimensions import DATE, logs_on_known_days
 from starmart.plans.facts import customer_fact
 from starmart.plans.reviews import measure_staged
-from starmart.session import concurrently
+from starmart.session import at_once, concurrently
 from starmart.sinks import tables
 from starmart.sources.lines import list_files
 from starmart.sources.staged import read_staged
@@ -119,8 +119,9 @@ def build_warehouse(
 
     concurrently(spark, load, INPUT_TABLES)
     logs = tables.read_table(spark, f"{schema}.{LOG_TABLE}")
-    create_date_dimension(logs, schema)
-    create_dimensions(logs, schema)
+    at_once(
+        spark, lambda: create_date_dimension(logs, schema), lambda: create_dimensions(logs, schema)
+    )
     fact = f"{schema}.{FACT_TABLE}"
     tables.create_table_from(spark, fact, lambda: fact_from_tables(spark, schema, run_date))
     export_table(spark, fact, export)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.sketches import frequent_items
 from starmart.session import shuffle_partitions
+from starmart.storage import checkpoint_measuring
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 MIN_HOT_ROWS = 1_000
@@ -24,34 +25,29 @@ HotKeys = Mapping[object, int]
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure flat ``rows`` and mark them for broadcast if they fit; else leave them to a shuffle.
-
-    Measuring runs a job, so pass stored or checkpointed rows.
-    """
+    """Pin and measure flat ``rows``: a join broadcasts them if they fit, and else shuffles them."""
     text_bytes = [
-        F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"
+        F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"
     ]
     row_bytes = reduce(add, text_bytes, F.lit(16 * len(rows.columns)).cast("bigint"))
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= max_bytes else rows
+    pinned, size = checkpoint_measuring(rows, F.sum(row_bytes))
+    return F.broadcast(pinned) if (size or 0) <= max_bytes else pinned
 
 
 def hot_keys(key: str, *tables: DataFrame) -> list[HotKeys]:
     """For each table, the keys that alone would more than fill an average shuffle partition.
 
-    One job reads only the key columns into fixed-size sketches, and no table has more than a few
+    One query reads only the key columns into fixed-size sketches, and no table has more than a few
     thousand such keys. The estimates decide how rows are spread, never which rows match.
     """
     partitions = shuffle_partitions(tables[0].sparkSession)
     share = max(1 / partitions, MIN_HOT_SHARE)
-    commonest = (
-        frequent_items(table, key, share, error=share / 4).withColumn("position", F.lit(position))
-        for position, table in enumerate(tables)
-    )
+    tagged = (table.select(F.lit(side).alias("side"), key) for side, table in enumerate(tables))
+    commonest = frequent_items(reduce(DataFrame.union, tagged), key, share, share / 4, per="side")
     found = [{} for _ in tables]
-    for value, count, total, position in reduce(DataFrame.union, commonest).collect():
+    for side, value, count, total in commonest.collect():
         if count >= MIN_HOT_ROWS:
-            found[position][value] = math.ceil(_SPREAD * partitions * count / total)
+            found[side][value] = math.ceil(_SPREAD * partitions * count / total)
     return found
 
 

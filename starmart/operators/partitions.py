@@ -1,23 +1,32 @@
-"""Work on partitioned tables that touches only the partitions concerned."""
+"""How rows lie in tasks and folders, and work that touches only the partitions concerned."""
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart import storage
 from starmart.operators.joins import join_nulls_equal
-from starmart.storage import checkpoint
+from starmart.session import split_bytes
 
+# The values of a partition column as text, one for each folder.
+PartitionNames = set[str | None]
 
-def partitions_of(rows: DataFrame, partition: str) -> set[str | None]:
-    """The values of the column ``partition`` as text: one for each folder that ``rows`` fall into."""
-    return {name for (name,) in rows.select(F.col(partition).cast("string")).distinct().collect()}
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a ``scan`` of a few small files out to all cores, ahead of costly work on each row.
 
-def in_partitions(table: DataFrame, partition: str, names: set[str | None]) -> DataFrame:
-    """The rows of the named partitions. The files of all others aren't opened."""
-    name = F.col(partition).cast("string")
-    return table.where(name.isin(*(names - {None})) | (name.isNull() & (None in names)))
+    A Parquet row group is read by one task, so such a table would leave most cores idle. A table
+    with a file or a full split for every core is left as it is, and never shuffled.
+    """
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return scan
+    size = sum(storage.size_bytes(spark, unquote(file)) for file in files)
+    return scan.repartition(cores) if 0 < size < cores * split_bytes(spark) else scan
 
 
 def clustered(rows: DataFrame, partition: str) -> DataFrame:
@@ -25,8 +34,27 @@ def clustered(rows: DataFrame, partition: str) -> DataFrame:
     return rows.hint("rebalance", partition)
 
 
+def partitions_of(rows: DataFrame, partition: str) -> PartitionNames:
+    """The partitions that ``rows`` fall into by their column ``partition``."""
+    return {name for (name,) in rows.select(F.col(partition).cast("string")).distinct().collect()}
+
+
+def pin_with_partitions(rows: DataFrame, partition: str) -> tuple[DataFrame, PartitionNames]:
+    """Checkpoint ``rows``, and note on the way which partitions they fall into."""
+    # Wrapped in an array, a null name is collected like any other.
+    names = F.collect_set(F.array(F.col(partition).cast("string")))
+    pinned, found = storage.checkpoint_measuring(rows, names)
+    return pinned, {name for (name,) in found}
+
+
+def in_partitions(table: DataFrame, partition: str, names: PartitionNames) -> DataFrame:
+    """The rows of the named partitions. The files of all others aren't opened."""
+    name = F.col(partition).cast("string")
+    return table.where(name.isin(*(names - {None})) | (name.isNull() & (None in names)))
+
+
 def missing_rows(rows: DataFrame, table: DataFrame, partition: str) -> DataFrame:
-    """The distinct ``rows`` to which no row of ``table`` is equal in their columns, nulls included."""
-    offered = checkpoint(rows.distinct())
-    stored = in_partitions(table, partition, partitions_of(offered, partition))
-    return join_nulls_equal(offered, stored.select(*rows.columns).distinct(), rows.columns, "anti")
+    """The distinct ``rows`` that equal no row of ``table`` in their columns, nulls included."""
+    offered, names = pin_with_partitions(rows.distinct(), partition)
+    stored = in_partitions(table, partition, names).select(*rows.columns).distinct()
+    return join_nulls_equal(offered, stored, rows.columns, "anti")

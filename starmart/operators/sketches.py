@@ -12,27 +12,31 @@ _ERROR_FACTOR = 2.625
 _SKETCHES_PER_MERGE = 512
 
 
-def frequent_items(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
-    """Each ``item`` of ``column`` that makes up ``share`` of its values, with an estimated ``count``.
+def frequent_items(
+    rows: DataFrame, column: str, share: float, error: float, per: str | None = None
+) -> DataFrame:
+    """Each ``item`` that makes up ``share`` of the values in ``column``, and its rough ``count``.
 
     ``total`` is the exact number of non-null values. A count is never too low, and too high by at
-    most ``error`` times the total, which should be less than half of ``share``. Each task sketches
-    its own rows, and the sketches are merged in two steps so that no task has to take them all.
+    most ``error`` times the total, which should be less than half of ``share``. With ``per``, each
+    value of that column gets its own answer. Each task sketches its own rows, and the sketches are
+    merged in two steps so that no task has to take them all.
     """
+    groups = [per] if per else []
     tracked, most = F.lit(math.ceil(_ERROR_FACTOR / error)), F.lit(math.ceil(1 / (share - error)))
     sketch = F.call_function("approx_top_k_accumulate", F.col(column), tracked)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
         rows.where(F.isnotnull(column))
-        .select(column, F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("_merge_group"))
-        .groupBy("_merge_group")
+        .withColumn("_merge_group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy(*groups, "_merge_group")
         .agg(F.count("*").alias("total"), sketch.alias("sketch"))
         # With a constant key an empty input gives no row; merging no sketches at all would fail.
-        .groupBy(F.lit(True))
+        .groupBy(per or F.lit(True))
         .agg(
             F.sum("total").alias("total"),
             F.call_function("approx_top_k_estimate", merged, most).alias("items"),
         )
-        .select(F.inline("items"), "total")
+        .select(*groups, F.inline("items"), "total")
         .where(F.col("count") >= share * F.col("total"))
     )

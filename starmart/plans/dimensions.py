@@ -9,14 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import calendar_labels, date_key
 from starmart.operators.joins import broadcast_if_small, join_nulls_equal
 from starmart.operators.numbering import number_in_order
 from starmart.operators.validation import all_present
-from starmart.storage import checkpoint
+from starmart.storage import checkpoint_measuring
 
 
 class Dimension(NamedTuple):
@@ -41,6 +41,8 @@ ALL_DIMENSIONS = (DATE, *ATTRIBUTE_DIMENSIONS)
 ATTRIBUTES = tuple(dimension.attribute for dimension in ATTRIBUTE_DIMENSIONS)
 ID_COLUMNS = tuple(dimension.id_column for dimension in ATTRIBUTE_DIMENSIONS)
 MEMBER_KEY = ("dim_name", "dim_value")
+# Up to this many values are numbered by one task per dimension, and more by a parallel sort.
+FEW_MEMBERS = 10_000
 
 
 def date_dimension(logs: DataFrame) -> DataFrame:
@@ -51,7 +53,9 @@ def date_dimension(logs: DataFrame) -> DataFrame:
 
 
 def dimension_values(
-    logs: DataFrame, dimensions: Sequence[Dimension] = ATTRIBUTE_DIMENSIONS, keep: Sequence[str] = ()
+    logs: DataFrame,
+    dimensions: Sequence[Dimension] = ATTRIBUTE_DIMENSIONS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row of ``dim_name`` and ``dim_value`` for each log and dimension."""
     entries = [
@@ -61,18 +65,25 @@ def dimension_values(
     return logs.select(*keep, F.inline(F.array(*entries)))
 
 
+def _numbered(values: DataFrame) -> DataFrame:
+    values, count = checkpoint_measuring(values, F.count("*"))
+    if count > FEW_MEMBERS:
+        return number_in_order(values, ["dim_value"], "dim_id", group="dim_name")
+    number = F.row_number().over(Window.partitionBy("dim_name").orderBy("dim_value"))
+    return values.select(number.cast("bigint").alias("dim_id"), *MEMBER_KEY)
+
+
 def number_members(
     logs: DataFrame, dimensions: Sequence[Dimension] = ATTRIBUTE_DIMENSIONS
 ) -> DataFrame:
     """The distinct values of each dimension, numbered from 1: null first, then by code point."""
-    values = dimension_values(logs, dimensions).distinct()
-    return number_in_order(values, ["dim_value"], "dim_id", group="dim_name")
+    return _numbered(dimension_values(logs, dimensions).distinct())
 
 
 def number_unseen_members(logs: DataFrame, known: DataFrame) -> DataFrame:
     """The values that the ``known`` members lack, numbered on from each dimension's greatest id."""
     unseen = join_nulls_equal(dimension_values(logs).distinct(), known, MEMBER_KEY, "anti")
-    numbered = number_in_order(unseen, ["dim_value"], "dim_id", group="dim_name")
+    numbered = _numbered(unseen)
     # One row per dimension, so it is always small enough to broadcast.
     last_ids = known.groupBy("dim_name").agg(F.max("dim_id").alias("last_id"))
     return numbered.join(F.broadcast(last_ids), "dim_name", "left").select(
@@ -117,6 +128,6 @@ def failed_lookups(logs: DataFrame, known_values: DataFrame) -> DataFrame:
     ``known_values`` has the ``dim_name`` and ``dim_value`` of all five dimensions. Null finds
     nothing, not even a null member.
     """
-    known = broadcast_if_small(checkpoint(known_values.select(*MEMBER_KEY).distinct()))
+    known = broadcast_if_small(known_values.select(*MEMBER_KEY).distinct())
     asked = dimension_values(logs, ALL_DIMENSIONS, keep=["log_id", "log_date"])
     return asked.join(known, list(MEMBER_KEY), "anti").select("log_id", "log_date", "dim_name")

@@ -97,4 +97,13 @@ FILE_LINES = StructType(
     ]
 )
 
+LOADED_FILES = StructType(
+    [*text_columns("delivery_id", "file_path"), StructField("load_no", IntegerType())]
+)
+
+# Purchases that are appended file by file also say where each row came from.
+APPENDED_PURCHASES = StructType(
+    [*PURCHASES, StructField("file_name", StringType()), StructField("load_no", IntegerType())]
+)
+
 STOP_WORDS = text_columns("word")

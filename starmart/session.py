@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from operator import call
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -45,10 +46,15 @@ def split_bytes(spark: SparkSession) -> int:
 
 
 def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Apply ``action`` to a few independent ``items`` at once, so that their jobs share the cluster.
+    """Apply ``action`` to independent ``items`` in threads, so that their jobs share the cluster.
 
     All of them run to their end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor() as threads:
         runs = [threads.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [run.result() for run in runs]
+
+
+def at_once(spark: SparkSession, *steps: Callable[[], R]) -> list[R]:
+    """Run independent ``steps`` concurrently and give their results in order."""
+    return concurrently(spark, call, steps)

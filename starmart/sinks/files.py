@@ -19,7 +19,7 @@ def write_parquet(rows: DataFrame, folder: str) -> None:
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` as UTF-8 CSV files with header that load without loss, replacing earlier output.
+    """Write ``rows`` without loss as UTF-8 CSV files with header, replacing earlier output.
 
     Null is an unquoted empty field and '' a quoted one. Times keep their microseconds and offset.
     """
@@ -27,12 +27,6 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     writer.csv(folder, lineSep="\n", timestampFormat=_TIMESTAMP_FORMAT)
 
 
-def write_partitions(rows: DataFrame, folder: str, partition: str) -> None:
-    """Replace those partitions of a Parquet folder that ``rows`` fall into, and leave all others."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(partition).parquet(folder)
-
-
 def append_missing(rows: DataFrame, folder: str, partition: str) -> None:
     """Add to a partitioned Parquet folder the distinct ``rows`` that it doesn't hold yet."""
     spark = rows.sparkSession

@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from starmart import storage
 from starmart.operators.joins import join_nulls_equal
-from starmart.operators.partitions import clustered, in_partitions, missing_rows, partitions_of
+from starmart.operators.partitions import (
+    clustered,
+    in_partitions,
+    missing_rows,
+    partitions_of,
+    pin_with_partitions,
+)
 from starmart.sinks import tables
 
 
@@ -53,6 +59,10 @@ class KeyedTable:
         rows = self.read().withColumn("change_type", effect)
         return rows.drop("change_id", self.partitioning.column)
 
+    def has_applied(self, change_id: str) -> bool:
+        """Whether an ``upsert`` or ``add`` with this id is complete."""
+        return storage.exists(self.spark, self._receipt(change_id))
+
     def append(self, rows: DataFrame, change_id: str) -> int:
         """Add ``rows`` as they are, without looking at keys or at earlier changes."""
         shaped = self._admit(rows, change_id)
@@ -112,10 +122,11 @@ class KeyedTable:
     ) -> None:
         changes = self._admit(rows, change_id)
         stored = self.read()
-        if storage.exists(self.spark, self._receipt(change_id)):
+        if self.has_applied(change_id):
             return
-        changes, partition = storage.checkpoint(changes), self.partitioning.column
-        entered, left = partitions_of(changes, partition), set()
+        partition = self.partitioning.column
+        changes, entered = pin_with_partitions(changes, partition)
+        left = set()
         if not self.partitioning.follows_key:
             replaced = join_nulls_equal(stored, changes.select(*self.keys), self.keys, "semi")
             left = partitions_of(replaced, partition) - entered
@@ -132,13 +143,15 @@ class KeyedTable:
             staged = f"{self._journal}/staged/{name}"
             if storage.exists(self.spark, f"{staged}/change.json"):
                 change = json.loads(storage.read_note(self.spark, f"{staged}/change.json"))
-                if not storage.exists(self.spark, self._receipt(change["id"])):
+                if not self.has_applied(change["id"]):
                     self._publish(staged, change)
 
     def _publish(self, staged: str, change: dict) -> None:
-        tables.replace_partitions(self._staged_rows(staged), self.name)
+        rows = self._staged_rows(staged)
+        tables.replace_partitions(rows, self.name)
         for value in change["emptied"]:
-            tables.clear_partition(self.spark, self.name, self.partitioning.column, value)
+            nothing = rows.where(F.lit(False))
+            tables.write_partition(nothing, self.name, self.partitioning.column, value)
         storage.write_note(self.spark, self._receipt(change["id"]))
 
     def _receipt(self, change_id: str) -> str:

@@ -106,15 +106,19 @@ def replace_table(rows: DataFrame, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def _counting(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
+    written = Observation()
+    write(rows.observe(written, F.count("*").alias("rows")))
+    return written.get["rows"]
+
+
 def insert_rows(rows: DataFrame, table: str, overwrite: bool = False) -> int:
     """Write ``rows`` into an existing table by column name, and count them on the way.
 
     With ``overwrite`` the earlier rows go and the table's definition stays.
     """
-    written = Observation()
     aligned = rows.select(*rows.sparkSession.table(table).columns)
-    aligned.observe(written, F.count("*").alias("rows")).write.insertInto(table, overwrite)
-    return written.get["rows"]
+    return _counting(aligned, lambda counted: counted.write.insertInto(table, overwrite))
 
 
 def replace_partitions(rows: DataFrame, table: str) -> int:
@@ -125,7 +129,20 @@ def replace_partitions(rows: DataFrame, table: str) -> int:
     return insert_rows(rows, table, overwrite=True)
 
 
-def clear_partition(spark: SparkSession, table: str, column: str, value: str | None) -> None:
-    """Leave one partition of ``table`` without rows."""
-    no_rows = "SELECT " + ", ".join("NULL" for _ in spark.table(table).columns[1:]) + " LIMIT 0"
-    spark.sql(f"INSERT OVERWRITE {table} PARTITION ({column} = :value) {no_rows}", {"value": value})
+def write_partition(rows: DataFrame, table: str, column: str, value: str | int | None) -> int:
+    """Make the partition of ``table`` where ``column`` is ``value`` hold exactly ``rows``.
+
+    The table is created if absent. Writing again replaces, so no restart can double the rows.
+    Gives their number.
+    """
+    spark = rows.sparkSession
+    create_table(spark, table, rows.withColumn(column, F.lit(value)).schema, column)
+    aligned = rows.select(*spark.table(table).drop(column).columns)
+    statement = f"INSERT OVERWRITE {table} PARTITION ({column} = :value) SELECT * FROM {{rows}}"
+    return _counting(aligned, lambda counted: spark.sql(statement, {"value": value}, rows=counted))
+
+
+def partition_values(spark: SparkSession, table: str) -> list[str]:
+    """The values of a table's one partition column, from the catalog and without reading files."""
+    listing = spark.sql(f"SHOW PARTITIONS {table}").collect()
+    return [unquote(entry.partition("=")[2]) for (entry,) in listing]

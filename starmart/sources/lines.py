@@ -51,10 +51,16 @@ def locate_lines(text: DataFrame, keep_returns: bool = False) -> DataFrame:
     )
 
 
-def scan_lines(spark: SparkSession, path: str, keep_returns: bool = False) -> DataFrame:
-    """The lines of a file, or of all files under a folder, ready for ``number_lines``."""
+def scan_lines(
+    spark: SparkSession, path: str, keep_returns: bool = False, files_may_leave: bool = False
+) -> DataFrame:
+    """The lines of a file, or of all files under a folder, ready for ``number_lines``.
+
+    A file that is gone by the time it is read fails the job, unless ``files_may_leave``.
+    """
     storage.require(spark, path)
-    return locate_lines(spark.read.options(**TEXT_OPTIONS).text(path), keep_returns)
+    reader = spark.read.options(**TEXT_OPTIONS, ignoreMissingFiles=files_may_leave)
+    return locate_lines(reader.text(path), keep_returns)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -73,7 +79,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
         .drop("modified_at", "_lines", "_last_row")
     )
     return (
-        pinned.join(broadcast_if_small(storage.checkpoint(splits)), ["_url", "_split"])
+        pinned.join(broadcast_if_small(splits), ["_url", "_split"])
         .withColumn("line_no", F.col("_row") + F.col("_shift"))
         .drop("_url", "modified_at", "_split", "_row", "_shift")
     )

@@ -6,8 +6,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -130,3 +131,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive the loss of any executor."""
     _checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpoint_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """``checkpoint(rows)`` and the aggregate ``measure`` of them, which costs no second pass."""
+    seen = Observation()
+    pinned = checkpoint(rows.observe(seen, measure.alias("measure")))
+    return pinned, seen.get["measure"]

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart import storage
+from starmart.jobs.deliveries import Deliveries
 from starmart.jobs.loading import quarantine_of
-from starmart.jobs.purchases import append_purchase_lines, archive_files
+from starmart.jobs.purchases import append_purchase_files
 from starmart.plans.logs import log_month, parse_log_lines, sort_log_lines
-from starmart.plans.purchases import parse_purchase_lines
-from starmart.schemas import LOGS
-from starmart.sinks.files import append_missing, write_partitions
+from starmart.sinks.files import append_missing, write_parquet
 from starmart.sources.lines import number_lines
 from starmart.streaming.watch import Watch
 
@@ -21,15 +19,13 @@ def ingest_purchase_files(
 ) -> StreamingQuery:
     """Append each CSV file under ``raw`` to ``table`` exactly once, then move it to ``archive``.
 
-    A batch that is run again skips the files it has archived and rewrites the partitions of the
-    others. Spark knows a file by its path: one that lands under a used path stays in ``raw``.
+    Bad lines go to the table's quarantine. Spark knows a file by its path, so each delivery needs
+    a new name: a file that lands under a used path stays in ``raw``.
     """
-    storage.require_outside(spark, archive, raw)
+    deliveries = Deliveries(spark, raw, table, archive)
 
     def store(batch: DataFrame, name: str) -> None:
-        lines = number_lines(parse_purchase_lines(batch))
-        append_purchase_lines(lines, table)
-        archive_files(lines, archive)
+        append_purchase_files(batch, deliveries, table)
 
     return watch.start(watch.lines(spark, raw, files_may_leave=True), store)
 
@@ -42,8 +38,8 @@ def flatten_log_files(spark: SparkSession, raw: str, stage: str, watch: Watch) -
     """
 
     def store(batch: DataFrame, name: str) -> None:
-        valid, rejected = sort_log_lines(number_lines(parse_log_lines(batch)), "delivery_id")
-        write_partitions(rejected, quarantine_of(stage), "delivery_id")
-        append_missing(valid.select(*LOGS.names, log_month().alias("log_month")), stage, "log_month")
+        valid, rejected = sort_log_lines(number_lines(parse_log_lines(batch)))
+        write_parquet(rejected, f"{quarantine_of(stage)}/batch={name}")
+        append_missing(valid.withColumn("log_month", log_month()), stage, "log_month")
 
     return watch.start(watch.lines(spark, raw), store)

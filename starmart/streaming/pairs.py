@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.text import KEYWORD
-from starmart.jobs.loading import store_by_delivery
 from starmart.operators.joins import hot_keys, salted_join
 from starmart.plans.reviews import flag_reviews
 from starmart.schemas import LOGS, RAW_REVIEWS
@@ -24,8 +23,8 @@ _LOG_COLUMNS = ("review_id", "log_date", "device", "os", "location", "browser")
 
 
 def _new_pairs(arrivals: DataFrame, batch: str) -> DataFrame:
-    """The pairs that ``batch`` completes: its reviews with any log, its logs with earlier reviews."""
-    is_new, is_review = F.col("delivery_id") == batch, F.col("is_review")
+    """The pairs that ``batch`` completes: its reviews with any log, its logs with older reviews."""
+    is_new, is_review = F.col("batch") == batch, F.col("is_review")
     low, high = arrivals.where(is_new).agg(F.min("review_id"), F.max("review_id")).first()
     # Ids rise with time, so this range lets the scan skip most of the earlier files.
     arrivals = arrivals.where(F.col("review_id").between(low, high))
@@ -36,7 +35,8 @@ def _new_pairs(arrivals: DataFrame, batch: str) -> DataFrame:
         sides = some_reviews.select(*_REVIEW_COLUMNS), some_logs.select(*_LOG_COLUMNS)
         return salted_join(*sides, "review_id", *hot)
 
-    return pairs(reviews.where(is_new), logs).union(pairs(reviews.where(~is_new), logs.where(is_new)))
+    of_new_reviews = pairs(reviews.where(is_new), logs)
+    return of_new_reviews.union(pairs(reviews.where(~is_new), logs.where(is_new)))
 
 
 def match_reviews_with_logs(
@@ -50,8 +50,8 @@ def match_reviews_with_logs(
     )
 
     def store(batch: DataFrame, name: str) -> None:
-        store_by_delivery(batch.withColumn("delivery_id", F.lit(name)), f"{table}_arrivals")
+        tables.write_partition(batch, f"{table}_arrivals", "batch", name)
         arrivals = tables.read_table(batch.sparkSession, f"{table}_arrivals")
-        store_by_delivery(_new_pairs(arrivals, name).withColumn("delivery_id", F.lit(name)), table)
+        tables.write_partition(_new_pairs(arrivals, name), table, "batch", name)
 
     return watch.start(both.where(F.isnotnull("review_id")), store)

@@ -13,37 +13,41 @@ from starmart.plans.dimensions import ATTRIBUTES, MEMBER_KEY, dimension_values,
 from starmart.plans.facts import FACT_KEY, FACT_MEASURES, join_spend, review_activity
 from starmart.plans.purchases import customer_spend
 from starmart.schemas import LOGS, PURCHASES
-from starmart.sinks.keyed import KeyedTable, bucketed_table
+from starmart.sinks import tables
+from starmart.sinks.keyed import bucketed_table
 from starmart.streaming.watch import Watch, batch_number
 
-
-def _usage(spark: SparkSession, schema: str) -> KeyedTable:
-    return bucketed_table(spark, f"{schema}.dim_usage", MEMBER_KEY)
+USAGE_TABLE = "dim_usage"
 
 
 def grow_dimensions(spark: SparkSession, logs: str, schema: str, watch: Watch) -> StreamingQuery:
-    """Add unseen values of the logs that land in ``logs`` to the dimensions, and count their use."""
+    """Add unseen values of the logs that land in ``logs`` to the dimensions, and count all uses."""
 
     def store(batch: DataFrame, name: str) -> None:
         combinations = storage.checkpoint(batch.groupBy(*ATTRIBUTES).count())
         extend_dimensions(combinations, schema, batch_number(name))
         values = dimension_values(combinations, keep=["count"])
         usage = values.groupBy(*MEMBER_KEY).agg(F.sum("count").alias("log_rows"))
-        _usage(batch.sparkSession, schema).add(usage, name)
+        tables.write_partition(usage, f"{schema}.{USAGE_TABLE}", "batch", name)
 
     return watch.start(watch.rows(spark, logs, LOGS).select(*ATTRIBUTES), store)
 
 
 def members_with_usage(spark: SparkSession, schema: str) -> DataFrame:
     """The members that ``grow_dimensions`` has stored, with the ``log_rows`` that hold each."""
-    joined = join_nulls_equal(
-        read_members(spark, schema), _usage(spark, schema).read(), MEMBER_KEY, "left"
-    )
+    per_batch = tables.read_table(spark, f"{schema}.{USAGE_TABLE}")
+    usage = per_batch.groupBy(*MEMBER_KEY).agg(F.sum("log_rows").alias("log_rows"))
+    joined = join_nulls_equal(read_members(spark, schema), usage, MEMBER_KEY, "left")
     return joined.select(*MEMBER_KEY, "dim_id", F.zeroifnull("log_rows").alias("log_rows"))
 
 
 def keep_fact_current(
-    purchases: str, measured: DataFrame, logs: DataFrame, members: DataFrame, table: str, watch: Watch
+    purchases: str,
+    measured: DataFrame,
+    logs: DataFrame,
+    members: DataFrame,
+    table: str,
+    watch: Watch,
 ) -> StreamingQuery:
     """Add the purchases that land in the folder ``purchases`` to the stored customer fact.
 

@@ -38,10 +38,10 @@ def bare_words(text: Column) -> Column:
     return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]++(?:'\p{L}++)?"), 0)
 
 
-def with_word_pairs(single: Column) -> Column:
-    """An array of words followed by every pair of neighbours in it."""
-    pairs = F.transform(single, lambda word, i: F.concat(F.get(single, i - 1), F.lit(" "), word))
-    return F.concat(single, F.array_compact(pairs))
+def word_and_pair_hashes(single: Column) -> Column:
+    """A hash of each word in the array ``single``, and one of each word with the one before it."""
+    pairs = F.transform(single, lambda word, i: F.hash(F.get(single, i - 1), word))
+    return F.concat(F.transform(single, lambda word: F.hash(word)), pairs)
 
 
 def _whole_token(keyword: str) -> str:

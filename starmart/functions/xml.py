@@ -42,25 +42,43 @@ def _parser(read: Callable, malformed: object, spark_type: str, arrow_type: pa.D
     return F.arrow_udf(parse_batch, spark_type)
 
 
+def _child_patterns(child: str) -> tuple[str, str]:
+    """A pattern for flat documents of plain text, and one that finds ``child``'s text in them."""
+    name = re.escape(child)
+    flat = (
+        rf'\A(?:<\?xml version="1\.0"\?>)?{_SPACE}<(?!{name}\b)({_NAME}){_ONE_ATTRIBUTE}>'
+        rf"(?:{_SPACE}<({_NAME}){_ONE_ATTRIBUTE}>{_PLAIN_TEXT}</\2>)*+{_SPACE}</\1>{_SPACE}\z"
+    )
+    return flat, rf"<{name}{_ONE_ATTRIBUTE}>([^<]*+)"
+
+
+def _child_parser(child: str):
+    return _parser(lambda root: root.findtext(child, ""), "", "string", pa.string())
+
+
 def child_text(document: Column, child: str) -> Column:
     """The decoded text that opens the root's first direct child named ``child``.
 
     Null if the document is malformed, has no such child, or that text is empty.
     """
-    name = re.escape(child)
-    flat = document.rlike(
-        rf'\A(?:<\?xml version="1\.0"\?>)?{_SPACE}<(?!{name}\b)({_NAME}){_ONE_ATTRIBUTE}>'
-        rf"(?:{_SPACE}<({_NAME}){_ONE_ATTRIBUTE}>{_PLAIN_TEXT}</\2>)*+{_SPACE}</\1>{_SPACE}\z"
-    )
-    by_pattern = F.regexp_extract(document, rf"<{name}{_ONE_ATTRIBUTE}>([^<]*+)", 1)
-    by_parser = _parser(lambda root: root.findtext(child, ""), "", "string", pa.string())
-    return F.nullif(F.coalesce(by_parser(F.when(~flat, document)), by_pattern), F.lit(""))
+    flat, text = _child_patterns(child)
+    parsed = _child_parser(child)(F.when(~document.rlike(flat), document))
+    return F.nullif(F.coalesce(parsed, F.regexp_extract(document, text, 1)), F.lit(""))
 
 
 def register_child_text(spark: SparkSession, sql_name: str, child: str) -> None:
     """Offer ``child_text`` for one child name to SQL text as ``sql_name(document)``."""
-    by_parser = _parser(lambda root: root.findtext(child) or None, None, "string", pa.string())
-    spark.udf.register(sql_name, by_parser)
+    flat, text = _child_patterns(child)
+    spark.udf.register(f"{sql_name}_unusual", _child_parser(child))
+    spark.sql(
+        f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {sql_name}(document STRING) RETURNS STRING
+        RETURN nullif(coalesce(
+            {sql_name}_unusual(CASE WHEN document NOT RLIKE r'{flat}' THEN document END),
+            regexp_extract(document, r'{text}', 1)
+        ), '')
+        """
+    )
 
 
 def attribute_values(line: Column, tag: str, names: Sequence[str]) -> Column:

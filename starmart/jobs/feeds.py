@@ -18,4 +18,5 @@ def refresh_chart(spark: SparkSession, source: str, table: str, strict: bool = F
 
 def land_feed(spark: SparkSession, feed: str, table: str) -> DataFrame:
     """Store a CSV feed with the types that all its rows allow, and describe the stored columns."""
-    return describe_types(tables.replace_table(with_inferred_types(read_csv_text(spark, feed)), table))
+    typed = with_inferred_types(read_csv_text(spark, feed))
+    return describe_types(tables.replace_table(typed, table))

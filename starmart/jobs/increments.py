@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starmart.plans.dimensions import ATTRIBUTES
 from starmart.plans.facts import FACT_MEASURES, join_spend, review_activity
 from starmart.plans.purchases import customer_spend
+from starmart.plans.reviews import measure_hits
 from starmart.session import at_once
 from starmart.sinks import tables
 from starmart.sinks.keyed import bucketed_table
@@ -31,12 +32,13 @@ def _running_totals(
 
 
 def merge_fact_increment(
-    purchases: DataFrame, measured: DataFrame, logs: DataFrame, table: str, increment_id: str
+    purchases: DataFrame, reviews: DataFrame, logs: DataFrame, table: str, increment_id: str
 ) -> DataFrame:
-    """Merge new ``purchases`` and new ``logs`` of the ``measured`` reviews into the stored fact.
+    """Merge new ``purchases`` and new ``logs`` into the stored fact.
 
-    The result equals a full rebuild. An ``increment_id`` that is given again counts once. Returns
-    the fact, with ``change_type`` saying what this increment did to each row.
+    ``reviews`` must hold the reviews of those logs. The result equals a full rebuild, and an
+    ``increment_id`` that is given again counts once. Returns the fact, with ``change_type`` saying
+    what this increment did to each row.
     """
     spark = purchases.sparkSession
     fact = bucketed_table(spark, table, ["customerid", *ATTRIBUTES])
@@ -46,7 +48,7 @@ def merge_fact_increment(
         return _running_totals(gain, keys, f"{table}_spend", increment_id, "has_bought")
 
     def total_activity() -> DataFrame:
-        gain, keys = review_activity(measured, logs), ["customer_id", *ATTRIBUTES]
+        gain, keys = review_activity(measure_hits(reviews), logs), ["customer_id", *ATTRIBUTES]
         return _running_totals(gain, keys, f"{table}_activity", increment_id, "has_reviewed")
 
     if not fact.has_applied(increment_id):

@@ -28,7 +28,7 @@ def quarantine_of(target: str) -> str:
 
 
 def refill_table(rows: DataFrame, table: str, columns: StructType | None = None) -> int:
-    """Create ``table`` if absent, clear it if it holds rows, load ``rows`` and give their number."""
+    """Create ``table`` if absent, clear it if it holds rows, then load ``rows`` and count them."""
     spark = rows.sparkSession
     tables.create_table(spark, table, columns or rows.schema)
     holds_rows = bool(tables.read_table(spark, table).inputFiles())

@@ -1,4 +1,4 @@
-"""The stored dimensions and facts, stated the plain way in DuckDB's SQL for tests to compare with."""
+"""The stored dimensions and facts, stated plainly in DuckDB's SQL for tests to compare with."""
 
 from starmart.plans.sql import (
     AMOUNT,

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.models import recommendations, segments, sentiment, topics
+from starmart.operators.partitions import spread
 from starmart.sources.datasets import read_dataset, read_datasets
 from starmart.storage import scratch_folder
 
@@ -21,11 +22,14 @@ def review_sentiment_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Every review's probability of being positive, learned from star ratings."""
-    inputs = read_datasets(spark, data_dir, "movie_review", "rating_xml")
-    return sentiment.learn_and_score(*inputs, model_dir or scratch_folder(spark, "sentiment"))
+    reviews, ratings = read_datasets(spark, data_dir, "movie_review", "rating_xml")
+    folder = model_dir or scratch_folder(spark, "sentiment")
+    return sentiment.learn_and_score(reviews, spread(ratings), folder)
 
 
-def customer_segments(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Every buyer's segment, one of five, by their spending and reviewing."""
     inputs = read_datasets(spark, data_dir, "user_purchase", "movie_review")
     return segments.learn_and_assign(*inputs, model_dir or scratch_folder(spark, "segments"))
@@ -45,5 +49,6 @@ def product_recommendations(
 
 def review_topics(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every review's main topic, with the words that describe it."""
-    inputs = read_datasets(spark, data_dir, "movie_review", "stop_words")
-    return topics.learn_and_assign(*inputs, model_dir or scratch_folder(spark, "topics"))
+    reviews, stop_words = read_datasets(spark, data_dir, "movie_review", "stop_words")
+    folder = model_dir or scratch_folder(spark, "topics")
+    return topics.learn_and_assign(spread(reviews), stop_words, folder)

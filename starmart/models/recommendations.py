@@ -21,6 +21,7 @@ from starmart.models.reporting import save_report
 from starmart.operators.joins import broadcast_if_small
 from starmart.operators.numbering import number_in_order, repeat_rows, top_per_group
 from starmart.operators.validation import all_present
+from starmart.session import concurrently
 from starmart.sinks.files import write_parquet
 from starmart.storage import checkpoint
 
@@ -29,6 +30,8 @@ OWNERSHIP = ["customer_id", "stock_code"]
 BASKET_FEATURES = 1 << 14
 # A group's shares are pulled towards the overall ones as if it had this many average members more.
 PRIOR_MEMBERS = 5
+# The group of all customers together. Its ranking is the baseline, and serves new customers.
+EVERYONE = -1
 
 
 def first_purchases(purchases: DataFrame) -> DataFrame:
@@ -59,24 +62,24 @@ def train_tastes(baskets: DataFrame, tastes: int = 24, seed: int = 1) -> Pipelin
 
 
 def rank_products(owned: DataFrame, customers: DataFrame) -> DataFrame:
-    """For each ``taste`` of the ``customers``, every product with its ``score`` and ``place``."""
+    """Every product's ``score`` and ``place`` for each ``taste``, ``EVERYONE`` among them."""
     sizes = dict(customers.groupBy("taste").count().collect())
+    sizes[EVERYONE] = sum(sizes.values())
+    by_taste = F.map_from_entries(F.collect_list(F.struct("taste", "count")))
     per_product = (
         owned.join(customers, "customer_id")
         .groupBy("stock_code", "taste")
         .count()
         .groupBy("stock_code")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("taste", "count"))).alias("buyers"),
-            (F.sum("count") / sum(sizes.values())).alias("overall_share"),
-        )
+        .agg(F.map_concat(by_taste, F.create_map(F.lit(EVERYONE), F.sum("count"))).alias("buyers"))
     )
     members = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
-    buyers = F.zeroifnull(F.col("buyers")[F.col("taste")]) + PRIOR_MEMBERS * F.col("overall_share")
-    scored = per_product.select(
-        "*", F.explode(members.cast("map<int,bigint>")).alias("taste", "members")
-    ).select("taste", "stock_code", (buyers / (F.col("members") + PRIOR_MEMBERS)).alias("score"))
-    return number_in_order(checkpoint(scored), [F.desc("score"), "stock_code"], "place", group="taste")
+    buyers = F.col("buyers")
+    prior = PRIOR_MEMBERS * buyers[EVERYONE] / sizes[EVERYONE]
+    score = (F.zeroifnull(buyers[F.col("taste")]) + prior) / (F.col("members") + PRIOR_MEMBERS)
+    scored = per_product.select("*", F.explode(members).alias("taste", "members"))
+    scored = checkpoint(scored.select("taste", "stock_code", score.alias("score")))
+    return number_in_order(scored, [F.desc("score"), "stock_code"], "place", group="taste")
 
 
 def suggest(owned: DataFrame, customers: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
@@ -91,34 +94,39 @@ def suggest(owned: DataFrame, customers: DataFrame, ranking: DataFrame, k: int)
     return best.select("customer_id", "suggestion_rank", "stock_code", "score")
 
 
-def learn_and_suggest(purchases: DataFrame, train_before: date, folder: str, k: int = 10) -> DataFrame:
+def count_successes(suggested: DataFrame, baseline: DataFrame, bought: DataFrame) -> DataFrame:
+    """One row: how many of the model's and of the baseline's suggestions were then ``bought``."""
+    both = suggested.withColumn("by_model", F.lit(True)).union(
+        baseline.withColumn("by_model", F.lit(False))
+    )
+    return both.join(bought, OWNERSHIP, "semi").agg(
+        F.count_if("by_model").alias("model_successes"),
+        F.count_if(~F.col("by_model")).alias("baseline_successes"),
+    )
+
+
+def learn_and_suggest(
+    purchases: DataFrame, train_before: date, folder: str, k: int = 10
+) -> DataFrame:
     """Suggest ``k`` new products to everyone who bought before ``train_before``.
 
     ``folder`` gets the clustering, the rankings, and a report of how many suggestions were bought
     later, for the model and for a baseline that offers everyone the most widely bought products.
     """
-    firsts = checkpoint(first_purchases(purchases))
+    spark, firsts = purchases.sparkSession, checkpoint(first_purchases(purchases))
     is_known = F.col("first_day") < F.lit(train_before)
     owned, bought_later = firsts.where(is_known).select(*OWNERSHIP), firsts.where(~is_known)
     baskets = checkpoint(_baskets(owned))
-    everyone = baskets.select("customer_id", "products_owned", F.lit(0).alias("taste"))
-    popular = suggest(owned, everyone, rank_products(owned, everyone), k)
-    if baskets.isEmpty():
-        return popular
+    customers = everyone = baskets.drop("basket").withColumn("taste", F.lit(EVERYONE))
+    if not baskets.isEmpty():
+        model = train_tastes(baskets)
+        model.write().overwrite().save(f"{folder}/model")
+        customers = checkpoint(model.transform(baskets).select(*everyone.columns))
 
-    model = train_tastes(baskets)
-    customers = checkpoint(model.transform(baskets).select(*everyone.columns))
     ranking = rank_products(owned, customers)
-    model.write().overwrite().save(f"{folder}/model")
     write_parquet(ranking, f"{folder}/ranking")
-    suggestions = checkpoint(suggest(owned, customers, ranking, k))
-
-    both = suggestions.withColumn("by_model", F.lit(True)).union(
-        popular.withColumn("by_model", F.lit(False))
-    )
-    successes = both.join(bought_later, OWNERSHIP, "semi").agg(
-        F.count_if("by_model").alias("model_successes"),
-        F.count_if(~F.col("by_model")).alias("baseline_successes"),
+    suggested, baseline = concurrently(
+        spark, lambda group: checkpoint(suggest(owned, group, ranking, k)), [customers, everyone]
     )
-    save_report(successes, folder)
-    return suggestions
+    save_report(count_successes(suggested, baseline, bought_later), folder)
+    return suggested

@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.text import bare_words, has_keyword, with_word_pairs
+from starmart.functions.text import bare_words, has_keyword, word_and_pair_hashes
 from starmart.models.reporting import save_report
 from starmart.plans.ratings import stars_per_review
 from starmart.storage import checkpoint
@@ -20,7 +20,7 @@ NEUTRAL_STARS = 3
 
 
 def label_reviews(reviews: DataFrame, ratings: DataFrame) -> DataFrame:
-    """One row per review id with its text, ``held_out``, and ``label`` where its stars take a side."""
+    """One row per review id: its text, ``held_out``, and ``label`` if its stars take a side."""
     lean = F.col("total_stars") - NEUTRAL_STARS * F.col("ratings")
     return (
         reviews.where(F.isnotnull("review_id"))
@@ -38,13 +38,14 @@ def label_reviews(reviews: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def with_features(reviews: DataFrame) -> DataFrame:
     """Add the hashed words and word pairs of ``review_str``; pairs tell 'not good' from 'good'."""
-    single = reviews.withColumn("terms", bare_words(F.col("review_str")))
+    terms = reviews.withColumn("terms", bare_words(F.col("review_str")))
+    terms = terms.withColumn("terms", word_and_pair_hashes(F.col("terms")))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hashing.transform(single.withColumn("terms", with_word_pairs(F.col("terms")))).drop("terms")
+    return hashing.transform(terms).drop("terms")
 
 
 def train(examples: DataFrame, iterations: int = 15) -> LogisticRegressionModel:
-    """Fit a logistic regression on the ``features`` of all labelled reviews that aren't held out."""
+    """Fit a logistic regression on all labelled reviews that aren't held out."""
     usable = examples.where(F.isnotnull("label") & ~F.col("held_out")).select("label", "features")
     # One empty review of each kind is a weak prior that keeps the fit defined for any input.
     blanks = examples.sparkSession.range(0, 2, numPartitions=1).withColumn("review_str", F.lit(""))

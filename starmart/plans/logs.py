@@ -21,7 +21,9 @@ _FRAME = r"\A\s*+(?:<\?xml\s[^<>]*\?>\s*+)?(?:</?logs(?:\s[^<>]*+|/)?>\s*+)*+\z"
 
 def log_columns(attributes: Sequence[Column]) -> dict[str, Column]:
     """The typed log columns, by name, from the texts of the ``LOG_ATTRIBUTES``."""
-    return {field.name: parse_strictly(text, field.dataType) for field, text in zip(LOGS, attributes)}
+    return {
+        field.name: parse_strictly(text, field.dataType) for field, text in zip(LOGS, attributes)
+    }
 
 
 def log_month() -> Column:

@@ -15,6 +15,11 @@ from starmart.operators.joins import hot_keys, salted_join
 MEASURES = ("review_count", "review_score")
 
 
+def measure_sums() -> list[Column]:
+    """The aggregates that add up the review measures under their own names."""
+    return [F.sum(name).alias(name) for name in MEASURES]
+
+
 def _by_review_id(reviews: DataFrame, logs: DataFrame) -> tuple[DataFrame, DataFrame]:
     has_id = F.isnotnull("review_id")
     return reviews.where(has_id), logs.withColumnRenamed("log_id", "review_id").where(has_id)
@@ -39,7 +44,7 @@ def review_log_totals(measured: DataFrame, logs: DataFrame, by: Sequence[str]) -
         reviews, logs = reviews.repartition("review_id"), logs.repartition("review_id")
     review_sums = (
         reviews.groupBy("review_id", *(name for name in by if name in reviews.columns))
-        .agg(*(F.sum(name).alias(name) for name in MEASURES))
+        .agg(*measure_sums())
         .where(F.col("review_count") > 0)
     )
     log_counts = logs.groupBy("review_id", *(name for name in by if name in logs.columns)).count()

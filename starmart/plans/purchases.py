@@ -33,7 +33,7 @@ def is_data_line() -> Column:
 
 
 def sort_purchase_lines(parsed: DataFrame, *origin: str) -> Checked:
-    """Part parsed, numbered lines into purchases and bad lines. Both keep the ``origin`` columns."""
+    """Part parsed, numbered lines into purchases and bad lines, each with its ``origin``."""
     evidence = list(dict.fromkeys([*FILE_LINES.names, *origin]))
     return split_rejects(parsed.where(is_data_line()), [*PURCHASES.names, *origin], evidence)
 
@@ -44,7 +44,8 @@ def _spend_measures() -> list[Column]:
 
 def customer_spend(purchases: DataFrame) -> DataFrame:
     """Per known ``customer_id``: their ``purchase_rows`` and ``amount_spent``."""
-    return purchases.where(F.isnotnull("customer_id")).groupBy("customer_id").agg(*_spend_measures())
+    known = purchases.where(F.isnotnull("customer_id"))
+    return known.groupBy("customer_id").agg(*_spend_measures())
 
 
 def daily_spend(purchases: DataFrame, by: str) -> DataFrame:

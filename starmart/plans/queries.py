@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.text import KEYWORD
 from starmart.operators.numbering import number_occurrences, surrogate_keys
+from starmart.operators.partitions import spread
 from starmart.plans import reviews
 from starmart.plans.dimensions import ALL_DIMENSIONS, DEVICES, dimension_values, failed_lookups
 from starmart.sources.datasets import read_dataset, read_datasets
@@ -13,7 +14,8 @@ from starmart.sources.datasets import read_dataset, read_datasets
 
 def review_clean_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's tokens, with and without stop words."""
-    return reviews.clean_tokens(*read_datasets(spark, data_dir, "movie_review", "stop_words"))
+    texts, stop_words = read_datasets(spark, data_dir, "movie_review", "stop_words")
+    return reviews.clean_tokens(spread(texts), stop_words)
 
 
 def keyword_reviews(spark: SparkSession, data_dir: str, keyword: str = KEYWORD) -> DataFrame:

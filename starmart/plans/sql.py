@@ -43,7 +43,7 @@ def strictly(text: str, sql_type: str) -> str:
         "DATE": day,
         "TIMESTAMP": rf"{day} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d",
     }.get(sql_type, r"[+-]?\d+(\.\d+)?")
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {sql_type}) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS {sql_type}), NULL)"
 
 
 def numbered(attribute: str, id_column: str, logs: str = "log_reviews") -> str:
@@ -105,7 +105,8 @@ PURCHASE_LINES = f"""
 """
 
 _ESCAPE = r"&(?:lt|gt|amp|quot|apos|#\d+|#x[0-9a-fA-F]+);"
-_ATTRIBUTE = rf"""\s+([A-Za-z_][\w.-]*)\s*=\s*("(?:[^<&"]|{_ESCAPE})*"|''(?:[^<&'']|{_ESCAPE})*'')"""
+_QUOTED = rf"""("(?:[^<&"]|{_ESCAPE})*"|''(?:[^<&'']|{_ESCAPE})*'')"""
+_ATTRIBUTE = rf"\s+([A-Za-z_][\w.-]*)\s*=\s*{_QUOTED}"
 
 # Each line of the delivered log files that is one log element without children.
 LOG_LINES = rf"""

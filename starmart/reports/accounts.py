@@ -19,10 +19,9 @@ def _links(reviews: DataFrame, logs: DataFrame) -> DataFrame:
     contacts = [
         F.concat(F.lit(f"{kind}:"), F.nullif(kind, F.lit(""))) for kind in ("ip", "phone_number")
     ]
-    logged = (
-        logs.select(F.col("log_id").alias("review_id"), F.explode(F.array(*contacts)).alias("contact"))
-        .where(F.isnotnull("review_id") & F.isnotnull("contact"))
-    )
+    logged = logs.select(
+        F.col("log_id").alias("review_id"), F.explode(F.array(*contacts)).alias("contact")
+    ).dropna()
     written = reviews.select("review_id", "user_id").dropna()
     hot_written, hot_logged = hot_keys("review_id", written, logged)
     authors = checkpoint(

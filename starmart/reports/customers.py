@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions import money
 from starmart.operators.numbering import top_per_group
 from starmart.plans.dimensions import is_complete_log
-from starmart.plans.matching import MEASURES, review_log_totals, with_log_summary
+from starmart.plans.matching import MEASURES, measure_sums, review_log_totals, with_log_summary
 from starmart.plans.purchases import customer_spend, daily_spend
 from starmart.plans.reviews import measure_hits, measure_reviews
 
@@ -57,20 +57,22 @@ def profiles(purchases: DataFrame, reviews: DataFrame, logs: DataFrame) -> DataF
     reviewing = (
         with_log_summary(_of_customers(measure_reviews(reviews)), logs, last_log)
         .groupBy("customer_id")
-        .agg(*(F.sum(name).alias(name) for name in MEASURES), F.max("log_date").alias("last_log_date"))
+        .agg(*measure_sums(), F.max("log_date").alias("last_log_date"))
     )
     everyone = buying.join(reviewing, "customer_id", "full")
     return everyone.fillna(0, ["purchase_rows", "invoices", *MEASURES])
 
 
-def top_spenders(purchases: DataFrame, reviews: DataFrame, logs: DataFrame, k: int = 10) -> DataFrame:
+def top_spenders(
+    purchases: DataFrame, reviews: DataFrame, logs: DataFrame, k: int = 10
+) -> DataFrame:
     """The ``k`` biggest spenders among those who reviewed from each location."""
     placed = review_log_totals(
         _of_customers(measure_reviews(reviews)),
         logs.where(F.isnotnull("location")),
         ["customer_id", "location"],
     )
-    spenders = placed.join(customer_spend(purchases).where(F.isnotnull("amount_spent")), "customer_id")
+    spenders = placed.join(customer_spend(purchases), "customer_id").dropna(subset="amount_spent")
     order = [F.desc("amount_spent"), "customer_id"]
     return top_per_group(spenders, ["location"], order, k, "spend_rank").select(
         "location", "spend_rank", "customer_id", "amount_spent", *MEASURES
@@ -91,9 +93,8 @@ def spend_around_reviews(
         ["customer_id", "log_date"],
     )
     purchase_days = daily_spend(purchases.where(F.isnotnull("customer_id")), "customer_id")
-    timeline = review_days.join(
-        purchase_days.withColumnRenamed("invoice_day", "log_date"), ["customer_id", "log_date"], "full"
-    )
+    purchase_days = purchase_days.withColumnRenamed("invoice_day", "log_date")
+    timeline = review_days.join(purchase_days, ["customer_id", "log_date"], "full")
     in_time = Window.partitionBy("customer_id").orderBy(F.unix_date("log_date"))
     purchase_day = F.when(F.isnotnull("purchase_rows"), F.col("log_date"))
     earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)

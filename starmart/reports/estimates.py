@@ -21,7 +21,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def reviewer_sketches(reviews: DataFrame, logs: DataFrame) -> DataFrame:
-    """Per location and month: the exact ``review_count`` and a ``sketch`` of the users behind it."""
+    """Per location and month: the exact ``review_count`` and a ``sketch`` of its users."""
     placed = logs.where(all_present("log_date", "location")).select(
         "log_id", "location", log_month().alias("log_month")
     )

@@ -33,9 +33,10 @@ def artist_summary(chart: DataFrame) -> DataFrame:
 def monthly_sales(sales: DataFrame) -> DataFrame:
     """Cases sold and transferred per month and item type, over the rows with a valid month."""
     year, month = F.col("report_year"), F.col("report_month")
+    totals = [_total(name, 2).alias(name) for name in SALES_FIGURES]
     return (
         sales.where(year.rlike(r"\A\d{4}\z") & month.rlike(r"\A(?:0?[1-9]|1[0-2])\z"))
         .withColumns({"report_year": year.try_cast("int"), "report_month": month.try_cast("int")})
         .groupBy("report_year", "report_month", "item_type")
-        .agg(F.count("*").alias("item_rows"), *(_total(name, 2).alias(name) for name in SALES_FIGURES))
+        .agg(F.count("*").alias("item_rows"), *totals)
     )

@@ -93,11 +93,12 @@ def reconcile_reviews(
     purchases: DataFrame, reviews: DataFrame, logs: DataFrame, keyword: str = KEYWORD
 ) -> DataFrame:
     """Count the raw reviews, and their keyword hits, by the first reason that keeps them out."""
-    hits = reviews.select("review_id", "user_id", keyword_hits(F.col("review_str"), keyword).alias("n"))
+    hits = keyword_hits(F.col("review_str"), keyword)
+    counted = reviews.select("review_id", "user_id", hits.alias("hits"))
     per_user = (
-        with_log_summary(hits, logs, F.bool_or(is_complete_log()).alias("has_complete_log"))
-        .groupBy("user_id", "has_complete_log", (F.col("n") > 0).alias("has_keyword"))
-        .agg(F.count("*").alias("review_rows"), F.sum("n").alias("hits"))
+        with_log_summary(counted, logs, F.bool_or(is_complete_log()).alias("has_complete_log"))
+        .groupBy("user_id", "has_complete_log", (F.col("hits") > 0).alias("has_keyword"))
+        .agg(F.count("*").alias("review_rows"), F.sum("hits").alias("hits"))
     )
     buyers = purchases.select("customer_id").distinct()
     outcome = (

@@ -4,20 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.reports import accounts, customers, estimates, feeds, quality, revenue, sentiment, words
+from starmart.operators.partitions import spread
+from starmart.reports import (
+    accounts,
+    customers,
+    estimates,
+    feeds,
+    quality,
+    revenue,
+    sentiment,
+    words,
+)
 from starmart.sinks import tables
 from starmart.sources.datasets import read_dataset, read_datasets
 
 _LOGGED_REVIEWS = ("movie_review", "log_reviews")
+_TEXT_INPUTS = ("movie_review", "stop_words")
 _STAR_INPUTS = ("user_purchase", *_LOGGED_REVIEWS)
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls, distinct values and longest text of each column of the warehouse's inputs."""
-    return quality.profile_tables({name: read_dataset(spark, data_dir, name) for name in _STAR_INPUTS})
+    inputs = {name: read_dataset(spark, data_dir, name) for name in _STAR_INPUTS}
+    return quality.profile_tables(inputs)
 
 
-def required_field_violations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def required_field_violations(
+    spark: SparkSession, data_dir: str, strict: bool = False
+) -> DataFrame:
     """The reviews and logs that the warehouse would refuse for a missing value."""
     return quality.required_violations(*read_datasets(spark, data_dir, *_LOGGED_REVIEWS), strict)
 
@@ -39,24 +53,25 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each cleaned word occurs, and in how many reviews."""
-    return words.word_counts(*read_datasets(spark, data_dir, "movie_review", "stop_words"))
+    reviews, stop_words = read_datasets(spark, data_dir, *_TEXT_INPUTS)
+    return words.word_counts(spread(reviews), stop_words)
 
 
 def word_rating_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean stars of the reviews that use each word."""
-    inputs = read_datasets(spark, data_dir, "movie_review", "rating_xml", "stop_words")
-    return words.word_star_scores(*inputs)
+    ratings, reviews, stop_words = read_datasets(spark, data_dir, "rating_xml", *_TEXT_INPUTS)
+    return words.word_star_scores(spread(reviews), spread(ratings), stop_words)
 
 
 def rating_counts_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logs per rating, counted in SQL with ``parse_xml``."""
-    return sentiment.rating_counts(read_dataset(spark, data_dir, "rating_xml"))
+    return sentiment.rating_counts(spread(read_dataset(spark, data_dir, "rating_xml")))
 
 
 def keyword_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the keyword rule agrees with the stars given."""
-    inputs = read_datasets(spark, data_dir, "movie_review", "rating_xml")
-    return sentiment.keyword_against_stars(*inputs)
+    reviews, ratings = read_datasets(spark, data_dir, "movie_review", "rating_xml")
+    return sentiment.keyword_against_stars(reviews, spread(ratings))
 
 
 def platform_sentiment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,13 +136,13 @@ def chart_artist_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open-data feed's sales per month and item type."""
-    return feeds.monthly_sales(read_dataset(spark, data_dir, "open_sales_raw"))
+    return feeds.monthly_sales(spread(read_dataset(spark, data_dir, "open_sales_raw")))
 
 
 def approx_distinct_reviewers(
     spark: SparkSession, data_dir: str, schema: str | None = None
 ) -> DataFrame:
-    """Estimated distinct users by location and month, combined from sketches stored in ``schema``."""
+    """Estimated distinct users by location and month, from sketches stored in ``schema``."""
     sketches = estimates.reviewer_sketches(*read_datasets(spark, data_dir, *_LOGGED_REVIEWS))
     table = f"{schema or tables.scratch_schema(spark)}.reviewer_sketches"
     return estimates.combine_reviewer_sketches(tables.replace_table(sketches, table))
@@ -140,4 +155,5 @@ def approx_invoice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent review words with estimated counts."""
-    return estimates.frequent_words(*read_datasets(spark, data_dir, "movie_review", "stop_words"))
+    reviews, stop_words = read_datasets(spark, data_dir, *_TEXT_INPUTS)
+    return estimates.frequent_words(spread(reviews), stop_words)

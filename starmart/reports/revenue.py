@@ -16,6 +16,7 @@ def monthly_by_country(purchases: DataFrame) -> DataFrame:
     month = F.trunc(utc_day(F.col("invoice_date")), "month").alias("invoice_month")
     in_time = Window.partitionBy("country").orderBy("invoice_month")
     follows_directly = F.lag("invoice_month").over(in_time) == F.add_months("invoice_month", -1)
+    previous_amount = F.when(follows_directly, F.lag("amount_spent").over(in_time))
     return (
         purchases.where(F.isnotnull("invoice_date"))
         .groupBy(month, "country", "invoice_number", "customer_id")
@@ -27,7 +28,7 @@ def monthly_by_country(purchases: DataFrame) -> DataFrame:
             F.count_distinct("invoice_number").alias("invoices"),
             F.count_distinct("customer_id").alias("customers"),
         )
-        .withColumn("previous_amount", F.when(follows_directly, F.lag("amount_spent").over(in_time)))
+        .withColumn("previous_amount", previous_amount)
     )
 
 

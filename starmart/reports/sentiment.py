@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import calendar_labels
 from starmart.operators.validation import all_present
-from starmart.plans.matching import MEASURES, review_log_totals
+from starmart.plans.matching import MEASURES, measure_sums, review_log_totals
 from starmart.plans.ratings import register_parse_xml, star_ratings
 from starmart.plans.reviews import measure_reviews
 from starmart.storage import checkpoint
@@ -15,10 +15,6 @@ from starmart.storage import checkpoint
 PLATFORM = ("device", "os", "browser")
 
 
-def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in MEASURES]
-
-
 def _positive_share() -> Column:
     return (F.col("review_score") / F.col("review_count")).alias("positive_share")
 
@@ -26,14 +22,14 @@ def _positive_share() -> Column:
 def platform_cube(reviews: DataFrame, logs: DataFrame) -> DataFrame:
     """Reviews, positive share and distinct users for every subset of device, os and browser.
 
-    ``rolled_up`` tells a subtotal from a null value: 4 for device, plus 2 for os, plus 1 for browser.
+    ``rolled_up`` tells a subtotal from a null value. It adds 4 for device, 2 for os, 1 for browser.
     """
     return (
         review_log_totals(measure_reviews(reviews), logs, ["user_id", *PLATFORM])
         .cube(*PLATFORM)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
-            *_sums(),
+            *measure_sums(),
             F.count_distinct("user_id").alias("reviewers"),
         )
         .select("rolled_up", *PLATFORM, *MEASURES, _positive_share(), "reviewers")
@@ -42,11 +38,12 @@ def platform_cube(reviews: DataFrame, logs: DataFrame) -> DataFrame:
 
 def by_season(reviews: DataFrame, logs: DataFrame) -> DataFrame:
     """Reviews and positive share per year, season and weekday."""
+    dated = logs.where(F.isnotnull("log_date"))
     return (
-        review_log_totals(measure_reviews(reviews), logs.where(F.isnotnull("log_date")), ["log_date"])
+        review_log_totals(measure_reviews(reviews), dated, ["log_date"])
         .withColumns(calendar_labels(F.col("log_date")))
         .groupBy("year", "season", "day")
-        .agg(*_sums())
+        .agg(*measure_sums())
         .select("*", _positive_share())
     )
 
@@ -63,7 +60,8 @@ def daily_trend(reviews: DataFrame, logs: DataFrame) -> DataFrame:
 def keyword_against_stars(reviews: DataFrame, ratings: DataFrame) -> DataFrame:
     """For each number of stars, the share of its reviews that the keyword rule calls positive."""
     stars = checkpoint(star_ratings(ratings)).withColumnRenamed("review_id", "log_id")
-    return review_log_totals(measure_reviews(reviews), stars, ["stars"]).select("*", _positive_share())
+    totals = review_log_totals(measure_reviews(reviews), stars, ["stars"])
+    return totals.select("*", _positive_share())
 
 
 def rating_counts(ratings: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def _figures(column: str, places: int) -> str:
 SOURCE_COLUMN_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{field.name}' AS column_name, count(*) AS row_count,
-        count(*) - count({field.name}) AS null_count, count(DISTINCT {field.name}) AS distinct_count,
+        count(*) - count({field.name}) AS null_count,
+        count(DISTINCT {field.name}) AS distinct_count,
         max(if(typeof({field.name}) = 'VARCHAR', length({field.name}::VARCHAR), NULL))::INT
             AS max_length
     FROM {table}
@@ -82,7 +83,8 @@ FACT_RECONCILIATION = f"""
                  ELSE 'in_fact' END AS outcome
         FROM movie_review
     )
-    SELECT outcome, count(*) AS review_rows, sum(hits)::BIGINT AS hits FROM classified GROUP BY outcome
+    SELECT outcome, count(*) AS review_rows, sum(hits)::BIGINT AS hits
+    FROM classified GROUP BY outcome
 """
 
 REVIEW_WORD_COUNTS = f"""
@@ -112,8 +114,8 @@ KEYWORD_VS_RATING = f"""
 """
 
 PLATFORM_SENTIMENT_CUBE = f"""
-    SELECT grouping(device, os, browser)::INT AS rolled_up, device, os, browser, {_COUNTS}, {_SHARE},
-        count(DISTINCT user_id) AS reviewers
+    SELECT grouping(device, os, browser)::INT AS rolled_up, device, os, browser,
+        {_COUNTS}, {_SHARE}, count(DISTINCT user_id) AS reviewers
     FROM ({PAIRS}) GROUP BY CUBE (device, os, browser) HAVING count(*) > 0
 """
 
@@ -237,14 +239,15 @@ TOP_PRODUCTS_PER_COUNTRY = f"""
 
 CHART_ARTIST_REVENUE = f"""
     SELECT artist, count(*) AS entries, count(DISTINCT song) AS songs,
-        count(DISTINCT month) AS months_charted, min({strictly("position", "INT")}) AS best_position,
+        count(DISTINCT month) AS months_charted,
+        min({strictly("position", "INT")}) AS best_position,
         {_figures("indicative_revenue", 9)} AS revenue
     FROM chart_raw WHERE artist IS NOT NULL GROUP BY artist
 """
 
 OPEN_SALES_MONTHLY = rf"""
-    SELECT try_cast(report_year AS INT) AS report_year, try_cast(report_month AS INT) AS report_month,
-        item_type, count(*) AS item_rows,
+    SELECT try_cast(report_year AS INT) AS report_year,
+        try_cast(report_month AS INT) AS report_month, item_type, count(*) AS item_rows,
         {_figures("retail_sales", 2)} AS retail_sales,
         {_figures("retail_transfers", 2)} AS retail_transfers,
         {_figures("warehouse_sales", 2)} AS warehouse_sales

@@ -103,7 +103,7 @@ LOADED_FILES = StructType(
 
 # Purchases that are appended file by file also say where each row came from.
 APPENDED_PURCHASES = StructType(
-    [*PURCHASES, StructField("file_name", StringType()), StructField("load_no", IntegerType())]
+    [*PURCHASES, *text_columns("file_name", "delivery_id"), StructField("load_no", IntegerType())]
 )
 
 STOP_WORDS = text_columns("word")

@@ -31,5 +31,6 @@ def append_missing(rows: DataFrame, folder: str, partition: str) -> None:
     """Add to a partitioned Parquet folder the distinct ``rows`` that it doesn't hold yet."""
     spark = rows.sparkSession
     storage.make_folder(spark, folder)
+    storage.disown_stopped_writes(spark)
     missing = missing_rows(rows, spark.read.schema(rows.schema).parquet(folder), partition)
     clustered(missing, partition).write.mode("append").partitionBy(partition).parquet(folder)

@@ -58,9 +58,11 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     if spark.catalog.tableExists(table):
         return True
     folder = table_folder(spark, table)
-    if not storage.is_complete(spark, folder):
+    subfolders = [name for name in storage.child_names(spark, folder) if "=" in name]
+    if not subfolders and not storage.is_complete(spark, folder):
         return False
-    spark.catalog.createTable(table, folder, "parquet")
+    partition_by = subfolders[0].partition("=")[0] if subfolders else None
+    create_table(spark, table, spark.read.parquet(folder).schema, partition_by)
     return True
 
 
@@ -117,6 +119,7 @@ def insert_rows(rows: DataFrame, table: str, overwrite: bool = False) -> int:
 
     With ``overwrite`` the earlier rows go and the table's definition stays.
     """
+    storage.disown_stopped_writes(rows.sparkSession)
     aligned = rows.select(*rows.sparkSession.table(table).columns)
     return _counting(aligned, lambda counted: counted.write.insertInto(table, overwrite))
 

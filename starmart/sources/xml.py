@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from starmart import schemas, storage
 
 
-def read_xml_attributes(spark: SparkSession, path: str, tag: str, names: Sequence[str]) -> DataFrame:
+def read_xml_attributes(
+    spark: SparkSession, path: str, tag: str, names: Sequence[str]
+) -> DataFrame:
     """One row per element ``tag`` with its attributes ``names`` as text. Bad XML fails the read."""
     storage.require(spark, path)
     reader = spark.read.schema(schemas.text_columns(*(f"_{name}" for name in names))).options(

@@ -46,6 +46,16 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def disown_stopped_writes(spark: SparkSession) -> None:
+    """Keep this session's appends from publishing the task files that a killed run left behind.
+
+    Hadoop's committer takes whatever lies in the working folder of its attempt number, and that
+    number is 0 for every Spark application unless it is set.
+    """
+    attempt = spark.sparkContext.startTime % (2**31 - 1) + 1
+    spark.conf.set("mapreduce.job.application.attempt.id", str(attempt))
+
+
 def size_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder together."""
     system, located = _locate(spark, path)

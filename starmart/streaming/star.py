@@ -9,9 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart import storage
 from starmart.jobs.dimensions import extend_dimensions, read_members
 from starmart.operators.joins import join_nulls_equal
-from starmart.plans.dimensions import ATTRIBUTES, MEMBER_KEY, dimension_values, look_up_ids
+from starmart.plans.dimensions import (
+    ATTRIBUTES,
+    MEMBER_KEY,
+    dimension_values,
+    look_up_ids,
+    number_members,
+)
 from starmart.plans.facts import FACT_KEY, FACT_MEASURES, join_spend, review_activity
 from starmart.plans.purchases import customer_spend
+from starmart.plans.reviews import measure_hits
 from starmart.schemas import LOGS, PURCHASES
 from starmart.sinks import tables
 from starmart.sinks.keyed import bucketed_table
@@ -42,19 +49,16 @@ def members_with_usage(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def keep_fact_current(
-    purchases: str,
-    measured: DataFrame,
-    logs: DataFrame,
-    members: DataFrame,
-    table: str,
-    watch: Watch,
+    purchases: str, reviews: DataFrame, logs: DataFrame, table: str, watch: Watch
 ) -> StreamingQuery:
     """Add the purchases that land in the folder ``purchases`` to the stored customer fact.
 
-    The reviews and logs stand still, so their activity is worked out once. The fact is linear in
-    the purchases: the fact of a batch alone is just what has to be added.
+    The reviews and logs stand still, so their activity is worked out once, under the ids that
+    dimensions built from ``logs`` have. The fact is linear in the purchases: the fact of a batch
+    alone is just what has to be added.
     """
-    activity = storage.checkpoint(look_up_ids(review_activity(measured, logs), members))
+    activity = review_activity(measure_hits(reviews), logs)
+    activity = storage.checkpoint(look_up_ids(activity, number_members(logs)))
 
     def store(batch: DataFrame, name: str) -> None:
         gained = join_spend(activity, customer_spend(batch)).select(*FACT_KEY, *FACT_MEASURES)

@@ -24,7 +24,8 @@ def keep_review_scores(
     """
 
     def store(batch: DataFrame, name: str) -> None:
-        bucketed_table(batch.sparkSession, table, ["user_id"]).add(user_totals(batch, keyword), name)
+        scores = bucketed_table(batch.sparkSession, table, ["user_id"])
+        scores.add(user_totals(batch, keyword), name)
 
     return watch.start(watch.rows(spark, reviews, RAW_REVIEWS).drop("review_id"), store)
 

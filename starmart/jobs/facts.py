@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from starmart.functions.text import KEYWORD
 from starmart.plans.dimensions import number_members
 from starmart.plans.facts import customer_fact, review_fact
 from starmart.plans.reviews import flag_reviews, measure_hits, measure_reviews
@@ -22,11 +23,13 @@ def create_customer_fact(
     logs: DataFrame,
     table: str,
     run_date: date | None = None,
+    keyword: str = KEYWORD,
 ) -> DataFrame:
     """Create the fact over all combinations of purchases and keyword hits, unless it exists."""
 
     def build() -> DataFrame:
-        return customer_fact(purchases, measure_hits(reviews), logs, number_members(logs), run_date)
+        measured = measure_hits(reviews, keyword)
+        return customer_fact(purchases, measured, logs, number_members(logs), run_date)
 
     return tables.create_table_from(logs.sparkSession, table, build)
 
@@ -37,6 +40,7 @@ def replace_uninflated_fact(
     logs: DataFrame,
     table: str,
     run_date: date | None = None,
+    keyword: str = KEYWORD,
     every_review: bool = False,
 ) -> DataFrame:
     """Write the customer fact in which each purchase and each keyword hit counts once.
@@ -44,12 +48,14 @@ def replace_uninflated_fact(
     With ``every_review`` it counts reviews instead, positive or not, so that score over count is
     the share of positive ones.
     """
-    measured = measure_reviews(reviews) if every_review else measure_hits(reviews)
+    measured = (measure_reviews if every_review else measure_hits)(reviews, keyword)
     fact = customer_fact(purchases, measured, logs, number_members(logs), run_date, multiply=False)
     return tables.replace_table(fact, table)
 
 
-def replace_review_fact(reviews: DataFrame, logs: DataFrame, table: str) -> DataFrame:
+def replace_review_fact(
+    reviews: DataFrame, logs: DataFrame, table: str, keyword: str = KEYWORD
+) -> DataFrame:
     """Write the fact with one row per logged review, which can be sliced by date."""
-    fact = review_fact(flag_reviews(reviews), logs, number_members(logs))
+    fact = review_fact(flag_reviews(reviews, keyword), logs, number_members(logs))
     return tables.replace_table(fact, table)

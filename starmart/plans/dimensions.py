@@ -41,7 +41,7 @@ ALL_DIMENSIONS = (DATE, *ATTRIBUTE_DIMENSIONS)
 ATTRIBUTES = tuple(dimension.attribute for dimension in ATTRIBUTE_DIMENSIONS)
 ID_COLUMNS = tuple(dimension.id_column for dimension in ATTRIBUTE_DIMENSIONS)
 MEMBER_KEY = ("dim_name", "dim_value")
-# Up to this many values are numbered by one task per dimension, and more by a parallel sort.
+# Up to this many values are numbered without a further shuffle, and more by a parallel sort.
 FEW_MEMBERS = 10_000
 
 
@@ -70,7 +70,7 @@ def _numbered(values: DataFrame) -> DataFrame:
     if count > FEW_MEMBERS:
         return number_in_order(values, ["dim_value"], "dim_id", group="dim_name")
     number = F.row_number().over(Window.partitionBy("dim_name").orderBy("dim_value"))
-    return values.select(number.cast("bigint").alias("dim_id"), *MEMBER_KEY)
+    return values.coalesce(1).select(number.cast("bigint").alias("dim_id"), *MEMBER_KEY)
 
 
 def number_members(

@@ -56,7 +56,10 @@ def train_tastes(baskets: DataFrame, tastes: int = 24, seed: int = 1) -> Pipelin
         HashingTF(inputCol="basket", outputCol="present", numFeatures=BASKET_FEATURES, binary=True),
         IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(predictionCol="taste", k=tastes, seed=seed, maxIter=8, initMode="random"),
+        # The block solver fails when there are fewer distinct baskets than tastes.
+        KMeans(
+            predictionCol="taste", k=tastes, seed=seed, maxIter=8, initMode="random", solver="row"
+        ),
     ]
     return Pipeline(stages=stages).fit(baskets)
 

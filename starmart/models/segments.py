@@ -39,7 +39,8 @@ def train(habits: DataFrame, segments: int = 5, seed: int = 1) -> PipelineModel:
     """Fit the scaling and the segment centres."""
     stages = [
         StandardScaler(inputCol="magnitudes", outputCol="features", withMean=True),
-        KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=0.01),
+        # The block solver fails when there are fewer distinct customers than segments.
+        KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=0.01, solver="row"),
     ]
     return Pipeline(stages=stages).fit(_with_magnitudes(habits))
 

@@ -6,6 +6,7 @@ doesn't know a finished table finds it there again, so jobs can resume without a
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Callable
@@ -17,6 +18,10 @@ from pyspark.sql.types import StructType
 
 from starmart import storage
 
+# Folder names don't tell a partition column's type, so a partitioned table keeps it in this file.
+_DEFINITION = "_definition.json"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _name_parts(table: str) -> list[str]:
     if not re.fullmatch(r"\w+\.\w+", table, re.ASCII):
@@ -58,11 +63,13 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     if spark.catalog.tableExists(table):
         return True
     folder = table_folder(spark, table)
-    subfolders = [name for name in storage.child_names(spark, folder) if "=" in name]
-    if not subfolders and not storage.is_complete(spark, folder):
+    if storage.exists(spark, f"{folder}/{_DEFINITION}"):
+        noted = json.loads(storage.read_note(spark, f"{folder}/{_DEFINITION}"))
+        create_table(spark, table, StructType.fromJson(noted["columns"]), noted["partition_by"])
+    elif storage.is_complete(spark, folder):
+        create_table(spark, table, spark.read.parquet(folder).schema)
+    else:
         return False
-    partition_by = subfolders[0].partition("=")[0] if subfolders else None
-    create_table(spark, table, spark.read.parquet(folder).schema, partition_by)
     return True
 
 
@@ -87,8 +94,11 @@ def create_table(
         statement += f" PARTITIONED BY ({partition_by}) OPTIONS (partitionOverwriteMode 'dynamic')"
     storage.make_folder(spark, folder)
     spark.sql(statement, {"folder": folder})
-    if partition_by:
+    if partition_by and storage.exists(spark, f"{folder}/{_DEFINITION}"):
         spark.catalog.recoverPartitions(table)
+    elif partition_by:
+        definition = {"columns": columns.jsonValue(), "partition_by": partition_by}
+        storage.write_note(spark, f"{folder}/{_DEFINITION}", json.dumps(definition))
 
 
 def create_table_from(spark: SparkSession, table: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -132,7 +142,7 @@ def replace_partitions(rows: DataFrame, table: str) -> int:
     return insert_rows(rows, table, overwrite=True)
 
 
-def write_partition(rows: DataFrame, table: str, column: str, value: str | int | None) -> int:
+def write_partition(rows: DataFrame, table: str, column: str, value: str | int) -> int:
     """Make the partition of ``table`` where ``column`` is ``value`` hold exactly ``rows``.
 
     The table is created if absent. Writing again replaces, so no restart can double the rows.
@@ -145,6 +155,18 @@ def write_partition(rows: DataFrame, table: str, column: str, value: str | int |
     return _counting(aligned, lambda counted: spark.sql(statement, {"value": value}, rows=counted))
 
 
+def clear_partition(spark: SparkSession, table: str, column: str, value: str | None) -> None:
+    """Leave no row in the partition of ``table`` where ``column`` is ``value``."""
+    fields = spark.table(table).drop(column).schema
+    nothing = spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    if value is None:
+        # SQL cannot name the null partition of a number column.
+        folder = f"{table_folder(spark, table)}/{column}={_NULL_PARTITION}"
+        nothing.write.mode("overwrite").parquet(folder)
+    else:
+        write_partition(nothing, table, column, value)
+
+
 def partition_values(spark: SparkSession, table: str) -> list[str]:
     """The values of a table's one partition column, from the catalog and without reading files."""
     listing = spark.sql(f"SHOW PARTITIONS {table}").collect()

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.jobs import (
     daily,
     dimensions,
+    facts,
     feeds,
     increments,
     logs,
@@ -32,6 +33,7 @@ from starmart.jobs import (
 )
 from starmart.jobs import queries as stored_tables
 from starmart.models import queries as models
+from starmart.models import segments, sentiment
 from starmart.operators.validation import RejectedRowsError
 from starmart.plans import queries as plans
 from starmart.reports import queries as reports
@@ -59,6 +61,7 @@ COMMANDS = (
     daily.run_day,
     file_manifest,
     purchases.refresh_purchases,
+    purchases.import_purchase_history,
     purchases.load_and_export_purchases,
     purchases.load_clean_files,
     feeds.refresh_chart,
@@ -71,13 +74,16 @@ COMMANDS = (
     warehouse.build_warehouse,
     dimensions.extend_dimensions,
     dimensions.audit_lookups,
+    logs.import_log_history,
     logs.upsert_logs,
     logs.backfill_logs,
     increments.merge_fact_increment,
-    *_public_functions(transfers, ingest, totals, pairs),
+    *_public_functions(facts, transfers, ingest, totals, pairs),
     star.grow_dimensions,
     star.keep_fact_current,
     *_public_functions(stored_tables, plans, reports, models),
+    sentiment.score_reviews,
+    segments.assign_segments,
 )
 
 

@@ -21,6 +21,14 @@ def log_table(spark: SparkSession, table: str) -> KeyedTable:
     return KeyedTable(spark, table, ["log_id"], by_month)
 
 
+def import_log_history(logs: DataFrame, table: str) -> int:
+    """Start the log table with the flat ``logs`` known so far, and give their number."""
+    spark = logs.sparkSession
+    if tables.table_exists(spark, table) and not tables.read_table(spark, table).isEmpty():
+        raise ValueError(f"{table} already holds logs")
+    return log_table(spark, table).append(logs.select(*LOGS.names), "history")
+
+
 def _delivered_logs(spark: SparkSession, raw: str, table: str) -> DataFrame:
     """The logs under ``raw`` that have an id and a date. Other lines are quarantined, once."""
     place, quarantine = ["delivery_id", "line_no"], quarantine_of(table)

@@ -12,6 +12,7 @@ from starmart.jobs.loading import quarantine_of
 from starmart.plans.logs import LOG_ATTRIBUTES, log_columns, parse_log_lines, sort_log_lines
 from starmart.plans.ratings import extract_ratings
 from starmart.plans.reviews import keyword_occurrences
+from starmart.session import at_once
 from starmart.sinks.files import write_parquet
 from starmart.sources.csv import read_csv_by_header
 from starmart.sources.lines import number_lines, scan_lines
@@ -45,8 +46,11 @@ def read_log_files(spark: SparkSession, raw: str) -> DataFrame:
 def stage_logs(spark: SparkSession, raw: str, stage: str) -> None:
     """Stage the logs of XML files that hold one to a line, and quarantine the malformed lines."""
     valid, rejected = sort_log_lines(read_log_files(spark, raw), require_keys=False)
-    write_parquet(rejected, quarantine_of(stage))
-    write_parquet(valid, stage)
+    at_once(
+        spark,
+        lambda: write_parquet(valid, stage),
+        lambda: write_parquet(rejected, quarantine_of(stage)),
+    )
 
 
 def stage_log_documents(spark: SparkSession, raw: str, stage: str) -> None:

@@ -46,7 +46,7 @@ def train(habits: DataFrame, segments: int = 5, seed: int = 1) -> PipelineModel:
 
 
 def assign(model: PipelineModel, habits: DataFrame) -> DataFrame:
-    """Add the ``segment`` whose centre is nearest. This serves new customers too."""
+    """Add the ``segment`` whose centre is nearest."""
     return model.transform(_with_magnitudes(habits)).select(*habits.columns, "segment")
 
 
@@ -58,3 +58,8 @@ def learn_and_assign(purchases: DataFrame, reviews: DataFrame, folder: str) -> D
     model = train(habits)
     model.write().overwrite().save(f"{folder}/model")
     return assign(model, habits)
+
+
+def assign_segments(purchases: DataFrame, reviews: DataFrame, folder: str) -> DataFrame:
+    """Give buyers, new ones included, their segment by the model saved in ``folder``."""
+    return assign(PipelineModel.load(f"{folder}/model"), customer_habits(purchases, reviews))

@@ -65,7 +65,7 @@ def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
 
 
 def held_out_accuracy(scored: DataFrame) -> DataFrame:
-    """One row: the accuracy of the model, the keyword rule and always guessing the commoner label."""
+    """One row: the accuracy of the model, of the keyword rule and of the best constant guess."""
 
     def accuracy(guess: Column) -> Column:
         return F.avg((guess == F.col("label")).cast("int"))
@@ -89,3 +89,9 @@ def learn_and_score(reviews: DataFrame, ratings: DataFrame, folder: str) -> Data
     scored = score(LogisticRegressionModel.load(f"{folder}/model"), examples)
     save_report(held_out_accuracy(scored), folder)
     return scored.drop("has_keyword")
+
+
+def score_reviews(reviews: DataFrame, folder: str) -> DataFrame:
+    """Score any raw reviews with the sentiment model saved in ``folder``."""
+    model = LogisticRegressionModel.load(f"{folder}/model")
+    return score(model, with_features(reviews).drop("review_str"))

@@ -24,14 +24,32 @@ _SPREAD = 8
 HotKeys = Mapping[object, int]
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Pin and measure flat ``rows``: a join broadcasts them if they fit, and else shuffles them."""
+def _pin_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
     text_bytes = [
         F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"
     ]
     row_bytes = reduce(add, text_bytes, F.lit(16 * len(rows.columns)).cast("bigint"))
     pinned, size = checkpoint_measuring(rows, F.sum(row_bytes))
-    return F.broadcast(pinned) if (size or 0) <= max_bytes else pinned
+    return pinned, size or 0
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Pin and measure flat ``rows``: a join broadcasts them if they fit, and else shuffles them."""
+    pinned, size = _pin_with_size(rows)
+    return F.broadcast(pinned) if size <= max_bytes else pinned
+
+
+def narrowed_to(table: DataFrame, keys: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """At least those rows of ``table`` that equal a row of ``keys``, with null matching null.
+
+    This spares a large table the shuffle when a small change is merged into it. If the hashes of
+    the keys are too many to broadcast, the table stays whole.
+    """
+    key_hash = F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys.columns))
+    hashes, size = _pin_with_size(keys.select(key_hash.alias("_wanted")))
+    if size > max_bytes:
+        return table
+    return table.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "semi")
 
 
 def hot_keys(key: str, *tables: DataFrame) -> list[HotKeys]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart import storage
-from starmart.operators.joins import join_nulls_equal
+from starmart.operators.joins import narrowed_to
 from starmart.session import split_bytes
 
 # The values of a partition column as text, one for each folder.
@@ -55,6 +55,13 @@ def in_partitions(table: DataFrame, partition: str, names: PartitionNames) -> Da
 
 def missing_rows(rows: DataFrame, table: DataFrame, partition: str) -> DataFrame:
     """The distinct ``rows`` that equal no row of ``table`` in their columns, nulls included."""
-    offered, names = pin_with_partitions(rows.distinct(), partition)
-    stored = in_partitions(table, partition, names).select(*rows.columns).distinct()
-    return join_nulls_equal(offered, stored, rows.columns, "anti")
+    offered, names = pin_with_partitions(rows, partition)
+    stored = narrowed_to(in_partitions(table, partition, names), offered)
+    return (
+        stored.select(*rows.columns, F.lit(True).alias("_is_stored"))
+        .union(offered.withColumn("_is_stored", F.lit(False)))
+        .groupBy(*rows.columns)
+        .agg(F.bool_or("_is_stored").alias("_is_stored"))
+        .where(~F.col("_is_stored"))
+        .drop("_is_stored")
+    )

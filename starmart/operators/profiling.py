@@ -1,8 +1,8 @@
-"""What the columns of a table hold, each answer from a single aggregation over all rows."""
+"""What the columns of a table hold, judged from all rows and never from a sample."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,36 +47,36 @@ def with_inferred_types(rows: DataFrame) -> DataFrame:
     return rows.select([_column(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
 
 
-def _per_column(rows: DataFrame, measures: Callable[[StructField], list[Column]]) -> DataFrame:
-    summaries = [
-        F.struct(F.lit(field.name).alias("column_name"), *measures(field)) for field in rows.schema
-    ]
-    return rows.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
-
-
 def describe_types(rows: DataFrame) -> DataFrame:
     """Per column: its type, the table's rows, and how many values are neither null nor empty."""
-    return _per_column(
-        rows,
-        lambda field: [
+    summaries = [
+        F.struct(
+            F.lit(field.name).alias("column_name"),
             F.lit(field.dataType.simpleString()).alias("inferred_type"),
             F.count("*").alias("row_count"),
             F.count(_present(field)).alias("present_count"),
-        ],
-    )
+        )
+        for field in rows.schema
+    ]
+    return rows.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column: the table's rows, nulls, exact distinct values and longest text."""
+    """Per column: the table's rows, nulls, exact distinct values and longest text.
 
-    def measures(field: StructField) -> list[Column]:
-        value = _column(field.name)
-        longest = F.max(F.length(value)) if field.dataType == StringType() else F.lit(None)
-        return [
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.count_distinct(value).alias("distinct_count"),
+    Each column is scanned and counted by value on its own. From Parquet that reads no more than one
+    scan of all, whereas several distinct counts in one aggregation copy every row for each of them.
+    """
+
+    def profile(field: StructField) -> DataFrame:
+        longest = F.max(F.length("value")) if field.dataType == StringType() else F.lit(None)
+        values = rows.groupBy(_column(field.name).alias("value")).count()
+        return values.agg(
+            F.lit(field.name).alias("column_name"),
+            F.zeroifnull(F.sum("count")).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(F.isnull("value"), F.col("count")))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
             longest.cast("int").alias("max_length"),
-        ]
+        )
 
-    return _per_column(rows, measures)
+    return reduce(DataFrame.union, map(profile, rows.schema))

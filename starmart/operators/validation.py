@@ -40,7 +40,7 @@ class Checked(NamedTuple):
 
 def all_present(*columns: str) -> Column:
     """True where none of ``columns`` is null. Unlike ``dropna`` this reaches the file scan."""
-    return reduce(and_, map(F.isnotnull, columns))
+    return reduce(and_, map(F.isnotnull, columns), F.lit(True))
 
 
 def _with_first_reason(rows: DataFrame, reasons: Sequence[Column]) -> DataFrame:
@@ -91,5 +91,9 @@ def split_rejects(
 
 
 def split_required(rows: DataFrame, schema: StructType) -> Checked:
-    """Part typed rows into those that have every required value and those that don't."""
-    return split_rejects(check_required(rows, schema), rows.columns)
+    """Part typed rows into those that have every required value and those that don't.
+
+    Both filters reach the scan, so the search for rejects skips Parquet row groups without nulls.
+    """
+    complete = all_present(*(field.name for field in schema if not field.nullable))
+    return Checked(rows.where(complete), check_required(rows.where(~complete), schema))

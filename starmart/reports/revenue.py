@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import money
 from starmart.functions.dates import utc_day
+from starmart.operators.joins import broadcast_if_small
 from starmart.operators.numbering import top_per_group
 from starmart.operators.validation import all_present
 
@@ -33,17 +34,20 @@ def monthly_by_country(purchases: DataFrame) -> DataFrame:
 
 
 def top_products(purchases: DataFrame, k: int = 10) -> DataFrame:
-    """Each country's ``k`` products with the greatest net revenue; ties go to the least code."""
-    products = (
-        purchases.where(all_present("country", "stock_code", "quantity", "unit_price"))
-        .groupBy("country", "stock_code")
-        .agg(
-            money.spent().alias("amount_spent"),
-            F.sum("quantity").alias("units"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
+    """Each country's ``k`` products with the greatest net revenue; ties go to the least code.
+
+    Counting every product's distinct customers would shuffle about half of all rows. So the sums
+    pick the winners first, and a second scan counts the customers of those alone.
+    """
+    product = ["country", "stock_code"]
+    sold = purchases.where(all_present(*product, "quantity", "unit_price"))
+    totals = sold.groupBy(product).agg(
+        money.spent().alias("amount_spent"), F.sum("quantity").alias("units")
     )
     order = [F.desc("amount_spent"), "stock_code"]
-    return top_per_group(products, ["country"], order, k, "revenue_rank").select(
-        "country", "revenue_rank", "stock_code", "amount_spent", "units", "customers"
+    best = broadcast_if_small(top_per_group(totals, ["country"], order, k, "revenue_rank"))
+    return (
+        sold.join(best, product)
+        .groupBy("country", "revenue_rank", "stock_code", "amount_spent", "units")
+        .agg(F.count_distinct("customer_id").alias("customers"))
     )

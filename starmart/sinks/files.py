@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart import storage
 from starmart.operators.partitions import clustered, missing_rows
@@ -22,7 +23,11 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     """Write ``rows`` without loss as UTF-8 CSV files with header, replacing earlier output.
 
     Null is an unquoted empty field and '' a quoted one. Times keep their microseconds and offset.
+    A null in the only column fails the export, because Spark's writer would drop its empty line.
     """
+    if len(rows.columns) == 1:
+        complaint = f"Cannot write a null as the only field of a CSV line in {folder}"
+        rows = rows.where(F.assert_true(rows[0].isNotNull(), complaint).isNull())
     writer = rows.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=ROWS_PER_CSV_FILE)
     writer.csv(folder, lineSep="\n", timestampFormat=_TIMESTAMP_FORMAT)
 

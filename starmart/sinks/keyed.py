@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import storage
-from starmart.operators.joins import join_nulls_equal
+from starmart.operators.joins import broadcast_if_small, join_nulls_equal
 from starmart.operators.partitions import (
+    PartitionNames,
     clustered,
     in_partitions,
     missing_rows,
@@ -77,33 +78,51 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, change_id: str) -> None:
         """Let ``rows``, one per key, replace all stored rows of their keys or else be inserted."""
-
-        def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            known = stored.select(*self.keys, F.lit("updated").alias("_effect")).distinct()
-            marked = join_nulls_equal(changes, known, self.keys, "left")
-            marked = marked.withColumn("change_type", F.coalesce("_effect", "change_type"))
-            untouched = join_nulls_equal(stored, changes.select(*self.keys), self.keys, "anti")
-            return untouched.unionByName(marked.drop("_effect"))
-
-        self._apply(rows, change_id, combine)
+        changes, partition = self._admit(rows, change_id), self.partitioning.column
+        stored = self.read()
+        if self.has_applied(change_id):
+            return
+        changes, entered = pin_with_partitions(changes, partition)
+        changed_keys = broadcast_if_small(changes.select(*self.keys))
+        left = set()
+        if not self.partitioning.follows_key:
+            left = partitions_of(self._join(stored, changed_keys, "semi"), partition) - entered
+
+        touched = in_partitions(stored, partition, entered | left)
+        known = self._join(touched, changed_keys, "semi").select(*self.keys).distinct()
+        marked = (
+            self._join(changes, known.withColumn("_effect", F.lit("updated")), "left")
+            .withColumn("change_type", F.coalesce("_effect", "change_type"))
+            .drop("_effect")
+        )
+        kept = self._join(touched, changed_keys, "anti")
+        self._rewrite(kept.unionByName(marked), change_id, may_empty=left)
 
     def add(self, rows: DataFrame, change_id: str) -> None:
         """Add the measures of ``rows``, which are all their other columns, to the stored totals."""
-
-        def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            measures = [field for field in rows.schema if field.name not in self.keys]
-            both = stored.withColumn("_new", F.lit(False)).unionByName(
-                changes.withColumn("_new", F.lit(True))
-            )
-            return both.groupBy(*self.keys, self.partitioning.column).agg(
+        changes, partition = self._admit(rows, change_id), self.partitioning.column
+        stored = self.read()
+        if self.has_applied(change_id):
+            return
+        changes, entered = pin_with_partitions(changes, partition)
+        measures = [field for field in rows.schema if field.name not in self.keys]
+        is_new = F.col("change_id") == change_id
+        totals = (
+            in_partitions(stored, partition, entered)
+            .unionByName(changes)
+            .groupBy(*self.keys, partition)
+            .agg(
                 *(F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures),
-                F.max_by("change_id", "_new").alias("change_id"),
-                F.when(F.bool_or("_new") & ~F.bool_and("_new"), "updated")
+                F.max_by("change_id", is_new).alias("change_id"),
+                F.when(F.bool_or(is_new) & ~F.bool_and(is_new), "updated")
                 .otherwise(F.max("change_type"))
                 .alias("change_type"),
             )
+        )
+        self._rewrite(totals, change_id, may_empty=set())
 
-        self._apply(rows, change_id, combine)
+    def _join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        return join_nulls_equal(left, right, self.keys, how)
 
     def _admit(self, rows: DataFrame, change_id: str) -> DataFrame:
         """``rows`` in the shape of the table, which is created if absent."""
@@ -117,23 +136,12 @@ class KeyedTable:
         tables.create_table(self.spark, self.name, shaped.schema, self.partitioning.column)
         return shaped
 
-    def _apply(
-        self, rows: DataFrame, change_id: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        changes = self._admit(rows, change_id)
-        stored = self.read()
-        if self.has_applied(change_id):
-            return
+    def _rewrite(self, content: DataFrame, change_id: str, may_empty: PartitionNames) -> None:
+        """Replace the partitions of ``content``, and clear those of ``may_empty`` that it lacks."""
         partition = self.partitioning.column
-        changes, entered = pin_with_partitions(changes, partition)
-        left = set()
-        if not self.partitioning.follows_key:
-            replaced = join_nulls_equal(stored, changes.select(*self.keys), self.keys, "semi")
-            left = partitions_of(replaced, partition) - entered
-        merged = combine(in_partitions(stored, partition, entered | left), changes)
         with storage.working_folder(self.spark, f"{self._journal}/staged") as staged:
-            clustered(merged, partition).write.parquet(f"{staged}/rows")
-            emptied = left and left - partitions_of(self._staged_rows(staged), partition)
+            clustered(content, partition).write.parquet(f"{staged}/rows")
+            emptied = may_empty and may_empty - partitions_of(self._staged_rows(staged), partition)
             change = {"id": change_id, "emptied": list(emptied)}
             storage.write_note(self.spark, f"{staged}/change.json", json.dumps(change))
             self._publish(staged, change)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart import storage
 from starmart.jobs.dimensions import extend_dimensions, read_members
-from starmart.operators.joins import join_nulls_equal
+from starmart.operators.joins import broadcast_if_small, join_nulls_equal
 from starmart.plans.dimensions import (
     ATTRIBUTES,
     MEMBER_KEY,
@@ -61,7 +61,8 @@ def keep_fact_current(
     activity = storage.checkpoint(look_up_ids(activity, number_members(logs)))
 
     def store(batch: DataFrame, name: str) -> None:
-        gained = join_spend(activity, customer_spend(batch)).select(*FACT_KEY, *FACT_MEASURES)
+        spend = broadcast_if_small(customer_spend(batch))
+        gained = join_spend(activity, spend).select(*FACT_KEY, *FACT_MEASURES)
         bucketed_table(gained.sparkSession, table, FACT_KEY).add(gained, name)
 
     stream = watch.rows(logs.sparkSession, purchases, PURCHASES)

@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("starmart-tests", "local[4]", settings)
+    # Four cores, and a second attempt for a task that fails, as on a cluster.
+    session = build_session("starmart-tests", "local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     session._jvm.java.lang.System.setProperty("derby.system.home", str(home))
     yield session

@@ -6,7 +6,7 @@ from tests.support import evaluate, frame, tuples
 
 
 def test_tokens_are_those_of_the_ml_tokenizer(spark):
-    texts = ["Good  movie, GOOD fun ", "", " \t", " a\x0bb\x0cc\r\n", "a\u00a0b", "İ ÉCRAN ΟΔΟΣ"]
+    texts = ["Good  film, GOOD ", "", " \t", " a\x0bb\x0cc\r\n", "a\u00a0b", "İ ÉCRAN ΟΔΟΣ"]
     rows = frame(spark, "text string", [(text,) for text in texts])
     expected = Tokenizer(inputCol="text", outputCol="tokens").transform(rows).select("tokens")
     assert evaluate(spark, tokens, texts) == [found for (found,) in tuples(expected)]

@@ -10,7 +10,7 @@ from tests.made_up import LOG_FILES, PURCHASE_FILES
 from tests.support import assert_rows, stopping_at, write_files
 
 MONDAY, TUESDAY = date(2023, 5, 1), date(2023, 5, 2)
-REVIEWS = ["review_id,user_id,review_str", "10,1,good good", "16,1,GOOD", "13,2,so good", "14,2,bad"]
+REVIEWS = ["review_id,user_id,review_str", "10,1,good good", "16,1,GOOD", "13,2,so good", "14,2,no"]
 # Customer 1 has two purchase rows worth 6 and four logged hits; customer 2 has one of each.
 FACT = [(1, 1, 2, 2, 2, 24.0, 8, 8), (2, 2, 1, 1, 1, 299999.997, 1, 1)]
 

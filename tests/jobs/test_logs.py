@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from starmart.jobs.logs import backfill_logs, log_table, upsert_logs
+from starmart.jobs.logs import backfill_logs, import_log_history, upsert_logs
 from starmart.schemas import LOGS
 from starmart.sinks import tables
 from tests import made_up
@@ -19,10 +19,16 @@ def raw(tmp_path):
 
 
 def stored_logs(spark, schema, rows):
-    log_table(spark, f"{schema}.logs").append(frame(spark, LOGS, rows), "history")
+    import_log_history(frame(spark, LOGS, rows), f"{schema}.logs")
     return f"{schema}.logs"
 
 
+def test_history_cannot_be_imported_twice(spark, schema):
+    stored_logs(spark, schema, made_up.LOGS)
+    with pytest.raises(ValueError, match="already holds logs"):
+        stored_logs(spark, schema, made_up.LOGS)
+
+
 def test_the_last_delivered_log_replaces_all_of_its_id(spark, schema, raw):
     merged = upsert_logs(spark, raw, stored_logs(spark, schema, made_up.LOGS))
     kept = [(*log, "kept") for log in made_up.LOGS if log[0] not in (10, 13)]

@@ -7,7 +7,11 @@ from starmart.jobs import staging
 from tests.made_up import LOG_FILES, LOGS
 from tests.support import assert_rows, land, write_files
 
-REVIEW_FILE = ["user_id,review_str,review_id", '7,"Good, ""so""\ngood\n8,good,9\nGOOD",1', ",the x,2"]
+REVIEW_FILE = [
+    "user_id,review_str,review_id",
+    '7,"Good, ""so""\ngood\n8,good,9\nGOOD",1',
+    ",the x,2",
+]
 
 
 def test_reviews_are_staged_once_per_keyword_occurrence(spark, tmp_path):

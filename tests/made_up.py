@@ -124,7 +124,7 @@ CHART = [
     ("Mar 2021", "1", "Åsa", "One, two", "10.0000000005", "1", None, None, None, None, "+2"),
     ("Mar 2021", "1", "Åsa", "One, two", "10.0000000005", "1", None, None, None, None, "+2"),
     ("Apr 2021", "3.0", "Åsa", "", "1,204.5", "-", None, None, None, None, None),
-    ("September 2021", "2", "åsa", "Long month", "1" + "0" * 18, None, None, None, None, None, None),
+    ("September 2021", "2", "åsa", "Long month", "1" + "0" * 18, *[None] * 6),
     ("May 2021", "4294967296", "Bo", None, None, "", None, None, None, None, None),
     ("May 2021", "7", "", 'Say "hi"\nagain', "-1", None, None, None, None, None, None),
     (None,) * 11,

@@ -1,9 +1,9 @@
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from starmart.models import queries, segments
 from starmart.reports.sql import CUSTOMER_PROFILE
+from starmart.sources.datasets import read_datasets
 from tests.support import assert_matches_sql, assert_rows, frame, tuples
 
 HABITS = f"""
@@ -26,8 +26,8 @@ def test_five_tight_segments_are_found_and_saved(spark, sample_dir, tmp_path):
     assert (distances.argmin(1) == customers.segment).mean() >= 0.95
     assert ((points - means[customers.segment]) ** 2).sum() <= 0.5 * (points**2).sum()
 
-    saved = PipelineModel.load(f"{tmp_path}/model")
-    assert_rows(segments.assign(saved, assigned.drop("segment")), tuples(assigned))
+    inputs = read_datasets(spark, sample_dir, "user_purchase", "movie_review")
+    assert_rows(segments.assign_segments(*inputs, str(tmp_path)), tuples(assigned))
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])

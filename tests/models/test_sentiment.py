@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 from starmart.models import queries, sentiment
 from starmart.models.reporting import read_report
 from starmart.plans.sql import STARS
+from starmart.schemas import RAW_REVIEWS
 from starmart.sources.datasets import read_datasets
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, frame, tuples
 
 LABELS = f"""
     SELECT review_id, CASE WHEN avg(stars) > 3 THEN 1 WHEN avg(stars) < 3 THEN 0 END AS label,
@@ -26,6 +27,10 @@ def test_the_model_beats_guessing_and_the_keyword_on_held_out_reviews(spark, sam
     assert report["model_accuracy"] == pytest.approx(accuracy)
     assert report["model_accuracy"] > report["keyword_accuracy"]
 
+    unseen = [(1, 1, "A superb, gripping, lovely film."), (2, 1, "An awful, tedious, dull film.")]
+    rescored = sentiment.score_reviews(frame(spark, RAW_REVIEWS, unseen), str(tmp_path))
+    assert dict(tuples(rescored.select("review_id", "positive_review"))) == {1: 1, 2: 0}
+
 
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 def test_every_review_id_gets_a_probability(spark, request, tables):

@@ -15,10 +15,11 @@ def test_every_review_keeps_its_row_and_has_a_topic_if_it_has_words(spark, data_
 
 def test_unseen_reviews_on_one_subject_get_one_topic(spark):
     chance, subjects = random.Random(2), 16
-    texts = [
-        (n, n % subjects, " ".join(f"the s{n % subjects}w{chance.randrange(8)}." for _ in range(12)))
-        for n in range(2_000)
-    ]
+
+    def text_on(subject):
+        return " ".join(f"the s{subject}w{chance.randrange(8)}." for _ in range(12))
+
+    texts = [(n, n % subjects, text_on(n % subjects)) for n in range(2_000)]
     stop_words = frame(spark, schemas.STOP_WORDS, [("the",)])
     terms = topics.review_terms(frame(spark, schemas.RAW_REVIEWS, texts), stop_words)
 

@@ -1,7 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import broadcast_if_small, hot_keys, join_nulls_equal, salted_join
+from starmart.operators.joins import (
+    broadcast_if_small,
+    hot_keys,
+    join_nulls_equal,
+    narrowed_to,
+    salted_join,
+)
 from tests.support import assert_rows, frame, physical_plan, setting, tuples
 
 
@@ -52,6 +58,14 @@ def test_a_side_is_broadcast_only_if_its_measured_size_fits(spark, max_bytes, is
         assert joined.count() == 100
 
 
+def test_a_table_is_narrowed_only_to_keys_that_can_be_broadcast(spark):
+    rows = [(1, "a"), (1, "a"), (2, "b"), (None, "c")]
+    table = frame(spark, "key bigint, value string", rows)
+    keys = frame(spark, "key int", [(1,), (1,), (None,), (9,)])
+    assert_rows(narrowed_to(table, keys), [(1, "a"), (1, "a"), (None, "c")])
+    assert_rows(narrowed_to(table, keys, max_bytes=8), rows)
+
+
 def test_null_can_match_null(spark):
     left = frame(spark, "key string, a int", [(None, 1), ("", 2)])
     right = frame(spark, "key string, b int", [(None, 3)])

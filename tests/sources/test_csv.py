@@ -1,3 +1,4 @@
+import random
 from contextlib import nullcontext
 
 import pytest
@@ -23,6 +24,25 @@ def test_an_export_reads_back_without_loss(spark, tmp_path, either_reader):
     assert_rows(read_csv_typed(spark, str(tmp_path), schemas.PURCHASES), made_up.PURCHASES)
 
 
+@pytest.mark.parametrize("split_bytes", [2_000, 1 << 27])
+@pytest.mark.parametrize("width", [1, 3])
+def test_any_text_survives_an_export_or_fails_it(spark, tmp_path, split_bytes, width):
+    chance, marks = random.Random(4), [*'""",,\\\n\r\t #\'aé\x00\ufeff\u2028', "NULL"]
+
+    def text():
+        return chance.choice([None, *["".join(chance.choices(marks, k=chance.randrange(6)))] * 9])
+
+    columns = schemas.text_columns(*"abc"[:width])
+    rows = [tuple(text() for _ in columns) for _ in range(4_000)]
+    if width == 1:
+        with pytest.raises(Exception, match="only field"):
+            write_csv(frame(spark, columns, rows), str(tmp_path))
+        rows = [row for row in rows if row != (None,)]
+    write_csv(frame(spark, columns, rows).coalesce(1), str(tmp_path))
+    with tiny_splits(spark, split_bytes):
+        assert_rows(read_csv_typed(spark, str(tmp_path), columns), rows)
+
+
 def test_an_export_tells_null_from_empty_text_and_doubles_quotes(spark, tmp_path):
     columns = schemas.text_columns("a", "b", "c", "d")
     write_csv(frame(spark, columns, [("earlier",) * 4]), str(tmp_path))

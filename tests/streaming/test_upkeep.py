@@ -7,7 +7,6 @@ import pytest
 from starmart import schemas
 from starmart.jobs.sql import FACT_MOVIE_ANALYTICS
 from starmart.plans.dimensions import ATTRIBUTE_DIMENSIONS
-from starmart.plans.facts import FACT_KEY, FACT_MEASURES
 from starmart.plans.sql import AMOUNT, HIT_COUNT, IS_POSITIVE, PAIRS, PURCHASE_DAY
 from starmart.sinks import tables
 from starmart.sources.datasets import read_datasets
@@ -68,7 +67,7 @@ def test_late_purchases_correct_their_own_day(spark, table, deliver, assert_tabl
     )
 
 
-def test_each_pair_is_stored_once_whichever_side_is_first(spark, table, deliver, assert_table_holds):
+def test_a_pair_is_stored_once_whichever_side_is_first(spark, table, deliver, assert_table_holds):
     def start(reviews, logs, watch):
         return pairs.match_reviews_with_logs(spark, reviews, logs, table, watch)
 
@@ -78,9 +77,9 @@ def test_each_pair_is_stored_once_whichever_side_is_first(spark, table, deliver,
 
 
 def test_the_streamed_fact_equals_the_built_one(spark, odd_dir, table, deliver, assert_table_holds):
-    standing = read_datasets(spark, odd_dir, "movie_review", "log_reviews")
-    deliver(lambda raw, watch: star.keep_fact_current(raw, *standing, table, watch), "user_purchase")
-    assert_table_holds(f"SELECT {', '.join(FACT_KEY + FACT_MEASURES)} FROM ({FACT_MOVIE_ANALYTICS})")
+    static = read_datasets(spark, odd_dir, "movie_review", "log_reviews")
+    deliver(lambda raw, watch: star.keep_fact_current(raw, *static, table, watch), "user_purchase")
+    assert_table_holds(f"SELECT * EXCLUDE (insert_date) FROM ({FACT_MOVIE_ANALYTICS})")
 
 
 def test_dimensions_grow_by_batch_without_gaps(spark, schema, deliver):

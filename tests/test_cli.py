@@ -21,7 +21,8 @@ def test_every_command_has_its_own_name_and_explains_itself(capsys):
 def test_options_take_the_types_and_defaults_of_the_function():
     given = "run-day --raw r --stage s --warehouse w --run-date 2023-05-01"
     options = cli.build_parser().parse_args(given.split())
-    assert (options.run_date, options.keyword, options.stop_words) == (date(2023, 5, 1), "good", None)
+    assert options.run_date == date(2023, 5, 1)
+    assert (options.keyword, options.stop_words) == ("good", None)
 
 
 def test_a_result_is_written_where_asked(spark, odd_dir, tmp_path):

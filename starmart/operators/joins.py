@@ -79,11 +79,14 @@ def _ways(key: str, hot: HotKeys) -> Column:
 def _salted(rows: DataFrame, key: str, split: HotKeys, copied: HotKeys) -> DataFrame:
     """Give rows of ``split`` keys one of their salts, and rows of ``copied`` keys all of them.
 
-    The partition number parts identical rows and, unlike a random number, is the same on a retry.
+    A row's position in its sorted partition decides its salt. That parts identical rows and,
+    unlike a random number, comes out the same when a lost task runs again.
     """
     salt = F.col("_salt")
+    if split:
+        rows = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
     return (
-        rows.withColumn("_salt", F.xxhash64(*rows.columns, F.spark_partition_id()))
+        rows.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
         .withColumn("_salt", F.pmod(salt, _ways(key, split)))
         .withColumn("_salt", F.explode(F.sequence(salt, salt + _ways(key, copied) - 1)))
         .repartition(shuffle_partitions(rows.sparkSession), key, "_salt")

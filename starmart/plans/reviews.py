@@ -8,26 +8,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import KEYWORD, has_keyword, keyword_hits, keyword_matches, tokens
+from starmart.operators.joins import broadcast_if_small
 
 # A stop list up to this long travels inside the expression; a longer one is joined.
 INLINE_STOP_WORDS = 5_000
 
 
 def _stop_list(stop_words: DataFrame) -> DataFrame:
-    return stop_words.select(F.lower("word").alias("word"))
+    return stop_words.where(F.isnotnull("word")).select(F.lower("word").alias("word"))
 
 
-def without_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
+def _short_stop_list(stop_words: DataFrame, limit: int) -> list[str] | None:
+    """All stop words, or None if there are more than ``limit``."""
+    listed = [word for (word,) in _stop_list(stop_words).take(limit + 1)]
+    return listed if len(listed) <= limit else None
+
+
+def without_stop_words(
+    rows: DataFrame, stop_words: DataFrame, inline_limit: int = INLINE_STOP_WORDS
+) -> DataFrame:
     """The rows whose ``word`` isn't on the stop list."""
-    return rows.join(_stop_list(stop_words), "word", "anti")
+    listed = _short_stop_list(stop_words, inline_limit)
+    if listed is not None:
+        return rows.where(~F.col("word").isin(listed))
+    return rows.join(broadcast_if_small(_stop_list(stop_words)), "word", "anti")
 
 
 def drop_stop_tokens(
     rows: DataFrame, column: str, stop_words: DataFrame, inline_limit: int = INLINE_STOP_WORDS
 ) -> DataFrame:
     """Take the stop words out of the token array ``column``, keeping order and repeats."""
-    listed = [word for (word,) in _stop_list(stop_words).take(inline_limit + 1)]
-    if len(listed) <= inline_limit:
+    listed = _short_stop_list(stop_words, inline_limit)
+    if listed is not None:
         return rows.withColumn(column, F.filter(column, lambda token: ~token.isin(listed)))
     digested = rows.withColumn("_digest", F.sha2(F.array_join(column, " "), 256))
     found = (

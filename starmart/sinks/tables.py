@@ -91,7 +91,7 @@ def create_table(
     definitions = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in columns)
     statement = f"CREATE TABLE {table} ({definitions}) USING parquet LOCATION :folder"
     if partition_by:
-        statement += f" PARTITIONED BY ({partition_by}) OPTIONS (partitionOverwriteMode 'dynamic')"
+        statement += f" PARTITIONED BY ({partition_by}) OPTIONS (partitionOverwriteMode 'DYNAMIC')"
     storage.make_folder(spark, folder)
     spark.sql(statement, {"folder": folder})
     if partition_by and storage.exists(spark, f"{folder}/{_DEFINITION}"):

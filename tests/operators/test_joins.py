@@ -14,7 +14,7 @@ from tests.support import assert_rows, frame, physical_plan, setting, tuples
 def crowded(spark, hot_key, payload, rows=6_000):
     """A third of the rows are copies of one row. Some keys are null, and the others unique."""
     key = F.when(F.col("id") % 3 == 0, hot_key).when(F.col("id") % 100 != 10, F.col("id"))
-    return spark.range(rows, numPartitions=24).select(key.alias("key"), (key % 7).alias(payload))
+    return spark.range(rows, numPartitions=1).select(key.alias("key"), (key % 7).alias(payload))
 
 
 def test_each_table_gets_its_own_hot_keys(spark):

@@ -31,10 +31,14 @@ def test_a_keyword_on_the_stop_list_is_never_found(spark, texts):
 @pytest.mark.parametrize("inline_limit", [1, reviews.INLINE_STOP_WORDS], ids=["joined", "inline"])
 def test_stop_words_leave_order_and_repeats_alone(spark, inline_limit):
     lists = [(["b", "the", "", "a", "and", "b"],)] * 2 + [(["the"],), (["x"],), ([],), (None,)]
-    stop_words = frame(spark, schemas.STOP_WORDS, [("the",), ("AND",)])
+    stop_words = frame(spark, schemas.STOP_WORDS, [("the",), ("AND",), (None,)])
     rows = frame(spark, "tokens array<string>", lists)
     cleaned = reviews.drop_stop_tokens(rows, "tokens", stop_words, inline_limit)
     assert_rows(cleaned, [(("b", "", "a", "b"),)] * 2 + [((),), (("x",),), ((),), (None,)])
+    words = reviews.without_stop_words(
+        rows.selectExpr("explode(tokens) AS word"), stop_words, inline_limit
+    )
+    assert_rows(words, [("b",), ("",), ("a",), ("b",)] * 2 + [("x",)])
 
 
 def test_every_review_is_flagged_and_stamped_with_one_time(spark, odd_dir):

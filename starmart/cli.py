@@ -132,6 +132,13 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
     return given
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Their help is the docstring of their function."""
     parser = argparse.ArgumentParser("starmart", description="Run a job of the warehouse.")
@@ -145,6 +152,9 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(command, parameter)
         if inspect.signature(job, eval_str=True).return_annotation is DataFrame:
             command.add_argument("--output", help="write the result here as Parquet, replacing it")
+        command.add_argument(
+            "--conf", type=_setting, action="append", metavar="NAME=VALUE", help="a Spark setting"
+        )
     return parser
 
 
@@ -166,8 +176,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
+    spark = build_session(f"starmart {options.job.__name__}", settings=dict(options.conf or []))
     try:
-        run(build_session(f"starmart {options.job.__name__}"), options)
+        run(spark, options)
     except (FileNotFoundError, RejectedRowsError) as error:
         log.error("%s", error)
         return 1

@@ -34,19 +34,20 @@ def run_day(
     stage: str,
     warehouse: str,
     run_date: date,
-    schema: str = "warehouse",
+    schema: str = "shop",
     keyword: str = KEYWORD,
     stop_words: str | None = None,
 ) -> DataFrame:
     """Rebuild the fact from the raw purchase, review and log files, and return it.
 
-    ``raw`` holds the folders ``user_purchase``, ``movie_review`` and ``log_reviews``. The tables of
-    ``schema`` are kept in the folder ``warehouse``. Dimensions only ever grow, so their ids hold
-    from day to day. Each finished step leaves a receipt, and running the same day again goes on
-    after the last one.
+    ``raw`` holds the folders ``user_purchase``, ``movie_review`` and ``log_reviews``. Any session
+    whose ``spark.sql.warehouse.dir`` is the folder ``warehouse`` finds the tables of ``schema``.
+    Dimensions only ever grow, so their ids hold from day to day. Each finished step leaves a
+    receipt, and running the same day again goes on after the last one.
     """
     storage.require(spark, *(f"{raw}/{name}" for name in INPUT_TABLES))
-    tables.create_schema(spark, schema, warehouse)
+    home = f"{warehouse}/{schema.lower()}.db"
+    tables.create_schema(spark, schema, home)
     logs, fact = f"{schema}.{LOG_TABLE}", f"{schema}.{FACT_TABLE}"
 
     def load_purchases() -> None:
@@ -72,7 +73,7 @@ def run_day(
         tables.replace_table(fact_from_tables(spark, schema, run_date), fact)
 
     def run_once(step: Callable[[], None]) -> None:
-        receipt = f"{warehouse}/_runs/{run_date}/{step.__name__}.done"
+        receipt = f"{home}/_runs/{run_date}/{step.__name__}.done"
         if storage.exists(spark, receipt):
             log.info("%s is already done for %s", step.__name__, run_date)
         else:

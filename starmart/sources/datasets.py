@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart import schemas
+from starmart import schemas, storage
 
 _DECLARED = {
     "user_purchase": schemas.PURCHASES,
@@ -20,10 +20,11 @@ _DECLARED = {
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder, read against its declared schema if it has one."""
-    reader = spark.read
+    path, reader = f"{data_dir}/{name}.parquet", spark.read
+    storage.require(spark, path)
     if name in _DECLARED:
         reader = reader.schema(schemas.relaxed(_DECLARED[name]))
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(path)
 
 
 def read_datasets(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -2,8 +2,7 @@
 
 Customers are clustered by what they bought, and each group ranks the products by how many of its
 members bought them. A customer is offered the best of their group's ranking that they don't have.
-Someone who owns n products finds k new ones among the first n + k of it, so the work grows with
-the purchases and no customer is ever scored against the whole catalogue.
+The work grows with the purchases: no customer is ever scored against the whole catalogue.
 """
 
 from __future__ import annotations
@@ -18,14 +17,15 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import utc_day
 from starmart.models.reporting import save_report
-from starmart.operators.joins import broadcast_if_small
+from starmart.operators.joins import narrowed_to
 from starmart.operators.numbering import number_in_order, repeat_rows, top_per_group
 from starmart.operators.validation import all_present
-from starmart.session import concurrently
 from starmart.sinks.files import write_parquet
 from starmart.storage import checkpoint
 
 OWNERSHIP = ["customer_id", "stock_code"]
+ASK = ["customer_id", "taste"]
+HEAD_PLACES = 50
 # Products are hashed to this many features, which bounds a basket however much it holds.
 BASKET_FEATURES = 1 << 14
 # A group's shares are pulled towards the overall ones as if it had this many average members more.
@@ -85,26 +85,59 @@ def rank_products(owned: DataFrame, customers: DataFrame) -> DataFrame:
     return number_in_order(scored, [F.desc("score"), "stock_code"], "place", group="taste")
 
 
-def suggest(owned: DataFrame, customers: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
-    """For each customer the first ``k`` products of their taste's ranking that they don't own."""
-    depth = customers.select("customer_id", "taste", (F.col("products_owned") + k).alias("depth"))
+def _head_offers(owned: DataFrame, asks: DataFrame, head: DataFrame, k: int) -> DataFrame:
+    """Add ``offers``: in order, up to ``k`` products of the ranking's ``head`` that aren't owned.
+
+    The head has a fixed length for each taste, which bounds both lists and the broadcasts.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("place", "stock_code")))["stock_code"]
+    ranked = F.broadcast(head.groupBy("taste").agg(in_order.alias("ranked")))
+    taken = (
+        owned.join(F.broadcast(head), "stock_code", "semi")
+        .groupBy("customer_id")
+        .agg(F.collect_list("stock_code").alias("taken"))
+    )
+    offers = F.slice(F.array_except("ranked", F.coalesce("taken", F.array())), 1, k)
+    joined = asks.join(taken, "customer_id", "left").join(ranked, "taste")
+    return joined.select(*asks.columns, offers.alias("offers"))
+
+
+def _deep_offers(owned: DataFrame, asks: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
+    """Someone who owns n products finds ``k`` new ones among the first n + k of any ranking."""
+    depth = asks.select(*ASK, (F.col("products_owned") + k).alias("depth"))
     new = (
         repeat_rows(depth, "depth", "place")
-        .join(broadcast_if_small(ranking), ["taste", "place"])
-        .join(owned, OWNERSHIP, "anti")
+        .join(ranking, ["taste", "place"])
+        .join(narrowed_to(owned, asks.select("customer_id")), OWNERSHIP, "anti")
     )
-    best = top_per_group(new, ["customer_id"], ["place"], k, "suggestion_rank")
-    return best.select("customer_id", "suggestion_rank", "stock_code", "score")
+    return top_per_group(new, ASK, ["place"], k, "suggestion_rank")
 
 
-def count_successes(suggested: DataFrame, baseline: DataFrame, bought: DataFrame) -> DataFrame:
-    """One row: how many of the model's and of the baseline's suggestions were then ``bought``."""
-    both = suggested.withColumn("by_model", F.lit(True)).union(
-        baseline.withColumn("by_model", F.lit(False))
+def suggest(
+    owned: DataFrame, asks: DataFrame, ranking: DataFrame, k: int, head_places: int = HEAD_PLACES
+) -> DataFrame:
+    """For each customer and taste in ``asks``, the first ``k`` ranked products that they don't own.
+
+    The head of the ranking serves nearly everyone. The whole of it is searched for the few who own
+    too much of that.
+    """
+    head = ranking.where(F.col("place") <= head_places)
+    tried, is_served = checkpoint(_head_offers(owned, asks, head, k)), F.size("offers") == k
+    from_head = (
+        tried.where(is_served)
+        .select(*ASK, F.posexplode("offers").alias("position", "stock_code"))
+        .join(F.broadcast(head), ["taste", "stock_code"])
+        .select(*ASK, (F.col("position") + 1).alias("suggestion_rank"), "stock_code", "score")
     )
-    return both.join(bought, OWNERSHIP, "semi").agg(
-        F.count_if("by_model").alias("model_successes"),
-        F.count_if(~F.col("by_model")).alias("baseline_successes"),
+    from_depth = checkpoint(_deep_offers(owned, tried.where(~is_served), ranking, k))
+    return from_head.union(from_depth.select(from_head.columns))
+
+
+def count_successes(suggested: DataFrame, bought: DataFrame) -> DataFrame:
+    """One row: how many of the model's and of the baseline's suggestions were then ``bought``."""
+    return suggested.join(bought, OWNERSHIP, "semi").agg(
+        F.count_if(F.col("taste") != EVERYONE).alias("model_successes"),
+        F.count_if(F.col("taste") == EVERYONE).alias("baseline_successes"),
     )
 
 
@@ -116,20 +149,19 @@ def learn_and_suggest(
     ``folder`` gets the clustering, the rankings, and a report of how many suggestions were bought
     later, for the model and for a baseline that offers everyone the most widely bought products.
     """
-    spark, firsts = purchases.sparkSession, checkpoint(first_purchases(purchases))
+    firsts = checkpoint(first_purchases(purchases))
     is_known = F.col("first_day") < F.lit(train_before)
     owned, bought_later = firsts.where(is_known).select(*OWNERSHIP), firsts.where(~is_known)
     baskets = checkpoint(_baskets(owned))
-    customers = everyone = baskets.drop("basket").withColumn("taste", F.lit(EVERYONE))
+    customers = baskets.drop("basket").withColumn("taste", F.lit(0))
     if not baskets.isEmpty():
         model = train_tastes(baskets)
         model.write().overwrite().save(f"{folder}/model")
-        customers = checkpoint(model.transform(baskets).select(*everyone.columns))
+        customers = checkpoint(model.transform(baskets).select(*customers.columns))
 
     ranking = rank_products(owned, customers)
     write_parquet(ranking, f"{folder}/ranking")
-    suggested, baseline = concurrently(
-        spark, lambda group: checkpoint(suggest(owned, group, ranking, k)), [customers, everyone]
-    )
-    save_report(count_successes(suggested, baseline, bought_later), folder)
-    return suggested
+    asks = customers.withColumn("taste", F.explode(F.array("taste", F.lit(EVERYONE))))
+    suggested = suggest(owned, asks, ranking, k)
+    save_report(count_successes(suggested, bought_later), folder)
+    return suggested.where(F.col("taste") != EVERYONE).drop("taste")

@@ -13,21 +13,28 @@ from starmart.operators.validation import all_present
 
 
 def monthly_by_country(purchases: DataFrame) -> DataFrame:
-    """Revenue, returns, invoices and buyers per month and country, beside the month before."""
+    """Revenue, returns, invoices and buyers per month and country, beside the month before.
+
+    Customers and invoices are each reduced to one row straight from the scan, which shuffles less
+    than two distinct counts in one aggregation.
+    """
     month = F.trunc(utc_day(F.col("invoice_date")), "month").alias("invoice_month")
+    dated = purchases.where(F.isnotnull("invoice_date"))
+    invoices = dated.select(month, "country", "invoice_number").distinct()
+    customers = dated.groupBy(month, "country", "customer_id").agg(
+        money.spent().alias("amount"), money.spent(F.col("quantity") < 0).alias("returned")
+    )
     in_time = Window.partitionBy("country").orderBy("invoice_month")
     follows_directly = F.lag("invoice_month").over(in_time) == F.add_months("invoice_month", -1)
     previous_amount = F.when(follows_directly, F.lag("amount_spent").over(in_time))
     return (
-        purchases.where(F.isnotnull("invoice_date"))
-        .groupBy(month, "country", "invoice_number", "customer_id")
-        .agg(money.spent().alias("amount"), money.spent(F.col("quantity") < 0).alias("returned"))
+        customers.unionByName(invoices, allowMissingColumns=True)
         .groupBy("invoice_month", "country")
         .agg(
             money.or_zero(F.sum("amount")).alias("amount_spent"),
             money.or_zero(F.sum("returned")).alias("returned_amount"),
-            F.count_distinct("invoice_number").alias("invoices"),
-            F.count_distinct("customer_id").alias("customers"),
+            F.count("invoice_number").alias("invoices"),
+            F.count("customer_id").alias("customers"),
         )
         .withColumn("previous_amount", previous_amount)
     )

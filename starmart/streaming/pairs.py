@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.text import KEYWORD
-from starmart.operators.joins import hot_keys, salted_join
+from starmart.operators.joins import narrowed_to
+from starmart.plans.matching import review_log_pairs
 from starmart.plans.reviews import flag_reviews
 from starmart.schemas import LOGS, RAW_REVIEWS
 from starmart.sinks import tables
@@ -23,20 +24,19 @@ _LOG_COLUMNS = ("review_id", "log_date", "device", "os", "location", "browser")
 
 
 def _new_pairs(arrivals: DataFrame, batch: str) -> DataFrame:
-    """The pairs that ``batch`` completes: its reviews with any log, its logs with older reviews."""
+    """The pairs that ``batch`` completes, which are those with at least one side in it."""
     is_new, is_review = F.col("batch") == batch, F.col("is_review")
-    low, high = arrivals.where(is_new).agg(F.min("review_id"), F.max("review_id")).first()
+    new_ids = arrivals.where(is_new).select("review_id")
+    low, high = new_ids.agg(F.min("review_id"), F.max("review_id")).first()
     # Ids rise with time, so this range lets the scan skip most of the earlier files.
-    arrivals = arrivals.where(F.col("review_id").between(low, high))
-    reviews, logs = arrivals.where(is_review), arrivals.where(~is_review)
-    hot = hot_keys("review_id", reviews, logs)
-
-    def pairs(some_reviews: DataFrame, some_logs: DataFrame) -> DataFrame:
-        sides = some_reviews.select(*_REVIEW_COLUMNS), some_logs.select(*_LOG_COLUMNS)
-        return salted_join(*sides, "review_id", *hot)
-
-    of_new_reviews = pairs(reviews.where(is_new), logs)
-    return of_new_reviews.union(pairs(reviews.where(~is_new), logs.where(is_new)))
+    concerned = narrowed_to(arrivals.where(F.col("review_id").between(low, high)), new_ids)
+    reviews = concerned.where(is_review).select(*_REVIEW_COLUMNS, is_new.alias("is_new_review"))
+    logs = concerned.where(~is_review).select(*_LOG_COLUMNS, is_new.alias("is_new_log"))
+    return (
+        review_log_pairs(reviews, logs)
+        .where(F.col("is_new_review") | F.col("is_new_log"))
+        .drop("is_new_review", "is_new_log")
+    )
 
 
 def match_reviews_with_logs(

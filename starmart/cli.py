@@ -86,6 +86,23 @@ COMMANDS = (
     segments.assign_segments,
 )
 
+# A parameter's name means the same in every command. The command's own text tells the rest.
+OPTION_HELP = {
+    "archive": "folder that loaded files are moved to",
+    "data_dir": "folder of tables, each stored as NAME.parquet",
+    "export": "folder for the CSV files",
+    "file_format": "of the staged files: csv or parquet",
+    "keyword": "the token that makes a review positive",
+    "model_dir": "folder to save the model in; a scratch folder by default",
+    "quarantine": "warehouse table for the rejected rows, as schema.table",
+    "raw": "folder of delivered files",
+    "run_date": "as yyyy-mm-dd",
+    "schema": "the warehouse schema that holds the tables",
+    "stage": "folder of staged files",
+    "strict": "fail on the first bad row, before anything is changed",
+    "table": "as schema.table",
+}
+
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job, eval_str=True).parameters.values())
@@ -98,6 +115,7 @@ def _kind(parameter: inspect.Parameter) -> type:
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, kind = f"--{parameter.name.replace('_', '-')}", _kind(parameter)
+    about = OPTION_HELP.get(parameter.name, "")
     if kind is Database:
         parser.add_argument(flag, required=True, metavar="JDBC_URL")
         parser.add_argument("--properties", type=Path, help="JSON file of connection properties")
@@ -109,12 +127,12 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     elif kind is DataFrame:
         parser.add_argument(flag, required=True, help="schema.table, or a path to Parquet")
     elif kind is bool:
-        parser.add_argument(flag, action="store_true")
+        parser.add_argument(flag, action="store_true", help=about)
     elif kind is not SparkSession:
         read = date.fromisoformat if kind is date else kind
         required = parameter.default is parameter.empty
-        shown = None if required or parameter.default is None else "default: %(default)s"
-        parser.add_argument(flag, type=read, required=required, help=shown)
+        default = "" if required or parameter.default is None else " (default: %(default)s)"
+        parser.add_argument(flag, type=read, required=required, help=about + default)
         parser.set_defaults(**{parameter.name: parameter.default})
 
 
@@ -172,14 +190,14 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Missing input and a refused strict load give the exit status 1."""
+    """Run one command. Missing input, an occupied output and a refused load give status 1."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
     spark = build_session(f"starmart {options.job.__name__}", settings=dict(options.conf or []))
     try:
         run(spark, options)
-    except (FileNotFoundError, RejectedRowsError) as error:
+    except (FileNotFoundError, FileExistsError, RejectedRowsError) as error:
         log.error("%s", error)
         return 1
     return 0

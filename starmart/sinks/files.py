@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from starmart import storage
 from starmart.operators.partitions import clustered, missing_rows
 from starmart.sources.csv import DIALECT
 
+# What a write that stopped half-way leaves in its folder.
+_OUTPUT_PREFIXES = ("part-", "_temporary", "__magic", ".spark-staging")
 _TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX"
 # Most readers cannot split a CSV file whose values span lines, so no file grows beyond this.
 ROWS_PER_CSV_FILE = 1_000_000
 
 
+def _replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces earlier output, but never the files of a mistyped ``folder``."""
+    spark = rows.sparkSession
+    if not storage.is_complete(spark, folder):
+        for name in storage.child_names(spark, folder):
+            if not name.startswith(_OUTPUT_PREFIXES):
+                raise FileExistsError(f"Will not replace {folder}: {name} is not earlier output")
+    return rows.write.mode("overwrite")
+
+
 def write_parquet(rows: DataFrame, folder: str) -> None:
     """Write ``rows`` as Parquet, replacing earlier output."""
-    rows.write.mode("overwrite").parquet(folder)
+    _replacing(rows, folder).parquet(folder)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -28,7 +40,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     if len(rows.columns) == 1:
         complaint = f"Cannot write a null as the only field of a CSV line in {folder}"
         rows = rows.where(F.assert_true(rows[0].isNotNull(), complaint).isNull())
-    writer = rows.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=ROWS_PER_CSV_FILE)
+    writer = _replacing(rows, folder).options(**DIALECT, maxRecordsPerFile=ROWS_PER_CSV_FILE)
     writer.csv(folder, lineSep="\n", timestampFormat=_TIMESTAMP_FORMAT)
 
 

@@ -77,12 +77,16 @@ class KeyedTable:
         return self.append(missing.drop(partition), change_id)
 
     def upsert(self, rows: DataFrame, change_id: str) -> None:
-        """Let ``rows``, one per key, replace all stored rows of their keys or else be inserted."""
-        changes, partition = self._admit(rows, change_id), self.partitioning.column
+        """Let ``rows``, one per key, replace all stored rows of their keys or else be inserted.
+
+        ``rows`` are read exactly once even if the change is already applied, because a stream saves
+        its state only as its batch is read.
+        """
+        partition = self.partitioning.column
+        changes, entered = pin_with_partitions(self._admit(rows, change_id), partition)
         stored = self.read()
         if self.has_applied(change_id):
             return
-        changes, entered = pin_with_partitions(changes, partition)
         changed_keys = broadcast_if_small(changes.select(*self.keys))
         left = set()
         if not self.partitioning.follows_key:
@@ -100,11 +104,11 @@ class KeyedTable:
 
     def add(self, rows: DataFrame, change_id: str) -> None:
         """Add the measures of ``rows``, which are all their other columns, to the stored totals."""
-        changes, partition = self._admit(rows, change_id), self.partitioning.column
+        partition = self.partitioning.column
+        changes, entered = pin_with_partitions(self._admit(rows, change_id), partition)
         stored = self.read()
         if self.has_applied(change_id):
             return
-        changes, entered = pin_with_partitions(changes, partition)
         measures = [field for field in rows.schema if field.name not in self.keys]
         is_new = F.col("change_id") == change_id
         totals = (

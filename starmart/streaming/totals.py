@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart import storage
 from starmart.functions.text import KEYWORD
 from starmart.plans.purchases import daily_spend
 from starmart.plans.reviews import user_totals
@@ -42,8 +41,7 @@ def keep_daily_revenue(
     def store(changed: DataFrame, name: str) -> None:
         by_month = Partitioning("invoice_month", F.trunc("invoice_day", "month"))
         revenue = KeyedTable(changed.sparkSession, table, ["invoice_day", "country"], by_month)
-        # The state is saved only as the batch is read, so read it even if it is already stored.
-        revenue.upsert(storage.checkpoint(changed), name)
+        revenue.upsert(changed, name)
 
     totals = daily_spend(watch.rows(spark, purchases, PURCHASES), "country")
     return watch.start(totals, store, mode="update")

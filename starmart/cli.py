@@ -72,6 +72,7 @@ COMMANDS = (
     staging.stage_ratings,
     warehouse.load_warehouse,
     warehouse.build_warehouse,
+    warehouse.audit_fact,
     dimensions.extend_dimensions,
     dimensions.audit_lookups,
     logs.import_log_history,

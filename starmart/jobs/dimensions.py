@@ -17,13 +17,32 @@ from starmart.session import concurrently
 from starmart.sinks import tables
 
 
+def _stored_members(spark: SparkSession, schema: str, dimension: Dimension) -> DataFrame:
+    return plan.as_members(tables.read_table(spark, f"{schema}.{dimension.name}"), dimension)
+
+
+def _together(members: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), members)
+
+
+def _absent(spark: SparkSession, schema: str, dimensions: Sequence[Dimension]) -> list[Dimension]:
+    return [d for d in dimensions if not tables.table_exists(spark, f"{schema}.{d.name}")]
+
+
 def read_members(spark: SparkSession, schema: str) -> DataFrame:
     """The four stored attribute dimensions as one table of members."""
-    stored = (
-        plan.as_members(tables.read_table(spark, f"{schema}.{dimension.name}"), dimension)
-        for dimension in ATTRIBUTE_DIMENSIONS
-    )
-    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), stored)
+    return _together([_stored_members(spark, schema, d) for d in ATTRIBUTE_DIMENSIONS])
+
+
+def members_for_fact(logs: DataFrame, table: str) -> DataFrame:
+    """The members whose ids the fact ``table`` must use: those of the dimensions in its schema.
+
+    A dimension that the schema lacks is numbered as if it were created from ``logs``.
+    """
+    spark, schema = logs.sparkSession, table.partition(".")[0]
+    absent = _absent(spark, schema, ATTRIBUTE_DIMENSIONS)
+    stored = [_stored_members(spark, schema, d) for d in ATTRIBUTE_DIMENSIONS if d not in absent]
+    return _together([*stored, plan.number_members(logs, absent)] if absent else stored)
 
 
 def create_date_dimension(logs: DataFrame, schema: str) -> DataFrame:
@@ -37,7 +56,7 @@ def create_dimensions(
 ) -> None:
     """Create those attribute dimensions from ``logs`` that are absent, and leave the others."""
     spark = logs.sparkSession
-    absent = [d for d in dimensions if not tables.table_exists(spark, f"{schema}.{d.name}")]
+    absent = _absent(spark, schema, dimensions)
     if not absent:
         return
     members = plan.number_members(logs, absent)

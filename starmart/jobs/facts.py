@@ -1,7 +1,7 @@
 """The stored facts of a warehouse schema, built straight from purchases, raw reviews and logs.
 
-The attribute ids are those that dimensions built from the same logs have. ``run_date`` becomes
-``insert_date`` and is today in UTC by default.
+The attribute ids are those of the schema's dimensions, or else those that dimensions built from the
+same logs would have. ``run_date`` becomes ``insert_date`` and is today in UTC by default.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from starmart.functions.text import KEYWORD
-from starmart.plans.dimensions import number_members
+from starmart.jobs.dimensions import members_for_fact
 from starmart.plans.facts import customer_fact, review_fact
 from starmart.plans.reviews import flag_reviews, measure_hits, measure_reviews
 from starmart.sinks import tables
@@ -28,8 +28,8 @@ def create_customer_fact(
     """Create the fact over all combinations of purchases and keyword hits, unless it exists."""
 
     def build() -> DataFrame:
-        measured = measure_hits(reviews, keyword)
-        return customer_fact(purchases, measured, logs, number_members(logs), run_date)
+        measured, members = measure_hits(reviews, keyword), members_for_fact(logs, table)
+        return customer_fact(purchases, measured, logs, members, run_date)
 
     return tables.create_table_from(logs.sparkSession, table, build)
 
@@ -49,7 +49,8 @@ def replace_uninflated_fact(
     the share of positive ones.
     """
     measured = (measure_reviews if every_review else measure_hits)(reviews, keyword)
-    fact = customer_fact(purchases, measured, logs, number_members(logs), run_date, multiply=False)
+    members = members_for_fact(logs, table)
+    fact = customer_fact(purchases, measured, logs, members, run_date, multiply=False)
     return tables.replace_table(fact, table)
 
 
@@ -57,5 +58,5 @@ def replace_review_fact(
     reviews: DataFrame, logs: DataFrame, table: str, keyword: str = KEYWORD
 ) -> DataFrame:
     """Write the fact with one row per logged review, which can be sliced by date."""
-    fact = review_fact(flag_reviews(reviews, keyword), logs, number_members(logs))
+    fact = review_fact(flag_reviews(reviews, keyword), logs, members_for_fact(logs, table))
     return tables.replace_table(fact, table)

@@ -18,7 +18,7 @@ from starmart.jobs.loading import LoadReport, refill_table, refresh_table
 from starmart.jobs.transfers import export_table
 from starmart.operators.validation import split_required
 from starmart.plans.dimensions import DATE, logs_on_known_days
-from starmart.plans.facts import customer_fact
+from starmart.plans.facts import customer_fact, fact_drift
 from starmart.plans.reviews import measure_staged
 from starmart.session import at_once, concurrently
 from starmart.sinks import tables
@@ -125,3 +125,12 @@ def build_warehouse(
     fact = f"{schema}.{FACT_TABLE}"
     tables.create_table_from(spark, fact, lambda: fact_from_tables(spark, schema, run_date))
     export_table(spark, fact, export)
+
+
+def audit_fact(spark: SparkSession, schema: str) -> DataFrame:
+    """List the rows in which the stored fact differs from one built from the tables as they are.
+
+    A fact that is only created if absent falls behind with every later load; this shows how far.
+    """
+    stored = tables.read_table(spark, f"{schema}.{FACT_TABLE}")
+    return fact_drift(stored, fact_from_tables(spark, schema))

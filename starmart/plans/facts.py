@@ -65,6 +65,30 @@ def customer_fact(
     return fact.select(*FACT_KEY, *FACT_MEASURES, insert_date)
 
 
+def fact_drift(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """The keys at which a ``stored`` customer fact differs from the ``current`` one.
+
+    ``drift`` says whether the stored row is 'missing', 'outdated' or 'surplus'. Each measure is
+    given twice, prefixed ``stored_`` and ``current_``.
+    """
+
+    def measures(fact: DataFrame, side: str) -> DataFrame:
+        return fact.select(*FACT_KEY, F.struct(*FACT_MEASURES).alias(side))
+
+    drift = F.when(F.isnull("stored"), "missing").when(F.isnull("current"), "surplus")
+    side_by_side = [
+        F.col(side)[name].alias(f"{side}_{name}")
+        for name in FACT_MEASURES
+        for side in ("stored", "current")
+    ]
+    return (
+        measures(stored, "stored")
+        .join(measures(current, "current"), list(FACT_KEY), "full")
+        .where(~F.col("stored").eqNullSafe(F.col("current")))
+        .select(*FACT_KEY, drift.otherwise("outdated").alias("drift"), *side_by_side)
+    )
+
+
 def review_fact(flagged: DataFrame, logs: DataFrame, members: DataFrame) -> DataFrame:
     """One row per flagged review and complete log of it, with the ids of all five dimensions."""
     logged = logs.where(is_complete_log()).select("log_id", DATE.attribute, *ATTRIBUTES)

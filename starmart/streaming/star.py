@@ -7,15 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart import storage
-from starmart.jobs.dimensions import extend_dimensions, read_members
+from starmart.jobs.dimensions import extend_dimensions, members_for_fact, read_members
 from starmart.operators.joins import broadcast_if_small, join_nulls_equal
-from starmart.plans.dimensions import (
-    ATTRIBUTES,
-    MEMBER_KEY,
-    dimension_values,
-    look_up_ids,
-    number_members,
-)
+from starmart.plans.dimensions import ATTRIBUTES, MEMBER_KEY, dimension_values, look_up_ids
 from starmart.plans.facts import FACT_KEY, FACT_MEASURES, join_spend, review_activity
 from starmart.plans.purchases import customer_spend
 from starmart.plans.reviews import measure_hits
@@ -53,12 +47,11 @@ def keep_fact_current(
 ) -> StreamingQuery:
     """Add the purchases that land in the folder ``purchases`` to the stored customer fact.
 
-    The reviews and logs stand still, so their activity is worked out once, under the ids that
-    dimensions built from ``logs`` have. The fact is linear in the purchases: the fact of a batch
-    alone is just what has to be added.
+    The reviews and logs stand still, so their activity is worked out once. The fact is linear in
+    the purchases: the fact of a batch alone is just what has to be added.
     """
     activity = review_activity(measure_hits(reviews), logs)
-    activity = storage.checkpoint(look_up_ids(activity, number_members(logs)))
+    activity = storage.checkpoint(look_up_ids(activity, members_for_fact(logs, table)))
 
     def store(batch: DataFrame, name: str) -> None:
         spend = broadcast_if_small(customer_spend(batch))

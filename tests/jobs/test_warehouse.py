@@ -2,15 +2,17 @@ from datetime import UTC, datetime
 
 import pytest
 
-from starmart.jobs import facts, warehouse
+from starmart.jobs import dimensions, facts, warehouse
 from starmart.jobs.queries import SNAPSHOT_DATE
 from starmart.jobs.sql import FACT_MOVIE_ANALYTICS
 from starmart.operators.validation import RejectedRowsError
+from starmart.plans.dimensions import DEVICES
 from starmart.plans.reviews import keyword_occurrences
 from starmart.sinks import tables
 from starmart.sinks.files import write_csv
 from starmart.sources.csv import read_csv_typed
 from starmart.sources.datasets import read_datasets
+from tests.made_up import BIG_ID
 from tests.support import assert_matches_sql, assert_rows, stopping_at, tuples
 
 
@@ -69,3 +71,21 @@ def test_the_fact_is_dated_today_by_default_and_created_only_once(inputs, schema
 def test_the_uninflated_fact_replaces_earlier_content(inputs, schema):
     assert not facts.replace_uninflated_fact(*inputs, f"{schema}.fact").isEmpty()
     assert facts.replace_uninflated_fact(*inputs, f"{schema}.fact", keyword="unheard").isEmpty()
+
+
+def test_a_fact_takes_its_ids_from_the_dimensions_that_its_schema_has(inputs, schema):
+    _, reviews, logs = inputs
+    dimensions.create_dimensions(logs.where("device = 'Tablet'"), schema, [DEVICES])
+    fact = facts.replace_review_fact(reviews, logs, f"{schema}.fact")
+    assert_rows(fact.select("review_id", "id_dim_devices", "id_dim_os"), [(13, 1, 3), (14, 1, 2)])
+
+
+def test_the_audit_shows_how_the_fact_fell_behind(spark, inputs, stage, schema, tmp_path):
+    def build_from(purchases):
+        write_csv(purchases, f"{stage}/user_purchase")
+        warehouse.build_warehouse(spark, stage, schema, f"{tmp_path}/export")
+        return warehouse.audit_fact(spark, schema).select("customerid", "drift").distinct()
+
+    assert_rows(build_from(inputs[0].where("customer_id <> 3")), [])
+    drifted = build_from(inputs[0].where("customer_id <> 1 AND NOT detail <=> 'NULL'"))
+    assert_rows(drifted, [(1, "surplus"), (3, "missing"), (BIG_ID, "outdated")])

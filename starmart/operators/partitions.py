@@ -9,24 +9,25 @@ from pyspark.sql import functions as F
 
 from starmart import storage
 from starmart.operators.joins import narrowed_to
-from starmart.session import split_bytes
 
 # The values of a partition column as text, one for each folder.
 PartitionNames = set[str | None]
+# By default Spark cuts no file into splits smaller than this.
+_MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a ``scan`` of a few small files out to all cores, ahead of costly work on each row.
 
-    A Parquet row group is read by one task, so such a table would leave most cores idle. A table
-    with a file or a full split for every core is left as it is, and never shuffled.
+    A few megabytes of Parquet can hold a lot of such work, yet Spark gives them to one task. A
+    table with a file or a split for every core is left as it is, and never shuffled.
     """
     spark, files = scan.sparkSession, scan.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     if len(files) >= cores:
         return scan
     size = sum(storage.size_bytes(spark, unquote(file)) for file in files)
-    return scan.repartition(cores) if 0 < size < cores * split_bytes(spark) else scan
+    return scan.repartition(cores) if 0 < size < cores * _MIN_SPLIT_BYTES else scan
 
 
 def clustered(rows: DataFrame, partition: str) -> DataFrame:

@@ -100,7 +100,7 @@ class KeyedTable:
             .drop("_effect")
         )
         kept = self._join(touched, changed_keys, "anti")
-        self._rewrite(kept.unionByName(marked), change_id, may_empty=left)
+        self._rewrite(clustered(kept.unionByName(marked), partition), change_id, may_empty=left)
 
     def add(self, rows: DataFrame, change_id: str) -> None:
         """Add the measures of ``rows``, which are all their other columns, to the stored totals."""
@@ -114,6 +114,8 @@ class KeyedTable:
         totals = (
             in_partitions(stored, partition, entered)
             .unionByName(changes)
+            # This one shuffle brings each key's two rows together and each partition's files too.
+            .repartitionByRange(partition, *self.keys)
             .groupBy(*self.keys, partition)
             .agg(
                 *(F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures),
@@ -144,7 +146,7 @@ class KeyedTable:
         """Replace the partitions of ``content``, and clear those of ``may_empty`` that it lacks."""
         partition = self.partitioning.column
         with storage.working_folder(self.spark, f"{self._journal}/staged") as staged:
-            clustered(content, partition).write.parquet(f"{staged}/rows")
+            content.write.parquet(f"{staged}/rows")
             emptied = may_empty and may_empty - partitions_of(self._staged_rows(staged), partition)
             change = {"id": change_id, "emptied": list(emptied)}
             storage.write_note(self.spark, f"{staged}/change.json", json.dumps(change))

@@ -73,6 +73,8 @@ class KeyedTable:
         """Add the distinct ``rows`` that equal no stored row. No stored file is rewritten."""
         partition = self.partitioning.column
         offered = self._admit(rows, change_id).select(*rows.columns, partition)
+        # A run may have stopped between storing a new partition and entering it in the catalog.
+        self.spark.catalog.recoverPartitions(self.name)
         missing = missing_rows(offered, self.read(), partition)
         return self.append(missing.drop(partition), change_id)
 
@@ -170,7 +172,8 @@ class KeyedTable:
         return f"{self._journal}/applied/{quote(change_id, safe='')}.done"
 
     def _staged_rows(self, staged: str) -> DataFrame:
-        return self.spark.read.schema(self.spark.table(self.name).schema).parquet(f"{staged}/rows")
+        columns = tables.read_table(self.spark, self.name).schema
+        return self.spark.read.schema(columns).parquet(f"{staged}/rows")
 
 
 def bucketed_table(spark: SparkSession, name: str, keys: Sequence[str]) -> KeyedTable:

@@ -44,6 +44,18 @@ def test_copies_of_one_row_are_shared_among_tasks(spark):
     assert len(shares) > 2 and max(shares) <= 0.6 * sum(shares)
 
 
+def test_the_order_in_which_rows_arrive_does_not_change_their_tasks(spark):
+    rows = [(1, n // 3) for n in range(300)]
+
+    def placed(arriving):
+        left = frame(spark, "key bigint, a int", arriving).coalesce(1)
+        joined = salted_join(left, frame(spark, "key bigint", [(1,)]), "key", {1: 16})
+        return joined.withColumn("task", F.spark_partition_id())
+
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert_rows(placed(rows[::-1]), tuples(placed(rows)))
+
+
 def test_only_inner_and_left_joins_can_be_salted(spark):
     with pytest.raises(ValueError, match="full"):
         salted_join(spark.range(1), spark.range(1), "id", {}, how="full")

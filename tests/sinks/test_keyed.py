@@ -47,11 +47,12 @@ def test_a_change_that_stopped_is_applied_once_by_the_rerun(spark, schema, step)
     assert_rows(table.read().select("key", "n"), [("a", 3)])
 
 
-def test_a_move_that_stopped_half_way_is_finished_by_the_next_read(spark, schema):
+def test_a_move_that_stopped_half_way_is_finished_by_a_read_in_a_new_catalog(spark, schema):
     table = by_tens(spark, schema)
     table.append(frame(spark, ROW, [("a", 1)]), "history")
     with stopping_at("starmart.sinks.tables.clear_partition"):
         table.upsert(frame(spark, ROW, [("a", 11)]), "move")
+    spark.sql(f"DROP TABLE {table.name}")
     assert_rows(table.read_after("move"), [("a", 11, "updated")])
 
 
@@ -62,3 +63,11 @@ def test_only_missing_rows_are_appended(spark, schema):
     assert table.append_missing(offered, "first") == 2
     assert table.append_missing(offered, "second") == 0
     assert_rows(table.read().select("key", "n"), [("a", 1), (None, None), ("a", 2), ("", None)])
+
+
+def test_rows_that_were_stored_but_never_reached_the_catalog_are_not_doubled(spark, schema):
+    table, offered = by_tens(spark, schema), frame(spark, ROW, [("a", 11)])
+    table.append_missing(offered, "first")
+    spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (tens = 1)")
+    table.append_missing(offered, "again")
+    assert_rows(table.read().select("key", "n"), [("a", 11)])

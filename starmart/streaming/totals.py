@@ -1,4 +1,9 @@
-"""Running totals, kept current in stored tables."""
+"""Running totals, kept current in stored tables.
+
+Rows count however late they come, so no watermark could ever close a total. The table is therefore
+the only state: each batch is totalled on its own and added to it. A streaming aggregation would
+keep a second copy of the table, and Spark would run all its batches without adaptive execution.
+"""
 
 from __future__ import annotations
 
@@ -17,10 +22,7 @@ from starmart.streaming.watch import Watch
 def keep_review_scores(
     spark: SparkSession, reviews: str, table: str, watch: Watch, keyword: str = KEYWORD
 ) -> StreamingQuery:
-    """Classify the reviews that land in the folder ``reviews`` and add them to each user's totals.
-
-    Users grow without bound, so the table is the only state and each batch is added to it.
-    """
+    """Classify the reviews that land in the folder ``reviews`` and keep each user's totals."""
 
     def store(batch: DataFrame, name: str) -> None:
         scores = bucketed_table(batch.sparkSession, table, ["user_id"])
@@ -34,14 +36,13 @@ def keep_daily_revenue(
 ) -> StreamingQuery:
     """Keep revenue per UTC day and country current from the folder ``purchases``.
 
-    The state is one row per day and country, small enough to need no watermark, so an invoice
-    counts towards its day however late it comes. Only the months that change are rewritten.
+    A late invoice corrects its own day, and only the months that change are rewritten.
     """
 
-    def store(changed: DataFrame, name: str) -> None:
+    def store(batch: DataFrame, name: str) -> None:
         by_month = Partitioning("invoice_month", F.trunc("invoice_day", "month"))
-        revenue = KeyedTable(changed.sparkSession, table, ["invoice_day", "country"], by_month)
-        revenue.upsert(changed, name)
+        revenue = KeyedTable(batch.sparkSession, table, ["invoice_day", "country"], by_month)
+        revenue.add(daily_spend(batch, "country"), name)
 
-    totals = daily_spend(watch.rows(spark, purchases, PURCHASES), "country")
-    return watch.start(totals, store, mode="update")
+    stream = watch.rows(spark, purchases, PURCHASES)
+    return watch.start(stream.select("invoice_date", "country", "quantity", "unit_price"), store)

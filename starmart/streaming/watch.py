@@ -49,9 +49,7 @@ class Watch:
         reader = self._reader(spark, folder).option("ignoreMissingFiles", files_may_leave)
         return locate_lines(reader.options(**TEXT_OPTIONS).text(folder))
 
-    def start(
-        self, stream: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, store: Callable[[DataFrame, str], None]) -> StreamingQuery:
         """Call ``store(batch, name)`` for each batch of ``stream``.
 
         After a stop the unfinished batch comes again under the same name, so ``store`` must have
@@ -63,7 +61,7 @@ class Watch:
             store(batch, f"{json.loads(identity)['id']}-{number}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
+        writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
         return writer.foreachBatch(on_batch).trigger(**trigger).start()
 
 

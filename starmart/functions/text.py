@@ -16,25 +16,30 @@ from pyspark.sql import functions as F
 KEYWORD = "good"
 
 
+def lowered(text: Column) -> Column:
+    """``text`` in lower case by Unicode's rules. Plain ``lower`` follows the JVM's language."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def tokens(text: Column) -> Column:
     """The tokens of ``text`` in order, as ``pyspark.ml.feature.Tokenizer`` gives them.
 
     Leading and inner empty tokens stay and trailing ones go. Unlike the transformer, this is
     code-generated and gives null for null text.
     """
-    trimmed = F.rtrim(F.lower(text), F.lit(string.whitespace))
+    trimmed = F.rtrim(lowered(text), F.lit(string.whitespace))
     nothing = F.array().cast("array<string>")
     return F.when(text.rlike(r"\A\s++\z"), nothing).otherwise(F.split(trimmed, r"\s"))
 
 
 def words(text: Column) -> Column:
     """The tokens of ``text`` that are not empty."""
-    return F.array_remove(F.split(F.lower(text), r"\s"), "")
+    return F.array_remove(F.split(lowered(text), r"\s"), "")
 
 
 def bare_words(text: Column) -> Column:
     """The lower-cased words of ``text`` without punctuation or HTML breaks; none for null text."""
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"<br ?/?>", " ")
+    plain = F.regexp_replace(lowered(F.coalesce(text, F.lit(""))), r"<br ?/?>", " ")
     return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]++(?:'\p{L}++)?"), 0)
 
 
@@ -54,7 +59,7 @@ def _whole_token(keyword: str) -> str:
 
 def keyword_matches(text: Column, keyword: str = KEYWORD) -> Column:
     """An array with one entry for each token of ``text`` that equals ``keyword``."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_whole_token(keyword)), 0)
+    return F.regexp_extract_all(lowered(text), F.lit(_whole_token(keyword)), 0)
 
 
 def keyword_hits(text: Column, keyword: str = KEYWORD) -> Column:
@@ -64,4 +69,4 @@ def keyword_hits(text: Column, keyword: str = KEYWORD) -> Column:
 
 def has_keyword(text: Column, keyword: str = KEYWORD) -> Column:
     """Whether any token of ``text`` equals ``keyword``; false for null text."""
-    return F.coalesce(F.lower(text).rlike(_whole_token(keyword)), F.lit(False))
+    return F.coalesce(lowered(text).rlike(_whole_token(keyword)), F.lit(False))

@@ -7,7 +7,14 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.text import KEYWORD, has_keyword, keyword_hits, keyword_matches, tokens
+from starmart.functions.text import (
+    KEYWORD,
+    has_keyword,
+    keyword_hits,
+    keyword_matches,
+    lowered,
+    tokens,
+)
 from starmart.operators.joins import broadcast_if_small
 
 # A stop list up to this long travels inside the expression; a longer one is joined.
@@ -15,7 +22,7 @@ INLINE_STOP_WORDS = 5_000
 
 
 def _stop_list(stop_words: DataFrame) -> DataFrame:
-    return stop_words.where(F.isnotnull("word")).select(F.lower("word").alias("word"))
+    return stop_words.where(F.isnotnull("word")).select(lowered(F.col("word")).alias("word"))
 
 
 def _short_stop_list(stop_words: DataFrame, limit: int) -> list[str] | None:
@@ -68,11 +75,11 @@ def keyword_occurrences(
     reviews: DataFrame, keyword: str = KEYWORD, stop_words: DataFrame | None = None
 ) -> DataFrame:
     """One staged row for each occurrence of ``keyword``; none if the stop list removes it."""
-    found = reviews.withColumn("word", F.explode(keyword_matches(F.col("review_str"), keyword)))
+    matches = keyword_matches(F.col("review_str"), keyword)
     if stop_words is not None:
         is_kept = _stop_list(stop_words).where(F.col("word") == keyword.lower()).isEmpty()
-        found = found.where(F.lit(is_kept))
-    return _staged(found, F.lit(1))
+        matches = F.when(F.lit(is_kept), matches)
+    return _staged(reviews.withColumn("word", F.explode(matches)), F.lit(1))
 
 
 def keyword_reviews(reviews: DataFrame, keyword: str = KEYWORD) -> DataFrame:

@@ -2,7 +2,7 @@ import pytest
 from pyspark.ml.feature import Tokenizer
 
 from starmart.functions.text import bare_words, has_keyword, keyword_hits, tokens, words
-from tests.support import evaluate, frame, tuples
+from tests.support import evaluate, frame, jvm_default, tuples
 
 
 def test_tokens_are_those_of_the_ml_tokenizer(spark):
@@ -46,3 +46,8 @@ def test_a_keyword_is_taken_literally_and_in_any_case(spark):
 def test_a_keyword_must_be_one_token(spark, keyword):
     with pytest.raises(ValueError, match="single token"):
         evaluate(spark, lambda text: has_keyword(text, keyword), ["very good"])
+
+
+def test_the_language_of_the_jvm_changes_no_token(spark):
+    with jvm_default(spark, "Locale", "tr"):
+        assert evaluate(spark, tokens, ["THIS FILM café"]) == [("this", "film", "café")]

@@ -109,6 +109,18 @@ def setting(spark, name, value):
         spark.conf.set(name, before)
 
 
+@contextmanager
+def jvm_default(spark, kind, value):
+    """Change the JVM's own ``TimeZone`` or ``Locale``."""
+    holder = getattr(spark._jvm.java.util, kind)
+    before = holder.getDefault()
+    holder.setDefault(holder.getTimeZone(value) if kind == "TimeZone" else holder(value))
+    try:
+        yield
+    finally:
+        holder.setDefault(before)
+
+
 def tiny_splits(spark, size=64):
     """Make Spark cut even the smallest file into several splits."""
     return setting(spark, "spark.sql.files.maxPartitionBytes", str(size))

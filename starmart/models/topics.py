@@ -2,64 +2,81 @@
 
 from __future__ import annotations
 
+import json
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import bare_words
 from starmart.plans.reviews import drop_stop_tokens
-from starmart.storage import checkpoint
+from starmart.storage import checkpoint, write_note
 
-VOCABULARY_SIZE = 20_000
-# Words in a smaller share of the reviews are noise, and those in a greater share mere phrasing.
-RAREST_SHARE, COMMONEST_SHARE = 0.002, 0.1
-BATCHES = 20
-MIN_BATCH_REVIEWS = 1_000
+# Words are hashed into this many columns, so none is dropped however large the vocabulary grows.
+WORD_COLUMNS = 1 << 16
+# A word in a greater share of the reviews is mostly phrasing, and weighs less in proportion.
+FULL_WEIGHT_SHARE = 0.03
+PASSES = 12
 WORDS_PER_LABEL = 8
 
 
+class TopicModel(NamedTuple):
+    """What turns terms into topic weights, and the most likely words of each topic."""
+
+    pipeline: PipelineModel
+    labels: list[str]
+
+
 def review_terms(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Each review's words, without punctuation and stop words, as ``terms``."""
     terms = reviews.select("review_id", "user_id", bare_words(F.col("review_str")).alias("terms"))
     return drop_stop_tokens(terms, "terms", stop_words)
 
 
-def train(terms: DataFrame, topics: int = 10, seed: int = 1) -> PipelineModel | None:
-    """Fit the vocabulary and the topics; None if no word can tell the reviews apart."""
-    counter = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=RAREST_SHARE,
-        maxDF=COMMONEST_SHARE,
-    )
-    vocabulary = counter.fit(terms)
-    if not vocabulary.vocabulary:
+def train(terms: DataFrame, topics: int = 10, seed: int = 1) -> TopicModel | None:
+    """Fit the topics, with every review and word in every pass; None if there is no word."""
+    worded = terms.where(F.size("terms") > 0)
+    if worded.isEmpty():
         return None
-    counts = checkpoint(vocabulary.transform(terms).select("features"))
-    # The batches add up to one pass over the reviews, and to several over a small collection.
-    batch_share = min(1.0, max(1 / BATCHES, MIN_BATCH_REVIEWS / counts.count()))
-    lda = LDA(k=topics, maxIter=BATCHES, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
-    return PipelineModel([vocabulary, lda.fit(counts)])
+    counter = HashingTF(inputCol="terms", outputCol="counts", numFeatures=WORD_COLUMNS)
+    seen = IDF(inputCol="counts").fit(counter.transform(worded))
+    shares = np.maximum(np.array(seen.docFreq) / seen.numDocs, FULL_WEIGHT_SHARE)
+    weights = Vectors.dense(FULL_WEIGHT_SHARE / shares)
+    damper = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
+    features = checkpoint(damper.transform(counter.transform(worded)).select("features"))
+    lda = LDA(k=topics, maxIter=PASSES, subsamplingRate=1.0, learningOffset=0.01, seed=seed)
+    allocation = lda.fit(features)
+    described = sorted(allocation.describeTopics(WORDS_PER_LABEL).collect())
+    labels = _spell_out([topic.termIndices for topic in described], worded, counter)
+    return TopicModel(PipelineModel([counter, damper, allocation]), labels)
 
 
-def topic_labels(model: PipelineModel) -> list[str]:
-    """The most likely words of each topic, in topic order."""
-    vocabulary, allocation = model.stages
-    known = vocabulary.vocabulary
-    described = sorted(allocation.describeTopics(WORDS_PER_LABEL).collect())
-    return [" ".join(known[index] for index in topic.termIndices) for topic in described]
+def _spell_out(columns: list[list[int]], terms: DataFrame, counter: HashingTF) -> list[str]:
+    """For each list of ``columns``, the commonest word that is hashed into each of them."""
+    words = terms.select(F.explode("terms").alias("word")).groupBy("word").count()
+    hashed = counter.transform(words.withColumn("terms", F.array("word")))
+    spelled = dict(
+        hashed.withColumn("column", F.unwrap_udt("counts")["indices"][0])
+        .where(F.col("column").isin([column for listed in columns for column in listed]))
+        .groupBy("column")
+        .agg(F.max_by("word", F.struct("count", "word")))
+        .collect()
+    )
+    return [" ".join(filter(None, map(spelled.get, listed))) for listed in columns]
 
 
-def assign(model: PipelineModel, terms: DataFrame) -> DataFrame:
-    """Each review's main ``topic``, its weight and its words; null if it has no known word."""
+def assign(model: TopicModel, terms: DataFrame) -> DataFrame:
+    """Each review's main ``topic``, its weight and its words; null only if it has no word."""
     weights = F.col("weights")
     topic = F.when(F.array_max(weights) > 0, F.array_position(weights, F.array_max(weights)) - 1)
     return (
-        model.transform(terms)
+        model.pipeline.transform(terms)
         .withColumn("weights", vector_to_array("topicDistribution"))
         .withColumn("topic", topic.cast("int"))
         .select(
@@ -67,7 +84,7 @@ def assign(model: PipelineModel, terms: DataFrame) -> DataFrame:
             "user_id",
             "topic",
             F.get(weights, F.col("topic")).alias("topic_weight"),
-            F.get(F.lit(topic_labels(model)), F.col("topic")).alias("topic_words"),
+            F.get(F.lit(model.labels), F.col("topic")).alias("topic_words"),
         )
     )
 
@@ -80,5 +97,6 @@ def learn_and_assign(reviews: DataFrame, stop_words: DataFrame, folder: str) ->
         unknown = {"topic": "int", "topic_weight": "double", "topic_words": "string"}
         nulls = {name: F.lit(None).cast(kind) for name, kind in unknown.items()}
         return terms.drop("terms").withColumns(nulls)
-    model.write().overwrite().save(f"{folder}/model")
+    model.pipeline.write().overwrite().save(f"{folder}/model")
+    write_note(terms.sparkSession, f"{folder}/model/labels.json", json.dumps(model.labels))
     return assign(model, terms)

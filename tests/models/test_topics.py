@@ -5,10 +5,16 @@ from starmart.models import queries, topics
 from tests.support import assert_matches_sql, frame, tuples
 
 
-def test_every_review_keeps_its_row_and_has_a_topic_if_it_has_words(spark, data_dir):
+def test_every_review_keeps_its_row_and_has_a_topic_exactly_if_it_has_words(spark, data_dir):
     assigned = queries.review_topics(spark, data_dir)
-    ids = "SELECT review_id, user_id FROM movie_review"
-    assert_matches_sql(assigned.select("review_id", "user_id"), data_dir, ids)
+    worded = r"""
+        SELECT review_id, user_id, NOT list_has_all(stops, regexp_extract_all(
+            regexp_replace(lower(coalesce(review_str, '')), '<br ?/?>', ' ', 'g'),
+            '[\pL\pN]+(?:''\pL+)?')) AS has_topic
+        FROM movie_review, (SELECT list(lower(word)) AS stops FROM stop_words)
+    """
+    with_topic = assigned.selectExpr("review_id", "user_id", "topic IS NOT NULL AS has_topic")
+    assert_matches_sql(with_topic, data_dir, worded)
     for _, _, topic, weight, words in tuples(assigned):
         assert (topic, weight, words) == (None,) * 3 or (topic >= 0 and 0 < weight <= 1 and words)
 

@@ -17,6 +17,8 @@ from starmart.functions.dates import date_key
 from starmart.plans.dimensions import ATTRIBUTES, DATE, ID_COLUMNS, is_complete_log, look_up_ids
 from starmart.plans.matching import review_log_pairs, review_log_totals
 from starmart.plans.purchases import customer_spend
+from starmart.session import at_once
+from starmart.storage import checkpoint
 
 FACT_KEY = ("customerid", *ID_COLUMNS)
 FACT_MEASURES = ("amount_spent", "review_score", "review_count")
@@ -33,6 +35,9 @@ def join_spend(activity: DataFrame, spend: DataFrame, multiply: bool = True) ->
 
     With ``multiply`` the measures are sums over all combinations: spending counts once per review
     and each review once per purchase row. Without it each measure counts once.
+
+    Pin ``spend`` first: adaptive execution shares a customer with many rows among tasks only if no
+    aggregate lies between the join and its shuffles.
     """
     joined = activity.join(spend, "customer_id")
     if multiply:
@@ -59,9 +64,13 @@ def customer_fact(
     ``measured`` is one of the ``measure_`` forms of ``plans.reviews``. ``insert_date`` is
     ``run_date``, by default today in UTC. See ``join_spend`` for ``multiply``.
     """
-    activity = look_up_ids(review_activity(measured, logs), members)
+    activity, spend = at_once(
+        purchases.sparkSession,
+        lambda: look_up_ids(review_activity(measured, logs), members),
+        lambda: checkpoint(customer_spend(purchases)),
+    )
     insert_date = F.lit(run_date or datetime.now(UTC).date()).alias("insert_date")
-    fact = join_spend(activity, customer_spend(purchases), multiply)
+    fact = join_spend(activity, spend, multiply)
     return fact.select(*FACT_KEY, *FACT_MEASURES, insert_date)
 
 

@@ -39,14 +39,15 @@ def review_log_totals(measured: DataFrame, logs: DataFrame, by: Sequence[str]) -
     """
     reviews, logs = _by_review_id(measured, logs)
     hot = hot_keys("review_id", reviews, logs)
+    # Behind a generator the filter isn't pushed down, where it would search each text again.
+    measured_once = F.inline(F.array(F.struct(*MEASURES)))
+    others = [name for name in reviews.columns if name not in MEASURES]
+    reviews = reviews.select(*others, measured_once).where(F.col("review_count") > 0)
     if not any(hot):
         # No id can swamp a task, so one shuffle serves both the reduction and the join.
         reviews, logs = reviews.repartition("review_id"), logs.repartition("review_id")
-    review_sums = (
-        reviews.groupBy("review_id", *(name for name in by if name in reviews.columns))
-        .agg(*measure_sums())
-        .where(F.col("review_count") > 0)
-    )
+    review_keys = ["review_id", *(name for name in by if name in reviews.columns)]
+    review_sums = reviews.groupBy(review_keys).agg(*measure_sums())
     log_counts = logs.groupBy("review_id", *(name for name in by if name in logs.columns)).count()
     return (
         salted_join(review_sums, log_counts, "review_id", *hot)

@@ -1,6 +1,7 @@
 """What keeps the queries fast and right on a cluster: their plans, and tasks that run twice."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.jobs.warehouse import INPUT_TABLES
 from starmart.operators.joins import salted_join
 from starmart.operators.numbering import surrogate_keys
-from starmart.plans.dimensions import number_members
+from starmart.plans.dimensions import ATTRIBUTES, number_members
 from starmart.plans.facts import customer_fact
 from starmart.plans.reviews import measure_hits
 from starmart.sinks import tables
@@ -34,6 +35,8 @@ def test_the_fact_reads_few_columns_and_broadcasts_only_the_dimensions(spark, sa
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         setting(spark, "spark.sql.maxMetadataStringLength", "1000"),
+        # Left unpinned, the purchases' side shows in the plan too.
+        mock.patch("starmart.plans.facts.checkpoint", lambda rows: rows),
     ):
         fact = customer_fact(purchases, measure_hits(reviews), logs, number_members(logs))
         plan = physical_plan(fact)
@@ -55,6 +58,28 @@ def test_the_fact_counts_a_million_billion_combinations_without_making_them(spar
     assert_rows(fact.drop("insert_date"), [(7, 1, 1, 1, 1, 10**15 // 2, 10**15, 10**15)])
 
 
+def test_the_fact_splits_a_busy_customer_and_drops_idle_reviews_before_the_shuffle(spark):
+    ids = spark.range(20_000, numPartitions=4)
+    purchases = ids.selectExpr("id AS customer_id", "1 AS quantity", "0.5 AS unit_price")
+    text = "if(id % 5 = 0, 'bad', 'good') AS review_str"
+    reviews = ids.selectExpr("id AS review_id", "if(id % 3 = 0, id, 0) AS user_id", text)
+    attributes = [f"string(hash(id, '{name}') % 20) AS {name}" for name in ATTRIBUTES]
+    logs = ids.selectExpr("id AS log_id", "current_date() AS log_date", *attributes)
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k"),
+    ):
+        fact = customer_fact(purchases, measure_hits(reviews), logs, number_members(logs))
+        fact.toArrow()
+    plan = physical_plan(fact).partition("Initial Plan")[0]
+    assert re.search(r"Join\(skew=true\) \[customer_id", plan)
+    assert plan.count("regexp_extract_all") == 1
+    below_the_shuffle = plan.partition("regexp_extract_all")[0].rpartition("Exchange")[2]
+    assert re.search(r"Filter .*review_count#\d+ > 0", below_the_shuffle)
+
+
 def test_repeated_tasks_write_and_count_each_row_once(spark, schema):
     rows = spark.range(30_000, numPartitions=2)
     assert tables.write_partition(lost_once(rows), f"{schema}.t", "part", 1) == 30_000

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.partitions import spread
 from starmart.reports import (
     accounts,
+    baskets,
     customers,
     estimates,
     feeds,
@@ -129,6 +130,16 @@ def top_products_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.top_products(read_dataset(spark, data_dir, "user_purchase"))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new buyers buy in each later month, and what they have spent."""
+    return revenue.cohort_retention(read_dataset(spark, data_dir, "user_purchase"))
+
+
+def basket_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules between products that are often on one invoice, with confidence and lift."""
+    return baskets.association_rules(read_dataset(spark, data_dir, "user_purchase"))
+
+
 def chart_artist_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The music chart summarised per artist."""
     return feeds.artist_summary(read_dataset(spark, data_dir, "chart_raw"))

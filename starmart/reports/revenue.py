@@ -10,6 +10,7 @@ from starmart.functions.dates import utc_day
 from starmart.operators.joins import broadcast_if_small
 from starmart.operators.numbering import top_per_group
 from starmart.operators.validation import all_present
+from starmart.storage import checkpoint_measuring
 
 
 def monthly_by_country(purchases: DataFrame) -> DataFrame:
@@ -58,3 +59,40 @@ def top_products(purchases: DataFrame, k: int = 10) -> DataFrame:
         .groupBy("country", "revenue_rank", "stock_code", "amount_spent", "units")
         .agg(F.count_distinct("customer_id").alias("customers"))
     )
+
+
+def cohort_retention(purchases: DataFrame) -> DataFrame:
+    """Each month's new buyers in every month from then on: how many buy, and what they spend.
+
+    A customer is active in a month with a positive quantity, and belongs to the cohort of the first
+    such month. Rows are totalled per customer and month first, so no window sees more rows of one
+    customer than there are months.
+    """
+    month = F.trunc(utc_day(F.col("invoice_date")), "month").alias("month")
+    used = purchases.where(all_present("customer_id", "invoice_date"))
+    first_active = F.min(F.when(F.col("is_active"), F.col("month")))
+    cells, latest = checkpoint_measuring(
+        used.groupBy("customer_id", month)
+        .agg(F.bool_or(F.col("quantity") > 0).alias("is_active"), money.spent().alias("amount"))
+        .withColumn("cohort_month", first_active.over(Window.partitionBy("customer_id")))
+        .groupBy("cohort_month", "month")
+        .agg(F.count_if("is_active").alias("active"), F.sum("amount").alias("amount")),
+        F.max("month"),
+    )
+    months = F.sequence("cohort_month", F.lit(latest).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    calendar = cells.where(F.col("month") == F.col("cohort_month")).select(
+        "cohort_month",
+        F.col("active").alias("cohort_size"),
+        F.posexplode(months).alias("months_since", "month"),
+    )
+    active, spent = F.zeroifnull("active"), money.or_zero(F.col("amount"))
+    so_far = Window.partitionBy("cohort_month").orderBy("months_since")
+    return calendar.join(cells, ["cohort_month", "month"], "left").select(
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        active.alias("active_customers"),
+        (active / F.col("cohort_size")).alias("retention"),
+        spent.alias("amount_spent"),
+        F.sum(spent).over(so_far).alias("amount_to_date"),
+    )

@@ -256,3 +256,51 @@ OPEN_SALES_MONTHLY = rf"""
         AND try_cast(report_month AS INT) BETWEEN 1 AND 12
     GROUP BY 1, 2, 3
 """
+
+CUSTOMER_COHORT_RETENTION = f"""
+    WITH used AS (
+        SELECT *, date_trunc('month', {PURCHASE_DAY})::DATE AS month FROM user_purchase
+        WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL
+    ), members AS (
+        SELECT customer_id, min(month) AS cohort_month FROM used WHERE quantity > 0 GROUP BY ALL
+    ), lives AS (
+        SELECT *, unnest(generate_series(0, date_diff('month', cohort_month, latest))) AS age
+        FROM members, (SELECT max(month) AS latest FROM used)
+    ), cells AS (
+        SELECT cohort_month, age::INT AS months_since,
+            count(DISTINCT lives.customer_id) AS cohort_size,
+            count(DISTINCT lives.customer_id) FILTER (quantity > 0) AS active_customers,
+            active_customers / cohort_size AS retention, coalesce({AMOUNT}, 0) AS amount_spent
+        FROM lives LEFT JOIN used
+            ON used.customer_id = lives.customer_id AND month = cohort_month + to_months(age::INT)
+        GROUP BY cohort_month, age
+    )
+    SELECT *,
+        sum(amount_spent) OVER (PARTITION BY cohort_month ORDER BY months_since) AS amount_to_date
+    FROM cells
+"""
+
+BASKET_ASSOCIATION_RULES = """
+    WITH RECURSIVE lines AS (
+        SELECT DISTINCT invoice_number, stock_code FROM user_purchase
+        WHERE quantity > 0 AND invoice_number IS NOT NULL AND stock_code IS NOT NULL
+    ), size AS (
+        SELECT count(DISTINCT invoice_number) AS total FROM lines
+    ), holders AS (
+        SELECT invoice_number, [stock_code] AS items FROM lines, size
+        QUALIFY count(*) OVER (PARTITION BY stock_code) >= greatest(20, total / 1000)
+        UNION ALL
+        SELECT invoice_number, list_append(items, stock_code)
+        FROM holders JOIN lines USING (invoice_number), size WHERE stock_code > items[-1]
+        QUALIFY count(*) OVER (PARTITION BY items, stock_code) >= greatest(20, total / 1000)
+    ), sets AS (
+        SELECT items, count(*) AS n FROM holders GROUP BY items
+    ), rules AS (
+        SELECT list_filter(items, lambda item: item <> consequent) AS antecedent, consequent, n
+        FROM (SELECT *, unnest(items) AS consequent FROM sets WHERE len(items) > 1)
+    )
+    SELECT antecedent, consequent, rules.n AS baskets, rules.n / total AS support,
+        rules.n / premise.n AS confidence, confidence / (outcome.n / total) AS lift
+    FROM rules JOIN sets premise ON premise.items = antecedent
+    JOIN sets outcome ON outcome.items = [consequent], size
+"""

@@ -49,6 +49,8 @@ STATEMENTS = {
     reports.top_device_per_location: report_sql.TOP_DEVICE_PER_LOCATION,
     reports.monthly_country_revenue: report_sql.MONTHLY_COUNTRY_REVENUE,
     reports.top_products_per_country: report_sql.TOP_PRODUCTS_PER_COUNTRY,
+    reports.customer_cohort_retention: report_sql.CUSTOMER_COHORT_RETENTION,
+    reports.basket_association_rules: report_sql.BASKET_ASSOCIATION_RULES,
     reports.chart_artist_revenue: report_sql.CHART_ARTIST_REVENUE,
     reports.open_sales_monthly: report_sql.OPEN_SALES_MONTHLY,
 }
@@ -56,6 +58,7 @@ BY_UTC_DAY = [
     jobs.dim_date,
     jobs.customer_country_history,
     reports.monthly_country_revenue,
+    reports.customer_cohort_retention,
     reports.spend_around_review,
 ]
 

@@ -28,11 +28,14 @@ def quarantine_of(target: str) -> str:
 
 
 def refill_table(rows: DataFrame, table: str, columns: StructType | None = None) -> int:
-    """Create ``table`` if absent, clear it if it holds rows, then load ``rows`` and count them."""
+    """Create ``table`` if absent and load ``rows`` in place of any it holds. Gives their number.
+
+    The earlier rows stay readable until the new ones are all stored, and so survive a failure.
+    """
     spark = rows.sparkSession
     tables.create_table(spark, table, columns or rows.schema)
     holds_rows = bool(tables.read_table(spark, table).inputFiles())
-    return tables.insert_rows(rows, table, overwrite=holds_rows)
+    return (tables.replace_rows if holds_rows else tables.insert_rows)(rows, table)
 
 
 def refresh_table(checked: Checked, table: str, columns: StructType, strict: bool) -> LoadReport:

@@ -66,6 +66,8 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     if storage.exists(spark, f"{folder}/{_DEFINITION}"):
         noted = json.loads(storage.read_note(spark, f"{folder}/{_DEFINITION}"))
         create_table(spark, table, StructType.fromJson(noted["columns"]), noted["partition_by"])
+    elif version := view_version(spark, table):
+        _enter_view(spark, table, version)
     elif storage.is_complete(spark, folder):
         create_table(spark, table, spark.read.parquet(folder).schema)
     else:
@@ -111,13 +113,24 @@ def create_table_from(spark: SparkSession, table: str, build: Callable[[], DataF
 def replace_table(rows: DataFrame, table: str) -> DataFrame:
     """Make ``table`` hold exactly ``rows``, with their columns, and return it.
 
-    The table enters the catalog only after its files are complete, so none is ever half-written.
+    The new files are complete before they count, so a failure leaves an earlier table as it was.
     """
     spark = rows.sparkSession
-    rows.write.saveAsTable(table, "parquet", "overwrite", path=table_folder(spark, table))
+    folder = table_folder(spark, table)
+    if table_exists(spark, table):
+        with storage.replacement(spark, folder) as incoming:
+            rows.write.parquet(incoming)
+            spark.sql(f"DROP TABLE {table}")
+        create_table(spark, table, rows.schema)
+    else:
+        rows.write.saveAsTable(table, "parquet", "overwrite", path=folder)
     return spark.table(table)
 
 
+def _details(spark: SparkSession, table: str) -> dict[str, str]:
+    return {row[0]: row[1] for row in spark.sql(f"DESC EXTENDED {table}").collect()}
+
+
 def _counting(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
     written = Observation()
     write(rows.observe(written, F.count("*").alias("rows")))
@@ -134,9 +147,27 @@ def insert_rows(rows: DataFrame, table: str, overwrite: bool = False) -> int:
     return _counting(aligned, lambda counted: counted.write.insertInto(table, overwrite))
 
 
+def replace_rows(rows: DataFrame, table: str) -> int:
+    """Make an existing table without partitions hold exactly ``rows``, and give their number.
+
+    Its definition stays. The rows are first written to a twin of it, whose files then take the
+    place of its own, so a failure leaves the table as it was.
+    """
+    spark, twin = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
+    with storage.replacement(spark, _details(spark, table)["Location"]) as incoming:
+        storage.make_folder(spark, incoming)
+        spark.sql(f"CREATE TABLE {twin} LIKE {table} LOCATION :folder", {"folder": incoming})
+        try:
+            count = insert_rows(rows, twin)
+        finally:
+            spark.sql(f"DROP TABLE {twin}")
+    spark.catalog.refreshTable(table)
+    return count
+
+
 def replace_partitions(rows: DataFrame, table: str) -> int:
     """Replace the partitions that ``rows`` fall into and leave all others. Gives the row count."""
-    details = {row[0]: row[1] for row in rows.sparkSession.sql(f"DESC EXTENDED {table}").collect()}
+    details = _details(rows.sparkSession, table)
     if "partitionoverwritemode=dynamic" not in details.get("Storage Properties", "").lower():
         raise ValueError(f"{table} was not created for partition-wise writes and would be wiped")
     return insert_rows(rows, table, overwrite=True)
@@ -167,6 +198,33 @@ def clear_partition(spark: SparkSession, table: str, column: str, value: str | N
         write_partition(nothing, table, column, value)
 
 
+def _view_note(spark: SparkSession, view: str, version: int) -> dict[str, str]:
+    return json.loads(storage.read_note(spark, f"{table_folder(spark, view)}/_view/{version}"))
+
+
+def _enter_view(spark: SparkSession, view: str, version: int) -> None:
+    noted = _view_note(spark, view, version)
+    read_table(spark, noted["reads"])
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {noted['query']}")
+
+
+def view_version(spark: SparkSession, view: str) -> int:
+    """How often ``view`` has been published."""
+    return storage.last_number(spark, f"{table_folder(spark, view)}/_view/")
+
+
+def view_label(spark: SparkSession, view: str, version: int) -> str:
+    """The label that a version of ``view`` was published with."""
+    return _view_note(spark, view, version)["label"]
+
+
+def publish_view(spark: SparkSession, view: str, query: str, reads: str, label: str) -> None:
+    """Let ``view`` show ``query``, which ``reads`` one table, in this catalog and any later one."""
+    path = f"{table_folder(spark, view)}/_view/{view_version(spark, view) + 1}"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+    storage.write_note(spark, path, json.dumps({"query": query, "reads": reads, "label": label}))
+
+
 def partition_values(spark: SparkSession, table: str) -> list[str]:
     """The values of a table's one partition column, from the catalog and without reading files."""
     listing = spark.sql(f"SHOW PARTITIONS {table}").collect()

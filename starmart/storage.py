@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +11,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_FIRST_LINE_BYTES = 1 << 16
+
 
 def _locate(spark: SparkSession, path: str):
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -70,6 +73,29 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
+def last_number(spark: SparkSession, prefix: str) -> int:
+    """How many of the paths ``prefix`` + 1, 2, 3 and so on exist, without listing them."""
+    found, step = 0, 1
+    while exists(spark, f"{prefix}{found + step}"):
+        found, step = found + step, 2 * step
+    while step := step // 2:
+        if exists(spark, f"{prefix}{found + step}"):
+            found += step
+    return found
+
+
+def visible_files(spark: SparkSession, folder: str, passing_over: str = "") -> list[str]:
+    """The files under ``folder`` that Spark would read, but for its child ``passing_over``."""
+    system, located = _locate(spark, folder)
+    files = []
+    for status in system.listStatus(located):
+        name = status.getPath().getName()
+        if not (name == passing_over or name.startswith(("_", ".")) or name.endswith("._COPYING_")):
+            path = f"{folder}/{name}"
+            files += visible_files(spark, path) if status.isDirectory() else [path]
+    return files
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents if they are missing."""
     system, located = _locate(spark, folder)
@@ -109,6 +135,38 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> bytes:
+    """The first line that isn't empty, from the start of a plain or compressed file."""
+    system, located = _locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec, stream = codecs(system.getConf()).getCodec(located), system.open(located)
+    try:
+        start = (codec.createInputStream(stream) if codec else stream).readNBytes(_FIRST_LINE_BYTES)
+    finally:
+        stream.close()
+    return next(filter(None, bytes(start).splitlines()), b"")
+
+
+@contextmanager
+def replacement(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a new path to write to, which takes the place of ``folder`` if the block succeeds.
+
+    The earlier content is kept under ``_replaced`` beside the folder, and is never removed.
+    """
+    parent, _, name = folder.rpartition("/")
+    version = f"{name}/{time.strftime('%Y%m%d-%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    incoming, replaced = f"{parent}/_incoming/{version}", f"{parent}/_replaced/{version}"
+    yield incoming
+    if not exists(spark, folder):
+        make_folder(spark, folder)
+    move(spark, folder, replaced)
+    try:
+        move(spark, incoming, folder)
+    except BaseException:
+        move(spark, replaced, folder)
+        raise
+
+
 @contextmanager
 def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder under ``parent`` and remove it once the block has succeeded.

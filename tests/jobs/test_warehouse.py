@@ -12,8 +12,8 @@ from starmart.sinks import tables
 from starmart.sinks.files import write_csv
 from starmart.sources.csv import read_csv_typed
 from starmart.sources.datasets import read_datasets
-from tests.made_up import BIG_ID
-from tests.support import assert_matches_sql, assert_rows, stopping_at, tuples
+from tests.made_up import BIG_ID, HEADER
+from tests.support import assert_matches_sql, assert_rows, stopping_at, tuples, write_files
 
 
 @pytest.fixture
@@ -42,6 +42,14 @@ def test_a_build_that_stopped_is_finished_by_the_rerun(spark, odd_dir, stage, sc
     assert tables.read_table(spark, f"{schema}.dim_os").inputFiles() == dimension_files
 
 
+def test_a_bad_staged_row_leaves_the_loaded_table_as_it_was(spark, inputs, stage, schema, tmp_path):
+    warehouse.build_warehouse(spark, stage, schema, f"{tmp_path}/export")
+    write_files(f"{stage}/user_purchase", {"bad.csv": [HEADER, "1,A,x,many,,,,"]})
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        warehouse.build_warehouse(spark, stage, schema, f"{tmp_path}/export")
+    assert_rows(tables.read_table(spark, f"{schema}.user_purchase"), tuples(inputs[0]))
+
+
 def test_a_load_replaces_reviews_and_logs_and_appends_purchases(spark, inputs, stage, schema):
     for _ in range(2):
         report = warehouse.load_warehouse(spark, stage, inputs[0], schema, file_format="csv")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.jobs.loading import refill_table
 from starmart.sinks import tables
 from tests.support import assert_rows, frame, land
 
@@ -24,6 +25,19 @@ def test_a_failed_creation_leaves_no_table(spark, schema):
     assert_rows(tables.create_table_from(spark, f"{schema}.t", lambda: spark.range(1)), [(0,)])
 
 
+@pytest.mark.parametrize("replace", [tables.replace_table, refill_table])
+def test_a_failed_replacement_leaves_the_earlier_rows(spark, schema, replace):
+    table = f"{schema}.t"
+    replace(spark.range(1), table)
+    with pytest.raises(Exception, match="lost the input"):
+        replace(failing_rows(spark), table)
+    assert_rows(tables.read_table(spark, table), [(0,)])
+    replace(tables.read_table(spark, table).selectExpr("id + 5 AS id"), table)
+    assert [listed.name for listed in spark.catalog.listTables(schema)] == ["t"]
+    spark.sql(f"DROP TABLE {table}")
+    assert_rows(tables.read_table(spark, table), [(5,)])
+
+
 def test_tables_are_found_again_by_a_catalog_that_forgot_them(spark, schema):
     tables.replace_table(spark.range(1), f"{schema}.flat")
     tables.write_partition(spark.range(1), f"{schema}.by_number", "part", 7)

@@ -1,34 +1,26 @@
 """A customer fact that is brought up to date from new rows alone.
 
 A new purchase combines with all of a customer's earlier reviews, and a new log with all their
-earlier purchases. So each increment leaves its totals of the two factors of the fact, spending and
-review activity, in tables beside it, and no later one has to read earlier purchases or logs again.
+earlier purchases. So each increment adds to running totals of the two factors of the fact, spending
+and review activity, and no later one has to read earlier purchases or logs again. What the fact
+gains is the product of the factors, for the customers concerned, less that of their earlier parts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import narrowed_to
 from starmart.plans.dimensions import ATTRIBUTES
 from starmart.plans.facts import FACT_MEASURES, join_spend, review_activity
+from starmart.plans.matching import MEASURES
 from starmart.plans.purchases import customer_spend
 from starmart.plans.reviews import measure_hits
-from starmart.session import at_once
-from starmart.sinks import tables
-from starmart.sinks.keyed import bucketed_table
-
+from starmart.sinks.totals import RunningTotals
+from starmart.storage import checkpoint
 
-def _running_totals(
-    gain: DataFrame, keys: Sequence[str], table: str, increment_id: str, moved: str
-) -> DataFrame:
-    """Store an increment's ``gain`` and add up all so far. ``moved`` marks the keys it touched."""
-    tables.write_partition(gain, table, "increment_id", increment_id)
-    sums = [F.sum(name).alias(name) for name in gain.columns if name not in keys]
-    is_touched = F.bool_or(F.col("increment_id") == increment_id).alias(moved)
-    return tables.read_table(gain.sparkSession, table).groupBy(*keys).agg(*sums, is_touched)
+_SPEND = ("purchase_rows", "amount_spent")
 
 
 def merge_fact_increment(
@@ -41,18 +33,31 @@ def merge_fact_increment(
     what this increment did to each row.
     """
     spark = purchases.sparkSession
-    fact = bucketed_table(spark, table, ["customerid", *ATTRIBUTES])
-
-    def total_spend() -> DataFrame:
-        gain, keys = customer_spend(purchases), ["customer_id"]
-        return _running_totals(gain, keys, f"{table}_spend", increment_id, "has_bought")
+    fact = RunningTotals(spark, table, ["customerid", *ATTRIBUTES])
+    factors = RunningTotals(spark, f"{table}_factors", ["customer_id", *ATTRIBUTES])
+    _catch_up(fact, factors)
+    if not factors.has_applied(increment_id):
+        activity, spend = review_activity(measure_hits(reviews), logs), customer_spend(purchases)
+        factors.add(activity.unionByName(spend, allowMissingColumns=True), increment_id)
+        _catch_up(fact, factors)
+    return fact.read_after(increment_id)
 
-    def total_activity() -> DataFrame:
-        gain, keys = review_activity(measure_hits(reviews), logs), ["customer_id", *ATTRIBUTES]
-        return _running_totals(gain, keys, f"{table}_activity", increment_id, "has_reviewed")
 
-    if not fact.has_applied(increment_id):
-        current = join_spend(*at_once(spark, total_activity, total_spend))
-        moved = current.where(F.col("has_bought") | F.col("has_reviewed"))
-        fact.upsert(moved.select(*fact.keys, *FACT_MEASURES), increment_id)
-    return fact.read_after(increment_id)
+def _catch_up(fact: RunningTotals, factors: RunningTotals) -> None:
+    """Add to the fact what the latest increment of the factors brings, unless it has that."""
+    increment_id = factors.last_change()
+    if increment_id is None or fact.has_applied(increment_id):
+        return
+    rows = factors.unsummed()
+    concerned = checkpoint(
+        narrowed_to(rows, rows.where("is_new").select("customer_id").distinct())
+        .groupBy(*factors.keys, "is_new")
+        .agg(*(F.sum(name).alias(name) for name in (*MEASURES, *_SPEND)))
+    )
+    is_spend = F.isnotnull("purchase_rows")
+    spend = concerned.where(is_spend).select("customer_id", *_SPEND, "is_new")
+    products = join_spend(
+        concerned.where(~is_spend).drop(*_SPEND), spend.withColumnRenamed("is_new", "is_new_spend")
+    )
+    gained = products.where(F.col("is_new") | F.col("is_new_spend"))
+    fact.add(gained.select(*fact.keys, *FACT_MEASURES), increment_id)

@@ -61,7 +61,7 @@ class KeyedTable:
         return rows.drop("change_id", self.partitioning.column)
 
     def has_applied(self, change_id: str) -> bool:
-        """Whether an ``upsert`` or ``add`` with this id is complete."""
+        """Whether an ``upsert`` with this id is complete."""
         return storage.exists(self.spark, self._receipt(change_id))
 
     def append(self, rows: DataFrame, change_id: str) -> int:
@@ -100,31 +100,6 @@ class KeyedTable:
         kept = self._join(touched, changed_keys, "anti")
         self._rewrite(clustered(kept.unionByName(marked), partition), change_id, may_empty=left)
 
-    def add(self, rows: DataFrame, change_id: str) -> None:
-        """Add the measures of ``rows``, which are all their other columns, to the stored totals."""
-        changes, partition = self._admit(rows, change_id), self.partitioning.column
-        stored = self.read()
-        if self.has_applied(change_id):
-            return
-        changes, entered = pin_with_partitions(changes, partition)
-        measures = [field for field in rows.schema if field.name not in self.keys]
-        is_new = F.col("change_id") == change_id
-        totals = (
-            in_partitions(stored, partition, entered)
-            .unionByName(changes)
-            # This one shuffle brings each key's two rows together and each partition's files too.
-            .repartitionByRange(partition, *self.keys)
-            .groupBy(*self.keys, partition)
-            .agg(
-                *(F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures),
-                F.max_by("change_id", is_new).alias("change_id"),
-                F.when(F.bool_or(is_new) & ~F.bool_and(is_new), "updated")
-                .otherwise(F.max("change_type"))
-                .alias("change_type"),
-            )
-        )
-        self._rewrite(totals, change_id, may_empty=set())
-
     def _join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         return join_nulls_equal(left, right, self.keys, how)
 
@@ -170,12 +145,3 @@ class KeyedTable:
     def _staged_rows(self, staged: str) -> DataFrame:
         columns = tables.read_table(self.spark, self.name).schema
         return self.spark.read.schema(columns).parquet(f"{staged}/rows")
-
-
-def bucketed_table(spark: SparkSession, name: str, keys: Sequence[str]) -> KeyedTable:
-    """A keyed table in hash buckets, one for each core that the cluster had at its first use."""
-    note = f"{tables.table_folder(spark, name)}/_buckets"
-    if not storage.exists(spark, note):
-        storage.write_note(spark, note, str(spark.sparkContext.defaultParallelism))
-    bucket = F.pmod(F.xxhash64(*keys), int(storage.read_note(spark, note)))
-    return KeyedTable(spark, name, keys, Partitioning("bucket", bucket))

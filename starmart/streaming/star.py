@@ -15,7 +15,7 @@ from starmart.plans.purchases import customer_spend
 from starmart.plans.reviews import measure_hits
 from starmart.schemas import LOGS, PURCHASES
 from starmart.sinks import tables
-from starmart.sinks.keyed import bucketed_table
+from starmart.sinks.totals import RunningTotals
 from starmart.streaming.watch import Watch, batch_number
 
 USAGE_TABLE = "dim_usage"
@@ -56,7 +56,7 @@ def keep_fact_current(
     def store(batch: DataFrame, name: str) -> None:
         spend = broadcast_if_small(customer_spend(batch))
         gained = join_spend(activity, spend).select(*FACT_KEY, *FACT_MEASURES)
-        bucketed_table(gained.sparkSession, table, FACT_KEY).add(gained, name)
+        RunningTotals(gained.sparkSession, table, FACT_KEY).add(gained, name)
 
     stream = watch.rows(logs.sparkSession, purchases, PURCHASES)
     return watch.start(stream.select("customer_id", "quantity", "unit_price"), store)

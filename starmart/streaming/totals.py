@@ -8,14 +8,13 @@ keep a second copy of the table, and Spark would run all its batches without ada
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.text import KEYWORD
 from starmart.plans.purchases import daily_spend
 from starmart.plans.reviews import user_totals
 from starmart.schemas import PURCHASES, RAW_REVIEWS
-from starmart.sinks.keyed import KeyedTable, Partitioning, bucketed_table
+from starmart.sinks.totals import RunningTotals
 from starmart.streaming.watch import Watch
 
 
@@ -25,7 +24,7 @@ def keep_review_scores(
     """Classify the reviews that land in the folder ``reviews`` and keep each user's totals."""
 
     def store(batch: DataFrame, name: str) -> None:
-        scores = bucketed_table(batch.sparkSession, table, ["user_id"])
+        scores = RunningTotals(batch.sparkSession, table, ["user_id"])
         scores.add(user_totals(batch, keyword), name)
 
     return watch.start(watch.rows(spark, reviews, RAW_REVIEWS).drop("review_id"), store)
@@ -36,12 +35,11 @@ def keep_daily_revenue(
 ) -> StreamingQuery:
     """Keep revenue per UTC day and country current from the folder ``purchases``.
 
-    A late invoice corrects its own day, and only the months that change are rewritten.
+    A late invoice corrects its own day, however long ago that was.
     """
 
     def store(batch: DataFrame, name: str) -> None:
-        by_month = Partitioning("invoice_month", F.trunc("invoice_day", "month"))
-        revenue = KeyedTable(batch.sparkSession, table, ["invoice_day", "country"], by_month)
+        revenue = RunningTotals(batch.sparkSession, table, ["invoice_day", "country"])
         revenue.add(daily_spend(batch, "country"), name)
 
     stream = watch.rows(spark, purchases, PURCHASES)

@@ -37,7 +37,7 @@ def test_a_resumed_increment_says_what_it_did_to_each_row(spark, schema):
         return merge_fact_increment(*parts, f"{schema}.fact", increment_id)
 
     merge("early", buyers=[1, 2, 3, 4], logged=[1, 2, 3, 5])
-    with stopping_at("starmart.sinks.tables.replace_partitions"):
+    with stopping_at("starmart.jobs.increments.join_spend"):
         merge("late", buyers=[2, 5], logged=[3, 4])
     assert_rows(
         merge("late", buyers=[2, 5], logged=[3, 4]).select(*MEASURES, "change_type"),

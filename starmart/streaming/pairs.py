@@ -2,7 +2,8 @@
 
 Either side may come any time after the other. A stream-to-stream join would have to hold both
 streams in its state store for ever, with all rows of a repeated id in one task. Here the arrivals
-are kept in Parquet instead, and each batch is joined to them by the salted batch join.
+are kept in Parquet instead, in a folder for each range of ids. Ids rise with time, so a batch meets
+few ranges, and only those are joined to it, by the salted batch join.
 """
 
 from __future__ import annotations
@@ -13,23 +14,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.text import KEYWORD
 from starmart.operators.joins import narrowed_to
+from starmart.operators.partitions import clustered, pin_with_partitions
 from starmart.plans.matching import review_log_pairs
 from starmart.plans.reviews import flag_reviews
 from starmart.schemas import LOGS, RAW_REVIEWS
 from starmart.sinks import tables
 from starmart.streaming.watch import Watch
 
+IDS_PER_RANGE = 1 << 24
+# Ranges take this many folders in turn, so that scattered ids can't make one each.
+_FOLDERS = 1024
 _REVIEW_COLUMNS = ("review_id", "user_id", "positive_review")
 _LOG_COLUMNS = ("review_id", "log_date", "device", "os", "location", "browser")
 
 
-def _new_pairs(arrivals: DataFrame, batch: str) -> DataFrame:
+def _store_arrivals(batch: DataFrame, name: str, folder: str) -> DataFrame:
+    """Store ``batch``, and give it with at least the earlier arrivals that share its ids."""
+    id_range = F.pmod(F.call_function("div", F.col("review_id"), F.lit(IDS_PER_RANGE)), _FOLDERS)
+    placed = batch.withColumns({"id_range": id_range, "batch": F.lit(name)})
+    placed, ranges = pin_with_partitions(placed, "id_range")
+    if not ranges:
+        return placed
+    writer = clustered(placed, "id_range").write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder, "overwrite", partitionBy=["id_range", "batch"])
+    reader = batch.sparkSession.read.schema(placed.schema).option("basePath", folder)
+    met = reader.parquet(*(f"{folder}/id_range={number}" for number in ranges))
+    return narrowed_to(met, placed.select("review_id"))
+
+
+def _new_pairs(concerned: DataFrame, batch: str) -> DataFrame:
     """The pairs that ``batch`` completes, which are those with at least one side in it."""
     is_new, is_review = F.col("batch") == batch, F.col("is_review")
-    new_ids = arrivals.where(is_new).select("review_id")
-    low, high = new_ids.agg(F.min("review_id"), F.max("review_id")).first()
-    # Ids rise with time, so this range lets the scan skip most of the earlier files.
-    concerned = narrowed_to(arrivals.where(F.col("review_id").between(low, high)), new_ids)
     reviews = concerned.where(is_review).select(*_REVIEW_COLUMNS, is_new.alias("is_new_review"))
     logs = concerned.where(~is_review).select(*_LOG_COLUMNS, is_new.alias("is_new_log"))
     return (
@@ -50,8 +65,8 @@ def match_reviews_with_logs(
     )
 
     def store(batch: DataFrame, name: str) -> None:
-        tables.write_partition(batch, f"{table}_arrivals", "batch", name)
-        arrivals = tables.read_table(batch.sparkSession, f"{table}_arrivals")
-        tables.write_partition(_new_pairs(arrivals, name), table, "batch", name)
+        arrivals = tables.table_folder(batch.sparkSession, f"{table}_arrivals")
+        pairs = _new_pairs(_store_arrivals(batch, name, arrivals), name)
+        tables.write_partition(pairs, table, "batch", name)
 
     return watch.start(both.where(F.isnotnull("review_id")), store)

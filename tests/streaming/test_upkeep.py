@@ -1,6 +1,7 @@
 """Each stream gets the odd tables in two deliveries, and has to replay a batch in between."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -76,6 +77,23 @@ def test_a_pair_is_stored_once_whichever_side_is_first(spark, table, deliver, as
     assert_table_holds(f"SELECT {columns} FROM ({PAIRS})")
 
 
+def test_a_late_id_opens_only_the_arrivals_of_its_own_range(spark, table, tmp_path):
+    ids = [number * pairs.IDS_PER_RANGE for number in range(3)]
+
+    def match(review_ids, log_ids):
+        reviews = land(tmp_path / "reviews", schemas.RAW_REVIEWS, [(n, 1, "") for n in review_ids])
+        logs = land(tmp_path / "logs", schemas.LOGS, [(n, *[None] * 7) for n in log_ids])
+        watch = Watch(f"{tmp_path}/progress")
+        pairs.match_reviews_with_logs(spark, reviews, logs, table, watch).awaitTermination()
+
+    match(ids[:2], [])
+    arrivals = Path(tables.table_folder(spark, f"{table}_arrivals").removeprefix("file:"))
+    (between,) = arrivals.glob("id_range=1/*/*.parquet")
+    between.write_text("made unreadable by the test")
+    match(ids[2:], ids[::2])
+    assert_rows(tables.read_table(spark, table).select("review_id"), zip(ids[::2]))
+
+
 def test_the_streamed_fact_equals_the_built_one(spark, odd_dir, table, deliver, assert_table_holds):
     static = read_datasets(spark, odd_dir, "movie_review", "log_reviews")
     deliver(lambda raw, watch: star.keep_fact_current(raw, *static, table, watch), "user_purchase")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -27,14 +28,14 @@ _ONE_ATTRIBUTE = rf'(?: {_NAME}="{_PLAIN_TEXT}")?'
 
 
 def _parser(read: Callable, malformed: object, spark_type: str, arrow_type: pa.DataType):
-    """A function of documents that gives ``read(root)``, or ``malformed`` if there is no root."""
+    """A function of documents that gives ``read(document)``, or else ``malformed``."""
 
     def parse(document: bytes | None):
         if document is None:
             return None
         try:
-            return read(ElementTree.fromstring(document.decode()))
-        except (ElementTree.ParseError, ValueError):
+            return read(document.decode())
+        except (ElementTree.ParseError, expat.ExpatError, ValueError):
             return malformed
 
     def parse_batch(documents: pa.Array) -> pa.Array:
@@ -55,7 +56,10 @@ def _child_patterns(child: str) -> tuple[str, str]:
 
 
 def _child_parser(child: str):
-    return _parser(lambda root: root.findtext(child, ""), "", "string", pa.string())
+    def read(document: str) -> str:
+        return ElementTree.fromstring(document).findtext(child, "")
+
+    return _parser(read, "", "string", pa.string())
 
 
 def child_text(document: Column, child: str) -> Column:
@@ -86,7 +90,8 @@ def register_child_text(spark: SparkSession, sql_name: str, child: str) -> None:
 def attribute_values(line: Column, tag: str, names: Sequence[str]) -> Column:
     """The decoded attributes ``names`` of a line that is one well-formed element named ``tag``.
 
-    An absent attribute is null in the array. Any other line gives an empty array.
+    An absent attribute is null in the array. Any other line gives an empty array. Namespaces are
+    not interpreted, so ``xmlns`` and prefixed names are attributes like any other.
     """
     opening = rf"\A{_SPACE}<{re.escape(tag)}"
     in_order = "".join(rf'(?: {re.escape(name)}="({_PLAIN_VALUE})")?+' for name in names)
@@ -97,12 +102,14 @@ def attribute_values(line: Column, tag: str, names: Sequence[str]) -> Column:
         lambda value: F.when(value != "", value),
     )
 
-    by_parser = _parser(
-        lambda root: [root.get(name) for name in names] if root.tag == tag else [],
-        [],
-        "array<string>",
-        pa.list_(pa.string()),
-    )
+    def read(document: str) -> list[str | None]:
+        opened, parser = [], expat.ParserCreate()
+        parser.StartElementHandler = lambda *element: opened.append(element)
+        parser.Parse(document, True)
+        root, attributes = opened[0]
+        return [attributes.get(name) for name in names] if root == tag else []
+
+    by_parser = _parser(read, [], "array<string>", pa.list_(pa.string()))
     alone = line.rlike(opening) & ~line.rlike(rf"(?:--|\?)>{_SPACE}\z")
     unusual = F.when(~line.rlike(plain), F.when(alone, line).otherwise(""))
     return F.coalesce(by_parser(unusual), by_pattern)

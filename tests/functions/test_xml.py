@@ -77,6 +77,7 @@ def test_attributes_are_read_in_any_order_and_spelling(spark):
         "<log os='&lt;&#233;' extra='x' id=''></log>": ("", "<é"),
         '<log os="$1\\"/>': (None, "$1\\"),
         "<log/>": (None, None),
+        '<log xmlns="urn:x" app:v="1" id="1"/>': ("1", None),
         '<log id="1" id="2"/>': (),
         '<log id="1"/><log id="2"/>': (),
         '<log id="a & b"/>': (),
@@ -89,6 +90,8 @@ def test_attributes_are_read_in_any_order_and_spelling(spark):
 
 def test_attribute_values_agree_with_a_full_parser_on_damaged_lines(spark):
     lines = list(damaged(' <log id="12345" os="Some system"/>'))
-    roots = map(root_of, lines)
-    expected = [(root.get("id"), root.get("os")) if root.tag == "log" else () for root in roots]
+    # The full parser takes a colon for a namespace, so it gets a letter that no line has instead.
+    roots = (root_of(line.replace(":", "Q")) for line in lines)
+    found = ((root.get("id"), root.get("os")) if root.tag == "log" else () for root in roots)
+    expected = [tuple(value and value.replace("Q", ":") for value in values) for values in found]
     assert evaluate(spark, id_and_os, lines) == expected

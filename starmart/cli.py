@@ -19,6 +19,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.functions.parsing import Dialect
 from starmart.jobs import (
     daily,
     dimensions,
@@ -91,14 +92,18 @@ COMMANDS = (
 OPTION_HELP = {
     "archive": "folder that loaded files are moved to",
     "data_dir": "folder of tables, each stored as NAME.parquet",
+    "delimiter": "the character between fields",
     "export": "folder for the CSV files",
     "file_format": "of the staged files: csv or parquet",
+    "header": "begin each file with the column names",
     "keyword": "the token that makes a review positive",
     "model_dir": "folder to save the model in; a scratch folder by default",
     "quarantine": "warehouse table for the rejected rows, as schema.table",
+    "quote": "the character around fields that need it",
     "raw": "folder of delivered files",
-    "run_date": "as yyyy-mm-dd",
+    "run_date": "as yyyy-mm-dd; where it is optional, today in UTC",
     "schema": "the warehouse schema that holds the tables",
+    "split_by": "number or time column whose ranges the connections share; an indexed one if none",
     "stage": "folder of staged files",
     "strict": "fail on the first bad row, before anything is changed",
     "table": "as schema.table",
@@ -125,16 +130,21 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument("--checkpoint", required=True, help="shared folder for the progress")
         parser.add_argument("--interval", help="such as '1 minute'; without it, catch up and end")
         parser.add_argument("--files-per-batch", type=int)
+    elif kind is Dialect:
+        parser.add_argument("--delimiter", default=Dialect.delimiter, help=OPTION_HELP["delimiter"])
+        parser.add_argument("--quote", default=Dialect.quote, help=OPTION_HELP["quote"])
+        parser.add_argument("--leading-rows", type=int, default=Dialect.leading_rows)
     elif kind is DataFrame:
         parser.add_argument(flag, required=True, help="schema.table, or a path to Parquet")
     elif kind is bool:
-        parser.add_argument(flag, action="store_true", help=about)
+        switch = argparse.BooleanOptionalAction
+        parser.add_argument(flag, action=switch, default=parameter.default, help=about)
     elif kind is not SparkSession:
         read = date.fromisoformat if kind is date else kind
         required = parameter.default is parameter.empty
-        default = "" if required or parameter.default is None else " (default: %(default)s)"
-        parser.add_argument(flag, type=read, required=required, help=about + default)
-        parser.set_defaults(**{parameter.name: parameter.default})
+        default = None if required or parameter.name == "run_date" else parameter.default
+        about += "" if default is None else " (default: %(default)s)"
+        parser.add_argument(flag, type=read, required=required, default=default, help=about)
 
 
 def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace):
@@ -146,6 +156,8 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
         return Database(given, properties, options.connections)
     if kind is Watch:
         return Watch(options.checkpoint, options.interval, options.files_per_batch)
+    if kind is Dialect:
+        return Dialect(options.delimiter, options.quote, options.leading_rows)
     if kind is DataFrame:
         return spark.read.parquet(given) if "/" in given else tables.read_table(spark, given)
     return given
@@ -158,11 +170,11 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = COMMANDS) -> argparse.ArgumentParser:
     """The parser of all commands. Their help is the docstring of their function."""
     parser = argparse.ArgumentParser("starmart", description="Run a job of the warehouse.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in COMMANDS:
+    for job in jobs:
         about = inspect.getdoc(job).replace("``", "")
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
@@ -190,9 +202,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         print(result)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = COMMANDS) -> int:
     """Run one command. Missing input, an occupied output and a refused load give status 1."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
     spark = build_session(f"starmart {options.job.__name__}", settings=dict(options.conf or []))

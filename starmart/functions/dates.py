@@ -13,6 +13,19 @@ def utc_day(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_text(instant: Column) -> Column:
+    """A timestamp as 'yyyy-MM-dd HH:mm:ss' in UTC, with its fraction of a second if it has one."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return (epoch + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")).cast("string")
+
+
+def from_utc_text(text: Column) -> Column:
+    """The timestamp that ``text`` spells, in UTC unless it ends in an offset."""
+    text = F.trim(text)
+    has_offset = text.rlike(r":\d\d(?:\.\d+)?[+-][\d:]+\z")
+    return F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z"))).cast("timestamp")
+
+
 def date_key(day: Column) -> Column:
     """A date as the number yyyymmdd."""
     return F.year(day).cast("bigint") * 10_000 + F.month(day) * 100 + F.dayofmonth(day)

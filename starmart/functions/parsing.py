@@ -6,6 +6,9 @@ must not guess, so each type first has to be spelled in its one plain form.
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -32,8 +35,19 @@ _SPELLINGS = {
     TimestampType: rf"{_DAY} \d\d:\d\d:\d\d",
 }
 
-# One RFC 4180 field. The quantifiers never backtrack, so long fields cannot exhaust the stack.
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+
+@dataclass(frozen=True)
+class Dialect:
+    """How delimited text is written, and how many lines of each file come before its records."""
+
+    delimiter: str = ","
+    quote: str = '"'
+    leading_rows: int = 1
+
+    def __post_init__(self) -> None:
+        marks = {mark for mark in (self.delimiter, self.quote) if len(mark) == 1} - set("\r\n")
+        if len(marks) != 2:
+            raise ValueError("Delimiter and quote must be two different characters within a line")
 
 
 def parse_strictly(text: Column, data_type: DataType) -> Column:
@@ -57,14 +71,19 @@ def parse_figure(text: Column, places: int) -> Column:
     return F.when(small_enough, parse_strictly(text, DecimalType(19 + places, places)))
 
 
-def csv_fields(line: Column, width: int) -> Column:
+def csv_fields(line: Column, width: int, dialect: Dialect = Dialect()) -> Column:
     """The still quoted fields of a line, or null unless it is exactly ``width`` RFC 4180 fields."""
-    well_formed = line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{width - 1}}}\z")
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
-    return F.when(well_formed, F.when(line.contains('"'), quoted).otherwise(F.split(line, ",")))
+    gap, quote = re.escape(dialect.delimiter), re.escape(dialect.quote)
+    # The quantifiers never backtrack, so long fields cannot exhaust the stack.
+    field = f"(?:{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}|[^{quote}{gap}]*+)"
+    well_formed = line.rlike(rf"\A{field}(?:{gap}{field}){{{width - 1}}}\z")
+    closed = F.concat(line, F.lit(dialect.delimiter))
+    quoted = F.regexp_extract_all(closed, F.lit(f"({field}){gap}"))
+    fields = F.when(line.contains(dialect.quote), quoted).otherwise(F.split(line, gap))
+    return F.when(well_formed, fields)
 
 
-def unquote(field: Column) -> Column:
+def unquote(field: Column, quote: str = Dialect.quote) -> Column:
     """The value of a CSV field: an unquoted empty field is null and a quoted one is ''."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).when(field != "", field)
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit(2 * quote), F.lit(quote))
+    return F.when(field.startswith(quote), inner).when(field != "", field)

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starmart import schemas
+from starmart import schemas, storage
 from starmart.functions.text import KEYWORD
 from starmart.jobs.loading import quarantine_of
+from starmart.operators.validation import MALFORMED
 from starmart.plans.logs import LOG_ATTRIBUTES, log_columns, parse_log_lines, sort_log_lines
 from starmart.plans.ratings import extract_ratings
 from starmart.plans.reviews import keyword_occurrences
 from starmart.session import at_once
 from starmart.sinks.files import write_parquet
-from starmart.sources.csv import read_csv_by_header
+from starmart.sources.csv import loses_a_value, read_csv_text, typed_by_name
 from starmart.sources.lines import number_lines, scan_lines
 from starmart.sources.staged import read_staged
 from starmart.sources.xml import read_xml_attributes
@@ -27,15 +31,35 @@ def _read_stop_words(spark: SparkSession, path: str | None) -> DataFrame:
     return spark.tvf.explode(F.split(F.lit(english), " ")).toDF("word")
 
 
+def _stage_csv(
+    text: DataFrame, columns: StructType, transform: Callable[[DataFrame], DataFrame], stage: str
+) -> None:
+    """Stage what ``transform`` makes of the typed rows, in which a bad id has become null.
+
+    Those rows are also kept as delivered, in ``<stage>_unparsed``. They are counted on the way,
+    so the files are read a second time only if there are any.
+    """
+    seen, is_unparsed = Observation(), loses_a_value(columns)
+    counted = text.observe(seen, F.count_if(is_unparsed).alias("rows"))
+    write_parquet(transform(typed_by_name(counted, columns)), stage)
+    evidence = f"{stage.rstrip('/')}_unparsed"
+    if seen.get.get("rows") != 0 or storage.exists(text.sparkSession, evidence):
+        write_parquet(text.where(is_unparsed), evidence)
+
+
 def stage_reviews(
     spark: SparkSession, raw: str, stage: str, keyword: str = KEYWORD, stop_words: str | None = None
 ) -> None:
     """Stage one positive row for each occurrence of the keyword in the review CSV files.
 
     ``stop_words`` is a Parquet table with the column ``word``; Spark's English list by default.
+    An id that is no number becomes null, and its row is kept in ``<stage>_unparsed``.
     """
-    reviews = read_csv_by_header(spark, raw, schemas.RAW_REVIEWS)
-    write_parquet(keyword_occurrences(reviews, keyword, _read_stop_words(spark, stop_words)), stage)
+
+    def occurrences(reviews: DataFrame) -> DataFrame:
+        return keyword_occurrences(reviews, keyword, _read_stop_words(spark, stop_words))
+
+    _stage_csv(read_csv_text(spark, raw), schemas.RAW_REVIEWS, occurrences, stage)
 
 
 def read_log_files(spark: SparkSession, raw: str) -> DataFrame:
@@ -53,13 +77,30 @@ def stage_logs(spark: SparkSession, raw: str, stage: str) -> None:
     )
 
 
-def stage_log_documents(spark: SparkSession, raw: str, stage: str) -> None:
-    """Stage the logs of well-formed XML files in any layout, such as indented over many lines."""
-    elements = read_xml_attributes(spark, raw, "log", LOG_ATTRIBUTES)
-    typed = elements.withColumns(log_columns([F.col(name) for name in LOG_ATTRIBUTES]))
-    write_parquet(typed.select(*schemas.LOGS.names), stage)
+def stage_log_documents(spark: SparkSession, raw: str, stage: str) -> DataFrame:
+    """Stage the logs of XML files in any layout, and report on each file.
+
+    A file that isn't well-formed to its end gives no log at all, and is quarantined by its name.
+    """
+    found = storage.checkpoint(read_xml_attributes(spark, raw, "log", LOG_ATTRIBUTES))
+    columns = log_columns([found["values"][place] for place in range(len(LOG_ATTRIBUTES))])
+    logs = found.where(F.isnotnull("values")).withColumns(columns).select(*columns)
+    broken = found.where(F.isnotnull("fault")).withColumn("reason", F.lit(MALFORMED))
+    at_once(
+        spark,
+        lambda: write_parquet(logs, stage),
+        lambda: write_parquet(broken.drop("values"), quarantine_of(stage)),
+    )
+    return (
+        found.groupBy("file_name", "fault")
+        .agg(F.count("values").alias("logs_staged"))
+        .select("file_name", F.isnull("fault").alias("accepted"), "logs_staged", "fault")
+    )
 
 
 def stage_ratings(spark: SparkSession, raw: str, stage: str) -> None:
-    """Stage the CSV log export with its XML column replaced by the rating that it holds."""
-    write_parquet(extract_ratings(read_csv_by_header(spark, raw, schemas.RAW_RATINGS)), stage)
+    """Stage the CSV log export with its XML column replaced by the rating that it holds.
+
+    An id that is no number becomes null, and its row is kept in ``<stage>_unparsed``.
+    """
+    _stage_csv(read_csv_text(spark, raw), schemas.RAW_RATINGS, extract_ratings, stage)

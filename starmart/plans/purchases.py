@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from starmart.functions import money
 from starmart.functions.dates import utc_day
-from starmart.functions.parsing import csv_fields, unquote
+from starmart.functions.parsing import Dialect, csv_fields, unquote
 from starmart.operators.validation import MALFORMED, Checked, conform, split_rejects
 from starmart.schemas import FILE_LINES, PURCHASES
 
 
-def parse_purchase_lines(lines: DataFrame) -> DataFrame:
+def parse_purchase_lines(lines: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     """Add the typed purchase columns and the ``reason`` why ``line_text`` doesn't fit, if any.
 
     Every line keeps its row. Only bad lines keep their text.
     """
-    values = {name: unquote(F.col("_fields")[i]) for i, name in enumerate(PURCHASES.names)}
+    fields = F.col("_fields")
+    values = {name: unquote(fields[i], dialect.quote) for i, name in enumerate(PURCHASES.names)}
     as_text = (
-        lines.withColumn("_fields", csv_fields(F.col("line_text"), len(PURCHASES)))
+        lines.withColumn("_fields", csv_fields(F.col("line_text"), len(PURCHASES), dialect))
         .withColumns({**values, "reason": F.when(F.isnull("_fields"), MALFORMED)})
         .drop("_fields")
     )
@@ -27,15 +28,15 @@ def parse_purchase_lines(lines: DataFrame) -> DataFrame:
     return conform(as_text, PURCHASES).withColumn("line_text", evidence)
 
 
-def is_data_line() -> Column:
-    """True for a parsed, numbered line that is neither a file's header nor empty."""
-    return (F.col("line_no") != 1) & ~F.col("line_text").eqNullSafe("")
+def is_data_line(dialect: Dialect = Dialect()) -> Column:
+    """True for a parsed, numbered line that is neither among a file's leading rows nor empty."""
+    return (F.col("line_no") > dialect.leading_rows) & ~F.col("line_text").eqNullSafe("")
 
 
-def sort_purchase_lines(parsed: DataFrame, *origin: str) -> Checked:
+def sort_purchase_lines(parsed: DataFrame, *origin: str, dialect: Dialect = Dialect()) -> Checked:
     """Part parsed, numbered lines into purchases and bad lines, each with its ``origin``."""
     evidence = list(dict.fromkeys([*FILE_LINES.names, *origin]))
-    return split_rejects(parsed.where(is_data_line()), [*PURCHASES.names, *origin], evidence)
+    return split_rejects(parsed.where(is_data_line(dialect)), [*PURCHASES.names, *origin], evidence)
 
 
 def _spend_measures() -> list[Column]:

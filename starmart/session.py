@@ -39,12 +39,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def split_bytes(spark: SparkSession) -> int:
-    """The most bytes of a splittable file that the session gives to one task."""
-    setting = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
-
-
 def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Apply ``action`` to independent ``items`` in threads, so that their jobs share the cluster.
 

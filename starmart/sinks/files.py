@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from starmart import storage
+from starmart.functions.dates import utc_text
+from starmart.functions.parsing import Dialect
 from starmart.operators.partitions import clustered, missing_rows
-from starmart.sources.csv import DIALECT
+from starmart.sources.csv import csv_options
 
 # What a write that stopped half-way leaves in its folder.
 _OUTPUT_PREFIXES = ("part-", "_temporary", "__magic", ".spark-staging")
@@ -31,16 +33,22 @@ def write_parquet(rows: DataFrame, folder: str) -> None:
     _replacing(rows, folder).parquet(folder)
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` without loss as UTF-8 CSV files with header, replacing earlier output.
+def write_csv(rows: DataFrame, folder: str, dialect: Dialect = Dialect()) -> None:
+    """Write ``rows`` without loss as UTF-8 CSV files, replacing earlier output.
 
     Null is an unquoted empty field and '' a quoted one. Times keep their microseconds and offset.
     A null in the only column fails the export, because Spark's writer would drop its empty line.
+    If the ``dialect`` has no leading rows the files are bare records, as a bulk loader takes them:
+    without a header, and with times in UTC without an offset.
     """
     if len(rows.columns) == 1:
         complaint = f"Cannot write a null as the only field of a CSV line in {folder}"
         rows = rows.where(F.assert_true(rows[0].isNotNull(), complaint).isNull())
-    writer = _replacing(rows, folder).options(**DIALECT, maxRecordsPerFile=ROWS_PER_CSV_FILE)
+    if not dialect.leading_rows:
+        times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+        rows = rows.withColumns({name: utc_text(rows[name]) for name in times})
+    options = csv_options(dialect) | {"emptyValue": 2 * dialect.quote}
+    writer = _replacing(rows, folder).options(**options, maxRecordsPerFile=ROWS_PER_CSV_FILE)
     writer.csv(folder, lineSep="\n", timestampFormat=_TIMESTAMP_FORMAT)
 
 

@@ -13,6 +13,7 @@ _DECLARED = {
     "rating_xml": schemas.RAW_RATINGS,
     "purchase_csv": schemas.FILE_LINES,
     "log_xml": schemas.FILE_LINES,
+    "log_documents": schemas.FILE_LINES,
     "chart_raw": schemas.text_columns(*schemas.CHART.names),
     "stop_words": schemas.STOP_WORDS,
 }

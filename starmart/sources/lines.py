@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from starmart import storage
 from starmart.operators.joins import broadcast_if_small
-from starmart.session import split_bytes
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _BYTE_ORDER_MARK_BYTES = 3
@@ -35,32 +34,22 @@ def _file_columns() -> dict[str, Column]:
     }
 
 
-def without_return(line: Column) -> Column:
-    """``line`` without the carriage return of a CRLF ending."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-
-
-def locate_lines(text: DataFrame, keep_returns: bool = False) -> DataFrame:
+def locate_lines(text: DataFrame) -> DataFrame:
     """Give the rows of a batch or streaming text source ``line_text`` and their place of origin."""
     line = F.col("value")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return text.select(
         F.col("_metadata.file_path").alias("_url"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("_split"),
-        (line if keep_returns else without_return(line)).alias("line_text"),
+        without_return.alias("line_text"),
     )
 
 
-def scan_lines(
-    spark: SparkSession, path: str, keep_returns: bool = False, files_may_leave: bool = False
-) -> DataFrame:
-    """The lines of a file, or of all files under a folder, ready for ``number_lines``.
-
-    A file that is gone by the time it is read fails the job, unless ``files_may_leave``.
-    """
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a file, or of all files under a folder, ready for ``number_lines``."""
     storage.require(spark, path)
-    reader = spark.read.options(**TEXT_OPTIONS, ignoreMissingFiles=files_may_leave)
-    return locate_lines(reader.text(path), keep_returns)
+    return locate_lines(spark.read.options(**TEXT_OPTIONS).text(path))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -85,10 +74,10 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def list_files(spark: SparkSession, prefix: str) -> DataFrame:
+def list_files(spark: SparkSession, prefix: str, *more: str) -> DataFrame:
     """The files under ``prefix`` with ``size_bytes`` and ``modified_at``, without opening them.
 
-    Marker, checksum and empty files aren't listed.
+    Marker, checksum and empty files aren't listed. ``more`` may ask for their ``content``.
     """
     storage.require(spark, prefix)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(prefix)
@@ -97,21 +86,13 @@ def list_files(spark: SparkSession, prefix: str) -> DataFrame:
             F.col("_metadata.file_path").alias("_url"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").alias("modified_at"),
+            *more,
         )
         .withColumns(_file_columns())
         .drop("_url")
     )
 
 
-def has_file_over(spark: SparkSession, prefix: str, splits: int) -> bool:
-    """Whether any file under ``prefix`` is larger than that many of Spark's input splits."""
-    storage.require(spark, prefix)
-    limit = splits * split_bytes(spark)
-    if storage.size_bytes(spark, prefix) <= limit:
-        return False
-    return not list_files(spark, prefix).where(F.col("size_bytes") > limit).isEmpty()
-
-
 def file_manifest(spark: SparkSession, prefix: str) -> DataFrame:
     """Each file under ``prefix`` with its size and number of line feeds.
 

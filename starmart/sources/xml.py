@@ -1,30 +1,63 @@
-"""XML documents whose elements may span lines or share one, read with Spark's XML source.
+"""XML documents whose elements may span lines or share one, each taken whole or not at all.
 
-Each file is read by one task, and a broken element can cost the rest of its file. Files with one
-element to a line are better served by ``sources.lines``, which has neither drawback.
+Spark's XML source doesn't notice a file that is cut off or ends inside a comment. So each file is
+parsed to its end, by one task that holds it in memory. Very large deliveries should come with one
+element to a line, which ``sources.lines`` reads in splits.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from xml.parsers import expat
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starmart import schemas, storage
+from starmart.sources.lines import list_files
+
+_BYTES_AT_ONCE = 1 << 20
 
 
 def read_xml_attributes(
     spark: SparkSession, path: str, tag: str, names: Sequence[str]
 ) -> DataFrame:
-    """One row per element ``tag`` with its attributes ``names`` as text. Bad XML fails the read."""
-    storage.require(spark, path)
-    reader = spark.read.schema(schemas.text_columns(*(f"_{name}" for name in names))).options(
-        rowTag=tag,
-        mode="FAILFAST",
-        ignoreSurroundingSpaces="false",
-        nullValue=uuid.uuid4().hex,
-        recursiveFileLookup="true",
-    )
-    return reader.format("xml").load(path).select([F.col(f"_{name}").alias(name) for name in names])
+    """One row per element ``tag`` with ``file_name`` and its attributes ``names`` as ``values``.
+
+    Every file has one more row without values. If the file isn't well-formed, that is its only
+    one, and its ``fault`` says what is wrong and where. Namespaces are not interpreted.
+    """
+    texts = pa.list_(pa.string())
+
+    def elements(document: memoryview) -> list[pa.Array]:
+        found, parts, parser = [], [], expat.ParserCreate()
+
+        def note(name: str, attributes: dict[str, str]) -> None:
+            if name == tag:
+                found.append(list(map(attributes.get, names)))
+
+        parser.StartElementHandler = note
+        for start in range(0, len(document) + 1, _BYTES_AT_ONCE):
+            end = start + _BYTES_AT_ONCE
+            parser.Parse(document[start:end], end > len(document))
+            parts.append(pa.array(found, texts))
+            found.clear()
+        return parts
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_name, content in zip(batch["file_name"], batch["content"]):
+                try:
+                    parts, fault = elements(memoryview(content.as_buffer())), None
+                except (expat.ExpatError, LookupError, ValueError) as error:
+                    parts, fault = [], str(error)
+                for values in [*parts, pa.nulls(1, texts)]:
+                    yield pa.record_batch(
+                        {
+                            "file_name": pa.repeat(file_name, len(values)),
+                            "values": values,
+                            "fault": pa.repeat(pa.scalar(fault, pa.string()), len(values)),
+                        }
+                    )
+
+    files = list_files(spark, path, "content").select("file_name", "content")
+    return files.mapInArrow(parse, "file_name string, values array<string>, fault string")

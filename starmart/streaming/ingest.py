@@ -2,39 +2,62 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart import storage
+from starmart.functions.parsing import Dialect
 from starmart.jobs.deliveries import Deliveries
 from starmart.jobs.loading import quarantine_of
 from starmart.jobs.purchases import append_purchase_files
 from starmart.plans.logs import log_month, parse_log_lines, sort_log_lines
 from starmart.sinks.files import append_missing, write_parquet
 from starmart.sources.lines import number_lines
+from starmart.streaming.inbox import Inbox
 from starmart.streaming.watch import Watch
 
 
+def _start(inbox: Inbox, watch: Watch, store: Callable[[DataFrame, str], None]) -> StreamingQuery:
+    inbox.claim()
+    stream = watch.start(watch.lines(inbox.spark, inbox.claimed), store)
+    if watch.interval:
+        inbox.keep_claiming(stream)
+    return stream
+
+
 def ingest_purchase_files(
-    spark: SparkSession, raw: str, table: str, archive: str, watch: Watch
+    spark: SparkSession,
+    raw: str,
+    table: str,
+    archive: str,
+    watch: Watch,
+    dialect: Dialect = Dialect(),
 ) -> StreamingQuery:
     """Append each CSV file under ``raw`` to ``table`` exactly once, then move it to ``archive``.
 
-    Bad lines go to the table's quarantine. Spark knows a file by its path, so each delivery needs
-    a new name: a file that lands under a used path stays in ``raw``.
+    Bad lines go to the table's quarantine. A new delivery may have the name of an earlier one.
+    Until its rows are stored a file waits in ``<raw>/claimed``; if it vanishes, the run fails.
     """
-    deliveries = Deliveries(spark, raw, table, archive)
+    storage.require_outside(spark, archive, raw)
+    inbox = Inbox(spark, raw)
+    deliveries = Deliveries(spark, inbox.claimed, table, archive, in_own_folders=True)
+    inbox.require_intact()
 
     def store(batch: DataFrame, name: str) -> None:
-        append_purchase_files(batch, deliveries, table)
+        inbox.require_intact()
+        append_purchase_files(batch, deliveries, table, dialect)
 
-    return watch.start(watch.lines(spark, raw, files_may_leave=True), store)
+    return _start(inbox, watch, store)
 
 
 def flatten_log_files(spark: SparkSession, raw: str, stage: str, watch: Watch) -> StreamingQuery:
     """Append the logs of the XML files under ``raw`` to ``stage``, dropping those sent again.
 
     A repeat may come at any time, so no watermark could bound a state store. Instead the stage
-    folder is kept by month, and each batch is compared with the months of its own logs.
+    folder is kept by month, and each batch is compared with the months of its own logs. Files stay
+    in ``<raw>/claimed``, which leaves their names free for new deliveries.
     """
 
     def store(batch: DataFrame, name: str) -> None:
@@ -42,4 +65,4 @@ def flatten_log_files(spark: SparkSession, raw: str, stage: str, watch: Watch) -
         write_parquet(rejected, f"{quarantine_of(stage)}/batch={name}")
         append_missing(valid.withColumn("log_month", log_month()), stage, "log_month")
 
-    return watch.start(watch.lines(spark, raw), store)
+    return _start(Inbox(spark, raw), watch, store)

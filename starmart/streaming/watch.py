@@ -41,13 +41,9 @@ class Watch:
         """The rows of the Parquet files that land under ``folder``."""
         return self._reader(spark, folder).schema(schemas.relaxed(schema)).parquet(folder)
 
-    def lines(self, spark: SparkSession, folder: str, files_may_leave: bool = False) -> DataFrame:
-        """The lines of the text files that land under ``folder``.
-
-        A file that is gone when its batch runs again fails the stream, unless ``files_may_leave``.
-        """
-        reader = self._reader(spark, folder).option("ignoreMissingFiles", files_may_leave)
-        return locate_lines(reader.options(**TEXT_OPTIONS).text(folder))
+    def lines(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The lines of the text files that land under ``folder``."""
+        return locate_lines(self._reader(spark, folder).options(**TEXT_OPTIONS).text(folder))
 
     def start(self, stream: DataFrame, store: Callable[[DataFrame, str], None]) -> StreamingQuery:
         """Call ``store(batch, name)`` for each batch of ``stream``.

@@ -67,5 +67,5 @@ def test_a_line_splits_into_exactly_the_declared_fields(spark):
         'a,"b"c,d': None,
         'a,b,"c': None,
     }
-    split = evaluate(spark, lambda line: F.transform(csv_fields(line, 3), unquote), lines)
+    split = evaluate(spark, lambda x: F.transform(csv_fields(x, 3), lambda f: unquote(f)), lines)
     assert split == list(lines.values())

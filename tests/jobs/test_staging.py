@@ -56,6 +56,34 @@ def test_well_formed_log_documents_may_have_any_layout(spark, tmp_path):
     assert_rows(staged, [(1, None, " a ", None), (None, date(2021, 1, 2), "", None)])
 
 
+def test_a_broken_document_is_quarantined_whole_and_costs_no_other(spark, tmp_path):
+    # The broken documents are made up for the test.
+    start = '<logs><log id="1"/><log id="2"/>'
+    broken = {
+        "cut.xml": [f'{start}<log id="3'],
+        "open.xml": [start],
+        "comment.xml": [f"{start}<!-- </logs>"],
+        "attribute.xml": [f"{start}<log id=3/></logs>"],
+        "twice.xml": [f"{start}</logs>"] * 2,
+        "blank.xml": [""],
+    }
+    good = ['\ufeff<a xmlns="urn:x"><!--<log/>--><b><log id="9" x:y=""/></b><login/></a>\r']
+    raw, stage = write_files(tmp_path / "raw", {"good.xml": good, **broken}), f"{tmp_path}/stage"
+    report = staging.stage_log_documents(spark, raw, stage).drop("fault")
+    assert_rows(report, [("good.xml", True, 1), *((name, False, 0) for name in broken)])
+    assert_rows(spark.read.parquet(stage).select("log_id"), [(9,)])
+    assert_rows(spark.read.parquet(f"{stage}_quarantine").select("file_name"), zip(broken))
+
+
+def test_a_row_with_a_bad_id_is_staged_without_it_and_kept_as_delivered(spark, tmp_path):
+    raw, stage = f"{tmp_path}/raw", f"{tmp_path}/stage"
+    staging.stage_reviews(spark, write_files(raw, {"a.csv": [REVIEW_FILE[0], "x7,good,1"]}), stage)
+    assert_rows(spark.read.parquet(stage), [(None, 1, 1)])
+    assert_rows(spark.read.parquet(f"{stage}_unparsed"), [("x7", "good", "1")])
+    staging.stage_reviews(spark, write_files(raw, {"a.csv": REVIEW_FILE}), stage)
+    assert_rows(spark.read.parquet(f"{stage}_unparsed"), [])
+
+
 def test_the_xml_column_gives_way_to_its_rating(spark, tmp_path):
     # The cut-off document is made up for the test.
     export = ["log_id,xml", '1,"<r a=""1"">\n<rating>5</rating>\n</r>"', "2,<r>", ","]

@@ -119,6 +119,10 @@ LOG_FILES = {
         '<entry id="1"/>',
     ],
 }
+LOG_DOCUMENTS = {
+    "whole.xml": ['<logs><log id="1"', f" date='2021-01-02' {PLATFORM}/><log/></logs>"],
+    "broken.xml": LOG_FILES["first.xml"],
+}
 
 CHART = [
     ("Mar 2021", "1", "Åsa", "One, two", "10.0000000005", "1", None, None, None, None, "+2"),
@@ -154,6 +158,7 @@ TABLES = {
     "rating_xml": (schemas.RAW_RATINGS, RATINGS),
     "purchase_csv": (schemas.FILE_LINES, _lines(PURCHASE_FILES)),
     "log_xml": (schemas.FILE_LINES, _lines(LOG_FILES)),
+    "log_documents": (schemas.FILE_LINES, _lines(LOG_DOCUMENTS)),
     "chart_raw": (schemas.text_columns(*schemas.CHART.names), CHART),
     "open_sales_raw": (SALES_COLUMNS, SALES),
     "stop_words": (schemas.STOP_WORDS, [("the",), ("AND",), ("not",)]),

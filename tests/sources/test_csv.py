@@ -5,19 +5,19 @@ import pytest
 
 from starmart import schemas
 from starmart.sinks.files import write_csv
-from starmart.sources.csv import read_csv_by_header, read_csv_checked, read_csv_text, read_csv_typed
+from starmart.sources.csv import read_csv_checked, read_csv_text, read_csv_typed, typed_by_name
 from tests import made_up
 from tests.support import assert_rows, frame, setting, tiny_splits, tuples, write_files
 
 
-@pytest.fixture(params=["whole files", "stitched splits"])
-def either_reader(request, spark):
-    """Small files are read whole. With tiny splits they count as large, and are read in parts."""
-    with tiny_splits(spark, 16) if request.param == "stitched splits" else nullcontext():
+@pytest.fixture(params=["small files", "large files"])
+def any_size(request, spark):
+    """With tiny splits, the same files count as large."""
+    with tiny_splits(spark, 16) if request.param == "large files" else nullcontext():
         yield
 
 
-def test_an_export_reads_back_without_loss(spark, tmp_path, either_reader):
+def test_an_export_reads_back_without_loss(spark, tmp_path, any_size):
     purchases = frame(spark, schemas.PURCHASES, made_up.PURCHASES)
     with setting(spark, "spark.sql.session.timeZone", "Asia/Kolkata"):
         write_csv(purchases.coalesce(2), str(tmp_path))
@@ -51,13 +51,14 @@ def test_an_export_tells_null_from_empty_text_and_doubles_quotes(spark, tmp_path
     assert exported.read_text() == 'a,b,c,d\n,"","x,""y""\\", z \n'
 
 
-def test_columns_are_found_by_their_header(spark, tmp_path, either_reader):
+def test_columns_are_found_by_their_header(spark, tmp_path, any_size):
     lines = ["review_str,note,user_id,review_id", *['"a\n\n""b"",\nc",n,1,2', '"",,x,'] * 9]
-    rows = read_csv_by_header(spark, write_files(tmp_path, {"a.csv": lines}), schemas.RAW_REVIEWS)
+    text = read_csv_text(spark, write_files(tmp_path, {"a.csv": lines}))
+    rows = typed_by_name(text, schemas.RAW_REVIEWS)
     assert_rows(rows, [('a\n\n"b",\nc', "n", 1, 2), ("", None, None, None)] * 9)
 
 
-def test_checked_rows_are_loaded_or_rejected_as_delivered(spark, tmp_path, either_reader):
+def test_checked_rows_are_loaded_or_rejected_as_delivered(spark, tmp_path, any_size):
     lines = ["log_id,xml", *['1,"a\nb"'] * 20, "1.0,a", "2,a,b"]
     raw = write_files(tmp_path, {"a.csv": lines})
     valid, rejected = read_csv_checked(spark, raw, schemas.RAW_RATINGS)
@@ -66,8 +67,22 @@ def test_checked_rows_are_loaded_or_rejected_as_delivered(spark, tmp_path, eithe
     assert_rows(evidence, [("1.0", "log_id"), ("2,a,b", "malformed")])
 
 
-@pytest.mark.parametrize("other", [["b,a", "1,2"], ["a,b", "1,2,3"]], ids=["header", "row"])
-def test_a_feed_with_an_odd_header_or_row_fails(spark, tmp_path, either_reader, other):
+@pytest.mark.parametrize("other", [["a,c", "1,2"], ["a,b", "1,2,3"]], ids=["header", "row"])
+def test_a_feed_with_an_odd_header_or_row_fails(spark, tmp_path, any_size, other):
     raw = write_files(tmp_path, {"1.csv": ["a,b", *["1,2"] * 40], "2.csv": other})
-    with pytest.raises(Exception, match="FAILED_READ_FILE|Malformed record"):
+    with pytest.raises(Exception, match="FAILED_READ_FILE|differ in columns"):
         tuples(read_csv_text(spark, raw))
+
+
+def test_each_file_may_order_the_columns_in_its_own_way(spark, tmp_path, any_size):
+    files = {"1.csv": ["a,b", "1,2"], "2 b%.csv": ["b,a", "4,3"], "3.csv": ["a,b", "5,6"]}
+    assert_rows(read_csv_text(spark, write_files(tmp_path, files)), map(tuple, ["12", "34", "56"]))
+
+
+def test_a_stray_quote_takes_no_other_row_along(spark, tmp_path, any_size):
+    rows = [(n, '12" mix' if n == 2 else "plain") for n in range(30)]
+    lines = ["log_id,xml", *(f"{n},{text}" for n, text in rows), '"9']
+    raw = write_files(tmp_path, {"a.csv": lines})
+    valid, rejected = read_csv_checked(spark, raw, schemas.RAW_RATINGS)
+    assert_rows(valid, rows)
+    assert_rows(rejected.select("reason"), [("malformed",)])

@@ -25,6 +25,13 @@ def test_options_take_the_types_and_defaults_of_the_function():
     assert (options.keyword, options.stop_words) == ("good", None)
 
 
+def test_facts_are_dated_today_and_exports_have_a_header_unless_told_otherwise():
+    parse = cli.build_parser().parse_args
+    assert parse("fact-movie-analytics --data-dir d".split()).run_date is None
+    assert parse("export-table --table s.t --folder f".split()).header
+    assert not parse("export-table --table s.t --folder f --no-header".split()).header
+
+
 def test_a_result_is_written_where_asked(spark, odd_dir, tmp_path):
     given = f"keyword-reviews --data-dir {odd_dir} --keyword nobody --output {tmp_path}/found"
     assert cli.main(given.split()) == 0

@@ -101,6 +101,10 @@ LOADED_FILES = StructType(
     [*text_columns("delivery_id", "file_path"), StructField("load_no", IntegerType())]
 )
 
+DATABASE_LOADED_FILES = StructType(
+    [StructField("delivery_id", VarcharType(40)), StructField("load_no", IntegerType())]
+)
+
 # Purchases that are appended file by file also say where each row came from.
 APPENDED_PURCHASES = StructType(
     [*PURCHASES, *text_columns("file_name", "delivery_id"), StructField("load_no", IntegerType())]

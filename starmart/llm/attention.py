@@ -74,8 +74,8 @@ class Network(NamedTuple):
         by_product = np.outer(by_relevance, self.focus)
         by_content = by_product * gate * (1 - content**2)
         by_gate = by_product * content * gate * (1 - gate)
-        by_hidden = np.outer(blame, self.output) + by_content @ self.content.T + by_gate @ self.gate.T
-        by_input = by_hidden * (1 - hidden**2)
+        by_hidden = by_content @ self.content.T + by_gate @ self.gate.T
+        by_input = (by_hidden + np.outer(blame, self.output)) * (1 - hidden**2)
         return Network(
             encoder=instances.T @ by_input,
             encoder_bias=by_input.sum(axis=0),

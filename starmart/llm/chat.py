@@ -75,11 +75,8 @@ class Markers:
     def read_back(self, text: Column) -> Column:
         """The array of turns (``role``, ``content``) in a formatted ``text``, unescaped."""
         turn = F.lit(rf"(?s)\Q{self.opening}\E(.*?)\Q{self.divider}\E(.*?)\Q{self.closing}\E")
-        return F.zip_with(
-            F.regexp_extract_all(text, turn, 1),
-            F.regexp_extract_all(text, turn, 2),
-            lambda role, said: F.struct(unescape(role).alias("role"), unescape(said).alias("content")),
-        )
+        found = (F.transform(F.regexp_extract_all(text, turn, n), unescape) for n in (1, 2))
+        return F.arrays_zip(*found).cast("array<struct<role: string, content: string>>")
 
 
 INSTRUCTION_MARKERS = Markers("<s>[INST]", "[/INST]", "</s>")

@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from starmart.llm.arrays import text_pieces
 from starmart.llm.frames import ROW_KEY, keyed, look_up
@@ -34,9 +36,6 @@ _MIN_LITERAL_COSINE = 0.2
 _COSINES_AT_ONCE = 1 << 19
 
 _LEAK = "struct<item_id: bigint, coverage: double, has_answer: boolean, cosine: double>"
-_ARROW_LEAK = pa.struct(
-    {"item_id": pa.int64(), "coverage": pa.float64(), "has_answer": pa.bool_(), "cosine": pa.float64()}
-)
 
 
 @dataclass(frozen=True)
@@ -112,6 +111,7 @@ def flag_contaminated(
 def _search(texts: DataFrame, items: pa.Table, space: LatentSpace, rule: LeakRule) -> DataFrame:
     """The rows that leak any of one block of ``items``."""
     shared = texts.sparkSession.sparkContext.broadcast((items, tuple(space)))
+    leak_list = pa.list_(to_arrow_type(DataType.fromDDL(_LEAK)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, arrays = shared.value
@@ -119,7 +119,7 @@ def _search(texts: DataFrame, items: pa.Table, space: LatentSpace, rule: LeakRul
         for batch in text_pieces(batches):
             leaks = index.leaks_in(batch["text"])
             if leaks:
-                listed = pa.array(leaks.values(), pa.list_(_ARROW_LEAK))
+                listed = pa.array(leaks.values(), leak_list)
                 yield batch.select(ROW_KEY).take(list(leaks)).append_column("leaks", listed)
 
     schema = f"rank bigint, digest array<bigint>, leaks array<{_LEAK}>"

@@ -119,8 +119,8 @@ def posterior(matches: int, compared: int, rate: float) -> float:
 
     That tail of Beta(matches + 1, misses + 1) equals a binomial sum.
     """
-    trials = compared + 1
-    return sum(math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in range(matches + 1))
+    n = compared + 1
+    return sum(math.comb(n, k) * rate**k * (1 - rate) ** (n - k) for k in range(matches + 1))
 
 
 def _intersection_sizes(

@@ -48,7 +48,8 @@ class Passages:
         windows = np.lib.stride_tricks.sliding_window_view(
             np.pad(terms, (0, PASSAGE_WORDS)), PASSAGE_WORDS
         )
-        self.terms = np.sort(windows[self.firsts] * (np.arange(PASSAGE_WORDS) < self.sizes[:, None]))
+        in_text = np.arange(PASSAGE_WORDS) < self.sizes[:, None]
+        self.terms = np.sort(windows[self.firsts] * in_text)
         self.terms[:, 1:] *= self.terms[:, 1:] != self.terms[:, :-1]
 
     def norms(self, idf: np.ndarray) -> np.ndarray:

@@ -26,7 +26,8 @@ MIN_QUALITY = 0.5
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that an earlier one has."""
     cut = remove_repeated_bytes(read_dataset(spark, data_dir, "documents"))
-    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, run: n + run.end - run.start)
+    nothing = F.lit(0).cast("bigint")
+    removed = F.aggregate("removed", nothing, lambda total, run: total + run.end - run.start)
     return cut.select(
         "doc_id",
         (F.length("kept") + removed).alias("n_bytes"),

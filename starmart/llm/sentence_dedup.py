@@ -123,7 +123,8 @@ def _shortest_runs(bounds: np.ndarray, rule: SpanRule) -> np.ndarray:
     def to_reach(words: int) -> np.ndarray:
         return np.searchsorted(bounds, bounds[:-1] + words) - firsts
 
-    return np.minimum(np.maximum(to_reach(rule.min_words), rule.sentences), to_reach(rule.long_words))
+    usual = np.maximum(to_reach(rule.min_words), rule.sentences)
+    return np.minimum(usual, to_reach(rule.long_words))
 
 
 class _Spans:

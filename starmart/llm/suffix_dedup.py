@@ -177,8 +177,8 @@ class _Job:
         """Each segment's start, windows and anchor key, whose upper half is the anchor's shard."""
         reach = max(1, (self.length - 3) // 2)
         offsets = _anchor_offsets(block.data, reach)
-        firsts = block.bounds[:-1]
-        fits = _covered(len(offsets), firsts, np.maximum(firsts, block.bounds[1:] - self.length + 1))
+        firsts, ends = block.bounds[:-1], block.bounds[1:]
+        fits = _covered(len(offsets), firsts, np.maximum(firsts, ends - self.length + 1))
         joined = np.zeros(len(offsets) + 1, bool)
         joined[1:-1] = fits[1:] & fits[:-1] & (offsets[1:] + 1 == offsets[:-1])
         starts = np.flatnonzero(fits & ~joined[:-1])
@@ -253,7 +253,9 @@ class _Job:
         shards = routes % np.uint64(self.suffix_shards)
         sent, shards = sent[np.argsort(shards)], np.sort(shards)
         data, bounds = text_bytes(texts.take(sent))
-        offered = block.messages(shards, start=starts[sent], windows=windows[sent], rank=ranks[sent])
+        offered = block.messages(
+            shards, start=starts[sent], windows=windows[sent], rank=ranks[sent]
+        )
 
         home = np.full(len(starts), block.number)
         notes = [

@@ -82,6 +82,7 @@ def write_warc(
         .agg(F.min(F.struct("rank", "url")).alias("original"), F.count("*").alias("n_rows"))
         .where(F.col("n_rows") > 1)
     )
+    captures = look_up(captures, originals, ["content"], "rank", "left")
 
     def members(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
@@ -94,7 +95,7 @@ def write_warc(
     # A gzip member of under 16 MiB ends in a zero byte. With that as the line separator, Spark's
     # text writer gives the exact bytes, and commits the files on any storage despite task retries.
     (
-        map_rows(look_up(captures, originals, ["content"], "rank", "left"), members, "member binary")
+        map_rows(captures, members, "member binary")
         .select(F.col("member").cast("string"))
         .write.option("maxRecordsPerFile", file_bytes // segment_bytes)
         .text(folder, compression="none", lineSep="\0")
@@ -220,13 +221,14 @@ def _reassemble(segments: DataFrame) -> DataFrame:
     """
     number, parts = F.col("number").try_cast("int"), F.col("parts")
     described = [name for name in segments.columns if name not in ("payload", "error")]
+    joined = F.array_join(parts["payload"].cast("array<string>"), "")
     groups = (
         segments.groupBy("origin", number.alias("place"), "payload")
         .agg(F.min(F.struct(*described)).alias("head"), F.count("*").alias("copies"))
         .groupBy("origin")
         .agg(F.sort_array(F.collect_list(F.struct("place", "payload", "head", "copies"))))
         .toDF("origin", "parts")
-        .withColumn("block", F.array_join(parts["payload"].cast("array<string>"), "").cast("binary"))
+        .withColumn("block", joined.cast("binary"))
     )
     stated = F.element_at(parts, -1)["head"]["total"].try_cast("bigint")
     in_sequence = parts["place"].eqNullSafe(F.sequence(F.lit(1), F.size(parts)))

@@ -12,7 +12,7 @@ from starmart.llm.arrays import hash_slices, text_bytes
 
 
 class Words(NamedTuple):
-    """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words from ``bounds[t]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has those from ``bounds[t]`` on."""
 
     data: np.ndarray
     text_bounds: np.ndarray

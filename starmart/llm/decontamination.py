@@ -47,7 +47,7 @@ class LeakRule:
     nearby. An item of fewer than ``min_words`` words is too common to prove anything.
     """
 
-    cosine: float = 0.5
+    cosine: float = 0.4
     coverage: float = 0.7
     answered_coverage: float = 0.5
     min_words: int = 8

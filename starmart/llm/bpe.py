@@ -53,7 +53,8 @@ class Tokenizer:
     """Column functions that encode and decode by one vocabulary, which is broadcast once.
 
     They work row by row and shuffle nothing, so ids, repeated rows, other columns and empty tables
-    don't matter to them. Strings that look like special tokens are ordinary text.
+    don't matter to them. Strings that look like special tokens are ordinary text. Which characters
+    are letters or digits follows the Unicode version of the ``regex`` package.
     """
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], split: str = SPLIT_PATTERN):

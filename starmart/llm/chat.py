@@ -82,6 +82,7 @@ class Markers:
 INSTRUCTION_MARKERS = Markers("<s>[INST]", "[/INST]", "</s>")
 INSTRUCTION = ChatTemplate(INSTRUCTION_MARKERS, ("<s>", "</s>", "[INST]", "[/INST]"))
 CHATML = ChatTemplate(Markers("<|im_start|>", "\n", "<|im_end|>\n"), ("<|im_start|>", "<|im_end|>"))
+TEMPLATES = {"instruction": INSTRUCTION, "chatml": CHATML}
 
 
 class TurnSpan(NamedTuple):

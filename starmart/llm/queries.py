@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from starmart import storage
 from starmart.llm.attention import Network
 from starmart.llm.bpe import Tokenizer, read_ranks
+from starmart.llm.chat import TEMPLATES, format_conversations
 from starmart.llm.decontamination import flag_contaminated
 from starmart.llm.embedding_dedup import near_duplicate_vectors
 from starmart.llm.jaccard_join import near_duplicate_classes
 from starmart.llm.quality import assess, fit_quality_model
 from starmart.llm.sentence_dedup import remove_repeated_spans
 from starmart.llm.suffix_dedup import remove_repeated_bytes
+from starmart.llm.url_filter import judge_urls
 from starmart.llm.warc import read_warc, resolve_revisits, write_warc
 from starmart.sources.datasets import read_dataset, read_datasets
 
@@ -83,6 +85,19 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def judge_pages(
+    spark: SparkSession, data_dir: str, rules: DataFrame, redirects: str | None = None
+) -> DataFrame:
+    """Allow or block each page by ``rules`` and its aliases; ``redirects`` is a Parquet log."""
+    log = spark.read.parquet(redirects) if redirects else None
+    return judge_urls(read_dataset(spark, data_dir, "pages"), rules, log)
+
+
+def format_chats(spark: SparkSession, data_dir: str, template: str = "instruction") -> DataFrame:
+    """Each conversation as text with a loss mask, by the template instruction or chatml."""
+    return format_conversations(read_dataset(spark, data_dir, "conversations"), TEMPLATES[template])
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive the pages as WARC files, and describe each page's record as it is read back."""
     folder = folder or storage.scratch_folder(spark, "warc")
@@ -122,6 +137,11 @@ def tokenize(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     )
 
 
+def encode_documents(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Each document's token ids, by a tiktoken rank file."""
+    return tokenize(read_dataset(spark, data_dir, "documents"), rank_file)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Encode and decode each document, and give its number of tokens and digests of both forms."""
-    return tokenize(read_dataset(spark, data_dir, "documents"), rank_file).drop("token_ids")
+    return encode_documents(spark, data_dir, rank_file).drop("token_ids")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import utc_day
 from starmart.operators.validation import all_present
 from starmart.storage import checkpoint
 
+_SECONDS_PER_HOUR = 3_600
+
 
 def attribute_history(rows: DataFrame, key: str, instant: str, attribute: str) -> DataFrame:
     """One row for each stretch of time in which a key's ``attribute`` stayed the same.
@@ -17,55 +18,55 @@ def attribute_history(rows: DataFrame, key: str, instant: str, attribute: str) -
     null for the current version. Of several values at one instant the least counts. Rows with a
     null in any of the three columns are ignored.
 
-    No task sorts the whole life of a key. Changes are first found within each day; a second window,
-    over one summary row per key and day, then joins the days up.
+    No task sorts the whole life of a key. Changes are first found within each hour; a second
+    window, over one summary row per key and hour, then joins the hours up.
     """
-    in_day = Window.partitionBy(key, "_day").orderBy("valid_from")
-    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_hour = Window.partitionBy(key, "_hour").orderBy("valid_from")
+    whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     runs = checkpoint(
         rows.where(all_present(key, instant, attribute))
         .groupBy(key, F.col(instant).alias("valid_from"))
         .agg(F.min(attribute).alias(attribute))
-        .withColumn("_day", utc_day(F.col("valid_from")))
-        .withColumn("_before", F.lag(attribute).over(in_day))
+        .withColumn("_hour", F.floor(F.unix_seconds("valid_from") / _SECONDS_PER_HOUR))
+        .withColumn("_before", F.lag(attribute).over(in_hour))
         .where(~F.col(attribute).eqNullSafe(F.col("_before")))
         .select(
             key,
-            "_day",
+            "_hour",
             attribute,
             "valid_from",
-            F.row_number().over(in_day).alias("_run"),
-            F.lead("valid_from").over(in_day).alias("_next_run_from"),
-            F.count("*").over(whole_day).alias("_runs"),
-            F.last(attribute).over(whole_day).alias("_closing_value"),
+            F.row_number().over(in_hour).alias("_run"),
+            F.lead("valid_from").over(in_hour).alias("_next_run_from"),
+            F.count("*").over(whole_hour).alias("_runs"),
+            F.last(attribute).over(whole_hour).alias("_closing_value"),
         )
     )
 
-    # A day's first run is no new version if it carries on the value that the last day closed with.
-    forwards = Window.partitionBy(key).orderBy("_day")
-    later_days = (
-        Window.partitionBy(key).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    # An hour's first run is no new version if it carries on the last hour's closing value.
+    forwards = Window.partitionBy(key).orderBy("_hour")
+    later_hours = (
+        Window.partitionBy(key).orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
     )
     carried_on = F.col(attribute).eqNullSafe(F.lag("_closing_value").over(forwards))
     first_change = F.when(F.col("_carried") == 1, F.col("_next_run_from")).otherwise(
         F.col("valid_from")
     )
-    days = (
+    hours = (
         runs.where(F.col("_run") == 1)
         .withColumn("_carried", carried_on.cast("int"))
         .withColumn("_versions_so_far", F.sum(F.col("_runs") - F.col("_carried")).over(forwards))
-        .withColumn("_next_day_from", F.min(first_change).over(later_days))
+        .withColumn("_next_hour_from", F.min(first_change).over(later_hours))
         .where(F.col("_runs") > F.col("_carried"))
-        .select(key, "_day", "_carried", "_versions_so_far", "_next_day_from")
+        .select(key, "_hour", "_carried", "_versions_so_far", "_next_hour_from")
     )
     return (
-        runs.join(days, [key, "_day"])
+        runs.join(hours, [key, "_hour"])
         .where(F.col("_run") > F.col("_carried"))
         .select(
             key,
             (F.col("_versions_so_far") - F.col("_runs") + F.col("_run")).alias("version_no"),
             attribute,
             "valid_from",
-            F.coalesce("_next_run_from", "_next_day_from").alias("valid_to"),
+            F.coalesce("_next_run_from", "_next_hour_from").alias("valid_to"),
         )
     )

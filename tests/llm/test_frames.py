@@ -1,9 +1,15 @@
 from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm.frames import look_up
+from starmart.llm.jaccard_join import near_duplicate_classes
+from starmart.llm.sentence_dedup import remove_repeated_spans
+from starmart.llm.suffix_dedup import remove_repeated_bytes
+from tests.llm.made_up import Writer, documents
 from tests.support import assert_rows, physical_plan, setting, tuples
+from tests.test_scale import lost_once
 
 
 def rows_and_counts(spark):
@@ -28,3 +34,15 @@ def test_a_key_with_most_rows_is_spread_over_the_tasks_and_keeps_them_all(spark)
         joined = look_up(rows, counts, ["key"], "id", "left")
         assert max(n for _, n in tuples(joined.groupBy(F.spark_partition_id()).count())) < 1500
         assert_rows(joined, tuples(rows.join(counts.drop("n_rows"), "key", "left")))
+
+
+@pytest.mark.parametrize(
+    "operator", [remove_repeated_bytes, remove_repeated_spans, near_duplicate_classes]
+)
+def test_lost_tasks_and_another_order_of_rows_change_no_result(spark, operator):
+    writer = Writer(1)
+    texts = [writer.prose(12) for _ in range(10)]
+    rows = [(n, writer.edited(texts[n % 10], n % 3)) for n in range(60)]
+    shaken = lost_once(documents(spark, rows[::-1]).repartition(3))
+    one, other = (operator(x).toArrow().sort_by("doc_id") for x in (shaken, documents(spark, rows)))
+    assert one.to_pylist() == other.to_pylist()

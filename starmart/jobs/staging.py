@@ -82,19 +82,19 @@ def stage_log_documents(spark: SparkSession, raw: str, stage: str) -> DataFrame:
 
     A file that isn't well-formed to its end gives no log at all, and is quarantined by its name.
     """
-    found = storage.checkpoint(read_xml_attributes(spark, raw, "log", LOG_ATTRIBUTES))
-    columns = log_columns([found["values"][place] for place in range(len(LOG_ATTRIBUTES))])
-    logs = found.where(F.isnotnull("values")).withColumns(columns).select(*columns)
-    broken = found.where(F.isnotnull("fault")).withColumn("reason", F.lit(MALFORMED))
+    elements, files = read_xml_attributes(spark, raw, "log", LOG_ATTRIBUTES)
+    columns = log_columns([F.col("values")[place] for place in range(len(LOG_ATTRIBUTES))])
+    broken = files.where(F.isnotnull("fault")).withColumn("reason", F.lit(MALFORMED))
     at_once(
         spark,
-        lambda: write_parquet(logs, stage),
-        lambda: write_parquet(broken.drop("values"), quarantine_of(stage)),
+        lambda: write_parquet(elements.withColumns(columns).select(*columns), stage),
+        lambda: write_parquet(broken, quarantine_of(stage)),
     )
-    return (
-        found.groupBy("file_name", "fault")
-        .agg(F.count("values").alias("logs_staged"))
-        .select("file_name", F.isnull("fault").alias("accepted"), "logs_staged", "fault")
+    return files.join(elements.groupBy("file_name").count(), "file_name", "left").select(
+        "file_name",
+        F.isnull("fault").alias("accepted"),
+        F.zeroifnull("count").alias("logs_staged"),
+        "fault",
     )
 
 

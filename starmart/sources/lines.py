@@ -20,6 +20,11 @@ def _decoded(url: Column) -> Column:
     return F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
 
 
+def name_of_file(url: Column) -> Column:
+    """The last part of a file's URL, decoded."""
+    return F.substring_index(_decoded(url), "/", -1)
+
+
 def _file_columns() -> dict[str, Column]:
     """A file's ``file_path``, ``file_name`` and ``delivery_id``, from its ``_url`` and time.
 
@@ -29,7 +34,7 @@ def _file_columns() -> dict[str, Column]:
     identity = F.concat_ws("@", path, F.unix_millis("modified_at"))
     return {
         "file_path": path,
-        "file_name": F.substring_index(path, "/", -1),
+        "file_name": name_of_file(F.col("_url")),
         "delivery_id": F.concat(F.lit("file-"), F.md5(identity)),
     }
 
@@ -74,10 +79,10 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def list_files(spark: SparkSession, prefix: str, *more: str) -> DataFrame:
+def list_files(spark: SparkSession, prefix: str) -> DataFrame:
     """The files under ``prefix`` with ``size_bytes`` and ``modified_at``, without opening them.
 
-    Marker, checksum and empty files aren't listed. ``more`` may ask for their ``content``.
+    Marker, checksum and empty files aren't listed.
     """
     storage.require(spark, prefix)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(prefix)
@@ -86,7 +91,6 @@ def list_files(spark: SparkSession, prefix: str, *more: str) -> DataFrame:
             F.col("_metadata.file_path").alias("_url"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").alias("modified_at"),
-            *more,
         )
         .withColumns(_file_columns())
         .drop("_url")

@@ -1,63 +1,145 @@
-"""XML documents whose elements may span lines or share one, each taken whole or not at all.
+"""XML documents in any layout and of any size, each taken whole or not at all.
 
-Spark's XML source doesn't notice a file that is cut off or ends inside a comment. So each file is
-parsed to its end, by one task that holds it in memory. Very large deliveries should come with one
-element to a line, which ``sources.lines`` reads in splits.
+Spark's XML source gives a file to one task, and doesn't notice if it is cut off or ends inside a
+comment. Here files are read in splits, as pieces from one wanted element to the next. A piece that
+is a whole element by itself is parsed where it is read, and a run of such pieces shrinks to one
+stand-in. What is left is the file's outline, which streams through a parser. That tells whether
+the file is well-formed, and which stand-ins are elements rather than text in a comment.
+
+The functions that tasks run are closures, so executors need not have this package.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import re
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
+from typing import NamedTuple
 from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from starmart import storage
+from starmart.operators.joins import broadcast_if_small
+from starmart.sources.lines import name_of_file
+
+_ROWS_AT_ONCE = 10_000
+# With one of these a piece could end a comment, a CDATA section or an instruction around it.
+_CLOSERS = re.compile(rb"--|]]>|\?>")
 
-from starmart.sources.lines import list_files
 
-_BYTES_AT_ONCE = 1 << 20
+class Documents(NamedTuple):
+    """By ``file_name``, the ``values`` of the good files' elements and each file's ``fault``."""
+
+    elements: DataFrame
+    files: DataFrame
 
 
 def read_xml_attributes(
     spark: SparkSession, path: str, tag: str, names: Sequence[str]
+) -> Documents:
+    """The attributes ``names`` of every element ``tag``. Namespaces are not interpreted."""
+    storage.require(spark, path)
+    pieces = spark.read.text(path, lineSep=f"<{tag}", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").cast("binary").alias("text"),
+    )
+    stand_in = f"run-{uuid.uuid4().hex}-"
+    condensed = storage.checkpoint(_condense(pieces, tag, names, stand_in))
+    outlines = condensed.where(F.isnotnull("markup")).repartition("file")
+    outlines = outlines.sortWithinPartitions("file", "split", "place").select("file", "markup")
+    found = storage.checkpoint(_parse_outlines(outlines, tag, names, stand_in))
+
+    files = found.where(F.isnull("run") & F.isnull("values"))
+    real_runs = broadcast_if_small(found.where(F.isnotnull("run")).select("file", "run"))
+    elements = (
+        condensed.join(real_runs, ["file", "run"])
+        .unionByName(found.where(F.isnotnull("values")), allowMissingColumns=True)
+        .join(broadcast_if_small(files.where(F.isnotnull("fault")).select("file")), "file", "anti")
+    )
+    file_name = name_of_file(F.col("file")).alias("file_name")
+    return Documents(elements.select(file_name, "values"), files.select(file_name, "fault"))
+
+
+def _stream(
+    rows: DataFrame, by: Sequence[str], step: Callable[..., Iterator[dict]], columns: str
 ) -> DataFrame:
-    """One row per element ``tag`` with ``file_name`` and its attributes ``names`` as ``values``.
+    """Pass each run of ``rows`` that are equal in the columns ``by`` through ``step``."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*by))
+        made = (row for key, run in runs for row in step(key, run))
+        while some := list(islice(made, _ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    return rows.mapInArrow(apply, columns)
 
-    Every file has one more row without values. If the file isn't well-formed, that is its only
-    one, and its ``fault`` says what is wrong and where. Namespaces are not interpreted.
-    """
-    texts = pa.list_(pa.string())
 
-    def elements(document: memoryview) -> list[pa.Array]:
-        found, parts, parser = [], [], expat.ParserCreate()
+def _condense(pieces: DataFrame, tag: str, names: Sequence[str], stand_in: str) -> DataFrame:
+    """The ``values`` and ``run`` of each whole element, and the ``markup`` of the outline."""
+    opening = f"<{tag}".encode()
+
+    def values_of(piece: bytes) -> list[str | None] | None:
+        opened, parser = [], expat.ParserCreate()
+        parser.StartElementHandler = lambda *element: opened.append(element)
+        try:
+            parser.Parse(piece, True)
+        except (expat.ExpatError, LookupError, ValueError):
+            return None
+        name, attributes = opened[0]
+        is_whole = name == tag and piece.startswith(opening) and not _CLOSERS.search(piece)
+        return list(map(attributes.get, names)) if is_whole else None
+
+    def condense_split(key: tuple[str, int], rows: Iterator[dict]) -> Iterator[dict]:
+        (file, split), length = key, 0
+        for place, row in enumerate(rows):
+            piece = opening + row["text"] if split or place else row["text"]
+            values, outline = values_of(piece), {"file": file, "split": split, "place": place}
+            length = 0 if values is None else length + 1
+            run = f"{split}-{place + 1 - length}"
+            # The second element of a run shows too, or several could pass for the one root.
+            if length <= 2:
+                markup = f"<{stand_in}{run if length == 1 else ''}/>".encode()
+                yield outline | {"markup": markup if length else piece}
+            if length:
+                yield {"file": file, "run": run, "values": values}
+
+    columns = "file string, split long, place long, markup binary, run string, values array<string>"
+    return _stream(pieces, ["file", "split"], condense_split, columns)
+
+
+def _parse_outlines(
+    outlines: DataFrame, tag: str, names: Sequence[str], stand_in: str
+) -> DataFrame:
+    """Each ``run`` and the ``values`` of each element that a file has, and last its ``fault``."""
+
+    def parse_file(file: str, rows: Iterator[dict]) -> Iterator[dict]:
+        found, fault, parser = [], None, expat.ParserCreate()
 
         def note(name: str, attributes: dict[str, str]) -> None:
             if name == tag:
-                found.append(list(map(attributes.get, names)))
+                found.append({"file": file, "values": list(map(attributes.get, names))})
+            elif name.startswith(stand_in):
+                found.append({"file": file, "run": name.removeprefix(stand_in)})
 
         parser.StartElementHandler = note
-        for start in range(0, len(document) + 1, _BYTES_AT_ONCE):
-            end = start + _BYTES_AT_ONCE
-            parser.Parse(document[start:end], end > len(document))
-            parts.append(pa.array(found, texts))
-            found.clear()
-        return parts
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file_name, content in zip(batch["file_name"], batch["content"]):
-                try:
-                    parts, fault = elements(memoryview(content.as_buffer())), None
-                except (expat.ExpatError, LookupError, ValueError) as error:
-                    parts, fault = [], str(error)
-                for values in [*parts, pa.nulls(1, texts)]:
-                    yield pa.record_batch(
-                        {
-                            "file_name": pa.repeat(file_name, len(values)),
-                            "values": values,
-                            "fault": pa.repeat(pa.scalar(fault, pa.string()), len(values)),
-                        }
-                    )
-
-    files = list_files(spark, path, "content").select("file_name", "content")
-    return files.mapInArrow(parse, "file_name string, values array<string>, fault string")
+        try:
+            for row in rows:
+                parser.Parse(row["markup"])
+                yield from found
+                found.clear()
+            parser.Parse(b"", True)
+        except (expat.ExpatError, LookupError, ValueError) as error:
+            fault = str(error).partition(": line ")[0]
+        yield from [*found, {"file": file, "fault": fault}]
+
+    columns = "file string, run string, values array<string>, fault string"
+    return _stream(outlines, ["file"], parse_file, columns)

@@ -9,9 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import storage
+from starmart.functions.parsing import Dialect
 from starmart.functions.text import KEYWORD
 from starmart.jobs.dimensions import extend_date_dimension, extend_dimensions
-from starmart.jobs.purchases import refresh_purchases
+from starmart.jobs.loading import store_load
+from starmart.jobs.purchases import read_purchase_files
 from starmart.jobs.staging import stage_logs, stage_reviews
 from starmart.jobs.warehouse import (
     FACT_TABLE,
@@ -20,10 +22,13 @@ from starmart.jobs.warehouse import (
     PURCHASE_TABLE,
     REVIEW_TABLE,
     fact_from_tables,
-    load_reviews_and_logs,
 )
+from starmart.operators.validation import split_required
+from starmart.plans.purchases import sort_purchase_lines
+from starmart.schemas import PURCHASES
 from starmart.session import concurrently
 from starmart.sinks import tables
+from starmart.sources.staged import read_staged
 
 log = logging.getLogger(__name__)
 
@@ -38,36 +43,63 @@ def run_day(
     keyword: str = KEYWORD,
     stop_words: str | None = None,
 ) -> DataFrame:
-    """Rebuild the fact from the raw purchase, review and log files, and return it.
-
-    ``raw`` holds the folders ``user_purchase``, ``movie_review`` and ``log_reviews``. Any session
-    whose ``spark.sql.warehouse.dir`` is the folder ``warehouse`` finds the tables of ``schema``.
-    Dimensions only ever grow, so their ids hold from day to day. Each finished step leaves a
-    receipt, and running the same day again goes on after the last one.
+    """Load the day's purchase, review and log files, rebuild the fact, and return it.
+
+    ``raw`` holds the folders ``user_purchase``, ``movie_review`` and ``log_reviews``. Their files
+    move to ``<raw>/days/<run_date>`` and become that day's partition of each table, so no file is
+    parsed on a second day. Any session whose ``spark.sql.warehouse.dir`` is the folder
+    ``warehouse`` finds the tables of ``schema``. Dimensions only ever grow, so their ids hold from
+    day to day. Each finished step leaves a receipt, and running the same day again goes on after
+    the last one. A day that stopped must be finished before another is begun.
     """
     storage.require(spark, *(f"{raw}/{name}" for name in INPUT_TABLES))
     home = f"{warehouse}/{schema.lower()}.db"
     tables.create_schema(spark, schema, home)
-    logs, fact = f"{schema}.{LOG_TABLE}", f"{schema}.{FACT_TABLE}"
+    _require_other_days_finished(spark, f"{home}/_runs", run_date)
+    taken, staged = f"{raw}/days/{run_date}", f"{stage}/{run_date}"
+    fact, load_no = f"{schema}.{FACT_TABLE}", int(f"{run_date:%Y%m%d}")
+
+    def take_files() -> None:
+        waiting = []
+        for name in INPUT_TABLES:
+            storage.make_folder(spark, f"{taken}/{name}")
+            waiting += storage.visible_files(spark, f"{raw}/{name}")
+
+        def take(file: str) -> None:
+            storage.move(spark, file, taken + file.removeprefix(raw))
+
+        concurrently(spark, take, waiting)
 
     def load_purchases() -> None:
-        refresh_purchases(spark, f"{raw}/{PURCHASE_TABLE}", f"{schema}.{PURCHASE_TABLE}")
+        lines = read_purchase_files(spark, f"{taken}/{PURCHASE_TABLE}", Dialect())
+        store_load(sort_purchase_lines(lines), f"{schema}.{PURCHASE_TABLE}", PURCHASES, load_no)
 
     def stage_review_files() -> None:
-        folders = f"{raw}/{REVIEW_TABLE}", f"{stage}/{REVIEW_TABLE}"
-        stage_reviews(spark, *folders, keyword, stop_words)
+        source, target = f"{taken}/{REVIEW_TABLE}", f"{staged}/{REVIEW_TABLE}"
+        storage.make_folder(spark, target)
+        if storage.size_bytes(spark, source):
+            stage_reviews(spark, source, target, keyword, stop_words)
 
     def stage_log_files() -> None:
-        stage_logs(spark, f"{raw}/{LOG_TABLE}", f"{stage}/{LOG_TABLE}")
+        stage_logs(spark, f"{taken}/{LOG_TABLE}", f"{staged}/{LOG_TABLE}")
 
     def load_staged_files() -> None:
-        load_reviews_and_logs(spark, stage, schema)
+        def load(name: str) -> None:
+            columns = INPUT_TABLES[name]
+            checked = split_required(read_staged(spark, f"{staged}/{name}", columns), columns)
+            store_load(checked, f"{schema}.{name}", columns, load_no)
+
+        concurrently(spark, load, [REVIEW_TABLE, LOG_TABLE])
+
+    def new_logs() -> DataFrame:
+        logs = tables.read_table(spark, f"{schema}.{LOG_TABLE}")
+        return logs.where(logs["load_no"] == load_no)
 
     def store_date_dimension() -> None:
-        extend_date_dimension(tables.read_table(spark, logs), schema)
+        extend_date_dimension(new_logs(), schema)
 
     def store_attribute_dimensions() -> None:
-        extend_dimensions(tables.read_table(spark, logs), schema, load_no=int(f"{run_date:%Y%m%d}"))
+        extend_dimensions(new_logs(), schema, load_no)
 
     def store_fact() -> None:
         tables.replace_table(fact_from_tables(spark, schema, run_date), fact)
@@ -80,8 +112,17 @@ def run_day(
             step()
             storage.write_note(spark, receipt)
 
+    run_once(take_files)
     concurrently(spark, run_once, [load_purchases, stage_review_files, stage_log_files])
     run_once(load_staged_files)
     concurrently(spark, run_once, [store_date_dimension, store_attribute_dimensions])
     run_once(store_fact)
     return tables.read_table(spark, fact)
+
+
+def _require_other_days_finished(spark: SparkSession, runs: str, run_date: date) -> None:
+    """Enter the day among the ``runs``, unless another was begun and not seen through."""
+    for day in storage.child_names(spark, runs):
+        if day != str(run_date) and not storage.exists(spark, f"{runs}/{day}/store_fact.done"):
+            raise FileNotFoundError(f"The run of {day} in {runs} is unfinished; run that day first")
+    storage.make_folder(spark, f"{runs}/{run_date}")

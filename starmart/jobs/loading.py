@@ -6,7 +6,7 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starmart.operators.validation import Checked
 from starmart.session import at_once
@@ -54,3 +54,19 @@ def refresh_table(checked: Checked, table: str, columns: StructType, strict: boo
     )
     log.info("Refreshed %s with %s rows and set %s aside", table, loaded, rejected)
     return LoadReport(loaded, rejected)
+
+
+def store_load(checked: Checked, table: str, columns: StructType, load_no: int) -> LoadReport:
+    """Store the rows of one load in a typed table and its quarantine, which are kept by load.
+
+    Storing a load again replaces it, so no restart can double its rows.
+    """
+    valid, rejected = checked
+    by_load = StructType([*columns, StructField("load_no", IntegerType())])
+    tables.create_table(valid.sparkSession, table, by_load, "load_no")
+    counts = at_once(
+        valid.sparkSession,
+        lambda: tables.write_partition(valid, table, "load_no", load_no),
+        lambda: tables.write_partition(rejected, quarantine_of(table), "load_no", load_no),
+    )
+    return LoadReport(*counts)

@@ -106,8 +106,6 @@ DATABASE_LOADED_FILES = StructType(
 )
 
 # Purchases that are appended file by file also say where each row came from.
-APPENDED_PURCHASES = StructType(
-    [*PURCHASES, *text_columns("file_name", "delivery_id"), StructField("load_no", IntegerType())]
-)
+APPENDED_PURCHASES = StructType([*PURCHASES, *text_columns("file_name", "delivery_id")])
 
 STOP_WORDS = text_columns("word")

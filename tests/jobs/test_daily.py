@@ -40,21 +40,30 @@ def test_a_stopped_day_resumes_in_a_new_catalog_without_redoing_a_step(spark, sc
     for table in spark.catalog.listTables(schema):
         spark.sql(f"DROP TABLE {schema}.{table.name}")
 
-    with mock.patch("starmart.jobs.daily.refresh_purchases") as purchase_load:
+    with mock.patch("starmart.jobs.daily.read_purchase_files") as purchase_load:
         assert_rows(run(MONDAY), [(*row, MONDAY) for row in FACT])
     purchase_load.assert_not_called()
     assert tables.read_table(spark, f"{schema}.user_purchase_quarantine").count() == 7
     assert tables.read_table(spark, f"{schema}.log_reviews_quarantine").count() == 1
 
 
-def test_the_next_day_rebuilds_the_fact_and_keeps_every_id(tmp_path, run):
+def test_the_next_day_reads_only_new_files_and_keeps_every_id(tmp_path, run):
     run(MONDAY)
     log = '<log id="13" date="2023-05-02" device="Abacus" os="" location="N" browser="G"/>'
     write_files(tmp_path / "raw/log_reviews", {"third.xml": [log]})
+    for file in tmp_path.glob(f"raw/days/{MONDAY}/*/*"):
+        file.write_text("spoiled by the test, which no later day may notice")
     gained = (2, 3, 1, 1, 1, 299999.997, 1, 1)
     assert_rows(run(TUESDAY), [(*row, TUESDAY) for row in [*FACT, gained]])
 
 
+def test_a_day_waits_until_a_stopped_one_is_finished(run):
+    with stopping_at("starmart.storage.write_note"):
+        run(MONDAY)
+    with pytest.raises(FileNotFoundError, match=str(MONDAY)):
+        run(TUESDAY)
+
+
 def test_nothing_is_written_unless_all_three_inputs_exist(spark, tmp_path):
     write_files(tmp_path / "raw/user_purchase", PURCHASE_FILES)
     with pytest.raises(FileNotFoundError, match="movie_review.*log_reviews"):

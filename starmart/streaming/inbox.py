@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart import storage
+from starmart.session import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -34,13 +35,18 @@ class Inbox:
     def claim(self) -> None:
         """Give each waiting file a new path. Its folder appears only once the file is in it."""
         spark = self.spark
-        for file in storage.visible_files(spark, self.raw, passing_over="claimed"):
+
+        def wrap(file: str) -> None:
             name = file.rpartition("/")[2]
             storage.move(spark, file, f"{self._claiming}/{uuid.uuid4().hex}/{name}")
-        for claim in storage.child_names(spark, self._claiming):
+
+        def show(claim: str) -> None:
             if storage.child_names(spark, f"{self._claiming}/{claim}"):
                 storage.move(spark, f"{self._claiming}/{claim}", f"{self.claimed}/{claim}")
 
+        concurrently(spark, wrap, storage.visible_files(spark, self.raw, passing_over="claimed"))
+        concurrently(spark, show, storage.child_names(spark, self._claiming))
+
     def require_intact(self) -> None:
         """Stop with an error if a claimed file has vanished and left its folder behind."""
         for claim in storage.child_names(self.spark, self.claimed):

@@ -56,21 +56,21 @@ def declared_aliases(url: Column, page: Column) -> Column:
     """The absolute targets of the canonical links and refresh redirects in an HTML ``page``."""
 
     @F.arrow_udf("array<string>")
-    def absolute(bases: pa.Array, references: pa.Array) -> pa.Array:
-        rows = zip(bases.to_pylist(), references.to_pylist())
+    def absolute(bases: pa.Array, hrefs: pa.Array) -> pa.Array:
+        rows = zip(bases.to_pylist(), hrefs.to_pylist())
         targets = [[_resolve(base, each) for each in listed or ()] for base, listed in rows]
         return pa.array(targets, pa.list_(pa.string()))
 
     tags = F.array_remove(F.regexp_extract_all(page, F.lit(_TAGS), 1), "")
-    references = F.transform(
+    hrefs = F.transform(
         tags, lambda tag: F.concat(*(F.regexp_extract(tag, x, 1) for x in (_CANONICAL, _REFRESH)))
     )
-    return absolute(F.make_valid_utf8(url), F.array_remove(references, ""))
+    return absolute(F.make_valid_utf8(url), F.array_remove(hrefs, ""))
 
 
-def _resolve(base: str | None, reference: str) -> str | None:
+def _resolve(base: str | None, href: str) -> str | None:
     try:
-        return urljoin(base or "", html.unescape(reference))
+        return urljoin(base or "", html.unescape(href))
     except ValueError:
         return None
 

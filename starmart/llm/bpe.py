@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import count, pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -38,7 +38,7 @@ from starmart.llm.arrays import (
 # How GPT-2 and its descendants cut a text into pre-tokens, which are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A pre-token is merged once for this much text.
-_BATCH_BYTES = 12 * 1024 * 1024
+_BATCH_BYTES = 8 * 1024 * 1024
 _WORD_BITS = 256
 _NONE = np.iinfo(np.int32).max
 
@@ -66,13 +66,10 @@ class Tokenizer:
         tables, split = self._tables, self._split
 
         @F.arrow_udf("array<int>")
-        def token_ids(texts: pa.Array) -> pa.Array:
-            vocabulary, pattern = Vocabulary(*tables.value), regex.compile(split)
-            parts = text_cuts(texts, _BATCH_BYTES)
-            return pa.concat_arrays([_encode(texts[part], pattern, vocabulary) for part in parts])
+        def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return _encode_all(batches, split, Vocabulary(*tables.value))
 
-        # Otherwise the optimizer would encode anew for each expression that reads the ids.
-        return token_ids.asNondeterministic()(F.make_valid_utf8(text))
+        return _once(token_ids, text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that ``ids`` stand for; none for null. An unknown or null id is an error."""
@@ -80,14 +77,29 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            by_id = {rank: token for token, rank in Vocabulary(*tables.value).ranks.items()}
-            tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
-            for lists in batches:
-                parts = cuts(list_sizes(lists), PIECE_BYTES)
-                yield pa.concat_arrays([_decode(lists[part], tokens) for part in parts])
+            tokens = Vocabulary(*tables.value).tokens()
+            return (_decode(lists, tokens) for batch in batches for lists in _few_at_a_time(batch))
 
         return token_bytes(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the ``ids`` of ``text`` and their ``decoded`` bytes, from one worker."""
+        tables, split = self._tables, self._split
+
+        @F.arrow_udf("ids array<int>, decoded binary")
+        def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            vocabulary = Vocabulary(*tables.value)
+            tokens = vocabulary.tokens()
+            for ids in _encode_all(batches, split, vocabulary):
+                yield pa.StructArray.from_arrays([ids, _decode(ids, tokens)], ["ids", "decoded"])
+
+        return _once(token_ids, text)
+
+
+def _once(encoder: Callable[[Column], Column], text: Column) -> Column:
+    """Keep the optimizer from encoding anew for each expression that reads the result."""
+    return encoder.asNondeterministic()(F.make_valid_utf8(text))
+
 
 class Vocabulary(NamedTuple):
     """The tokens by their bytes, and as sorted arrays every pair of ids that spells a token."""
@@ -111,6 +123,11 @@ class Vocabulary(NamedTuple):
         byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         return cls(dict(ranks), byte_ids, pairs.copy(), pair_ranks.astype(np.int32))
 
+    def tokens(self) -> pa.Array:
+        """The bytes of each id; null where there is none."""
+        by_id = {rank: token for token, rank in self.ranks.items()}
+        return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
+
     def rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
         """The rank of the token that each two ids spell together, or ``_NONE``."""
         pairs = np.left_shift(left, 32, dtype=np.int64) | right
@@ -217,6 +234,19 @@ def merge(pieces: Sequence[bytes], vocabulary: Vocabulary) -> pa.Array:
     return list_array(parts.tokens[left_over], np.searchsorted(left_over, parts.fences))
 
 
+def _few_at_a_time(lists: pa.Array) -> Iterator[pa.Array]:
+    return (lists[part] for part in cuts(list_sizes(lists), PIECE_BYTES))
+
+
+def _encode_all(
+    batches: Iterator[pa.Array], split: str, vocabulary: Vocabulary
+) -> Iterator[pa.Array]:
+    pattern = regex.compile(split)
+    for texts in batches:
+        for part in text_cuts(texts, _BATCH_BYTES):
+            yield from _few_at_a_time(_encode(texts[part], pattern, vocabulary))
+
+
 def _encode(texts: pa.Array, pattern: regex.Pattern, vocabulary: Vocabulary) -> pa.Array:
     number_of, numbers, bounds = defaultdict(count().__next__), array("i"), [0]
     for text in texts:

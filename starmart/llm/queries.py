@@ -127,13 +127,13 @@ def tokenize(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     By default the ranks are those of ``RANK_FILE`` in the folder that ``TOKENIZER_DIR`` names.
     """
     ranks = read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    tokenizer, ids = Tokenizer(docs.sparkSession, ranks), F.col("token_ids")
-    return docs.select("doc_id", tokenizer.encode(docs["text"]).alias("token_ids")).withColumns(
-        {
-            "n_tokens": F.size(ids).cast("bigint"),
-            "ids_sha256": F.sha2(F.array_join(ids.cast("array<string>"), ","), 256),
-            "decoded_sha256": F.sha2(tokenizer.decode(ids), 256),
-        }
+    trip, ids = Tokenizer(docs.sparkSession, ranks).round_trip(docs["text"]), F.col("trip.ids")
+    return docs.select("doc_id", trip.alias("trip")).select(
+        "doc_id",
+        ids.alias("token_ids"),
+        F.size(ids).cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

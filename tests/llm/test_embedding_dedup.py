@@ -56,5 +56,6 @@ def test_odd_rows(spark):
     assert_rows(linked(spark, rows), [*alone, *together, (30, 1, 30, True), (31, 1, 30, False)])
 
 
-def test_no_rows(spark):
-    assert_rows(linked(spark, []), [])
+@pytest.mark.parametrize("ids", [[], [1]], ids=["no rows", "no vectors"])
+def test_nothing_to_compare(spark, ids):
+    assert_rows(linked(spark, [(n, None) for n in ids]), [(n, 0, n, True) for n in ids])

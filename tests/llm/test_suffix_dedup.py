@@ -84,8 +84,9 @@ def test_a_line_in_every_document_is_cut_exactly_whatever_surrounds_it(spark):
     assert_exact(spark, [(n, f"{noise()}{line}{noise()}" * 2) for n in range(2000)], 50)
 
 
-def test_no_rows(spark):
-    assert_exact(spark, [], 50)
+@pytest.mark.parametrize("rows", [[], [(None, None)]], ids=["no rows", "no bytes"])
+def test_nothing_to_compare(spark, rows):
+    assert_exact(spark, rows, 50)
 
 
 def test_the_sample_corpus_is_cut_exactly_and_its_texts_are_shuffled_once(spark, sample_dir):

@@ -68,8 +68,11 @@ def link_similar(items: DataFrame, family: HashFamily, slice_rows: int = SLICE_R
     signed = checkpoint(items.select("id", *ROW_KEY, "size", signature("value").alias("signature")))
     nodes = checkpoint(
         signed.where(F.col("signature").isNotNull())
-        .groupBy("digest", "size", "signature")
-        .agg(F.min("rank").alias("rank"), F.count("*").alias("copies"))
+        .groupBy("digest")
+        .agg(
+            *(F.min(name).alias(name) for name in ("rank", "size", "signature")),
+            F.count("*").alias("copies"),
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
     suspects = _prune(_seat(nodes, family, slice_rows), family)

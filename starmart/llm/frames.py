@@ -60,19 +60,25 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``rows`` with a ``table`` of one row per key, whose ``n_rows`` counts that key's rows.
 
-    The table is pinned and measured, and broadcast if it is small. Otherwise a key with more than
-    a quarter of a task's rows is cut into shares by the column ``spread_by`` of ``rows``. There
-    can be only four such keys for each task, which bounds the list of them that is broadcast.
+    The table is pinned and measured, and with ``may_broadcast`` a small one is broadcast. Otherwise
+    a key with more than a quarter of a task's rows is cut into shares by the column ``spread_by``
+    of ``rows``. There can be only four such keys for each task, which bounds the list of them that
+    is broadcast.
     """
     keys = list(keys)
     row_bytes = _bytes_of(F.struct("*"), table.schema)
     totals = F.array(F.zeroifnull(F.sum(row_bytes)), F.zeroifnull(F.sum("n_rows")))
     table, (size, total) = checkpoint_measuring(table, totals)
-    if size <= BROADCAST_BYTES:
+    if may_broadcast and size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table.drop("n_rows")), keys, how)
 
     tasks = shuffle_partitions(rows.sparkSession)

@@ -103,8 +103,9 @@ def _seat(nodes: DataFrame, family: HashFamily, slice_rows: int) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.least(slices, F.count("*")).alias("slices"))
         .where(F.col("n_rows") > 1)
     )
+    # Shared buckets grow with the input many times over, so they take one plan at every size.
     memberships = (
-        look_up(entries.drop("size"), buckets, ["bucket"], spread_by="node")
+        look_up(entries.drop("size"), buckets, ["bucket"], spread_by="node", may_broadcast=False)
         .groupBy("node")
         .agg(F.collect_list(F.struct("table", "bucket", "slices")).alias("buckets"))
     )

@@ -8,24 +8,27 @@ Each is one pass over the texts; the matrix A itself is never stored.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from starmart.llm.arrays import bounds_of, owners, ranges, run_bounds, text_bytes, text_cuts
 from starmart.llm.words import bare_words
+from starmart.session import shuffle_partitions
 
 TERMS = 1 << 14
 PASSAGE_WORDS = 32
 # Term 0 is no word. It fills short passages and the places of repeated words, and weighs nothing.
 _BLANK = 0
 _OVERSAMPLING = 8
-_SUM_PARTS = 64
+_SUM_PARTS, _FAN_IN = 64, 64
 _GRAM_PIECE_BYTES = 2 * 1024 * 1024
-_ROWS_AT_ONCE = 256
+_ROWS_AT_ONCE = 1024
 
 
 class Passages:
@@ -73,7 +76,7 @@ def sum_rows(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
     """For each row of ``picks``, the sum of the rows of ``table`` that it names."""
     sums = np.empty((len(picks), table.shape[1]), table.dtype)
     ones = np.ones(picks.shape[1], table.dtype)
-    step = max(1, _ROWS_AT_ONCE * 4 // picks.shape[1])
+    step = max(1, _ROWS_AT_ONCE // picks.shape[1])
     for start in range(0, len(picks), step):
         picked = table.take(picks[start : start + step].T, axis=0)
         np.dot(ones, picked.reshape(len(ones), -1), out=sums[start : start + step].reshape(-1))
@@ -99,7 +102,10 @@ def _add_by_term(totals: np.ndarray, terms: np.ndarray, vectors: np.ndarray) ->
 def _total(
     texts: DataFrame, add: Callable[[np.ndarray, Passages], None], shape: Sequence[int], kind: type
 ) -> np.ndarray:
-    """Let each task ``add`` its passages into an array, and sum the arrays part by part."""
+    """Let each task ``add`` its passages into an array, and sum the arrays' parts in a tree.
+
+    An array is as large however little its task has read, so small tasks are merged first.
+    """
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape, kind)
@@ -108,7 +114,8 @@ def _total(
                 add(totals, Passages(batch["text"][piece]))
         if totals.any():
             parts = [part.tobytes() for part in totals.reshape(_SUM_PARTS, -1)]
-            yield pa.record_batch({"part": np.arange(_SUM_PARTS), "values": parts})
+            numbers = TaskContext.get().partitionId() * _SUM_PARTS + np.arange(_SUM_PARTS)
+            yield pa.record_batch({"part": numbers, "values": parts})
 
     def per_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
@@ -119,9 +126,15 @@ def _total(
         for part, row in sums.items():
             yield pa.record_batch({"part": [part], "values": [row.astype(kind).tobytes()]})
 
-    schema, totals = "part long, values binary", np.zeros(shape, kind)
-    partial_sums = texts.select("text").mapInArrow(per_task, schema).repartition("part")
-    for part, values in partial_sums.mapInArrow(per_part, schema).collect():
+    spark, schema = texts.sparkSession, "part long, values binary"
+    arrays = max(2 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // 4)
+    sums = texts.select("text").coalesce(arrays).mapInArrow(per_task, schema)
+    while arrays > 1:
+        arrays = math.ceil(arrays / _FAN_IN)
+        folded = sums.withColumn("part", sums["part"] % (arrays * _SUM_PARTS))
+        sums = folded.repartition("part").mapInArrow(per_part, schema)
+    totals = np.zeros(shape, kind)
+    for part, values in sums.collect():
         totals.reshape(_SUM_PARTS, -1)[part] = np.frombuffer(values, kind)
     return totals
 

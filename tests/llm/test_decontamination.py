@@ -1,3 +1,5 @@
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -36,7 +38,8 @@ def test_the_distributed_factors_are_those_of_an_exact_svd(spark):
     drawn = [" ".join(writer.chance.choices(topics[n % 6], k=70)) for n in range(99)]
     sides = [drawn[:90], drawn[90:]]
     frames = [documents(spark, list(enumerate(texts))).repartition(3) for texts in sides]
-    space = fit_latent_space(*frames, rank=6, passes=3)
+    with mock.patch("starmart.llm.latent._FAN_IN", 4):
+        space = fit_latent_space(*frames, rank=6, passes=3)
 
     def matrix(texts):
         terms = Passages(pa.array(texts)).terms

@@ -23,7 +23,6 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import (
-    PIECE_BYTES,
     binary_array,
     bounds_of,
     cuts,
@@ -39,6 +38,7 @@ from starmart.llm.arrays import (
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A pre-token is merged once for this much text.
 _BATCH_BYTES = 8 * 1024 * 1024
+_TOKENS_AT_ONCE = 1 << 17
 _WORD_BITS = 256
 _NONE = np.iinfo(np.int32).max
 
@@ -190,8 +190,10 @@ class _Parts:
         positions = np.arange(len(self.tokens), dtype=np.int32)
         self.following, self.preceding = positions + 1, positions - 1
         self.rank_of, self.queue = vocabulary.rank_of, RankQueue()
-        self.pair_ranks = self.rank_of(self.tokens, np.roll(self.tokens, -1))
-        self.queue.push(self.pair_ranks, positions)
+        self.pair_ranks = np.full(len(positions), _NONE, np.int32)
+        for at in np.array_split(positions[:-1], len(positions) // _TOKENS_AT_ONCE + 1):
+            self.pair_ranks[at] = self.rank_of(self.tokens[at], self.tokens[at + 1])
+            self.queue.push(self.pair_ranks[at], at)
 
     def merge_next_rank(self) -> None:
         """Join the pairs of the least rank as if one by one, from left to right."""
@@ -235,7 +237,7 @@ def merge(pieces: Sequence[bytes], vocabulary: Vocabulary) -> pa.Array:
 
 
 def _few_at_a_time(lists: pa.Array) -> Iterator[pa.Array]:
-    return (lists[part] for part in cuts(list_sizes(lists), PIECE_BYTES))
+    return (lists[part] for part in cuts(list_sizes(lists), _TOKENS_AT_ONCE))
 
 
 def _encode_all(
@@ -244,18 +246,22 @@ def _encode_all(
     pattern = regex.compile(split)
     for texts in batches:
         for part in text_cuts(texts, _BATCH_BYTES):
-            yield from _few_at_a_time(_encode(texts[part], pattern, vocabulary))
+            yield from _encode(texts[part], pattern, vocabulary)
 
 
-def _encode(texts: pa.Array, pattern: regex.Pattern, vocabulary: Vocabulary) -> pa.Array:
+def _encode(texts: pa.Array, pattern: regex.Pattern, vocabulary: Vocabulary) -> Iterator[pa.Array]:
+    """The ids of ``texts``, a few texts at a time."""
     number_of, numbers, bounds = defaultdict(count().__next__), array("i"), [0]
     for text in texts:
         pre_tokens = pattern.findall(text.as_py() or "", concurrent=False)
         numbers.fromlist(list(map(number_of.__getitem__, pre_tokens)))
         bounds.append(len(numbers))
-    merged = merge([piece.encode() for piece in number_of], vocabulary)
-    ids = merged.take(np.frombuffer(numbers, np.int32))
-    return list_array(ids.values, ids.offsets.to_numpy()[bounds])
+    pieces = [piece.encode() for piece in number_of]
+    number_of.clear()
+    merged = merge(pieces, vocabulary)
+    for some in _few_at_a_time(list_array(np.frombuffer(numbers, np.int32), np.array(bounds))):
+        ids = merged.take(pc.list_flatten(some))
+        yield list_array(ids.values, ids.offsets.to_numpy()[bounds_of(list_sizes(some))])
 
 
 def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:

@@ -36,6 +36,18 @@ from starmart.llm.arrays import (
 
 # How GPT-2 and its descendants cut a text into pre-tokens, which are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The code points of the letters and digits that Unicode gained after version 16. The ``regex``
+# package knows them, but for tiktoken they are unassigned, and so split like punctuation.
+_AFTER_UNICODE_16 = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
+_TOO_NEW = "[" + "".join(regex.sub(r"\w+", r"\\x{\g<0>}", span) for span in _AFTER_UNICODE_16) + "]"
+_NEVER_ASSIGNED = "\uffff"
 # A pre-token is merged once for this much text.
 _BATCH_BYTES = 8 * 1024 * 1024
 _TOKENS_AT_ONCE = 1 << 17
@@ -54,7 +66,7 @@ class Tokenizer:
 
     They work row by row and shuffle nothing, so ids, repeated rows, other columns and empty tables
     don't matter to them. Strings that look like special tokens are ordinary text. Which characters
-    are letters or digits follows the Unicode version of the ``regex`` package.
+    are letters or digits follows Unicode 16, as in tiktoken.
     """
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], split: str = SPLIT_PATTERN):
@@ -249,11 +261,21 @@ def _encode_all(
             yield from _encode(texts[part], pattern, vocabulary)
 
 
+def _split(texts: pa.Array, pattern: regex.Pattern) -> Iterator[list[str]]:
+    """The pre-tokens of each text. The pattern takes a character that is too new for unassigned."""
+    for text, is_too_new in zip(texts, pc.match_substring_regex(texts, _TOO_NEW).to_pylist()):
+        whole = text.as_py() or ""
+        if is_too_new:
+            masked = pc.replace_substring_regex(text, _TOO_NEW, _NEVER_ASSIGNED).as_py()
+            yield [whole[slice(*found.span())] for found in pattern.finditer(masked)]
+        else:
+            yield pattern.findall(whole, concurrent=False)
+
+
 def _encode(texts: pa.Array, pattern: regex.Pattern, vocabulary: Vocabulary) -> Iterator[pa.Array]:
     """The ids of ``texts``, a few texts at a time."""
     number_of, numbers, bounds = defaultdict(count().__next__), array("i"), [0]
-    for text in texts:
-        pre_tokens = pattern.findall(text.as_py() or "", concurrent=False)
+    for pre_tokens in _split(texts, pattern):
         numbers.fromlist(list(map(number_of.__getitem__, pre_tokens)))
         bounds.append(len(numbers))
     pieces = [piece.encode() for piece in number_of]

@@ -61,6 +61,22 @@ def test_odd_texts_are_encoded_like_tiktoken_and_decoded_again(spark, ranks, lib
     assert decoded == [(text or "").encode() for text in [*texts, None]]
 
 
+def test_every_code_point_is_a_letter_or_digit_just_if_it_is_one_for_tiktoken(spark):
+    # A letter or digit joins the byte after it only if both are in one pre-token.
+    tokens = BYTES + [first + byte for first in (b"a", b"1", b"!") for byte in BYTES]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    points = [*range(0xD800), *range(0xE000, 0x110000)]
+    texts = [
+        "".join(f"a{each}1{each}!{each}" for each in map(chr, points[start : start + 4096]))
+        for start in range(0, len(points), 4096)
+    ]
+    docs = documents(spark, list(enumerate(texts)))
+    encoded = docs.select("doc_id", Tokenizer(spark, ranks).encode(docs.text).alias("ids"))
+    found = encoded.toArrow().sort_by("doc_id")["ids"]
+    assert [n for n, text in enumerate(texts) if found[n].as_py() != library.encode(text)] == []
+
+
 def test_a_pre_token_of_megabytes_makes_the_round_trip(spark, ranks):
     text = "".join(random.Random(2).choices("abet", k=2_000_000))
     tokenizer = Tokenizer(spark, ranks)

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 
 # Arrow batches are worked through in pieces of about this much text, which bounds a task's memory.
 PIECE_BYTES = 1 << 19
+_TERMS_AT_ONCE = 1 << 16
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # The constants of the SplitMix64 generator.
@@ -133,9 +134,12 @@ def hash_slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
 
 def hash_runs(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each run of ``hashes``, in which their order counts."""
-    places = ranges(0, sizes)
-    terms = mix_with(hashes[np.repeat(starts, sizes) + places], places + 1)
-    return group_sums(terms, bounds_of(sizes))
+    runs = np.empty(len(sizes), np.uint64)
+    for part in cuts(sizes, _TERMS_AT_ONCE):
+        places = ranges(0, sizes[part])
+        terms = mix_with(hashes[np.repeat(starts[part], sizes[part]) + places], places + 1)
+        runs[part] = group_sums(terms, bounds_of(sizes[part]))
+    return runs
 
 
 def seen_before(hashes: np.ndarray) -> np.ndarray:

@@ -33,6 +33,8 @@ from starmart.llm.words import Words, spaced_words
 # A sentence ends with a stop, which one closing mark may follow, or at a line break.
 _IS_STOP = np.isin(np.arange(256), list(b".!?"))
 _IS_CLOSER = np.isin(np.arange(256), list(b"\"')]"))
+# A run-on sentence is cut into clauses of at most this many words.
+CLAUSE_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -41,11 +43,16 @@ class SpanRule:
 
     A run counts if it has ``sentences`` sentences and ``min_words`` words. With ``long_words``
     words it counts however few its sentences, so that long-winded passages are found too.
+
+    Transcripts and lists may have no sentence ends at all. So a sentence of over ``run_on_words``
+    words is cut into clauses, which count as sentences. The words alone decide where, and copies
+    of a passage inside such sentences are cut alike whatever stands around them.
     """
 
     sentences: int = 3
     min_words: int = 15
     long_words: int = 25
+    run_on_words: int = 50
 
 
 def remove_repeated_spans(
@@ -106,16 +113,27 @@ def remove_repeated_spans(
     )
 
 
-def _sentence_bounds(words: Words) -> np.ndarray:
-    """The first word of each sentence, and the end of the last."""
+def _sentence_bounds(words: Words, rule: SpanRule) -> np.ndarray:
+    """The first word of each sentence or clause, and the end of the last."""
     last = words.data[words.ends - 1]
     before = words.data[np.maximum(words.ends - 2, words.starts)]
     opens = np.concatenate([[True], _IS_STOP[last] | _IS_CLOSER[last] & _IS_STOP[before]])
     opens[np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))] = True
     opens[words.bounds] = True
+    opens[_clause_starts(words.hashes, np.flatnonzero(opens), rule)] = True
     return np.flatnonzero(opens)
 
 
+def _clause_starts(hashes: np.ndarray, bounds: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """The word with the least hash among each ``CLAUSE_WORDS`` in a row of a run-on sentence."""
+    sizes = np.diff(bounds)
+    runs_on = sizes > max(rule.run_on_words, CLAUSE_WORDS)
+    least = windows = ranges(bounds[:-1][runs_on], sizes[runs_on] - CLAUSE_WORDS + 1)
+    for step in range(1, CLAUSE_WORDS):
+        least = np.where(hashes[windows + step] < hashes[least], windows + step, least)
+    return least
+
+
 def _shortest_runs(bounds: np.ndarray, rule: SpanRule) -> np.ndarray:
     """How many sentences it takes, from each one on, to meet the ``rule``."""
     firsts = np.arange(len(bounds) - 1)
@@ -135,7 +153,7 @@ class _Spans:
 
     def __init__(self, texts: pa.Array, rule: SpanRule):
         self.words = words = spaced_words(texts)
-        self.word_bounds = bounds = _sentence_bounds(words)
+        self.word_bounds = bounds = _sentence_bounds(words, rule)
         self.sentence_hashes = hash_runs(words.hashes, bounds[:-1], np.diff(bounds))
         self.text_bounds = np.searchsorted(bounds, words.bounds)
         self.text_of_sentence = text = owners(np.diff(self.text_bounds))

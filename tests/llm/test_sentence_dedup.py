@@ -1,19 +1,36 @@
 import random
 import re
+from itertools import pairwise
 from unittest import mock
 
-from starmart.llm.sentence_dedup import SpanRule, remove_repeated_spans
+import pyarrow as pa
+
+from starmart.llm.sentence_dedup import CLAUSE_WORDS, SpanRule, remove_repeated_spans
+from starmart.llm.words import spaced_words
 from tests.llm.made_up import Writer, documents, precedence
 from tests.support import assert_rows, tuples
 
 SENTENCE = re.compile(r"""(?=\S).*?(?:[.!?]["')\]]?(?=\s)|(?=\n)|\Z)\s*""", re.DOTALL | re.ASCII)
+WORD = re.compile(r"\S+", re.ASCII)
+
+
+def sentences_of(text, rule):
+    """Where each sentence, or each clause of a run-on sentence, starts and ends."""
+    for sentence in SENTENCE.finditer(text or ""):
+        starts = [word.start() for word in WORD.finditer(text, *sentence.span())]
+        edges = set(sentence.span())
+        if len(starts) > rule.run_on_words:
+            words = list(zip(spaced_words(pa.array([sentence[0]])).hashes, starts))
+            windows = range(len(words) - CLAUSE_WORDS + 1)
+            edges |= {min(words[first : first + CLAUSE_WORDS])[1] for first in windows}
+        yield from pairwise(sorted(edges))
 
 
 def by_brute_force(rows, rule=SpanRule()):
     """Compare every run of sentences that meets the rule, however long it is."""
 
     def runs(text):
-        sentences = [tuple(found.split()) for found in SENTENCE.findall(text or "")]
+        sentences = [tuple(text[start:end].split()) for start, end in sentences_of(text, rule)]
         for start in range(len(sentences)):
             for end in range(start + 1, len(sentences) + 1):
                 words = sum(map(len, sentences[start:end]))
@@ -31,9 +48,9 @@ def by_brute_force(rows, rule=SpanRule()):
             if first[run] < precedence(doc_id) or run in own:
                 removed.update(places)
             own.add(run)
-        sentences = list(SENTENCE.finditer(text or ""))
+        sentences = list(sentences_of(text, rule))
         for place in sorted(removed, reverse=True):
-            text = text[: sentences[place].start()] + text[sentences[place].end() :]
+            text = text[: sentences[place][0]] + text[sentences[place][1] :]
         yield doc_id, text, len(sentences), len(removed)
 
 
@@ -57,6 +74,22 @@ def test_a_passage_stays_only_where_it_comes_first(spark):
     assert_rows(cut(spark, rows).select("doc_id", "text"), [(9, f"{before} {after}"), *rows[1:]])
 
 
+def test_a_passage_without_sentence_ends_is_found_wherever_it_starts(spark):
+    writer = Writer(7)
+    passages = [" ".join(writer.words(51)) for _ in range(60)]
+    sides = [(" ".join(writer.words(n + 1)), " ".join(writer.words(20))) for n in range(60)]
+    copies = [f"{before} {passage} {after}" for passage, (before, after) in zip(passages, sides)]
+    rows = list(enumerate([*passages, *copies, "la " * 200]))
+    result = cut(spark, rows)
+    assert_rows(result, by_brute_force(rows))
+
+    texts = [text for _, text in sorted(tuples(result.select("doc_id", "text")))]
+    assert texts[:60] == passages
+    for text, copy, (before, after) in zip(texts[60:], copies, sides):
+        assert text.startswith(before) and text.endswith(after)
+        assert len(text.split()) <= len(copy.split()) - 25
+
+
 def test_odd_rows(spark):
     text, other = Writer(3).prose(5), Writer(4).prose(5)
     rows = [(1, None), (2, ""), (3, " \n"), (5, text), (5, text), (5, other), (None, text)]

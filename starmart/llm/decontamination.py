@@ -21,12 +21,20 @@ from pyspark.sql.types import DataType
 
 from starmart.llm.arrays import text_pieces
 from starmart.llm.frames import ROW_KEY, keyed, look_up
-from starmart.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, fit_latent_space, sum_rows
+from starmart.llm.latent import (
+    PASSAGE_WORDS,
+    LatentSpace,
+    Passages,
+    fit_latent_space,
+    sum_rows,
+    terms_of,
+)
 from starmart.llm.words import bare_words
 from starmart.storage import checkpoint, checkpoint_measuring
 
 BLOCK_BYTES = 4 * 1024 * 1024
-_STRIDE = PASSAGE_WORDS // 2
+# An item this short can drown in a whole passage, so it is sought in windows half as wide.
+_SHORT_WORDS = 12
 # A long item is checked in stretches of this many words, so that a part of it is found too.
 _STRETCH_WORDS = 2 * PASSAGE_WORDS
 # An item without an answer is taken for a text to complete, by this many closing words.
@@ -44,7 +52,9 @@ class LeakRule:
 
     Passages with a latent ``cosine`` this high are candidates. The longest common subsequence of
     words must then reach ``coverage`` of the item, or ``answered_coverage`` if the answer stands
-    nearby. An item of fewer than ``min_words`` words is too common to prove anything.
+    nearby. An item of fewer than ``min_words`` words is too common to prove anything, and a match
+    that short must also hold ``coverage`` of the item's IDF weight, so that common words can't make
+    it up.
     """
 
     cosine: float = 0.4
@@ -133,7 +143,7 @@ class _Index:
         items = items.filter(np.diff(bare_words(items["text"]).bounds) >= rule.min_words)
         self.rule, self.idf, self.term_vectors = rule, space.idf, space.term_vectors()
         self.ids, self.answers = items["item_id"].to_pylist(), bare_words(items["answer"])
-        self.passages = Passages(items["text"], _STRIDE)
+        self.passages = Passages(bare_words(items["text"]), stride=PASSAGE_WORDS // 2)
         self.vectors, self.norms = self._embed(self.passages.terms), self.passages.norms(self.idf)
 
     def _embed(self, terms: np.ndarray) -> np.ndarray:
@@ -141,14 +151,22 @@ class _Index:
         vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None] + 1e-12
         return vectors
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """Each of ``passages`` with each item passage that is close to it, and their cosine."""
-        own, norms = len(self.vectors), passages.norms(self.idf)
-        step = max(1, _COSINES_AT_ONCE // max(own, 1))
-        for start in range(0, len(passages.terms) if own else 0, step):
-            cosines = (self._embed(passages.terms[start : start + step]) @ self.vectors.T).ravel()
+    def _candidates(self, texts: pa.Array) -> Iterator[tuple[Passages, int, int, float]]:
+        """Each window of ``texts`` with each item passage that is close to it, and their cosine."""
+        words, is_short = bare_words(texts), self.passages.sizes <= _SHORT_WORDS
+        for width, sought in [(PASSAGE_WORDS // 2, is_short), (PASSAGE_WORDS, ~is_short)]:
+            if sought.any():
+                windows = Passages(words, width, width // 2)
+                for pair in self._close_pairs(windows, np.flatnonzero(sought)):
+                    yield windows, *pair
+
+    def _close_pairs(self, passages: Passages, sought: np.ndarray) -> Iterator[tuple]:
+        vectors, norms = self.vectors[sought], passages.norms(self.idf)
+        step = max(1, _COSINES_AT_ONCE // max(vectors.shape))
+        for start in range(0, len(passages.terms), step):
+            cosines = (self._embed(passages.terms[start : start + step]) @ vectors.T).ravel()
             close = np.flatnonzero(cosines >= self.rule.cosine)
-            theirs, ours = start + close // own, close % own
+            theirs, ours = start + close // len(sought), sought[close % len(sought)]
             terms = np.sort(np.hstack([passages.terms[theirs], self.passages.terms[ours]]))
             common = (self.idf**2).take(terms[:, 1:] * (terms[:, 1:] == terms[:, :-1])).sum(axis=1)
             literal = common >= _MIN_LITERAL_COSINE * norms[theirs] * self.norms[ours]
@@ -159,19 +177,25 @@ class _Index:
         words = self.passages.words[slice(*self.passages.word_bounds[item : item + 2])]
         return stated if len(stated) else words[-_CLOSING_WORDS:]
 
+    def _weight_in(self, words: np.ndarray, region: np.ndarray) -> float:
+        """The share of the IDF weight of ``words`` that also stands in ``region``."""
+        return np.average(np.isin(words, region), weights=self.idf[terms_of(words)] + 1e-6)
+
     def leaks_in(self, texts: pa.Array) -> dict[int, list[tuple]]:
         """For the position of each text that leaks items, the best match of each."""
-        passages, rule, best = Passages(texts, _STRIDE), self.rule, {}
-        for theirs, ours, cosine in self._candidates(passages):
+        rule, best = self.rule, {}
+        for passages, theirs, ours, cosine in self._candidates(texts):
             item, stretch = self.passages.text[ours], _around(self.passages, ours, _STRETCH_WORDS)
-            region = _around(passages, theirs, PASSAGE_WORDS + 2 * len(stretch))
-            coverage = common_subsequence(stretch.tolist(), region.tolist()) / len(stretch)
+            region = _around(passages, theirs, passages.width + 2 * len(stretch))
+            matched = common_subsequence(stretch.tolist(), region.tolist())
+            coverage = matched / len(stretch)
             if coverage < min(rule.coverage, rule.answered_coverage):
                 continue
             answer = self._answer(item)
             nearby = _around(passages, theirs, len(region) + 2 * (PASSAGE_WORDS + len(answer)))
             has_answer = answer.tobytes() in nearby.tobytes()
-            if has_answer or coverage >= rule.coverage:
+            telling = matched >= rule.min_words or self._weight_in(stretch, region) >= rule.coverage
+            if has_answer or (coverage >= rule.coverage and telling):
                 matches = best.setdefault(int(passages.text[theirs]), {})
                 matches[item] = max(matches.get(item, ()), (coverage, has_answer, cosine))
         return {

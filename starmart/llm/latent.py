@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from starmart.llm.arrays import bounds_of, owners, ranges, run_bounds, text_bytes, text_cuts
-from starmart.llm.words import bare_words
+from starmart.llm.words import Words, bare_words
 from starmart.session import shuffle_partitions
 
 TERMS = 1 << 14
@@ -31,27 +31,29 @@ _GRAM_PIECE_BYTES = 2 * 1024 * 1024
 _ROWS_AT_ONCE = 1024
 
 
+def terms_of(words: np.ndarray) -> np.ndarray:
+    """The term that stands for each word hash."""
+    return np.maximum(words.astype(np.uint16) % TERMS, 1)
+
+
 class Passages:
-    """Windows of ``PASSAGE_WORDS`` words that start every ``stride`` words and cover the texts.
+    """Windows of ``width`` words that start every ``stride`` words and cover the texts.
 
     Each is a row of its distinct ``terms``, and has the words from ``firsts`` of text ``text``.
     """
 
-    def __init__(self, texts: pa.Array, stride: int = PASSAGE_WORDS):
-        words = bare_words(texts)
-        self.words, self.word_bounds = words.hashes, words.bounds
+    def __init__(self, words: Words, width: int = PASSAGE_WORDS, stride: int = PASSAGE_WORDS):
+        self.words, self.word_bounds, self.width = words.hashes, words.bounds, width
         lengths = np.diff(words.bounds)
-        last_starts = np.maximum(lengths - PASSAGE_WORDS, 0)
+        last_starts = np.maximum(lengths - width, 0)
         counts = -(-last_starts // stride) + (lengths > 0)
         self.text = text = owners(counts)
         self.firsts = words.bounds[text] + np.minimum(ranges(0, counts) * stride, last_starts[text])
-        self.sizes = np.minimum(lengths[text], PASSAGE_WORDS)
+        self.sizes = np.minimum(lengths[text], width)
 
-        terms = np.maximum(words.hashes.astype(np.uint16) % TERMS, 1)
-        windows = np.lib.stride_tricks.sliding_window_view(
-            np.pad(terms, (0, PASSAGE_WORDS)), PASSAGE_WORDS
-        )
-        in_text = np.arange(PASSAGE_WORDS) < self.sizes[:, None]
+        terms = terms_of(words.hashes)
+        windows = np.lib.stride_tricks.sliding_window_view(np.pad(terms, (0, width)), width)
+        in_text = np.arange(width) < self.sizes[:, None]
         self.terms = np.sort(windows[self.firsts] * in_text)
         self.terms[:, 1:] *= self.terms[:, 1:] != self.terms[:, :-1]
 
@@ -111,7 +113,7 @@ def _total(
         totals = np.zeros(shape, kind)
         for batch in batches:
             for piece in text_cuts(batch["text"], _GRAM_PIECE_BYTES):
-                add(totals, Passages(batch["text"][piece]))
+                add(totals, Passages(bare_words(batch["text"][piece])))
         if totals.any():
             parts = [part.tobytes() for part in totals.reshape(_SUM_PARTS, -1)]
             numbers = TaskContext.get().partitionId() * _SUM_PARTS + np.arange(_SUM_PARTS)

@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 from starmart.llm import queries
 from starmart.llm.decontamination import common_subsequence, flag_contaminated
 from starmart.llm.latent import TERMS, Passages, fit_latent_space
+from starmart.llm.words import bare_words
 from tests.llm.made_up import Writer, documents, with_clashing_columns
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame, tuples
 
 # All benchmark items here are made up.
 ITEMS = "item_id bigint, text string, answer string"
@@ -42,7 +43,7 @@ def test_the_distributed_factors_are_those_of_an_exact_svd(spark):
         space = fit_latent_space(*frames, rank=6, passes=3)
 
     def matrix(texts):
-        terms = Passages(pa.array(texts)).terms
+        terms = Passages(bare_words(pa.array(texts))).terms
         rows = np.zeros((len(terms), TERMS))
         np.put_along_axis(rows, terms.astype(int), space.idf[terms], axis=1)
         return rows / np.linalg.norm(rows, axis=1, keepdims=True) / np.sqrt(len(rows))
@@ -74,6 +75,21 @@ def test_copied_and_reworded_items_are_found_and_look_alikes_are_not(spark):
     )
 
 
+def test_short_items_that_are_half_common_words_are_found_amid_rare_ones(spark):
+    writer = Writer(6)
+    rare = sorted({word for word in writer.vocabulary if len(word) > 3})
+
+    def phrase(count):
+        return " ".join(writer.chance.sample(rare, count))
+
+    items = [(n, f"the {phrase(2)} of a {phrase(1)} and {phrase(1)}", None) for n in range(2000)]
+    rows = [(n, f"{phrase(20 + n % 16)} {text} {phrase(30)}") for n, text, _ in items]
+    rows += [(n, writer.prose(7)) for n in range(2000, 2500)]
+    found = dict(tuples(leaks(spark, rows, items)))
+    assert sum(n in found[n] for n, _, _ in items) == len(items)
+    assert sum(bool(found[n]) for n in range(2000, 2500)) == 0
+
+
 def test_a_loose_match_counts_only_with_its_answer(spark):
     writer = Writer(3)
     question = writer.sentence(30)

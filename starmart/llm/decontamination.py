@@ -2,7 +2,8 @@
 
 Every passage of every document is compared by cosine with the benchmark's passages in a latent
 space fitted to both. Where two are close, their words decide: enough of the item must stand there
-in order, or less of it together with its answer.
+in order, or less of it together with its answer. A long quotation counts by itself. It may be too
+small a part of its passages to bring them close, so it is looked up word for word.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from starmart.llm.arrays import text_pieces
+from starmart.llm.arrays import is_among, mix, owners, text_pieces
 from starmart.llm.frames import ROW_KEY, keyed, look_up
 from starmart.llm.latent import (
     PASSAGE_WORDS,
@@ -29,7 +30,7 @@ from starmart.llm.latent import (
     sum_rows,
     terms_of,
 )
-from starmart.llm.words import bare_words
+from starmart.llm.words import Words, bare_words
 from starmart.storage import checkpoint, checkpoint_measuring
 
 BLOCK_BYTES = 4 * 1024 * 1024
@@ -55,12 +56,16 @@ class LeakRule:
     nearby. An item of fewer than ``min_words`` words is too common to prove anything, and a match
     that short must also hold ``coverage`` of the item's IDF weight, so that common words can't make
     it up.
+
+    A run of ``quoted_words`` or more of the item's words is a leak whatever its cosine and share.
+    It too must have weight: as much as ``coverage`` of ``min_words`` average words of the item.
     """
 
     cosine: float = 0.4
     coverage: float = 0.7
     answered_coverage: float = 0.5
     min_words: int = 8
+    quoted_words: int = 13
 
 
 def flag_contaminated(
@@ -136,6 +141,45 @@ def _search(texts: DataFrame, items: pa.Table, space: LatentSpace, rule: LeakRul
     return texts.select(*ROW_KEY, "text").mapInArrow(search, schema)
 
 
+def _gram_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` words from each place on, as far as there are so many."""
+    hashes, covered = words, 1
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes, covered = mix(hashes[:-step]) + hashes[step:], covered + step
+    return hashes
+
+
+class _Quotations:
+    """From each word of some items on, the shortest run that is a leak by itself."""
+
+    def __init__(self, items: Words, idf: np.ndarray, rule: LeakRule):
+        self.words, self.width = items.hashes, rule.quoted_words
+        lengths, starts = np.diff(items.bounds), np.arange(len(self.words))
+        item = owners(lengths)
+        weight_before = np.append(0, np.cumsum(idf[terms_of(self.words)], dtype=np.float64))
+        least = rule.coverage * rule.min_words * np.diff(weight_before[items.bounds]) / lengths
+        heavy_ends = np.searchsorted(weight_before, weight_before[:-1] + least[item])
+        self.ends = np.maximum(starts + rule.quoted_words, heavy_ends)
+        starts = starts[self.ends <= items.bounds[item + 1]]
+        grams = _gram_hashes(self.words, self.width)[starts]
+        order = np.argsort(grams)
+        self.grams, self.starts = grams[order], starts[order]
+
+    def places_in(self, texts: Words) -> Iterator[tuple[int, int]]:
+        """Where each quoted run starts among the words of ``texts``, and among the items'."""
+        grams = _gram_hashes(texts.hashes, self.width)
+        hits = np.flatnonzero(is_among(grams, self.grams))
+        text_ends = texts.bounds[np.searchsorted(texts.bounds, hits, "right")]
+        lows, highs = (np.searchsorted(self.grams, grams[hits], side) for side in ("left", "right"))
+        for hit, text_end, low, high in zip(hits, text_ends, lows, highs):
+            rest = texts.hashes[hit:text_end]
+            for start in self.starts[low:high]:
+                run = self.words[start : self.ends[start]]
+                if run.tobytes() == rest[: len(run)].tobytes():
+                    yield hit, start
+
+
 class _Index:
     """The passages of some items as unit vectors, and their words and answers for checking."""
 
@@ -143,7 +187,9 @@ class _Index:
         items = items.filter(np.diff(bare_words(items["text"]).bounds) >= rule.min_words)
         self.rule, self.idf, self.term_vectors = rule, space.idf, space.term_vectors()
         self.ids, self.answers = items["item_id"].to_pylist(), bare_words(items["answer"])
-        self.passages = Passages(bare_words(items["text"]), stride=PASSAGE_WORDS // 2)
+        words = bare_words(items["text"])
+        self.passages = Passages(words, stride=PASSAGE_WORDS // 2)
+        self.quotations = _Quotations(words, self.idf, rule)
         self.vectors, self.norms = self._embed(self.passages.terms), self.passages.norms(self.idf)
 
     def _embed(self, terms: np.ndarray) -> np.ndarray:
@@ -151,14 +197,28 @@ class _Index:
         vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None] + 1e-12
         return vectors
 
-    def _candidates(self, texts: pa.Array) -> Iterator[tuple[Passages, int, int, float]]:
-        """Each window of ``texts`` with each item passage that is close to it, and their cosine."""
+    def _candidates(self, texts: pa.Array) -> Iterator[tuple[Passages, int, int, float, bool]]:
+        """Each window of ``texts`` with each item passage that it is close to or quotes.
+
+        With them come their cosine, and whether they were found by a quotation.
+        """
         words, is_short = bare_words(texts), self.passages.sizes <= _SHORT_WORDS
+        wide = Passages(words, stride=PASSAGE_WORDS // 2)
+        for pair in self._quoting_pairs(words, wide):
+            yield wide, *pair, True
         for width, sought in [(PASSAGE_WORDS // 2, is_short), (PASSAGE_WORDS, ~is_short)]:
             if sought.any():
-                windows = Passages(words, width, width // 2)
+                windows = wide if width == wide.width else Passages(words, width, width // 2)
                 for pair in self._close_pairs(windows, np.flatnonzero(sought)):
-                    yield windows, *pair
+                    yield windows, *pair, False
+
+    def _quoting_pairs(self, words: Words, passages: Passages) -> Iterator[tuple]:
+        pairs = {
+            (_passage_at(passages, hit), _passage_at(self.passages, start))
+            for hit, start in self.quotations.places_in(words)
+        }
+        for theirs, ours in pairs:
+            yield theirs, ours, float(self._embed(passages.terms[[theirs]])[0] @ self.vectors[ours])
 
     def _close_pairs(self, passages: Passages, sought: np.ndarray) -> Iterator[tuple]:
         vectors, norms = self.vectors[sought], passages.norms(self.idf)
@@ -184,18 +244,18 @@ class _Index:
     def leaks_in(self, texts: pa.Array) -> dict[int, list[tuple]]:
         """For the position of each text that leaks items, the best match of each."""
         rule, best = self.rule, {}
-        for passages, theirs, ours, cosine in self._candidates(texts):
+        for passages, theirs, ours, cosine, quoted in self._candidates(texts):
             item, stretch = self.passages.text[ours], _around(self.passages, ours, _STRETCH_WORDS)
             region = _around(passages, theirs, passages.width + 2 * len(stretch))
             matched = common_subsequence(stretch.tolist(), region.tolist())
             coverage = matched / len(stretch)
-            if coverage < min(rule.coverage, rule.answered_coverage):
+            if not quoted and coverage < min(rule.coverage, rule.answered_coverage):
                 continue
             answer = self._answer(item)
             nearby = _around(passages, theirs, len(region) + 2 * (PASSAGE_WORDS + len(answer)))
             has_answer = answer.tobytes() in nearby.tobytes()
             telling = matched >= rule.min_words or self._weight_in(stretch, region) >= rule.coverage
-            if has_answer or (coverage >= rule.coverage and telling):
+            if quoted or has_answer or (coverage >= rule.coverage and telling):
                 matches = best.setdefault(int(passages.text[theirs]), {})
                 matches[item] = max(matches.get(item, ()), (coverage, has_answer, cosine))
         return {
@@ -204,6 +264,11 @@ class _Index:
         }
 
 
+def _passage_at(passages: Passages, word: int) -> int:
+    """The last passage that starts at or before a word, and so holds it."""
+    return int(passages.firsts.searchsorted(word, "right")) - 1
+
+
 def _around(passages: Passages, passage: int, count: int) -> np.ndarray:
     """The ``count`` words of a passage's text that lie around it, or all if there are fewer."""
     text = passages.text[passage]

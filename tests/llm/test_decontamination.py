@@ -100,6 +100,31 @@ def test_a_loose_match_counts_only_with_its_answer(spark):
     assert_rows(found, [(n, (9,) if n == 1 else ()) for n, _ in rows])
 
 
+def test_a_quotation_of_thirteen_words_is_a_leak_wherever_it_starts(spark):
+    writer = Writer(7)
+    rare = sorted({word for word in writer.vocabulary if len(word) > 3})
+    words = [writer.chance.sample(rare, 59) for _ in range(500)]
+    items = [(n, " ".join(item), None) for n, item in enumerate(words)]
+    quoted = [*(words[n][n : n + 13] for n in range(47)), words[47][:30]]
+    too_short = [words[n][5:17] for n in range(48, 60)]
+    rows = [
+        (n, f"{writer.prose(5)} {' '.join(run)} {writer.prose(5)}")
+        for n, run in enumerate(quoted + too_short)
+    ]
+    # Neighbouring rows don't make one quotation together.
+    rows += [(60 + k, " ".join(words[60][7 * k : 7 * k + 7])) for k in range(8)]
+    assert_rows(leaks(spark, rows, items), [(n, (n,) if n < 48 else ()) for n, _ in rows])
+
+
+def test_a_quotation_of_common_words_alone_is_no_leak(spark):
+    writer = Writer(8)
+    common, rest = "the of and a of the a and the a of and the", writer.words(50)
+    rows = [(1, common), (2, " ".join([common, *rest[:10]]))]
+    rows += [(n, writer.prose(10)) for n in range(3, 50)]
+    found = leaks(spark, rows, [(9, " ".join([common, *rest]), None)])
+    assert_rows(found, [(n, (9,) if n == 2 else ()) for n, _ in rows])
+
+
 def test_odd_rows(spark):
     writer = Writer(4)
     item, essay = writer.sentence(20), writer.words(600)

@@ -2,8 +2,8 @@
 
 Every passage of every document is compared by cosine with the benchmark's passages in a latent
 space fitted to both. Where two are close, their words decide: enough of the item must stand there
-in order, or less of it together with its answer. A long quotation counts by itself. It may be too
-small a part of its passages to bring them close, so it is looked up word for word.
+in order, or less of it together with its answer. A long quotation or a whole item counts by itself.
+It may be too small a part of its passages to bring them close, so it is looked up word for word.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ from starmart.llm.words import Words, bare_words
 from starmart.storage import checkpoint, checkpoint_measuring
 
 BLOCK_BYTES = 4 * 1024 * 1024
-# An item this short can drown in a whole passage, so it is sought in windows half as wide.
+# An item that doesn't fill a passage can drown in one, so it is sought in windows half as wide too.
+# One this short is sought only there.
 _SHORT_WORDS = 12
 # A long item is checked in stretches of this many words, so that a part of it is found too.
 _STRETCH_WORDS = 2 * PASSAGE_WORDS
@@ -43,6 +44,8 @@ _CLOSING_WORDS = 5
 # Passages that are close only through related words, and share less than this, can't be a copy.
 _MIN_LITERAL_COSINE = 0.2
 _COSINES_AT_ONCE = 1 << 19
+# A table of this many leading hash bits rules out most runs of words without a search.
+_SIEVE_BITS = 20
 
 _LEAK = "struct<item_id: bigint, coverage: double, has_answer: boolean, cosine: double>"
 
@@ -154,22 +157,27 @@ class _Quotations:
     """From each word of some items on, the shortest run that is a leak by itself."""
 
     def __init__(self, items: Words, idf: np.ndarray, rule: LeakRule):
-        self.words, self.width = items.hashes, rule.quoted_words
+        self.words, self.width = items.hashes, min(rule.quoted_words, rule.min_words)
         lengths, starts = np.diff(items.bounds), np.arange(len(self.words))
         item = owners(lengths)
         weight_before = np.append(0, np.cumsum(idf[terms_of(self.words)], dtype=np.float64))
         least = rule.coverage * rule.min_words * np.diff(weight_before[items.bounds]) / lengths
         heavy_ends = np.searchsorted(weight_before, weight_before[:-1] + least[item])
         self.ends = np.maximum(starts + rule.quoted_words, heavy_ends)
+        firsts = items.bounds[:-1]
+        self.ends[firsts] = np.minimum(self.ends[firsts], items.bounds[1:])
         starts = starts[self.ends <= items.bounds[item + 1]]
         grams = _gram_hashes(self.words, self.width)[starts]
         order = np.argsort(grams)
         self.grams, self.starts = grams[order], starts[order]
+        self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        self.sieve[grams >> (64 - _SIEVE_BITS)] = True
 
     def places_in(self, texts: Words) -> Iterator[tuple[int, int]]:
         """Where each quoted run starts among the words of ``texts``, and among the items'."""
         grams = _gram_hashes(texts.hashes, self.width)
-        hits = np.flatnonzero(is_among(grams, self.grams))
+        hits = np.flatnonzero(self.sieve[grams >> (64 - _SIEVE_BITS)])
+        hits = hits[is_among(grams[hits], self.grams)]
         text_ends = texts.bounds[np.searchsorted(texts.bounds, hits, "right")]
         lows, highs = (np.searchsorted(self.grams, grams[hits], side) for side in ("left", "right"))
         for hit, text_end, low, high in zip(hits, text_ends, lows, highs):
@@ -184,7 +192,7 @@ class _Index:
     """The passages of some items as unit vectors, and their words and answers for checking."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, rule: LeakRule):
-        items = items.filter(np.diff(bare_words(items["text"]).bounds) >= rule.min_words)
+        items = items.filter(np.diff(bare_words(items["text"]).bounds) >= max(rule.min_words, 1))
         self.rule, self.idf, self.term_vectors = rule, space.idf, space.term_vectors()
         self.ids, self.answers = items["item_id"].to_pylist(), bare_words(items["answer"])
         words = bare_words(items["text"])
@@ -202,11 +210,12 @@ class _Index:
 
         With them come their cosine, and whether they were found by a quotation.
         """
-        words, is_short = bare_words(texts), self.passages.sizes <= _SHORT_WORDS
+        words, sizes = bare_words(texts), self.passages.sizes
         wide = Passages(words, stride=PASSAGE_WORDS // 2)
         for pair in self._quoting_pairs(words, wide):
             yield wide, *pair, True
-        for width, sought in [(PASSAGE_WORDS // 2, is_short), (PASSAGE_WORDS, ~is_short)]:
+        in_narrow, in_wide = sizes < PASSAGE_WORDS, sizes > _SHORT_WORDS
+        for width, sought in [(PASSAGE_WORDS // 2, in_narrow), (PASSAGE_WORDS, in_wide)]:
             if sought.any():
                 windows = wide if width == wide.width else Passages(words, width, width // 2)
                 for pair in self._close_pairs(windows, np.flatnonzero(sought)):

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starmart.llm import queries
-from starmart.llm.decontamination import common_subsequence, flag_contaminated
+from starmart.llm.decontamination import LeakRule, common_subsequence, flag_contaminated
 from starmart.llm.latent import TERMS, Passages, fit_latent_space
 from starmart.llm.words import bare_words
 from tests.llm.made_up import Writer, documents, with_clashing_columns
@@ -90,6 +90,33 @@ def test_short_items_that_are_half_common_words_are_found_amid_rare_ones(spark):
     assert sum(bool(found[n]) for n in range(2000, 2500)) == 0
 
 
+def test_items_that_fill_no_passage_are_found_when_reworded_amid_rare_words(spark):
+    writer = Writer(9)
+    rare = sorted({word for word in writer.vocabulary if len(word) > 3})
+
+    def phrase(count):
+        return " ".join(writer.chance.sample(rare, count))
+
+    def item(count):
+        return " ".join(("of", "the", phrase(1))[place % 3] for place in range(count))
+
+    def reworded(text):
+        return " ".join("a" if place % 6 == 3 else word for place, word in enumerate(text.split()))
+
+    items = [(n, item(13 + n % 19), None) for n in range(3000)]
+    rows = [(n, f"{phrase(20 + n % 16)} {reworded(text)} {phrase(30)}") for n, text, _ in items]
+    found = dict(tuples(leaks(spark, rows, items)))
+    assert [n for n, _, _ in items if n not in found[n]] == []
+
+
+def test_a_whole_copy_is_found_however_low_its_cosine(spark):
+    writer = Writer(10)
+    items = [(n, writer.sentence(n), None) for n in range(7, 20)]
+    rows = [(n, f"{writer.prose(4)} {text} {writer.prose(4)}") for n, text, _ in items]
+    found = leaks(spark, rows, items, rule=LeakRule(cosine=1.0))
+    assert_rows(found, [(n, (n,) if n >= 8 else ()) for n, _ in rows])
+
+
 def test_a_loose_match_counts_only_with_its_answer(spark):
     writer = Writer(3)
     question = writer.sentence(30)

@@ -38,10 +38,15 @@ class ChatTemplate:
 
     In roles and contents a backslash is doubled, and one is put after the first character of each
     control string. So no message can forge a turn, and ``unescape`` gives the original back.
+
+    ``turn_by_turn`` promises that any rendering is that of each turn alone, joined, so that a long
+    conversation may be rendered in parts. It is declared because no probe could prove it: a
+    template may rewrite only certain contents, or only after many turns.
     """
 
     render: Callable[[Sequence[Message]], str]
     control_strings: tuple[str, ...] = ()
+    turn_by_turn: bool = False
 
     def __post_init__(self):
         if any(len(control) < 2 or "\\" in control for control in self.control_strings):
@@ -80,8 +85,12 @@ class Markers:
 
 
 INSTRUCTION_MARKERS = Markers("<s>[INST]", "[/INST]", "</s>")
-INSTRUCTION = ChatTemplate(INSTRUCTION_MARKERS, ("<s>", "</s>", "[INST]", "[/INST]"))
-CHATML = ChatTemplate(Markers("<|im_start|>", "\n", "<|im_end|>\n"), ("<|im_start|>", "<|im_end|>"))
+INSTRUCTION = ChatTemplate(
+    INSTRUCTION_MARKERS, ("<s>", "</s>", "[INST]", "[/INST]"), turn_by_turn=True
+)
+CHATML = ChatTemplate(
+    Markers("<|im_start|>", "\n", "<|im_end|>\n"), ("<|im_start|>", "<|im_end|>"), turn_by_turn=True
+)
 TEMPLATES = {"instruction": INSTRUCTION, "chatml": CHATML}
 
 
@@ -151,9 +160,11 @@ def format_conversations(
     """Render the conversations in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     Gives ``conv_id``, the formatted ``text``, the spans of its ``turns``, the ``loss_spans`` that
-    cover the contents of the ``trained_roles``, and ``rewrites_history``. A conversation of more
-    than ``max_turns`` turns isn't ``whole``: it is shared among tasks and comes in several rows,
-    ordered by ``part``, each rendered on its own. No turn is dropped and no text is cut.
+    cover the contents of the ``trained_roles``, and ``rewrites_history``. If the template goes
+    ``turn_by_turn``, a conversation of more than ``max_turns`` turns isn't ``whole``: it is shared
+    among tasks and comes in several rows, ordered by ``part``, whose texts join to the whole. Any
+    other template gets each conversation as one, in a time that grows with the square of its
+    turns. No turn is dropped and no text is cut.
 
     A null role or text is empty. Turns that tie are ordered by role and text, a null ``turn``
     comes last, and repeated rows stay. Rows with a null ``conv_id`` are one conversation. Other
@@ -177,23 +188,26 @@ def format_conversations(
 
     def parts(rows: Iterator[dict]) -> Iterator[dict]:
         for _, section in groupby(rows, itemgetter("conv_id", "section")):
-            for number, part in enumerate(in_lists(section, max_turns)):
+            lists = in_lists(section, max_turns) if template.turn_by_turn else [list(section)]
+            for number, part in enumerate(lists):
                 yield formatted(part, number)
 
     ordered = (
-        _in_sections(turns, max_turns)
+        _in_sections(turns, max_turns if template.turn_by_turn else None)
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
     )
     return map_rows(ordered, parts, _PARTS)
 
 
-def _in_sections(turns: DataFrame, max_turns: int) -> DataFrame:
+def _in_sections(turns: DataFrame, max_turns: int | None) -> DataFrame:
     """Cut the turn numbers of long conversations into equal ranges. Others get a null section."""
     turns = turns.select(
         *(F.col(name).cast("bigint") for name in ("conv_id", "turn")),
         *(F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")),
     )
+    if max_turns is None:
+        return turns.withColumn("section", F.lit(None).cast("bigint"))
     number = F.col("turn").cast("double")
     long = (
         turns.groupBy(F.col("conv_id").alias("long_id"))

@@ -1,6 +1,7 @@
 import hashlib
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -8,6 +9,7 @@ from starmart.llm.chat import (
     CHATML,
     INSTRUCTION,
     INSTRUCTION_MARKERS,
+    ChatTemplate,
     format_conversations,
     locate_turns,
 )
@@ -101,3 +103,30 @@ def test_a_very_long_conversation_comes_in_bounded_parts_and_loses_nothing(spark
     parts = format_conversations(turns(spark, rows), max_turns=16).collect()
     assert max(len(part.turns) for part in parts) == 16
     assert [part.conv_id for part in parts if part.whole] == [2]
+
+
+def with_a_preamble(messages):
+    return "Chat 1\n" + CHATML.render(messages)
+
+
+def with_a_closing_marker(messages):
+    return CHATML.render(messages) + "<end>"
+
+
+def without_old_reasoning(messages):
+    old = [{**m, "content": m["content"].rpartition("</think>")[2]} for m in messages[:-1]]
+    return CHATML.render([*old, messages[-1]])
+
+
+@pytest.mark.parametrize("render", [with_a_preamble, with_a_closing_marker, without_old_reasoning])
+def test_a_template_that_looks_beyond_one_turn_gets_a_long_conversation_whole(spark, render):
+    talk = TALK * 130
+    rows = [(1, n, message["role"], message["content"]) for n, message in enumerate(talk)]
+    parts = format_conversations(turns(spark, rows), ChatTemplate(render)).collect()
+    assert [(part.whole, part.text) for part in parts] == [(True, render(talk))]
+    assert parts[0].rewrites_history == (render is not with_a_preamble)
+
+    answers = [message["content"] for message in talk[1::2]]
+    if render is without_old_reasoning:
+        answers[:-1] = ["2"] * (len(answers) - 1)
+    assert [parts[0].text[start:end] for start, end in parts[0].loss_spans] == answers

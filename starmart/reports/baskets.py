@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import broadcast_if_small
+from starmart.operators.joins import BROADCAST_BYTES, broadcast_if_small
 from starmart.operators.validation import all_present
-from starmart.session import shuffle_partitions
-from starmart.storage import checkpoint
+from starmart.storage import checkpoint, checkpoint_measuring
+
+# The most that a frequent set adds to a table of followers.
+_FOLLOWER_BYTES = 128
 
 
 def association_rules(purchases: DataFrame, min_baskets: int = 20, one_in: int = 1000) -> DataFrame:
@@ -22,18 +24,21 @@ def association_rules(purchases: DataFrame, min_baskets: int = 20, one_in: int =
     gathered, so even a giant invoice holds no more than the frequent ones.
     """
     bought = purchases.where(all_present("invoice_number", "stock_code") & (F.col("quantity") > 0))
-    lines = checkpoint(bought.select("invoice_number", "stock_code").distinct())
+    lines = bought.select("invoice_number", "stock_code")
     total = lines.select("invoice_number").distinct().count()
     needed = max(min_baskets, math.ceil(total / one_in), 1)
-    counted = lines.groupBy("stock_code").count()
-    products = broadcast_if_small(counted.where(F.col("count") >= needed))
+    counted = lines.distinct().groupBy("stock_code").count().where(F.col("count") >= needed)
+    # Sets grow towards commoner products, which leaves each of them few ways to go on.
+    products = broadcast_if_small(
+        counted.orderBy("count", "stock_code").withColumn("item", F.monotonically_increasing_id())
+    )
     baskets = checkpoint(
-        lines.join(products, "stock_code", "semi")
+        lines.join(products, "stock_code")
         .groupBy("invoice_number")
-        .agg(F.collect_list("stock_code").alias("items"))
-        .select("items")
+        .agg(F.sort_array(F.collect_set("item")).alias("rest"))
+        .select("rest")
     )
-    sets = checkpoint(_frequent_sets(baskets, needed))
+    sets = checkpoint(_frequent_sets(baskets, products, needed))
     antecedents = sets.toDF("antecedent", "antecedent_baskets")
     confidence = F.col("baskets") / F.col("antecedent_baskets")
     return (
@@ -53,10 +58,71 @@ def association_rules(purchases: DataFrame, min_baskets: int = 20, one_in: int =
     )
 
 
-def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
-    """The sorted ``items`` of every set that ``needed`` baskets hold, by parallel FP-growth."""
-    # The miner rounds its share up to a count; half a basket less keeps that exact.
-    share = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
-    miner = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets.sparkSession))
-    found = miner.fit(baskets).freqItemsets
-    return found.select(F.sort_array("items").alias("items"), F.col("freq").alias("baskets"))
+def _frequent_sets(baskets: DataFrame, products: DataFrame, needed: int) -> DataFrame:
+    """The sorted ``items`` of every set that ``needed`` baskets hold, one size after another.
+
+    A set is a smaller one, its ``parent``, with a later ``item``. A row of ``holders`` stands for
+    the ``baskets`` that hold a parent and have the same ``rest`` of items to extend it by. Sets are
+    counted by grouping, which can spill, so no task has to keep its baskets in memory.
+    """
+    no_parent = F.lit(-1).cast("bigint").alias("parent")
+    holders = baskets.select(no_parent, "rest", F.lit(1).alias("baskets"))
+    sets = products.select(
+        no_parent,
+        "item",
+        F.col("item").alias("id"),
+        F.array("stock_code").alias("items"),
+        F.col("count").alias("baskets"),
+    )
+    sizes = [sets]
+    while True:
+        branches = _branches(holders)
+        found, count = checkpoint_measuring(
+            branches.withColumn("follower", F.explode("rest"))
+            .groupBy("parent", "item", "follower")
+            .agg(F.sum("baskets").alias("baskets"))
+            .where(F.col("baskets") >= needed)
+            .join(sets.drop("baskets"), ["parent", "item"])
+            .withColumn("new_id", F.monotonically_increasing_id()),
+            F.count("*"),
+        )
+        if not count:
+            every = reduce(DataFrame.union, sizes)
+            return every.select(F.sort_array("items").alias("items"), "baskets")
+        sets = found.join(products.withColumnRenamed("item", "follower"), "follower").select(
+            F.col("id").alias("parent"),
+            F.col("follower").alias("item"),
+            F.col("new_id").alias("id"),
+            F.array_append("items", F.col("stock_code")).alias("items"),
+            "baskets",
+        )
+        sizes.append(sets)
+        holders = checkpoint(_still_growing(branches, found, count))
+
+
+def _branches(holders: DataFrame) -> DataFrame:
+    """A row for each ``item`` of a holder's rest, with the ``rest`` that comes after that item."""
+    return (
+        holders.where(F.size("rest") > 1)
+        .select("*", F.posexplode("rest").alias("place", "item"))
+        .withColumn("rest", F.slice("rest", F.col("place") + 2, F.size("rest")))
+        .drop("place")
+    )
+
+
+def _still_growing(branches: DataFrame, found: DataFrame, count: int) -> DataFrame:
+    """The next holders: ``branches`` with only those items that made one of the ``count`` sets.
+
+    No other item can be in a larger frequent set. Branches that so become equal are merged.
+    """
+    followers = found.groupBy("parent", "item", "id").agg(F.collect_list("follower").alias("kept"))
+    if count * _FOLLOWER_BYTES <= BROADCAST_BYTES:
+        followers = F.broadcast(followers)
+    return (
+        branches.where(F.size("rest") > 1)
+        .join(followers, ["parent", "item"])
+        .withColumn("rest", F.sort_array(F.array_intersect("kept", "rest")))
+        .where(F.size("rest") > 1)
+        .groupBy(F.col("id").alias("parent"), "rest")
+        .agg(F.sum("baskets").alias("baskets"))
+    )

@@ -2,10 +2,11 @@ import random
 
 import pyarrow.parquet as pq
 
+from starmart.reports.baskets import association_rules
 from starmart.reports.queries import basket_association_rules
 from starmart.reports.sql import BASKET_ASSOCIATION_RULES
 from starmart.schemas import PURCHASES
-from tests.support import arrow_table, assert_matches_sql
+from tests.support import arrow_table, assert_matches_sql, assert_rows, frame
 
 
 def test_rules_of_any_length_are_found_down_to_one_basket_in_a_thousand(spark, tmp_path):
@@ -20,3 +21,13 @@ def test_rules_of_any_length_are_found_down_to_one_basket_in_a_thousand(spark, t
     assert_matches_sql(rules, tmp_path, BASKET_ASSOCIATION_RULES)
     found = {(*rule.antecedent, rule.consequent) for rule in rules.collect()}
     assert ("x", "y") in found and ("x", "z") not in found and max(map(len, found)) >= 4
+
+
+def test_a_basket_of_thousands_of_frequent_products_counts_like_any_other(spark):
+    codes = [str(n) for n in range(2_000)]
+    baskets = [codes, ["0", "1"], *([code] for code in codes[2:])]
+    lines = [(str(n), code, 1) for n, basket in enumerate(baskets) for code in basket]
+    purchases = frame(spark, "invoice_number string, stock_code string, quantity int", lines)
+
+    rules = association_rules(purchases, min_baskets=2)
+    assert_rows(rules, [(("0",), "1", 2, 0.001, 1.0, 1000.0), (("1",), "0", 2, 0.001, 1.0, 1000.0)])

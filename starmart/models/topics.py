@@ -9,12 +9,12 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import bare_words
+from starmart.models import allocation
 from starmart.plans.reviews import drop_stop_tokens
 from starmart.storage import checkpoint, write_note
 
@@ -39,27 +39,39 @@ def review_terms(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     return drop_stop_tokens(terms, "terms", stop_words)
 
 
+def _counter() -> HashingTF:
+    return HashingTF(inputCol="terms", outputCol="counts", numFeatures=WORD_COLUMNS)
+
+
+def _with_counts(terms: DataFrame, counter: HashingTF) -> DataFrame:
+    """``terms`` with their hashed ``counts``, which are kept if they are there already."""
+    return terms if "counts" in terms.columns else counter.transform(terms)
+
+
 def train(terms: DataFrame, topics: int = 10, seed: int = 1) -> TopicModel | None:
-    """Fit the topics, with every review and word in every pass; None if there is no word."""
-    worded = terms.where(F.size("terms") > 0)
+    """Fit the topics to all reviews and words; None if there is no word.
+
+    Each pass draws as many reviews as there are, with replacement, as Spark's ``LDA`` does.
+    """
+    counter = _counter()
+    worded = _with_counts(terms, counter).where(F.size(F.unwrap_udt("counts")["indices"]) > 0)
     if worded.isEmpty():
         return None
-    counter = HashingTF(inputCol="terms", outputCol="counts", numFeatures=WORD_COLUMNS)
-    seen = IDF(inputCol="counts").fit(counter.transform(worded))
+    seen = IDF(inputCol="counts").fit(worded)
     shares = np.maximum(np.array(seen.docFreq) / seen.numDocs, FULL_WEIGHT_SHARE)
     weights = Vectors.dense(FULL_WEIGHT_SHARE / shares)
     damper = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
-    features = checkpoint(damper.transform(counter.transform(worded)).select("features"))
     lda = LDA(k=topics, maxIter=PASSES, subsamplingRate=1.0, learningOffset=0.01, seed=seed)
-    allocation = lda.fit(features)
-    described = sorted(allocation.describeTopics(WORDS_PER_LABEL).collect())
+    fitted = allocation.fit(lda, damper.transform(worded))
+    described = sorted(fitted.describeTopics(WORDS_PER_LABEL).collect())
     labels = _spell_out([topic.termIndices for topic in described], worded, counter)
-    return TopicModel(PipelineModel([counter, damper, allocation]), labels)
+    return TopicModel(PipelineModel([counter, damper, fitted]), labels)
 
 
 def _spell_out(columns: list[list[int]], terms: DataFrame, counter: HashingTF) -> list[str]:
     """For each list of ``columns``, the commonest word that is hashed into each of them."""
-    words = terms.select(F.explode("terms").alias("word")).groupBy("word").count()
+    # Pinned, or Spark would move the hashing ahead of the grouping, to every single occurrence.
+    words = checkpoint(terms.select(F.explode("terms").alias("word")).groupBy("word").count())
     hashed = counter.transform(words.withColumn("terms", F.array("word")))
     spelled = dict(
         hashed.withColumn("column", F.unwrap_udt("counts")["indices"][0])
@@ -73,11 +85,12 @@ def _spell_out(columns: list[list[int]], terms: DataFrame, counter: HashingTF) -
 
 def assign(model: TopicModel, terms: DataFrame) -> DataFrame:
     """Each review's main ``topic``, its weight and its words; null only if it has no word."""
+    counter, damper, fitted = model.pipeline.stages
     weights = F.col("weights")
     topic = F.when(F.array_max(weights) > 0, F.array_position(weights, F.array_max(weights)) - 1)
     return (
-        model.pipeline.transform(terms)
-        .withColumn("weights", vector_to_array("topicDistribution"))
+        damper.transform(_with_counts(terms, counter))
+        .withColumn("weights", allocation.topic_weights(fitted))
         .withColumn("topic", topic.cast("int"))
         .select(
             "review_id",
@@ -91,12 +104,15 @@ def assign(model: TopicModel, terms: DataFrame) -> DataFrame:
 
 def learn_and_assign(reviews: DataFrame, stop_words: DataFrame, folder: str) -> DataFrame:
     """Train on all reviews, save the model in ``folder``, and give each review its main topic."""
-    terms = checkpoint(review_terms(reviews, stop_words))
+    counted = _with_counts(review_terms(reviews, stop_words), _counter())
+    # Words take less room as one text than as an array.
+    stored = checkpoint(counted.withColumn("terms", F.array_join("terms", " ")))
+    terms = stored.withColumn("terms", F.array_remove(F.split("terms", " "), ""))
     model = train(terms)
     if model is None:
         unknown = {"topic": "int", "topic_weight": "double", "topic_words": "string"}
         nulls = {name: F.lit(None).cast(kind) for name, kind in unknown.items()}
-        return terms.drop("terms").withColumns(nulls)
+        return terms.drop("terms", "counts").withColumns(nulls)
     model.pipeline.write().overwrite().save(f"{folder}/model")
     write_note(terms.sparkSession, f"{folder}/model/labels.json", json.dumps(model.labels))
     return assign(model, terms)

@@ -1,8 +1,13 @@
 import random
 
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import LDA
+
 from starmart import schemas
 from starmart.models import queries, topics
-from tests.support import assert_matches_sql, frame, tuples
+from starmart.storage import checkpoint
+from tests.support import assert_matches_sql, frame, physical_plan, setting, tuples
 
 
 def test_every_review_keeps_its_row_and_has_a_topic_exactly_if_it_has_words(spark, data_dir):
@@ -35,3 +40,30 @@ def test_unseen_reviews_on_one_subject_get_one_topic(spark):
     usual_topic = assigned.groupby("user_id").topic.transform(lambda found: found.mode()[0])
     assert (assigned.topic == usual_topic).mean() > 0.95
     assert assigned.topic.nunique() >= subjects / 2
+
+
+def test_reviews_are_weighed_in_batches_with_the_results_of_sparks_own_lda(spark, tmp_path):
+    chance = random.Random(3)
+
+    def text_on(subject, length):
+        return " ".join(f"w{subject * 9 + chance.randrange(15 + length)}" for _ in range(length))
+
+    texts = [(n, 1, text_on(n % 4, chance.choice([0, 1, 5, 30, 300]))) for n in range(400)]
+    reviews = frame(spark, schemas.RAW_REVIEWS, texts).repartition(3)
+    terms = checkpoint(topics.review_terms(reviews, frame(spark, schemas.STOP_WORDS, [("w0",)])))
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "100"):
+        model = topics.train(terms, topics=4)
+        assigned = topics.assign(model, terms)
+        found = {review: (topic, weight) for review, _, topic, weight, _ in tuples(assigned)}
+    assert "ArrowEvalPython" in physical_plan(assigned)
+
+    model.pipeline.save(str(tmp_path / "model"))
+    *preparation, saved = PipelineModel.load(str(tmp_path / "model")).stages
+    worded = PipelineModel(preparation).transform(terms.where("size(terms) > 0"))
+    lda = LDA(k=4, maxIter=topics.PASSES, subsamplingRate=1.0, learningOffset=0.01, seed=1)
+    plain = lda.fit(worded)
+    assert saved.getMaxIter() == topics.PASSES
+    assert np.allclose(saved.topicsMatrix().toArray(), plain.topicsMatrix().toArray(), rtol=1e-6)
+    for review in plain.transform(worded).collect():
+        weights, (topic, weight) = review.topicDistribution.toArray(), found[review.review_id]
+        assert topic == weights.argmax() and abs(weight - weights.max()) < 1e-6
